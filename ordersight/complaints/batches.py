@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from ordersight.complaints.labels import CATEGORY_IDS, UNCATEGORIZED
+from ordersight.complaints.taxonomy import CATEGORY_IDS, UNCATEGORIZED
 
 # Takes the rows of one batch, each as a mapping of column names to values, and answers with a category id per
 # order id. It raises if the batch failed. It runs on the executors, so it must be picklable.

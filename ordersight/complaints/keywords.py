@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersight.complaints.labels import NO_REASON
 from ordersight.complaints.reviews import MESSAGE
+from ordersight.complaints.taxonomy import NO_REASON
 from ordersight.functions.text import mentions
 
 # Keywords become part of the query plan. A taxonomy is written by hand and stays far below this.

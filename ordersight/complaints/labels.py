@@ -4,15 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.complaints.reviews import negative_reviews
+from ordersight.complaints.taxonomy import UNCATEGORIZED, UNCATEGORIZED_NAME
 from ordersight.operators.joins import lookup
 
-# The ids of the complaint taxonomy.
-OVERDUE, SHORT_SHIPMENT, WRONG_ARTICLE, DAMAGED, FAKE, SHODDY, SUPPORT, NO_REASON = CATEGORY_IDS = range(1, 9)
-
-# The label of a review that a classifier failed on. It has no row in the taxonomy.
-UNCATEGORIZED = 0
-UNCATEGORIZED_NAME = "Uncategorized (parse error)"
-
 
 def current_labels(log: DataFrame) -> DataFrame:
     """The newest entry of each order in a label log, without its ``log_seq``."""

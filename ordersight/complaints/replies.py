@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersight.complaints.labels import CATEGORY_IDS, UNCATEGORIZED
+from ordersight.complaints.taxonomy import CATEGORY_IDS, UNCATEGORIZED
 from ordersight.operators.joins import lookup
 
 # Variants keep the JSON type of a value, which a typed field would coerce away.
@@ -53,9 +53,8 @@ def checked_labels(parsed_calls: DataFrame) -> DataFrame:
     ``failed`` without such a call, ``missing`` without an answer, ``out_of_range`` for an answer that is no
     category, and else ``ok``. All but ``ok`` leave the review uncategorized.
     """
-    deciding = (
-        parsed_calls.where(F.isnotnull("answers")).groupBy("batch_id").agg(F.min_by("answers", "call_id").alias("answers"))
-    )
+    well_formed = parsed_calls.where(F.isnotnull("answers"))
+    deciding = well_formed.groupBy("batch_id").agg(F.min_by("answers", "call_id").alias("answers"))
     answered = (
         deciding.select("batch_id", F.posexplode("answers").alias("place", "answer"))
         .groupBy("batch_id", "answer.order_id")

@@ -6,8 +6,8 @@ from pyspark.ml.feature import HashingTF, IndexToString, NGram, SQLTransformer,
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersight.complaints.labels import CATEGORY_IDS, NO_REASON
 from ordersight.complaints.reviews import MESSAGE
+from ordersight.complaints.taxonomy import CATEGORY_IDS, NO_REASON
 from ordersight.operators.ordering import highest_first, with_rank
 from ordersight.sources.storage import materialize
 
@@ -56,7 +56,7 @@ class TextModelLabeller:
         """Add the predicted ``category_id``."""
         if self.model is None:
             return reviews.withColumn("category_id", F.lit(NO_REASON).cast("bigint"))
-        return self.model.transform(reviews).select(*reviews.columns, F.col("answer").cast("bigint").alias("category_id"))
+        return self.model.transform(reviews).select(*reviews.columns, F.expr("bigint(answer) AS category_id"))
 
 
 def split_by_log_order(reviews: DataFrame, log: DataFrame) -> DataFrame:
@@ -76,5 +76,6 @@ def split_by_log_order(reviews: DataFrame, log: DataFrame) -> DataFrame:
 def learn_and_predict(reviews: DataFrame, log: DataFrame) -> DataFrame:
     """Fit on the older logged labels and predict every review, so that the newer labels can judge the model."""
     rows = split_by_log_order(reviews.select("order_id", MESSAGE), log)
-    labeller = TextModelLabeller.fit(rows.where("split = 'train'").withColumnRenamed("logged_category_id", "category_id"))
+    examples = rows.where("split = 'train'").withColumnRenamed("logged_category_id", "category_id")
+    labeller = TextModelLabeller.fit(examples)
     return labeller(rows).selectExpr("order_id", "split", "logged_category_id", "category_id AS predicted_category_id")

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 
 from ordersight.complaints import analysis, reviews
 from ordersight.complaints.labels import labelled_complaints
+from ordersight.complaints.taxonomy import taxonomy_of
 from ordersight.operators import concentration, customers, quality, segments, targets
 from ordersight.operators.facts import order_facts
 from ordersight.operators.scorecards import entity_scorecards
 from ordersight.session import run_concurrently
 from ordersight.sources.csv_files import write_csv
 from ordersight.sources.marketplace import Marketplace
-from ordersight.sources.schemas import CORE_TABLES, SCHEMAS
+from ordersight.sources.schemas import CORE_TABLES
 from ordersight.sources.storage import local_table, materialize, scratch_scope
 
 REPORT_DECIMALS = 4
@@ -30,7 +31,7 @@ def _outcome_analyses(market: Marketplace, facts: DataFrame) -> Analyses:
     return {
         "missing_profile": lambda: quality.missing_profile(facts),
         "zero_installments": lambda: quality.zero_installments(market["order_payments"]),
-        "geolocation_duplicates": lambda: quality.duplicate_profile(market["geolocation"], list(SCHEMAS["geolocation"])),
+        "geolocation_duplicates": lambda: quality.geolocation_duplicates(market["geolocation"]),
         "status_score_counts": lambda: quality.status_score_counts(facts),
         "target_prevalence": lambda: targets.target_prevalence(facts),
         "reviews_by_lateness": lambda: targets.reviews_by_lateness(facts),
@@ -58,7 +59,7 @@ def _complaint_analyses(market: Marketplace, facts: DataFrame) -> Analyses:
     if "label_log" not in market:
         logger.info("There is no label_log, so the complaint tables are skipped.")
         return {}
-    log, taxonomy = market["label_log"], market["complaint_taxonomy"]
+    log, taxonomy = market["label_log"], taxonomy_of(market)
     labelled = labelled_complaints(facts, log)
     complaints = materialize(labelled.select("category_id", "is_late", "primary_category", "order_value"))
     return {
@@ -86,5 +87,6 @@ def write_diagnostics(market: Marketplace, folder: str, facts: DataFrame | None
     with scratch_scope(market.spark):
         facts = materialize(order_facts(market)) if facts is None else facts
         analyses = _complaint_analyses(market, facts) | _outcome_analyses(market, facts)
-        sizes = run_concurrently(market.spark, {name: partial(publish, name, build) for name, build in analyses.items()})
+        writes = {name: partial(publish, name, build) for name, build in analyses.items()}
+        sizes = run_concurrently(market.spark, writes)
     return local_table(market.spark, sorted(sizes.items()), "table_name string, n_rows bigint")

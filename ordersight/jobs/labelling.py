@@ -11,6 +11,7 @@ from ordersight.complaints import analysis, replies
 from ordersight.complaints.keywords import KeywordLabeller
 from ordersight.complaints.labels import current_labels, pending_reviews, with_category_name
 from ordersight.complaints.reviews import REVIEW_FACTS, negative_reviews
+from ordersight.complaints.taxonomy import taxonomy_of
 from ordersight.operators.facts import order_facts
 from ordersight.session import run_concurrently
 from ordersight.sources.csv_files import write_csv
@@ -61,7 +62,7 @@ def label_complaints(
     That log begins as a copy of the marketplace's ``label_log``, if it has one; ``from_log`` marks the labels
     that came from there. Writes ``review_categories``, ``category_distribution`` and ``category_examples``.
     """
-    taxonomy = market.require("market_orders", "order_reviews", "complaint_taxonomy")["complaint_taxonomy"]
+    taxonomy = taxonomy_of(market.require("market_orders", "order_reviews"))
     log = LabelLog(market.spark, f"{folder}/label_log")
     log.begin(market["label_log"] if "label_log" in market else None)
     reviews = materialize(negative_reviews(order_facts(market, REVIEW_FACTS)))
@@ -71,18 +72,19 @@ def label_complaints(
     complaints = materialize(reviews.join(labels, "order_id"))
     labelled = with_category_name(complaints, taxonomy)
     tables = {
-        "review_categories": lambda: labelled,
-        "category_distribution": lambda: analysis.complaint_distribution(complaints, taxonomy),
-        "category_examples": lambda: analysis.complaint_examples(complaints, taxonomy),
+        "review_categories": labelled,
+        "category_distribution": analysis.complaint_distribution(complaints, taxonomy),
+        "category_examples": analysis.complaint_examples(complaints, taxonomy),
     }
-    run_concurrently(market.spark, {name: lambda name=name: write_csv(tables[name](), f"{folder}/{name}") for name in tables})
+    writes = {name: partial(write_csv, table, f"{folder}/{name}") for name, table in tables.items()}
+    run_concurrently(market.spark, writes)
     return labelled
 
 
-def store_labels(reviews: DataFrame, labeller: Labeller, path: str) -> DataFrame:
-    """Label all ``reviews`` once and store the result, so that reading it again calls no classifier."""
+def store_labels(reviews: DataFrame, labeller: Labeller, folder: str) -> DataFrame:
+    """Label all ``reviews`` once and store the ``labels``, so that reading them again calls no classifier."""
     with scratch_scope(reviews.sparkSession):
-        return write_table(labeller(materialize(reviews)), path)
+        return write_table(labeller(materialize(reviews)), f"{folder}/labels")
 
 
 def check_replies(calls: DataFrame, folder: str) -> DataFrame:
@@ -95,13 +97,13 @@ def check_replies(calls: DataFrame, folder: str) -> DataFrame:
     return labels
 
 
-def merge_labels(log: DataFrame, incoming: DataFrame, path: str) -> DataFrame:
-    """Upsert ``incoming`` labels, one per order, into the table of current labels, and return that table.
+def merge_labels(log: DataFrame, incoming: DataFrame, folder: str) -> DataFrame:
+    """Upsert ``incoming`` labels, one per order, into the table ``current_labels``, and return that table.
 
     The table begins as the compacted ``log``. ``previous_category_id`` and ``change_type`` compare each label
     with the logged one. Only labels that differ are written, so merging the same ones again changes nothing.
     """
-    table = KeyedTable(log.sparkSession, path, "order_id")
+    table = KeyedTable(log.sparkSession, f"{folder}/current_labels", "order_id")
     if table.latest_version() is None:
         table.replace(current_labels(log).selectExpr("order_id", "category_id", "category_id AS previous_category_id"))
     stored = table.read().withColumnRenamed("category_id", "stored_id")

@@ -54,4 +54,5 @@ def smoothing_sweep(facts: DataFrame, split: TimeSplit, strengths: Sequence[int]
     score = F.coalesce(features.product_bad_rate(split, F.col("k")), history.category_bad_rate(split))
     scored = counted.withColumn("k", F.explode(F.lit(list(strengths)))).select("k", actual(), score.alias("score"))
     blanks = local_table(facts.sparkSession, [(strength,) for strength in strengths], "k int")
-    return ranking_metrics(scored.unionByName(blanks, allowMissingColumns=True), ["k"]).drop("n_bad")
+    metrics = ranking_metrics(scored.unionByName(blanks, allowMissingColumns=True), ["k"])
+    return metrics.withColumn("n_orders", F.lit(split.n_test).cast("bigint")).drop("n_bad")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordersight.functions.numeric import total
 from ordersight.operators.facts import DELIVERED, PURCHASED
-from ordersight.operators.ordering import SLICE, nulls_last, running_totals, slice_count, slice_number
+from ordersight.operators.ordering import SLICE, nulls_last, running_totals, slice_count, with_slices
 from ordersight.operators.splits import TimeSplit, reviewed
 
 UNKNOWN_CATEGORY = "unknown"
@@ -143,11 +143,11 @@ def history_audit(counted: DataFrame) -> DataFrame:
     n_rows = counted.count()
     n_slices = slice_count(counted.sparkSession, n_rows)
     sequence = purchase_sequence()
-    sliced = counted.withColumn(SLICE, slice_number(counted, sequence, n_rows, n_slices))
+    sliced = with_slices(counted, sequence, n_rows, n_slices)
 
     def audit(scope: str, key: str) -> DataFrame:
         count = F.col(f"{scope}_n")
-        in_slice = Window.partitionBy(SLICE, key).orderBy(*sequence)
+        in_slice = Window.partitionBy(key, SLICE).orderBy(*sequence)
         neighbours = {"before": F.lag(count).over(in_slice), "after": F.lead(count).over(in_slice)}
         stretches = (
             sliced.where(F.isnotnull(key))

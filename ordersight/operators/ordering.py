@@ -22,8 +22,9 @@ MAX_SLICES = 65_536
 SLICE = "_slice"
 
 _SMALLEST_USEFUL_SLICE = 10_000
-_SAMPLES_PER_SLICE = 200
-_MAX_SAMPLE = 1_000_000
+_SAMPLES_PER_SLICE = 20
+_MIN_SAMPLE, _MAX_SAMPLE = 5_000, 1_000_000
+_SORT_KEY = "_sort_key"
 _OPENS = "_opens_scope"
 
 
@@ -38,36 +39,46 @@ def highest_first(column: Column | str) -> list[Column]:
 
 
 def slice_count(spark: SparkSession, n_rows: int) -> int:
-    """Enough slices to keep each small, and to occupy all cores if there is work for them."""
+    """Enough slices to keep each small, and the same number for every core that there is work for."""
     rows_per_slice = int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
-    busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // _SMALLEST_USEFUL_SLICE)
-    return min(max(math.ceil(n_rows / rows_per_slice), busy_cores, 2), MAX_SLICES)
+    busy_cores = max(min(spark.sparkContext.defaultParallelism, n_rows // _SMALLEST_USEFUL_SLICE), 2)
+    waves = math.ceil(n_rows / (rows_per_slice * busy_cores))
+    return min(max(waves, 1) * busy_cores, MAX_SLICES)
 
 
-def slice_number(rows: DataFrame, order: Sequence[Column | str], n_rows: int, n_slices: int) -> Column:
-    """A number below ``n_slices`` that never falls along the ascending ``order``.
+def with_slices(
+    rows: DataFrame, order: Sequence[Column | str], n_rows: int, n_slices: int, only: Column | None = None
+) -> DataFrame:
+    """Add ``SLICE``, a number below ``n_slices`` that never falls along the ascending ``order``.
 
     The cuts come from a bounded sample and are then constants of the plan, so a retried task assigns the same
-    numbers. The sample decides only how even the slices are, never a result.
+    numbers. The sample decides only how even the slices are, never a result. With ``only``, just those
+    ``n_rows`` rows are cut up, and all others share one negative number.
     """
+    only = F.lit(True) if only is None else only
     parts = [(F.col(part) if isinstance(part, str) else part) for part in order]
     key = parts[0] if len(parts) == 1 else F.struct(*[part.alias(f"k{i}") for i, part in enumerate(parts)])
-    sample_size = min(n_slices * _SAMPLES_PER_SLICE, _MAX_SAMPLE)
-    sample = rows.select(key.alias("key")).sample(fraction=min(1.0, sample_size / max(n_rows, 1)), seed=0)
-    evenly_spaced = f"transform(sequence(1L, {n_slices - 1}), i -> get(keys, int(i * size(keys) div {n_slices})))"
-    cuts_json = (
-        sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-        .select(F.to_json(F.expr(evenly_spaced), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}))
-        .first()[0]
-    )
-    cuts = F.from_json(F.lit(cuts_json), f"array<{sample.dtypes[0][1]}>")
-    # Binary search for the number of cuts at or below the key.
-    strides = F.lit([2**power for power in reversed(range((n_slices - 1).bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda seen, stride: F.when(F.try_element_at(cuts, seen + stride) <= key, seen + stride).otherwise(seen),
-    )
+    keyed = rows.withColumns({_SORT_KEY: key, SLICE: F.when(only, 0).otherwise(-1)})
+    cuts = _sample_cuts(keyed.where(only).select(_SORT_KEY), n_rows, n_slices)
+    cuts_type = f"array<{dict(keyed.dtypes)[_SORT_KEY]}>"
+
+    # A binary search with one projection for each step. As a higher-order function it would not be compiled.
+    for power in reversed(range((n_slices - 1).bit_length())):
+        pivots = F.from_json(F.lit(f"[{','.join(cuts[2**power - 1 :: 2 ** (power + 1)])}]"), cuts_type)
+        upper_half = (F.get(pivots, SLICE) <= F.col(_SORT_KEY)).eqNullSafe(True)
+        keyed = keyed.withColumn(SLICE, 2 * F.col(SLICE) + upper_half.cast("int"))
+    return keyed.drop(_SORT_KEY)
+
+
+def _sample_cuts(keys: DataFrame, n_rows: int, n_slices: int) -> list[str]:
+    """Evenly spaced sort keys of a sample, ascending, each as JSON."""
+    sample_size = min(max(n_slices * _SAMPLES_PER_SLICE, _MIN_SAMPLE), _MAX_SAMPLE)
+    sample = keys.sample(fraction=min(1.0, sample_size / max(n_rows, 1)), seed=0)
+    cut = f"array(get(keys, int(i * size(keys) div {n_slices})))"
+    as_json = f"to_json({cut}, map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS'))"
+    sorted_sample = sample.agg(F.sort_array(F.collect_list(_SORT_KEY)).alias("keys"))
+    cuts = sorted_sample.selectExpr(f"transform(sequence(1L, {n_slices - 1}), i -> {as_json})").first()[0]
+    return [in_brackets[1:-1] for in_brackets in cuts]
 
 
 def running_totals(
@@ -93,16 +104,16 @@ def running_totals(
     wanted = F.lit(True) if settled is None else ~settled.eqNullSafe(True)
     n_rows = frame.where(wanted).count()
     n_slices = slice_count(frame.sparkSession, n_rows)
-    slices = F.when(wanted, slice_number(frame.where(wanted), order, n_rows, n_slices)).otherwise(-1)
     amounts = {term: f"_{term}_amount" for term in terms}
-    rows = frame.withColumns({SLICE: slices, **{amounts[term]: value for term, value in terms.items()}})
+    rows = with_slices(frame, order, n_rows, n_slices, only=wanted)
+    rows = rows.withColumns({amounts[term]: value for term, value in terms.items()})
 
     openings = _opening_rows(rows, list(amounts.values()), list(scopes.values()))
     sliced = rows.where(wanted).unionByName(openings, allowMissingColumns=True).repartitionById(n_slices, SLICE)
     is_input_row = F.isnull(_OPENS)
     totals = []
     for place, (scope, keys) in enumerate(scopes.items()):
-        earlier = Window.partitionBy(SLICE, *keys).orderBy(is_input_row, *order)
+        earlier = Window.partitionBy(*keys, SLICE).orderBy(is_input_row, *order)
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
         in_scope = is_input_row | (F.col(_OPENS) == place)
         for term, amount in amounts.items():

@@ -14,7 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordersight.operators.ordering import MAX_SLICES, SLICE, slice_number
+from ordersight.operators.ordering import MAX_SLICES, SLICE, with_slices
 from ordersight.sources.storage import materialize
 
 VALUES_PER_TASK_SETTING = "spark.ordersight.quantileValuesPerTask"
@@ -77,7 +77,7 @@ def _narrow(
 ) -> DataFrame:
     """Merge the points of every value range in which no wanted position lies."""
     n_ranges = min(max(_MIN_RANGES, 4 * len(fractions) * n_points // limit), MAX_SLICES)
-    ranged = points.withColumn(SLICE, slice_number(points, ["value"], n_points, n_ranges))
+    ranged = with_slices(points, ["value"], n_points, n_ranges)
     ranges = _with_positions(ranged.groupBy(*groups, SLICE).agg(F.sum("weight").alias("weight")), groups, SLICE)
     holds_wanted = reduce(or_, [_covers(position) for fraction in fractions for position in _neighbours(fraction)])
     kept_ranges = ranges.where(holds_wanted).agg(F.collect_set(SLICE)).first()[0]

@@ -13,6 +13,9 @@ from ordersight.sources.schemas import SCHEMAS
 
 REVIEW_DETAILS = ("review_score", "review_comment_title", "review_comment_message", "review_answer_timestamp")
 
+_ZIP = "zip_code_prefix"
+_AXES = ("lat", "lng")
+
 
 def last_review(reviews: DataFrame) -> DataFrame:
     """The review of each order that arrived last, even if an earlier one says more."""
@@ -71,21 +74,29 @@ def payment_totals(payments: DataFrame) -> DataFrame:
 
 
 def _distinct_points(geolocation: DataFrame) -> DataFrame:
-    return geolocation.select(*SCHEMAS["geolocation"]).toDF("zip_code_prefix", "lat", "lng", "city", "state").distinct()
+    points = geolocation.select(*SCHEMAS["geolocation"]).toDF(_ZIP, *_AXES, "city", "state").distinct()
+    return points.withColumns({axis: nan_to_null(axis) for axis in _AXES})
 
 
 def zip_coordinates(geolocation: DataFrame) -> DataFrame:
     """The mean position of the distinct points of each zip prefix."""
-    means = [F.avg(nan_to_null(axis)).alias(axis) for axis in ("lat", "lng")]
-    return _distinct_points(geolocation).groupBy("zip_code_prefix").agg(*means)
+    return _distinct_points(geolocation).groupBy(_ZIP).agg(*[F.avg(axis).alias(axis) for axis in _AXES])
 
 
 def zip_centroids(geolocation: DataFrame) -> DataFrame:
     """:func:`zip_coordinates` with the city and the state that most of the prefix's distinct points name."""
+    # Every point is in one group by city and in one by state. Counting them all twice leaves the means as they are.
     votes = (
         _distinct_points(geolocation)
-        .groupingSets([["zip_code_prefix", "city"], ["zip_code_prefix", "state"]], "zip_code_prefix", "city", "state")
-        .agg(F.count("*").alias("n_rows"))
+        .groupingSets([[_ZIP, "city"], [_ZIP, "state"]], _ZIP, "city", "state")
+        .agg(
+            F.count("*").alias("n_rows"),
+            *[F.sum(axis).alias(f"{axis}_sum") for axis in _AXES],
+            *[F.count(axis).alias(f"{axis}_count") for axis in _AXES],
+        )
+    )
+    return votes.groupBy(_ZIP).agg(
+        *[F.try_divide(F.sum(f"{axis}_sum"), F.sum(f"{axis}_count")).alias(axis) for axis in _AXES],
+        _most_frequent("city").alias("city"),
+        _most_frequent("state").alias("state"),
     )
-    names = votes.groupBy("zip_code_prefix").agg(*[_most_frequent(name).alias(name) for name in ("city", "state")])
-    return zip_coordinates(geolocation).join(names, "zip_code_prefix")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordersight.complaints import analysis, labels, replies, reviews, text_model
 from ordersight.complaints.keywords import KeywordLabeller
+from ordersight.complaints.taxonomy import taxonomy_of
 from ordersight.jobs import labelling
 from ordersight.operators.facts import PURCHASED
 from ordersight.plans.inputs import facts
@@ -12,7 +13,7 @@ from ordersight.sources.storage import scratch_folder
 
 
 def _taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Marketplace(spark, data_dir)["complaint_taxonomy"]
+    return taxonomy_of(Marketplace(spark, data_dir))
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def classifier_reply_validation(spark: SparkSession, data_dir: str) -> DataFrame
 def label_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored current labels, after those of the recorded classifier calls are merged into the log's."""
     incoming = replies.newest_labels(classifier_reply_validation(spark, data_dir))
-    return labelling.merge_labels(_log(spark, data_dir), incoming, f"{scratch_folder(spark)}/current_labels")
+    return labelling.merge_labels(_log(spark, data_dir), incoming, scratch_folder(spark))
 
 
 def complaint_text_model(spark: SparkSession, data_dir: str) -> DataFrame:

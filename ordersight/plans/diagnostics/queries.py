@@ -8,7 +8,6 @@ from ordersight.operators.distributions import percentile_estimates
 from ordersight.operators.facts import DISTANCE, PURCHASED
 from ordersight.plans.inputs import facts, stored_facts
 from ordersight.sources.marketplace import Marketplace
-from ordersight.sources.schemas import SCHEMAS
 from ordersight.sources.storage import materialize, scratch_folder
 
 
@@ -39,7 +38,7 @@ def zero_installments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geolocation_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the location table is exact repetition."""
-    return quality.duplicate_profile(Marketplace(spark, data_dir)["geolocation"], list(SCHEMAS["geolocation"]))
+    return quality.geolocation_duplicates(Marketplace(spark, data_dir)["geolocation"])
 
 
 def status_score_counts(spark: SparkSession, data_dir: str) -> DataFrame:

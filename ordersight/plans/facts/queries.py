@@ -67,7 +67,7 @@ def order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact table: the nine source tables conformed to one row per order."""
-    return write_order_facts(Marketplace(spark, data_dir), f"{scratch_folder(spark)}/order_facts")
+    return write_order_facts(Marketplace(spark, data_dir), scratch_folder(spark))
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored watch list: all sellers ranked by smoothed bad-review rate."""
-    return write_seller_ranking(Marketplace(spark, data_dir), f"{scratch_folder(spark)}/seller_risk_ranking")
+    return write_seller_ranking(Marketplace(spark, data_dir), scratch_folder(spark))
 
 
 def shared_seller_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

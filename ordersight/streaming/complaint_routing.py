@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordersight.complaints import labels
+from ordersight.complaints import taxonomy
 from ordersight.complaints.keywords import KeywordLabeller
 from ordersight.complaints.reviews import negative_reviews
 from ordersight.sources.marketplace import Marketplace
 from ordersight.streaming.micro_batches import checkpointed_writer
 
 TEAM_CATEGORIES = {
-    "logistics": (labels.OVERDUE, labels.SHORT_SHIPMENT, labels.WRONG_ARTICLE),
-    "product_qa": (labels.DAMAGED, labels.SHODDY),
-    "fraud": (labels.FAKE,),
+    "logistics": (taxonomy.OVERDUE, taxonomy.SHORT_SHIPMENT, taxonomy.WRONG_ARTICLE),
+    "product_qa": (taxonomy.DAMAGED, taxonomy.SHODDY),
+    "fraud": (taxonomy.FAKE,),
 }
 DEFAULT_TEAM = "support"
 
@@ -36,7 +36,7 @@ class ComplaintRoutingStream:
         self.spark = market.spark
         self.folder = folder
         self.path = f"{folder}/routed_reviews"
-        self.labeller = KeywordLabeller.from_taxonomy(market["complaint_taxonomy"])
+        self.labeller = KeywordLabeller.from_taxonomy(taxonomy.taxonomy_of(market))
 
     def start(self, reviews: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Begin or resume on a stream of reviews."""

@@ -39,7 +39,8 @@ class SellerHistoryStream:
         market.require("order_items", "order_reviews")
         self.folder = folder
         sellers = rollups.item_totals(market["order_items"]).select("order_id", SELLER)
-        labels = rollups.last_review(market["order_reviews"]).select("order_id", outcomes.bad_review().alias("bad_review"))
+        reviews = rollups.last_review(market["order_reviews"])
+        labels = reviews.select("order_id", outcomes.bad_review().alias("bad_review"))
         self.reviewed_sales = materialize(sellers.join(labels, "order_id").dropna())
         self.history = KeyedTable(market.spark, f"{folder}/seller_history", "order_id")
         self.history.replace(local_table(market.spark, [], ddl(_COLUMNS)), version=0)
