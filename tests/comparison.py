@@ -1,10 +1,13 @@
 """Comparing Spark results with expected rows, or with a SQL statement run in DuckDB."""
 
+import csv
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from ordersight.sources.schemas import SCHEMAS
@@ -22,6 +25,21 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def run_sql(sql: str, data_dir: str) -> pd.DataFrame:
+    """The result of a statement over a data folder."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).df()
+
+
+def read_csv_folder(folder: Path) -> list[dict[str, str]]:
+    """The records of a written CSV table in file order, read without Spark."""
+    records = []
+    for part in sorted(folder.glob("*.csv")):
+        with part.open(encoding="utf-8", newline="") as lines:
+            records += csv.DictReader(lines)
+    return records
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
@@ -50,3 +68,15 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> int:
         expected = result.fetchall()
     assert_rows(frame, expected)
     return len(expected)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan of a frame as text; after an action, the one that ran."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable(frame: DataFrame) -> None:
+    """The plan has no join of all pairs, no window over everything and no row-at-a-time Python."""
+    plan = physical_plan(frame)
+    assert not re.search(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
+    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )", plan), plan
