@@ -19,6 +19,7 @@ from ordersight.operators.facts import order_facts
 from ordersight.operators.features import LeakageError
 from ordersight.plans.catalog import QUERIES
 from ordersight.session import build_session
+from ordersight.sources.label_log import LabelLog
 from ordersight.sources.marketplace import Marketplace, MissingInputError
 from ordersight.sources.schemas import CORE_TABLES
 from ordersight.streaming.complaint_routing import ComplaintRoutingStream
@@ -65,6 +66,8 @@ def _refresh(market: Marketplace, options: argparse.Namespace) -> DataFrame:
 
 def _diagnostics(market: Marketplace, options: argparse.Namespace) -> DataFrame:
     """Write the outcome diagnosis as CSV tables."""
+    if options.labels:
+        market = market.with_tables(label_log=LabelLog(market.spark, options.labels).read())
     return diagnostics.write_diagnostics(market, f"{options.output}/diagnostics")
 
 
@@ -164,7 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     command("run", _run)
     command("facts", _facts)
     command("refresh", _refresh)
-    command("diagnostics", _diagnostics)
+    command("diagnostics", _diagnostics).add_argument("--labels", help="use the label_log that label wrote")
     command("features", _features)
     command("train", _train)
     command("retrain", _retrain)

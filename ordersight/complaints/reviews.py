@@ -36,4 +36,4 @@ def frequent_words(reviews: DataFrame, n_words: int = 30) -> DataFrame:
 
 def review_sample(reviews: DataFrame, size: int = 40, seed: int = 42) -> DataFrame:
     """A uniform sample to read by hand. It depends on the ids and the seed, not on how the rows are laid out."""
-    return reviews.select(*SAMPLE_COLUMNS).orderBy(F.xxhash64(F.lit(seed), "order_id"), "order_id").limit(size)
+    return reviews.orderBy(F.xxhash64(F.lit(seed), "order_id"), "order_id").limit(size)

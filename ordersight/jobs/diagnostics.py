@@ -51,7 +51,7 @@ def _outcome_analyses(market: Marketplace, facts: DataFrame) -> Analyses:
         "repurchase_cohorts": lambda: customers.repurchase_cohorts(facts),
         "downstream_gap": lambda: customers.downstream_gap(customers.repurchase_cohorts(facts), facts),
         "on_time_complaint_words": lambda: reviews.frequent_words(unexplained),
-        "on_time_complaint_sample": lambda: reviews.review_sample(unexplained),
+        "on_time_complaint_sample": lambda: reviews.review_sample(unexplained.select(*reviews.SAMPLE_COLUMNS)),
     }
 
 

@@ -6,7 +6,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersight.models.metrics import ranking_metrics, score_column
+from ordersight.functions.numeric import smoothed_rate
+from ordersight.models.metrics import model_metrics, ranking_metrics, score_column
 from ordersight.operators import features, history
 from ordersight.operators.facts import PURCHASED
 from ordersight.operators.splits import TimeSplit, is_held_out, reviewed
@@ -48,6 +49,20 @@ def baseline_scores(facts: DataFrame, split: TimeSplit, since: datetime | None =
     return rated.select("order_id", PURCHASED, *baseline_columns(split))
 
 
+def lookahead_effect(facts: DataFrame, split: TimeSplit) -> DataFrame:
+    """How well the seller's smoothed rate predicts the test orders, with and without look-ahead.
+
+    The ``model`` ``since_purchase`` counts an outcome as the features do, and ``since_known`` only once its review
+    was answered. Both smooth toward the training rate, so their gap is what the look-ahead alone is worth.
+    """
+    constant = F.lit(split.train_bad_rate).cast("double")
+    score = F.coalesce(smoothed_rate(F.col("seller_bad_sum"), F.col("seller_n"), constant), constant)
+    test = _counted_since(facts, ["seller"], split.cutoff)
+    hopeful = test.select("order_id", actual(), score.alias("since_purchase_score"))
+    honest = history.resolved_counts(facts, ["seller"]).select("order_id", score.alias("since_known_score"))
+    return model_metrics(hopeful.join(honest, "order_id"), ["since_purchase", "since_known"])
+
+
 def smoothing_sweep(facts: DataFrame, split: TimeSplit, strengths: Sequence[int] = SWEPT_STRENGTHS) -> DataFrame:
     """For each smoothing strength ``k``: how well the product's smoothed rate alone predicts the test orders."""
     counted = _counted_since(facts, ["global", "category", "product"], split.cutoff)

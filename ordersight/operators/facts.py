@@ -136,6 +136,18 @@ def order_facts(market: Marketplace, columns: Sequence[str] = FACT_COLUMNS) -> D
     return facts.select(*map(fact_column, columns))
 
 
+def narrowed_to(market: Marketplace, orders: DataFrame) -> Marketplace:
+    """The marketplace with just the given stored orders, so that their facts cost little more than a scan."""
+
+    def belonging(table: str, key: str) -> DataFrame:
+        return lookup(market[table], orders.select(key).distinct(), key, "left_semi")
+
+    keys = {"customers": "customer_id", **dict.fromkeys(["order_items", "order_payments", "order_reviews"], "order_id")}
+    present = {table: key for table, key in keys.items() if table in market}
+    market.require(*present)
+    return market.with_tables(market_orders=orders, **{table: belonging(table, key) for table, key in present.items()})
+
+
 def _located(parties: DataFrame, centres: DataFrame, role: str) -> DataFrame:
     """Add the centre of the zip prefix of each customer or seller."""
     return lookup(parties, centres.toDF(*[f"{role}_{name}" for name in centres.columns]), f"{role}_zip_code_prefix")

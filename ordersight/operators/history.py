@@ -101,15 +101,15 @@ def prior_baselines(facts: DataFrame, split: TimeSplit) -> DataFrame:
     )
 
 
-def resolved_counts(facts: DataFrame) -> DataFrame:
-    """Seller and product counts of each reviewed order, over outcomes known strictly before its purchase.
+def resolved_counts(facts: DataFrame, entities: Sequence[str] = tuple(ENTITY_KEYS)) -> DataFrame:
+    """Per reviewed order, the counts of :func:`with_prior_counts` over outcomes known strictly before its purchase.
 
     This is an as-of join done as a running total: every order puts its purchase, its review and its delivery
     on one timeline, and each purchase reads off what has accumulated. ``facts`` is a stored table.
     """
     timeline = reviewed(facts).selectExpr(
         "order_id",
-        *ENTITY_KEYS.values(),
+        *[ENTITY_KEYS[entity] for entity in entities],
         # With wrong clocks an order's own outcome precedes its purchase and has to be taken out again.
         f"if(review_answer_timestamp < {PURCHASED}, bad_review, NULL) AS own_bad",
         f"if({DELIVERED} < {PURCHASED}, is_late, NULL) AS own_late",
@@ -121,7 +121,7 @@ def resolved_counts(facts: DataFrame) -> DataFrame:
     )
     is_purchase, is_dated = F.col("step") == 0, F.isnotnull("moment")
     terms, own = _outcome_terms("bad", "late"), _outcome_terms("own_bad", "own_late")
-    scopes = {scope: SCOPES[scope] for scope in ENTITY_KEYS}
+    scopes = {scope: SCOPES[scope] for scope in entities}
     counted = running_totals(
         timeline.where(is_purchase | is_dated), ["moment", "step", "order_id"], terms, scopes, stored=True
     )
@@ -130,8 +130,8 @@ def resolved_counts(facts: DataFrame) -> DataFrame:
         for scope in scopes
         for term in terms
     }
-    purchases = _without_pooled_nulls(counted.where(is_purchase).withColumns(of_others), list(scopes), list(terms))
-    return purchases.select("order_id", *SELLER_COUNTS, *PRODUCT_COUNTS)
+    purchases = counted.where(is_purchase).withColumns(of_others)
+    return _without_pooled_nulls(purchases, entities, list(terms)).select("order_id", *of_others)
 
 
 def history_audit(counted: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -
 
     Dimensions grow with the marketplace, so there is no broadcast hint: Spark broadcasts one whose measured
     size allows it, and otherwise shuffles both sides and splits the partitions of hot keys. It can split them
-    only if both sides come straight from a shuffle, which a dimension that was just grouped by its key does
-    not. Joining on a computed copy of the key gives that side a shuffle of its own.
+    only if both sides come straight from a shuffle and the next step does not rely on the join's partitioning,
+    which fails next to a grouping by the same key. Joining on computed copies of the key ensures both.
     """
-    keyed = dimension.withColumn(_MATCH, F.when(F.isnotnull(key), F.col(key))).drop(key)
-    return rows.join(keyed, F.col(key) == F.col(_MATCH), how).drop(_MATCH)
+    copy_of_key = F.when(F.isnotnull(key), F.col(key))
+    keyed = dimension.withColumn(_MATCH, copy_of_key).drop(key)
+    return rows.join(keyed, copy_of_key == F.col(_MATCH), how).drop(_MATCH)

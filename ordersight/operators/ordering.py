@@ -60,11 +60,13 @@ def with_slices(
     key = parts[0] if len(parts) == 1 else F.struct(*[part.alias(f"k{i}") for i, part in enumerate(parts)])
     keyed = rows.withColumns({_SORT_KEY: key, SLICE: F.when(only, 0).otherwise(-1)})
     cuts = _sample_cuts(keyed.where(only).select(_SORT_KEY), n_rows, n_slices)
-    cuts_type = f"array<{dict(keyed.dtypes)[_SORT_KEY]}>"
+    key_type = dict(keyed.dtypes)[_SORT_KEY]
+    # Parsed cuts are nullable throughout. Making the key so once spares it a cast in every comparison.
+    keyed = keyed.withColumn(_SORT_KEY, F.col(_SORT_KEY).cast(key_type))
 
     # A binary search with one projection for each step. As a higher-order function it would not be compiled.
     for power in reversed(range((n_slices - 1).bit_length())):
-        pivots = F.from_json(F.lit(f"[{','.join(cuts[2**power - 1 :: 2 ** (power + 1)])}]"), cuts_type)
+        pivots = F.from_json(F.lit(f"[{','.join(cuts[2**power - 1 :: 2 ** (power + 1)])}]"), f"array<{key_type}>")
         upper_half = (F.get(pivots, SLICE) <= F.col(_SORT_KEY)).eqNullSafe(True)
         keyed = keyed.withColumn(SLICE, 2 * F.col(SLICE) + upper_half.cast("int"))
     return keyed.drop(_SORT_KEY)
@@ -144,6 +146,9 @@ def _grouping_id(keys: Sequence[str], grouped: Sequence[str]) -> int:
 def with_rank(
     frame: DataFrame, order: Sequence[Column | str], name: str, by: Sequence[str] = (), *, stored: bool = False
 ) -> DataFrame:
-    """Number the rows of each ``by`` group from 1, without gaps, along the ascending ``order``."""
+    """Number the rows of each ``by`` group from 1, without gaps, along the ascending ``order``.
+
+    The rows leave slice by slice, so without ``by`` they are written in rank order with no further sort.
+    """
     counted = running_totals(frame, order, {"rows": F.lit(1)}, {"_earlier": by}, stored=stored)
     return counted.select(*frame.columns, (F.col("_earlier_rows") + 1).alias(name))

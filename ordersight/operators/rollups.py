@@ -37,15 +37,20 @@ def item_totals(items: DataFrame) -> DataFrame:
     """Per order: counts and totals of its lines, and the seller and product of its dearest line."""
     price = nan_to_null("price")
     dearest_first = F.when(price.isNotNull(), F.struct(-price, "order_item_id"))
-    return items.groupBy("order_id").agg(
+    totals = items.groupBy("order_id").agg(
         F.count("*").alias("n_items"),
-        F.count_distinct("product_id").alias("n_distinct_products"),
-        F.count_distinct("seller_id").alias("n_distinct_sellers"),
         total(price).alias("total_item_price"),
         total(nan_to_null("freight_value")).alias("total_freight_value"),
         F.min_by("seller_id", dearest_first).alias("primary_seller_id"),
         F.min_by("product_id", dearest_first).alias("primary_product_id"),
     )
+    # Two distinct counts triple the rows of their aggregation, so they get a narrow one of their own. Spark
+    # drops it, with the join, from a query that uses neither.
+    variety = items.groupBy("order_id").agg(
+        F.count_distinct("product_id").alias("n_distinct_products"),
+        F.count_distinct("seller_id").alias("n_distinct_sellers"),
+    )
+    return totals.join(variety, "order_id", "left")
 
 
 def with_primary_category(orders: DataFrame, categories: DataFrame) -> DataFrame:

@@ -1,15 +1,16 @@
 """Review texts, complaint labels and what they show."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordersight.complaints import analysis, labels, replies, reviews, text_model
 from ordersight.complaints.keywords import KeywordLabeller
 from ordersight.complaints.taxonomy import taxonomy_of
 from ordersight.jobs import labelling
-from ordersight.operators.facts import PURCHASED
+from ordersight.operators.facts import PURCHASED, narrowed_to, order_facts
 from ordersight.plans.inputs import facts
 from ordersight.sources.marketplace import Marketplace
-from ordersight.sources.storage import scratch_folder
+from ordersight.sources.storage import materialize, scratch_folder
 
 
 def _taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,11 @@ def on_time_complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def on_time_complaint_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of forty bad reviews that lateness does not explain."""
-    return reviews.review_sample(reviews.on_time_complaints(facts(spark, data_dir, *reviews.SAMPLE_COLUMNS, "is_late")))
+    market = Marketplace(spark, data_dir)
+    drawn = reviews.review_sample(reviews.on_time_complaints(order_facts(market, [*reviews.REVIEW_FACTS, "is_late"])))
+    # Only the ids of the sample are broadcast, and only their items and products are looked up.
+    orders = materialize(market["market_orders"].join(F.broadcast(drawn.select("order_id")), "order_id", "left_semi"))
+    return order_facts(narrowed_to(market, orders), reviews.SAMPLE_COLUMNS)
 
 
 def keyword_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +55,11 @@ def keyword_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return labeller(negative_reviews(spark, data_dir)).select("order_id", "category_id", "n_hits")
 
 
+def keyword_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, how well the keyword labels reproduce the logged ones: can keywords stand in for the service?"""
+    return analysis.label_agreement(keyword_labels(spark, data_dir), _log(spark, data_dir), _taxonomy(spark, data_dir))
+
+
 def complaint_labelling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every negative review, resuming from the label log so that nothing is classified twice."""
     return labelling.label_complaints(Marketplace(spark, data_dir), scratch_folder(spark))

@@ -56,7 +56,8 @@ def prior_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolved_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seller and product history over only those outcomes that were known when the order was placed."""
-    return history.resolved_counts(stored_facts(spark, data_dir, *history.RESOLVED_FACTS))
+    counted = history.resolved_counts(stored_facts(spark, data_dir, *history.RESOLVED_FACTS))
+    return counted.select("order_id", *history.SELLER_COUNTS, *history.PRODUCT_COUNTS)
 
 
 def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

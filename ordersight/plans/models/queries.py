@@ -14,6 +14,7 @@ from ordersight.jobs.features import FeatureSet, build_features
 from ordersight.models import baselines, importance, metrics, recalibration
 from ordersight.models.classifiers import Trainer, coefficient_table, with_score
 from ordersight.operators.facts import PURCHASED
+from ordersight.operators.history import RESOLVED_FACTS
 from ordersight.operators.splits import fit_time_split, is_held_out
 from ordersight.plans.inputs import stored_facts
 from ordersight.sources.marketplace import Marketplace
@@ -77,6 +78,12 @@ def smoothing_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.smoothing_sweep(orders, fit_time_split(orders))
 
 
+def lookahead_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the seller score gains from counting outcomes before they could have been known."""
+    orders = stored_facts(spark, data_dir, *RESOLVED_FACTS)
+    return baselines.lookahead_effect(orders, fit_time_split(orders))
+
+
 def rolling_recalibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seller score of each test order, recalibrated on the three months before the order's own."""
     orders = stored_facts(spark, data_dir, *baselines.SELLER_SCORE_FACTS)

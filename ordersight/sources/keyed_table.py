@@ -32,7 +32,7 @@ class KeyedTable:
         return _version_of(folders[-1]) if folders else None
 
     def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The rows as of a version, by default the newest. ``keys`` narrows them before anything is merged."""
+        """The rows as of a version, by default the newest. ``keys``, one row per key, narrows them early."""
         parts = [self._scan(folder) for folder in self._live_folders(version)]
         if keys is not None:
             parts = [part.join(keys.select(self.key), self.key, "left_semi") for part in parts]

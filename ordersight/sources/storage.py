@@ -101,6 +101,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return write_table(frame, f"{scratch_folder(frame.sparkSession)}/rows")
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Cut a frame's lineage on shared storage, keeping its partitions and the order within them."""
+    context = frame.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_shared_folder(frame.sparkSession))
+    return frame.checkpoint()
+
+
 def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A frame of a few summary rows. Going through Arrow spares the job a start of Python workers."""
     struct = StructType.fromDDL(schema)

@@ -215,6 +215,7 @@ def test_without_examples_the_text_model_names_no_reason(spark, one_order_dir):
 
 def test_the_sample_depends_on_the_seed_and_not_on_the_layout(spark, awkward, awkward_dir):
     population = materialize(reviews.on_time_complaints(order_facts(awkward, [*reviews.SAMPLE_COLUMNS, "is_late"])))
+    population = population.drop("is_late")
     sample = queries.on_time_complaint_sample(spark, awkward_dir).collect()
     assert len({row.order_id for row in sample}) == 40
     assert_rows(reviews.review_sample(population.repartition(7).sortWithinPartitions(F.desc("order_id"))), sample)

@@ -137,3 +137,7 @@ def test_a_lookup_in_a_large_aggregate_splits_the_hot_key(spark):
     joined = lookup(rows.withColumn("zip", F.nullif("zip", F.lit(4))), dimension, "zip")
     assert Counter(row["count"] for row in joined.collect()) == {2: 58_440, None: 1_560}
     assert "skew=true" in physical_plan(joined)
+
+    regrouped = joined.groupBy("zip").agg(F.sum(F.col("id") * F.col("count")))
+    regrouped.collect()
+    assert "skew=true" in physical_plan(regrouped)
