@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordersight.operators import features
 from ordersight.operators.facts import order_facts
+from ordersight.operators.ordering import slice_count
 from ordersight.operators.splits import TimeSplit, fit_time_split
 from ordersight.session import run_concurrently
 from ordersight.sources.marketplace import Marketplace
@@ -38,6 +39,11 @@ class FeatureSet:
         """The held-out rows."""
         return self.table.where("split = 'test'")
 
+    @property
+    def spread_test(self) -> DataFrame:
+        """The held-out rows dealt over all cores for costly scoring. As stored, they fill only the last files."""
+        return self.test.repartition(slice_count(self.table.sparkSession, self.split.n_train + self.split.n_test))
+
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "FeatureSet":
         """Open what :func:`write_features` stored."""

@@ -28,7 +28,8 @@ def _features(spark: SparkSession, data_dir: str) -> FeatureSet:
 
 
 def _test_scores(features: FeatureSet, fit: Callable[[Trainer], PipelineModel]) -> DataFrame:
-    return with_score(fit(Trainer(features.train)), features.test).select("order_id", baselines.actual(), "score")
+    model = fit(Trainer(features.train))
+    return with_score(model, features.spread_test).select("order_id", baselines.actual(), "score")
 
 
 def _binned_seller_scores(spark: SparkSession, data_dir: str) -> DataFrame:
