@@ -65,7 +65,8 @@ def label_complaints(
     """
     taxonomy = taxonomy_of(market.require("market_orders", "order_reviews"))
     log = LabelLog(market.spark, f"{folder}/label_log")
-    log.begin(market["label_log"] if "label_log" in market else None)
+    if "label_log" in market:
+        log.begin(market["label_log"])
     reviews = materialize(negative_reviews(order_facts(market, REVIEW_FACTS)))
     label_pending(reviews, log, labeller or KeywordLabeller.from_taxonomy(taxonomy), reviews_per_append)
 

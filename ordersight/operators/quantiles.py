@@ -14,6 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ordersight.operators.joins import lookup
 from ordersight.operators.ordering import MAX_SLICES, SLICE, with_slices
 from ordersight.sources.storage import materialize
 
@@ -80,9 +81,12 @@ def _narrow(
     ranged = with_slices(points, ["value"], n_points, n_ranges)
     ranges = _with_positions(ranged.groupBy(*groups, SLICE).agg(F.sum("weight").alias("weight")), groups, SLICE)
     holds_wanted = reduce(or_, [_covers(position) for fraction in fractions for position in _neighbours(fraction)])
-    kept_ranges = ranges.where(holds_wanted).agg(F.collect_set(SLICE)).first()[0]
+    # A hash serves as the join key of groups that may have null names. A collision only keeps a range too many.
+    group_key = F.xxhash64(*groups).alias("group_key")
+    kept = materialize(ranges.where(holds_wanted).groupBy(group_key).agg(F.collect_set(SLICE).alias("kept_ranges")))
     return (
-        ranged.groupBy(*groups, SLICE, F.when(F.col(SLICE).isin(kept_ranges), F.col("value")).alias("kept"))
+        lookup(ranged.select("*", group_key), kept, "group_key")
+        .groupBy(*groups, SLICE, F.when(F.array_contains("kept_ranges", F.col(SLICE)), F.col("value")))
         .agg(F.min("value").alias("value"), F.sum("weight").alias("weight"))
         .select(*groups, "value", "weight")
     )

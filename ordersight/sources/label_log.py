@@ -1,10 +1,10 @@
-"""The append-only log of complaint labels: a folder of JSON-lines files."""
+"""The append-only log of complaint labels, as JSON lines."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.sources.schemas import SCHEMAS, ddl
-from ordersight.sources.storage import exists, is_committed, local_table, mark_committed
+from ordersight.sources.storage import committed_folders, local_table, mark_committed
 
 _ENTRY_COLUMNS = list(SCHEMAS["label_log"])
 _SCHEMA = ddl({**SCHEMAS["label_log"], "imported": "boolean"})
@@ -13,7 +13,8 @@ _SCHEMA = ddl({**SCHEMAS["label_log"], "imported": "boolean"})
 class LabelLog:
     """Records of ``log_seq``, ``order_id``, ``category_id`` and ``imported``. Use one writer at a time.
 
-    Files appear whole and are never changed, so a stopped append leaves only valid records behind.
+    Each append is a numbered folder that counts once it is committed and never changes afterwards. Appending to
+    a single folder would not do: Spark's next write there also publishes the files that a killed one left behind.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -22,21 +23,24 @@ class LabelLog:
 
     def read(self) -> DataFrame:
         """All records so far; none if there is no log. Blank lines are skipped, a damaged one is an error."""
-        if not exists(self.spark, self.path):
+        if not (segments := self._segments()):
             return local_table(self.spark, [], _SCHEMA)
-        return self.spark.read.json(self.path, _SCHEMA, mode="FAILFAST")
+        return self.spark.read.json(segments, _SCHEMA, mode="FAILFAST")
 
-    def begin(self, earlier_entries: DataFrame | None) -> None:
-        """Start the log with the entries of an earlier one, if any. Does nothing once the log has begun."""
-        if is_committed(self.spark, self.path):
-            return
-        if earlier_entries is not None:
-            absent = earlier_entries.select(*_ENTRY_COLUMNS).join(self.read(), "log_seq", "left_anti")
-            absent.withColumn("imported", F.lit(True)).write.json(self.path, mode="append")
-        mark_committed(self.spark, self.path)
+    def begin(self, earlier_entries: DataFrame) -> None:
+        """Start the log with the entries of an earlier one. Does nothing once the log has begun."""
+        if not self._segments():
+            self._add_segment(earlier_entries, imported=True)
 
     def append(self, labels: DataFrame) -> None:
         """Add one record per label, each later than all records so far. The numbers may have gaps."""
         last_seq = self.read().agg(F.max("log_seq")).first()[0] or 0
-        records = labels.withColumn("log_seq", F.monotonically_increasing_id() + last_seq + 1)
-        records.select(*_ENTRY_COLUMNS, F.lit(False).alias("imported")).write.json(self.path, mode="append")
+        self._add_segment(labels.withColumn("log_seq", F.monotonically_increasing_id() + last_seq + 1), imported=False)
+
+    def _segments(self) -> list[str]:
+        return [f"{self.path}/{name}" for name in committed_folders(self.spark, self.path)]
+
+    def _add_segment(self, entries: DataFrame, imported: bool) -> None:
+        segment = f"{self.path}/{len(self._segments()):06d}"
+        entries.select(*_ENTRY_COLUMNS, F.lit(imported).alias("imported")).write.json(segment, mode="overwrite")
+        mark_committed(self.spark, segment)

@@ -150,7 +150,7 @@ def test_a_stopped_run_resumes_without_classifying_anything_twice(spark, awkward
         return labelling.label_complaints(awkward, str(tmp_path), labeller, reviews_per_append=35)
 
     def log_files() -> dict:
-        return {file.name: file.read_bytes() for file in (tmp_path / "label_log").glob("*.json")}
+        return {file.name: file.read_bytes() for file in (tmp_path / "label_log").glob("*/*.json")}
 
     with pytest.raises(InterruptedError):
         run()
@@ -176,10 +176,14 @@ def test_labelling_needs_neither_a_log_nor_a_taxonomy(spark, awkward, tmp_path):
     assert {"Overdue", "No reason"} < {row.category_name for row in labelled}
 
 
-def test_a_half_copied_log_is_completed_and_blank_lines_are_skipped(spark, tmp_path):
-    (tmp_path / "part-0.json").write_text('\n{"log_seq":4,"order_id":"a","category_id":1,"imported":true}\n  \n\n')
+def test_the_log_ignores_an_unfinished_append_and_blank_lines(spark, tmp_path):
     log = LabelLog(spark, str(tmp_path))
-    log.begin(local_table(spark, [(4, "a", 1), (9, "b", 0)], LOG_SCHEMA))
+    log.begin(local_table(spark, [(9, "b", 0)], LOG_SCHEMA))
+    record = '\n{"log_seq":4,"order_id":"a","category_id":1,"imported":true}\n  \n\n'
+    (tmp_path / "000000" / "spaced.json").write_text(record)
+    (tmp_path / "000001").mkdir()
+    (tmp_path / "000001" / "unfinished.json").write_text(record[:30])
+
     log.append(local_table(spark, [("c", 2)], "order_id string, category_id bigint"))
     records = sorted(log.read().collect())
     assert [record[1:] for record in records] == [("a", 1, True), ("b", 0, True), ("c", 2, False)]
