@@ -67,7 +67,10 @@ def _refresh(market: Marketplace, options: argparse.Namespace) -> DataFrame:
 def _diagnostics(market: Marketplace, options: argparse.Namespace) -> DataFrame:
     """Write the outcome diagnosis as CSV tables."""
     if options.labels:
-        market = market.with_tables(label_log=LabelLog(market.spark, options.labels).read())
+        log = LabelLog(market.spark, options.labels)
+        if not log.exists():
+            raise MissingInputError(f"Missing input: there is no label log at {options.labels}")
+        market = market.with_tables(label_log=log.read())
     return diagnostics.write_diagnostics(market, f"{options.output}/diagnostics")
 
 
@@ -128,8 +131,9 @@ def _merge_labels(market: Marketplace, options: argparse.Namespace) -> DataFrame
 
 def _stream(market: Marketplace, options: argparse.Namespace) -> DataFrame:
     """Keep a table current as Parquet files of reviews or orders land in a folder."""
+    arrivals = read_table_stream(market.spark, options.arrivals, STREAMS[options.job].source)
     job = STREAMS[options.job](market, f"{options.output}/{options.job}")
-    job.start(read_table_stream(market.spark, options.arrivals, job.source), options.interval).awaitTermination()
+    job.start(arrivals, options.interval).awaitTermination()
     return job.read()
 
 

@@ -11,7 +11,7 @@ from ordersight.complaints.labels import labelled_complaints
 from ordersight.complaints.taxonomy import taxonomy_of
 from ordersight.operators import concentration, customers, quality, segments, targets
 from ordersight.operators.facts import order_facts
-from ordersight.operators.scorecards import entity_scorecards
+from ordersight.operators.scorecards import SCORECARD_FACTS, entity_scorecards
 from ordersight.session import run_concurrently
 from ordersight.sources.csv_files import write_csv
 from ordersight.sources.marketplace import Marketplace
@@ -20,6 +20,19 @@ from ordersight.sources.storage import local_table, materialize, scratch_scope
 
 REPORT_DECIMALS = 4
 
+_USED_FACTS = sorted(
+    {
+        "order_status",
+        "days_late",
+        *SCORECARD_FACTS,
+        *quality.CANDIDATE_FEATURES,
+        *targets.ORDER_MEASURES,
+        *segments.MIN_REGION_ORDERS,
+        *customers.BUYER_FACTS,
+        *reviews.SAMPLE_COLUMNS,
+    }
+)
+
 Analyses = dict[str, Callable[[], DataFrame]]
 
 logger = logging.getLogger(__name__)
@@ -40,13 +53,13 @@ def _outcome_analyses(market: Marketplace, facts: DataFrame) -> Analyses:
         "worst_entities": lambda: concentration.worst_entities(cards),
         "worst_decile_share": lambda: concentration.worst_decile_share(cards),
         "driver_comparison": lambda: concentration.compare_risk_factors(facts, cards),
-        "category_rates": lambda: segments.category_rates(facts),
+        "category_rates": lambda: segments.category_rates(facts).orderBy("risk_rank"),
         "price_by_outcome": lambda: targets.price_by_outcome(facts),
-        "payment_type_rates": lambda: segments.payment_type_rates(facts),
+        "payment_type_rates": lambda: segments.payment_type_rates(facts).orderBy("risk_rank"),
         "distance_effect": lambda: targets.distance_effect(facts),
         "monthly_trend": lambda: segments.monthly_trend(facts).orderBy("purchase_month"),
         "region_rates": lambda: segments.region_rates(facts).orderBy("dimension", "risk_rank"),
-        "lane_rates": lambda: segments.lane_rates(facts),
+        "lane_rates": lambda: segments.lane_rates(facts).orderBy("risk_rank"),
         "revenue_at_risk": lambda: customers.revenue_at_risk(facts),
         "repurchase_cohorts": lambda: customers.repurchase_cohorts(facts),
         "downstream_gap": lambda: customers.downstream_gap(customers.repurchase_cohorts(facts), facts),
@@ -63,7 +76,7 @@ def _complaint_analyses(market: Marketplace, facts: DataFrame) -> Analyses:
     labelled = labelled_complaints(facts, log)
     complaints = materialize(labelled.select("category_id", "is_late", "primary_category", "order_value"))
     return {
-        "complaint_value": lambda: analysis.complaint_value(complaints, taxonomy),
+        "complaint_value": lambda: analysis.complaint_value(complaints, taxonomy).orderBy("value_rank"),
         "complaint_crosstab": lambda: analysis.complaint_crosstab(complaints, taxonomy),
         "complaint_hotspots": lambda: analysis.complaint_hotspots(analysis.complaint_crosstab(complaints, taxonomy)),
         "complaint_distribution": lambda: analysis.complaint_distribution(complaints, taxonomy),
@@ -85,7 +98,7 @@ def write_diagnostics(market: Marketplace, folder: str, facts: DataFrame | None
         return write_csv(build(), f"{folder}/{name}", REPORT_DECIMALS).count()
 
     with scratch_scope(market.spark):
-        facts = materialize(order_facts(market)) if facts is None else facts
+        facts = materialize(order_facts(market, _USED_FACTS)) if facts is None else facts
         analyses = _complaint_analyses(market, facts) | _outcome_analyses(market, facts)
         writes = {name: partial(publish, name, build) for name, build in analyses.items()}
         sizes = run_concurrently(market.spark, writes)

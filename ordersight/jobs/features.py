@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordersight.operators import features
 from ordersight.operators.facts import order_facts
+from ordersight.operators.history import ENTITY_KEYS
 from ordersight.operators.ordering import slice_count
 from ordersight.operators.splits import TimeSplit, fit_time_split
 from ordersight.session import run_concurrently
@@ -71,7 +72,7 @@ def featured_orders(market: Marketplace, facts: DataFrame | None = None) -> tupl
 def build_features(market: Marketplace) -> FeatureSet:
     """The features as an intermediate table, for work that does not publish them."""
     featured, split = featured_orders(market)
-    featured = materialize(featured)
+    featured = materialize(featured.drop(*ENTITY_KEYS.values()))
     return FeatureSet(features.training_rows(featured, split), features.open_rows(featured), split)
 
 

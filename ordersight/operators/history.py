@@ -32,7 +32,7 @@ def with_known_category(orders: DataFrame) -> DataFrame:
     return orders.fillna({"primary_category": UNKNOWN_CATEGORY})
 
 
-def _outcome_terms(bad: str = "bad_review", late: str = "is_late") -> dict[str, Column]:
+def outcome_terms(bad: str = "bad_review", late: str = "is_late") -> dict[str, Column]:
     """What one order adds to a history. An unknown outcome adds to neither side of its rate."""
     flags = {"n": F.isnotnull(bad), "bad_sum": F.col(bad), "late_n": F.isnotnull(late), "late_sum": F.col(late)}
     return {term: flag.cast("int") for term, flag in flags.items()}
@@ -68,7 +68,7 @@ def with_prior_counts(
     if "category" in scopes:
         facts = with_known_category(facts)
     is_reviewed = F.isnotnull("bad_review")
-    terms = {term: F.when(is_reviewed, amount) for term, amount in _outcome_terms().items()}
+    terms = {term: F.when(is_reviewed, amount) for term, amount in outcome_terms().items()}
     keys = {scope: SCOPES[scope] for scope in scopes}
     counted = running_totals(facts, purchase_sequence(), terms, keys, settled=settled, stored=True)
     return _without_pooled_nulls(counted, scopes, list(terms))
@@ -120,7 +120,7 @@ def resolved_counts(facts: DataFrame, entities: Sequence[str] = tuple(ENTITY_KEY
         ) AS (step, moment, bad, late)""",
     )
     is_purchase, is_dated = F.col("step") == 0, F.isnotnull("moment")
-    terms, own = _outcome_terms("bad", "late"), _outcome_terms("own_bad", "own_late")
+    terms, own = outcome_terms("bad", "late"), outcome_terms("own_bad", "own_late")
     scopes = {scope: SCOPES[scope] for scope in entities}
     counted = running_totals(
         timeline.where(is_purchase | is_dated), ["moment", "step", "order_id"], terms, scopes, stored=True

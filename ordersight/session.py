@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 from pyspark.util import inheritable_thread_target
 
@@ -29,9 +30,15 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. No result depends on them, nor on the time zone."""
-    builder = SparkSession.builder.appName("ordersight").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session. The recommended settings fill in where neither ``settings`` nor the cluster has one.
+
+    No result depends on them, nor on the time zone.
+    """
+    chosen = {**({"spark.master": master} if master else {}), **(settings or {})}
+    # What spark-submit and spark-defaults.conf say can be read only once the JVM is up.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(list(chosen.items())))
+    configured = dict(SparkConf().getAll())
+    return SparkSession.builder.config(map=DEFAULT_SETTINGS | configured | chosen).getOrCreate()
 
 
 def run_concurrently(

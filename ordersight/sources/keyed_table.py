@@ -17,13 +17,16 @@ class KeyedTable:
     An upsert writes only the changed rows. A version counts once its folder is marked as committed and is
     never written again, so a stopped or repeated write is harmless. Every ``compact_after`` upserts are folded
     into a new snapshot; folders before the newest snapshot may then be expired. Use one writer at a time.
+
+    ``insert_only`` promises that no key is written twice, which lets a read skip the merging of versions.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, compact_after: int = 16):
+    def __init__(self, spark: SparkSession, path: str, key: str, compact_after: int = 16, insert_only: bool = False):
         self.spark = spark
         self.path = path
         self.key = key
         self.compact_after = compact_after
+        self.insert_only = insert_only
         self._schema = None
 
     def latest_version(self) -> int | None:
@@ -37,8 +40,8 @@ class KeyedTable:
         if keys is not None:
             parts = [part.join(keys.select(self.key), self.key, "left_semi") for part in parts]
         snapshot, *changes = parts
-        if not changes:
-            return snapshot
+        if self.insert_only or not changes:
+            return reduce(DataFrame.union, parts)
         changed = changes[0] if len(changes) == 1 else self._newest_rows(changes)
         changed_keys = reduce(DataFrame.union, [part.select(self.key) for part in changes])
         return snapshot.join(changed_keys, self.key, "left_anti").unionByName(changed)

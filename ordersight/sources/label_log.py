@@ -21,6 +21,10 @@ class LabelLog:
         self.spark = spark
         self.path = path
 
+    def exists(self) -> bool:
+        """Whether the log has begun."""
+        return bool(self._segments())
+
     def read(self) -> DataFrame:
         """All records so far; none if there is no log. Blank lines are skipped, a damaged one is an error."""
         if not (segments := self._segments()):
@@ -29,7 +33,7 @@ class LabelLog:
 
     def begin(self, earlier_entries: DataFrame) -> None:
         """Start the log with the entries of an earlier one. Does nothing once the log has begun."""
-        if not self._segments():
+        if not self.exists():
             self._add_segment(earlier_entries, imported=True)
 
     def append(self, labels: DataFrame) -> None:

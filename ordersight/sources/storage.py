@@ -4,6 +4,7 @@ Intermediate tables go under ``spark.checkpoint.dir``. They are on shared storag
 none of them, and every pass over one sees the same rows.
 """
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -44,7 +45,8 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
 
 def committed_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names of the committed folders directly under ``parent``, sorted."""
-    file_system, pattern = _resolve(spark, f"{parent}/*/{_COMMIT_MARKER}")
+    literal_parent = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", parent)
+    file_system, pattern = _resolve(spark, f"{literal_parent}/*/{_COMMIT_MARKER}")
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or [])
 
 

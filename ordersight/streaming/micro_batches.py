@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from ordersight.sources.marketplace import MissingInputError
 from ordersight.sources.schemas import SCHEMAS, TEXT_TIMES, ddl
-from ordersight.sources.storage import scratch_scope
+from ordersight.sources.storage import exists, scratch_scope
 
 
 def read_table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
@@ -14,6 +15,8 @@ def read_table_stream(spark: SparkSession, folder: str, table: str, files_per_ba
 
     The text times are left out: their stored type varies, and no streaming job uses them.
     """
+    if not exists(spark, folder):
+        raise MissingInputError(f"Missing input: {folder}")
     columns = {name: kind for name, kind in SCHEMAS[table].items() if name not in TEXT_TIMES}
     return spark.readStream.schema(ddl(columns)).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 

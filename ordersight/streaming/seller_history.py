@@ -23,7 +23,7 @@ _ORDER_COLUMNS = {
     "bad_review": "boolean",
     "is_late": "boolean",
 }
-_COLUMNS = _ORDER_COLUMNS | dict.fromkeys(history.SELLER_COUNTS, "bigint")
+_HISTORY_COLUMNS = {"order_id": "string", SELLER: "string"} | dict.fromkeys(history.SELLER_COUNTS, "bigint")
 
 
 class SellerHistoryStream:
@@ -42,8 +42,10 @@ class SellerHistoryStream:
         reviews = rollups.last_review(market["order_reviews"])
         labels = reviews.select("order_id", outcomes.bad_review().alias("bad_review"))
         self.reviewed_sales = materialize(sellers.join(labels, "order_id").dropna())
+        self.orders = KeyedTable(market.spark, f"{folder}/arrived_orders", "order_id", insert_only=True)
         self.history = KeyedTable(market.spark, f"{folder}/seller_history", "order_id")
-        self.history.replace(local_table(market.spark, [], ddl(_COLUMNS)), version=0)
+        self.orders.replace(local_table(market.spark, [], ddl(_ORDER_COLUMNS)), version=0)
+        self.history.replace(local_table(market.spark, [], ddl(_HISTORY_COLUMNS)), version=0)
 
     def start(self, orders: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Begin or resume on a stream of orders."""
@@ -52,15 +54,19 @@ class SellerHistoryStream:
 
     def read(self) -> DataFrame:
         """One row per order, after the last finished batch."""
-        return self.history.read().select("order_id", SELLER, *history.SELLER_COUNTS)
+        return self.history.read()
 
     def apply(self, purchases: DataFrame, version: int) -> None:
         """Insert one micro-batch's orders, and update the stored orders that they precede."""
-        arrived = materialize(purchases.join(self.reviewed_sales, "order_id").select(*_ORDER_COLUMNS))
+        arrived = self.orders.upsert(purchases.join(self.reviewed_sales, "order_id").select(*_ORDER_COLUMNS), version)
         place = F.struct(*history.purchase_sequence())
-        earliest = arrived.groupBy(SELLER).agg(F.min(place).alias("earliest_arrival"))
-        stored = lookup(self.history.read(version - 1), earliest, SELLER, "inner")
-        stored = stored.select(*_ORDER_COLUMNS, (place < F.col("earliest_arrival")).alias("unaffected"))
-        timeline = materialize(stored.unionByName(arrived, allowMissingColumns=True))
-        counted = history.with_prior_counts(timeline, ["seller"], settled=F.col("unaffected"))
-        self.history.upsert(counted.select(*_COLUMNS), version)
+        earliest = materialize(arrived.groupBy(SELLER).agg(F.min(place).alias("earliest_arrival")))
+        of_these_sellers = lookup(self.orders.read(version), earliest, SELLER, "inner")
+        is_affected = place >= F.col("earliest_arrival")
+
+        balances = [F.sum(amount).alias(f"seller_{term}") for term, amount in history.outcome_terms().items()]
+        openings = of_these_sellers.where(~is_affected).groupBy(SELLER).agg(F.struct(*balances).alias("opening"))
+        affected = materialize(of_these_sellers.where(is_affected).select(*_ORDER_COLUMNS))
+        counted = lookup(history.with_prior_counts(affected, ["seller"]), openings, SELLER)
+        totals = {name: F.col(name) + F.zeroifnull(F.col("opening")[name]) for name in history.SELLER_COUNTS}
+        self.history.upsert(counted.withColumns(totals).select(*_HISTORY_COLUMNS), version)

@@ -54,7 +54,8 @@ class SellerRiskStream:
 
     def apply(self, reviews: DataFrame, version: int) -> None:
         """Add one micro-batch's corrections to the overall counts and, last, to the sellers'."""
-        corrections = self.ledger.record(reviews.join(self.known_orders, "order_id", "left_semi"), version)
+        # Unlike a semi join, an inner one lets Spark broadcast a small batch and leave the orders unshuffled.
+        corrections = materialize(self.ledger.record(reviews, version).join(self.known_orders, "order_id"))
         sums = [total(name).alias(name) for name in _COUNTS]
 
         overall = self.overall.read(version - 1).unionByName(corrections, allowMissingColumns=True)

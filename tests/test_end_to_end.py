@@ -81,6 +81,13 @@ def test_missing_inputs_fail_the_run_before_it_writes(spark, tmp_path, caplog):
     assert not (tmp_path / "output").exists()
 
 
+@pytest.mark.parametrize("command", ["diagnostics --labels", "stream seller-risk --arrivals", "score --model"])
+def test_a_mistyped_path_is_an_error(spark, awkward_dir, tmp_path, caplog, command):
+    assert cli.main([*command.split(), str(tmp_path / "typo"), "--data", awkward_dir, "--output", str(tmp_path)]) == 1
+    assert "typo" in caplog.text
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_failed_stage_is_named_and_stops_the_run(spark, awkward_dir, tmp_path, monkeypatch, caplog):
     monkeypatch.setattr(end_to_end, "write_diagnostics", lambda *arguments: 1 / 0)
     assert cli.main(["run", "--data", awkward_dir, "--output", str(tmp_path)]) == 1

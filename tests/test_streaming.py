@@ -99,3 +99,16 @@ def test_every_negative_review_is_routed_once(awkward, awkward_dir, tmp_path):
     assert assert_matches_sql(routed.drop("team"), sql, awkward_dir)
     teams = {1: "logistics", 2: "logistics", 3: "logistics", 4: "product_qa", 5: "fraud", 6: "product_qa", 8: "support"}
     assert {(row.category_id, row.team) for row in routed.collect()} == set(teams.items())
+
+
+def test_an_order_in_time_order_rewrites_no_earlier_history(spark, tmp_path):
+    orders = [{"order_id": str(day), "order_purchase_timestamp": datetime(2023, 1, day)} for day in range(1, 6)]
+    items = [order | {"order_item_id": 1, "seller_id": "s", "price": 1.0} for order in orders]
+    reviews = [order | {"review_seq": seq, "review_score": 1} for seq, order in enumerate(orders)]
+    market = Marketplace(spark, write_market(tmp_path, order_items=items, order_reviews=reviews))
+    feed = Feed(SellerHistoryStream, market, tmp_path)
+    for arrivals in (orders[:4], orders[4:]):
+        feed.land(arrivals)
+        feed.catch_up()
+    last_change = max((tmp_path / "output" / "seller_history").iterdir())
+    assert_rows(spark.read.parquet(str(last_change)), [("5", "s", 4, 4, 0, 0)])
