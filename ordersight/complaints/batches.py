@@ -57,7 +57,8 @@ class BatchLabeller:
                 try:
                     return attempt, dict(classifier(batch))
                 except Exception as error:
-                    logging.getLogger("ordersight").info("Attempt %d at batch %s failed: %r", attempt, key, error)
+                    last_error = error
+            logging.getLogger("ordersight").warning("Batch %s failed twice: %r", key, last_error)
             return attempt, {}
 
         def checked(answer: object) -> int:

@@ -32,6 +32,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def mark_committed(spark: SparkSession, folder: str) -> None:
     """Record that a folder is complete. A job that resumes redoes the folders without this mark."""
     file_system, marker = _resolve(spark, f"{folder}/{_COMMIT_MARKER}")

@@ -5,6 +5,7 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordersight import Marketplace, MissingInputError
 from ordersight.jobs.ingest import export_tables, ingest_exports
@@ -33,6 +34,18 @@ def test_any_text_survives_the_round_trip(spark, tmp_path):
     assert_rows(read_export(spark, str(tmp_path / "sellers"), "sellers"), rows)
 
 
+@pytest.mark.parametrize("city, is_split", [(' "a", b\\ ', True), ("a\nb", False), ("a\rb", False)])
+def test_a_large_file_is_split_unless_a_record_spans_lines(spark, tmp_path, city, is_split):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    rows = [(f"#{number}", number, city if number == 1_500 else "vila", None) for number in range(3_000)]
+    write_csv(local_table(session, rows, ddl(SCHEMAS["sellers"])).coalesce(1), str(tmp_path / "sellers"))
+
+    sellers = read_export(session, str(tmp_path / "sellers"), "sellers", large_file_bytes=8_000)
+    assert_rows(sellers, rows)
+    assert (sellers.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+
+
 def test_columns_bind_by_name_and_null_tokens_are_null(spark, tmp_path):
     lines = ["payment_value,note.x,payment_installments,order_id,payment_type", "1.5,hi,3.0,a,card"]
     lines += [f"{token},{token},{token},b,{token}" for token in NULL_TOKENS]
