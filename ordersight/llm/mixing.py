@@ -104,17 +104,17 @@ def plan_mix(
 def mixed_rows(docs: DataFrame, mix: Mix, *, with_places: bool = True) -> DataFrame:
     """The rows of ``docs`` as often as a mix planned for them takes them, each shard in one partition and in order.
 
-    With ``with_places``, ``shard``, ``position`` and ``epoch`` are added, or replace columns of those names.
+    With ``with_places``, ``shard``, ``position`` and ``epoch`` follow, in place of any columns of those names.
     """
-    rows = docs.select(row_key().alias("row_key"), F.struct("*").alias("row")).dropDuplicates(["row_key"])
-    places = "shard", "position", "epoch"
+    # The columns travel under their numbers, so that no name of theirs can clash with one of the plan.
+    names = {f"column_{number}": name for number, name in enumerate(docs.columns)}
+    rows = docs.select(row_key(), "*").toDF("row_key", *names).dropDuplicates(["row_key"])
     # A row travels to a shard once with all its places there, however often it is repeated.
     wanted = mix.draws.groupBy("row_key", "shard").agg(F.collect_list(F.struct("position", "epoch")).alias("places"))
-    taken = rows.join(wanted, "row_key").repartition("shard").select("row", "shard", F.inline("places"))
-    row = F.col("row")
-    for name in places if with_places else ():
-        row = row.withField(name, F.col(name))
-    return taken.sortWithinPartitions("shard", "position").select(row.alias("row")).select("row.*")
+    taken = rows.join(wanted, "row_key").repartition("shard").select(*names, "shard", F.inline("places"))
+    places = ("shard", "position", "epoch") if with_places else ()
+    own = [F.col(number).alias(name) for number, name in names.items() if name.lower() not in places]
+    return taken.sortWithinPartitions("shard", "position").select(*own, *places)
 
 
 def _targets(totals: DataFrame, weight: Column, total_share: float, max_epochs: int) -> DataFrame:
