@@ -108,7 +108,9 @@ def mixed_rows(docs: DataFrame, mix: Mix, *, with_places: bool = True) -> DataFr
     """
     # The columns travel under their numbers, so that no name of theirs can clash with one of the plan.
     names = {f"column_{number}": name for number, name in enumerate(docs.columns)}
-    rows = docs.select(row_key(), "*").toDF("row_key", *names).dropDuplicates(["row_key"])
+    # Beside the columns that it digests, the key would give the optimizer a constraint for every subset of renamings.
+    packed = docs.select(F.struct("*").alias("row"), row_key().alias("row_key")).dropDuplicates(["row_key"])
+    rows = packed.select("row_key", "row.*").toDF("row_key", *names)
     # A row travels to a shard once with all its places there, however often it is repeated.
     wanted = mix.draws.groupBy("row_key", "shard").agg(F.collect_list(F.struct("position", "epoch")).alias("places"))
     taken = rows.join(wanted, "row_key").repartition("shard").select(*names, "shard", F.inline("places"))
