@@ -101,12 +101,12 @@ def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 
 def keep_languages(
-    docs: DataFrame, filters: LanguageFilters, languages: Sequence[str] | None = None, min_score: float = 0.3
+    docs: DataFrame, filters: LanguageFilters, languages: Sequence[str] | None = None, min_score: float = 0.6
 ) -> DataFrame:
     """The unchanged rows that :func:`identify_language` gives one of ``languages`` with ``min_score`` or more.
 
-    By default every learned language is wanted. Filters that learned no language have no grounds to reject a text
-    that has a letter.
+    By default every learned language is wanted. A text in one of them scores near 1, an even blend of two scripts near
+    0.5, and an unknown script near 0. Filters that learned no language have no grounds to reject a text with a letter.
     """
     if not filters.languages:
         return docs.where(text_or_empty().rlike(r"\p{L}"))
