@@ -9,7 +9,7 @@ from ordersight.functions import outcomes
 from ordersight.functions.geo import great_circle_km
 from ordersight.functions.times import days_between, parse_time
 from ordersight.operators import rollups
-from ordersight.operators.joins import lookup
+from ordersight.operators.joins import lookup, plan_spread
 from ordersight.sources.marketplace import Marketplace
 from ordersight.sources.schemas import SCHEMAS, TEXT_TIMES
 from ordersight.sources.storage import materialize
@@ -99,35 +99,42 @@ def with_parsed_times(frame: DataFrame) -> DataFrame:
     return frame.withColumns({**parsed, "n_unreadable": sum(failures, F.lit(0))})
 
 
-def order_facts(market: Marketplace, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
+def order_facts(
+    market: Marketplace, columns: Sequence[str] = FACT_COLUMNS, centres: DataFrame | None = None
+) -> DataFrame:
     """One row per order with the requested columns; an order without a match has nulls there.
 
     Only the tables behind ``columns`` are read and joined. Spark cannot drop the other joins by itself, as it
     does not know that their keys are unique. Besides ``FACT_COLUMNS``, there are ``bad_outcome_any`` and
-    ``review_answer_timestamp``.
+    ``review_answer_timestamp``. Pass the ``centres`` of the zip prefixes if they are stored already.
     """
     wanted = set(columns)
     tables = [table for table, dependents in _DEPENDENT_COLUMNS.items() if dependents & wanted]
     market.require("market_orders", *tables)
-    centres = materialize(rollups.zip_coordinates(market["geolocation"])) if "geolocation" in tables else None
+    if centres is None and "geolocation" in tables:
+        centres = materialize(rollups.zip_coordinates(market["geolocation"]))
 
-    # All lookups by other keys happen on the narrow sides, so the wide rows are shuffled once, by order.
+    # Lookups by other keys come before the joins by order, so the wide rows that those make are never shuffled.
     facts = with_parsed_times(market["market_orders"].select(*ORDER_COLUMNS))
     if "customers" in tables:
         customers = market["customers"].select("customer_id", *CUSTOMER_COLUMNS)
+        spread = plan_spread(facts, "customer_id", "order_id", customers)
         if wanted & {*CUSTOMER_POSITION, DISTANCE}:
             customers = _located(customers, centres, "customer")
-        facts = lookup(facts, customers, "customer_id")
+        facts = lookup(facts, customers, "customer_id", spread=spread)
     if "order_items" in tables:
-        items = rollups.item_totals(market["order_items"])
+        lines = market["order_items"]
+        items = rollups.item_totals(lines)
         if "products" in tables:
             categories = rollups.product_categories(market["products"], market["category_translation"])
-            items = rollups.with_primary_category(items, categories)
+            spread = plan_spread(lines, "product_id", "order_id", market["products"])
+            items = rollups.with_primary_category(items, categories, spread)
         if "sellers" in tables:
             sellers = market["sellers"].select(F.col("seller_id").alias("primary_seller_id"), *SELLER_COLUMNS)
+            spread = plan_spread(lines, "seller_id", "order_id", sellers)
             if wanted & {*SELLER_POSITION, DISTANCE}:
                 sellers = _located(sellers, centres, "seller")
-            items = lookup(items, sellers, "primary_seller_id")
+            items = lookup(items, sellers, "primary_seller_id", spread=spread)
         facts = facts.join(items, "order_id", "left")
     if "order_payments" in tables:
         facts = facts.join(rollups.payment_totals(market["order_payments"]), "order_id", "left")
@@ -149,5 +156,7 @@ def narrowed_to(market: Marketplace, orders: DataFrame) -> Marketplace:
 
 
 def _located(parties: DataFrame, centres: DataFrame, role: str) -> DataFrame:
-    """Add the centre of the zip prefix of each customer or seller."""
-    return lookup(parties, centres.toDF(*[f"{role}_{name}" for name in centres.columns]), f"{role}_zip_code_prefix")
+    """Add the centre of the zip prefix of each customer or seller, whose id is the first column."""
+    prefix = f"{role}_zip_code_prefix"
+    spread = plan_spread(parties, prefix, parties.columns[0], centres)
+    return lookup(parties, centres.toDF(*[f"{role}_{name}" for name in centres.columns]), prefix, spread=spread)

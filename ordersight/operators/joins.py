@@ -1,19 +1,69 @@
-"""A many-to-one join that holds up under hot keys."""
+"""A many-to-one join that holds up under hot and null keys."""
 
-from pyspark.sql import DataFrame
+import math
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_MATCH = "_lookup_key"
+_MATCH, _LANE = "_lookup_key", "_lookup_lane"
+# A hot key is cut into lanes that hold at most this share of an average partition, so that hashing evens them out.
+_LANE_SHARE = 1 / 8
+# The most values that Spark's sketch of frequent items reports.
+_MAX_HOT_KEYS = 100_000
+
+
+@dataclass(frozen=True)
+class Spread:
+    """How :func:`lookup` deals the rows of null and hot keys over all tasks, by a hash of the column ``by``."""
+
+    by: str
+    keys_by_lanes: Mapping[int, Sequence]
+
+    def n_lanes(self, key: str) -> Column:
+        """Into how many parts the rows of a key are cut."""
+        hot = [F.when(F.col(key).isin(list(keys)), n_lanes) for n_lanes, keys in self.keys_by_lanes.items()]
+        return F.coalesce(*hot, F.lit(1))
 
 
-def lookup(rows: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
+def plan_spread(source: DataFrame, key: str, by: str, dimension: DataFrame) -> Spread | None:
+    """Find the hot values of ``source[key]`` in one pass of fixed memory. They decide only how even the tasks are.
+
+    A stored ``dimension`` that is small enough for Spark to broadcast needs no spread, and costs no pass.
+    """
+    spark = source.sparkSession
+    settings = spark._jsparkSession.sessionState().conf()
+    if dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= settings.autoBroadcastJoinThreshold():
+        return None
+    all_lanes = math.ceil(settings.defaultNumShufflePartitions() / _LANE_SHARE)
+    n_keys = min(all_lanes, _MAX_HOT_KEYS)
+    commonest, n_rows = source.selectExpr(f"approx_top_k({key}, {n_keys}, {8 * n_keys})", "count(*)").first()
+    keys_by_lanes = defaultdict(list)
+    for value, count in commonest:
+        if value is not None and (needed := math.ceil(all_lanes * count / n_rows)) > 1:
+            keys_by_lanes[1 << (needed - 1).bit_length()].append(value)
+    return Spread(by, keys_by_lanes)
+
+
+def lookup(
+    rows: DataFrame, dimension: DataFrame, key: str, how: str = "left", spread: Spread | None = None
+) -> DataFrame:
     """Add the columns of ``dimension``, which has one row per ``key``. A null key matches nothing.
 
     Dimensions grow with the marketplace, so there is no broadcast hint: Spark broadcasts one whose measured
-    size allows it, and otherwise shuffles both sides and splits the partitions of hot keys. It can split them
-    only if both sides come straight from a shuffle and the next step does not rely on the join's partitioning,
-    which fails next to a grouping by the same key. Joining on computed copies of the key ensures both.
+    size allows it, and otherwise shuffles both sides. With a ``spread``, the dimension row of a hot key is repeated
+    for each of its lanes and null keys go anywhere, whatever the session's settings.
+
+    Spark splits any other large partition only if both sides come straight from a shuffle and the next step does
+    not rely on the join's partitioning, which fails next to a grouping by the same key. Joining on computed copies
+    of the key ensures both.
     """
     copy_of_key = F.when(F.isnotnull(key), F.col(key))
-    keyed = dimension.withColumn(_MATCH, copy_of_key).drop(key)
-    return rows.join(keyed, copy_of_key == F.col(_MATCH), how).drop(_MATCH)
+    keyed, matches = dimension.withColumn(_MATCH, copy_of_key), copy_of_key == F.col(_MATCH)
+    if spread is not None:
+        keyed = keyed.withColumn(_LANE, F.explode(F.sequence(F.lit(0), spread.n_lanes(key) - 1)))
+        lot = F.xxhash64(spread.by)
+        matches &= F.when(F.isnull(key), lot).otherwise(F.pmod(lot, spread.n_lanes(key))) == F.col(_LANE)
+    return rows.join(keyed.drop(key), matches, how).drop(_MATCH, _LANE)

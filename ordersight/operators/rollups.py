@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.functions.numeric import nan_to_null, total
-from ordersight.operators.joins import lookup
+from ordersight.operators.joins import Spread, lookup, plan_spread
 from ordersight.sources.schemas import SCHEMAS
 
 REVIEW_DETAILS = ("review_score", "review_comment_title", "review_comment_message", "review_answer_timestamp")
@@ -26,36 +26,41 @@ def last_review(reviews: DataFrame) -> DataFrame:
     )
 
 
+def with_last_flag(reviews: DataFrame) -> DataFrame:
+    """Add ``is_last`` to stored reviews: whether one is the last of its order. One without an order is not."""
+    last = reviews.groupBy("order_id").agg(F.max("review_seq").alias("review_seq")).dropna()
+    flags = last.select("review_seq", F.lit(True).alias("is_last"))
+    return reviews.join(flags, "review_seq", "left").fillna({"is_last": False})
+
+
 def product_categories(products: DataFrame, translation: DataFrame) -> DataFrame:
     """The English ``category`` of each ``product_id`` that has one."""
     names = translation.select("product_category_name", F.col("product_category_name_english").alias("category"))
     listed = products.select("product_id", "product_category_name")
-    return lookup(listed, names, "product_category_name", "inner").select("product_id", "category")
+    spread = plan_spread(listed, "product_category_name", "product_id", names)
+    return lookup(listed, names, "product_category_name", "inner", spread).select("product_id", "category")
 
 
 def item_totals(items: DataFrame) -> DataFrame:
     """Per order: counts and totals of its lines, and the seller and product of its dearest line."""
     price = nan_to_null("price")
     dearest_first = F.when(price.isNotNull(), F.struct(-price, "order_item_id"))
-    totals = items.groupBy("order_id").agg(
+    return items.groupBy("order_id").agg(
         F.count("*").alias("n_items"),
         total(price).alias("total_item_price"),
         total(nan_to_null("freight_value")).alias("total_freight_value"),
         F.min_by("seller_id", dearest_first).alias("primary_seller_id"),
         F.min_by("product_id", dearest_first).alias("primary_product_id"),
-    )
-    # Two distinct counts triple the rows of their aggregation, so they get a narrow one of their own. Spark
-    # drops it, with the join, from a query that uses neither.
-    variety = items.groupBy("order_id").agg(
+        # Spark drops these two, and the extra rows that they cost, from a query that uses neither.
         F.count_distinct("product_id").alias("n_distinct_products"),
         F.count_distinct("seller_id").alias("n_distinct_sellers"),
     )
-    return totals.join(variety, "order_id", "left")
 
 
-def with_primary_category(orders: DataFrame, categories: DataFrame) -> DataFrame:
+def with_primary_category(orders: DataFrame, categories: DataFrame, spread: Spread | None = None) -> DataFrame:
     """Add the category of each order's primary product, given :func:`product_categories`."""
-    return lookup(orders, categories.toDF("primary_product_id", "primary_category"), "primary_product_id")
+    primary = categories.toDF("primary_product_id", "primary_category")
+    return lookup(orders, primary, "primary_product_id", spread=spread)
 
 
 def _most_frequent(value: str) -> Column:

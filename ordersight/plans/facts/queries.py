@@ -7,6 +7,7 @@ from ordersight.jobs.sellers import write_seller_ranking
 from ordersight.operators import rollups, scorecards
 from ordersight.operators.facts import ITEM_COLUMNS, LOCATION_COLUMNS, with_parsed_times
 from ordersight.operators.joins import lookup
+from ordersight.operators.joins import plan_spread
 from ordersight.plans.inputs import facts
 from ordersight.sources.marketplace import Marketplace
 from ordersight.sources.storage import scratch_folder
@@ -45,7 +46,8 @@ def item_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     market = Marketplace(spark, data_dir)
     categories = _categories(market)
     totals = rollups.item_totals(market["order_items"])
-    return rollups.with_primary_category(totals, categories).select("order_id", *ITEM_COLUMNS)
+    spread = plan_spread(market["order_items"], "product_id", "order_id", market["products"])
+    return rollups.with_primary_category(totals, categories, spread).select("order_id", *ITEM_COLUMNS)
 
 
 def payment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ordersight import Marketplace
 from ordersight.operators import quantiles
+from ordersight.operators.facts import order_facts
 from ordersight.operators.joins import lookup
 from ordersight.operators.ordering import SLICE, highest_first, nulls_last, running_totals, with_rank, with_slices
+from ordersight.session import DEFAULT_SETTINGS
+from ordersight.sources.schemas import SCHEMAS
 from ordersight.sources.storage import local_table, materialize
 from tests.comparison import assert_rows, physical_plan
 
@@ -141,3 +145,47 @@ def test_a_lookup_in_a_large_aggregate_splits_the_hot_key(spark):
     regrouped = joined.groupBy("zip").agg(F.sum(F.col("id") * F.col("count")))
     regrouped.collect()
     assert "skew=true" in physical_plan(regrouped)
+
+
+def shuffle_sizes(node) -> list[list[int]]:
+    """For each shuffle of an executed plan, the bytes that went to each partition."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffle_sizes(node.executedPlan())
+    if kind == "ShuffleQueryStageExec":
+        return [list(node.mapStats().get().bytesByPartitionId()), *shuffle_sizes(node.plan())]
+    if kind.endswith("QueryStageExec"):
+        return shuffle_sizes(node.plan())
+    children = node.children()
+    return [sizes for place in range(children.size()) for sizes in shuffle_sizes(children.apply(place))]
+
+
+def test_the_fact_joins_stay_even_with_a_third_of_the_keys_hot_and_a_third_null(spark):
+    session = spark.newSession()
+    for setting in (name for name in DEFAULT_SETTINGS if name.startswith("spark.sql.adaptive")):
+        session.conf.unset(setting)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+
+    def table(name: str, n_rows: int, **values: str):
+        columns = [f"CAST({values.get(column, 'NULL')} AS {kind}) AS {column}" for column, kind in SCHEMAS[name].items()]
+        return name, materialize(session.range(n_rows, numPartitions=2).selectExpr(*columns))
+
+    skewed = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END"
+    tables = [
+        table("market_orders", 30_000, order_id="id", customer_id=skewed),
+        table("customers", 30_000, customer_id="id", customer_zip_code_prefix=skewed),
+        table("order_items", 30_000, order_id="id", order_item_id="1", price="1", product_id=skewed, seller_id=skewed),
+        table("products", 30_000, product_id="id", product_category_name=skewed),
+        table("sellers", 30_000, seller_id="id", seller_zip_code_prefix=skewed),
+        table("geolocation", 30_000, geolocation_zip_code_prefix="id", geolocation_lat="1", geolocation_lng="1"),
+        table("category_translation", 30_000, product_category_name="id", product_category_name_english="'any'"),
+        table("order_payments", 30_000, order_id="id"),
+        table("order_reviews", 30_000, order_id="id", review_seq="id"),
+    ]
+    facts = order_facts(Marketplace(session, **dict(tables)))
+    found = Counter((row.primary_category, row.customer_seller_distance_km) for row in facts.collect())
+    assert found == {("any", 0.0): 20_000, (None, None): 10_000}
+    shuffles = shuffle_sizes(facts._jdf.queryExecution().executedPlan())
+    assert 10 < len(shuffles) < 20
+    assert max(max(sizes) / np.mean(sizes) for sizes in shuffles) < 1.8
