@@ -4,11 +4,12 @@ Intermediate tables go under ``spark.checkpoint.dir``. They are on shared storag
 none of them, and every pass over one sees the same rows.
 """
 
+import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_COMMIT_MARKER = "_COMMITTED"
+_COMMIT_MARKER, _COMMIT_NOTE = "_COMMITTED", "_NOTE.json"
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -32,18 +33,29 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files in a folder."""
-    file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def subfolders(spark: SparkSession, parent: str) -> list[str]:
+    """The names of the folders directly under ``parent``."""
+    file_system, location = _resolve(spark, parent)
+    return [entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory()]
 
 
-def mark_committed(spark: SparkSession, folder: str) -> None:
+def mark_committed(spark: SparkSession, folder: str, note: dict | None = None) -> None:
     """Record that a folder is complete. A job that resumes redoes the folders without this mark."""
+    if note is not None:
+        file_system, location = _resolve(spark, f"{folder}/{_COMMIT_NOTE}")
+        with closing(file_system.create(location)) as stream:
+            stream.write(json.dumps(note).encode())
     file_system, marker = _resolve(spark, f"{folder}/{_COMMIT_MARKER}")
     file_system.create(marker).close()
 
 
+def commit_note(spark: SparkSession, folder: str) -> dict:
+    """The note with which a folder was committed."""
+    file_system, location = _resolve(spark, f"{folder}/{_COMMIT_NOTE}")
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether :func:`mark_committed` was reached for a folder."""
     return exists(spark, f"{folder}/{_COMMIT_MARKER}")
@@ -56,6 +68,26 @@ def committed_folders(spark: SparkSession, parent: str) -> list[str]:
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or [])
 
 
+class OwnFolders:
+    """The folders that one writer has made in this run, which are the only ones that it may delete."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def add(self, folder: str) -> None:
+        """Record a folder that the writer has just made."""
+        self._made.add(folder)
+
+    def remove(self, paths: Iterable[str]) -> None:
+        """Delete those of ``paths`` that are recorded folders or lie directly in one, and leave the others."""
+        for path in paths:
+            if path in self._made or path.rpartition("/")[0] in self._made:
+                file_system, location = _resolve(self._spark, path)
+                file_system.delete(location, True)
+                self._made.discard(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ordersight.functions.times import year_month
 from ordersight.operators.facts import PURCHASED
 from ordersight.operators.segments import THIN_MONTH_ORDERS
-from ordersight.sources.keyed_table import KeyedTable
+from ordersight.sources.keyed_table import KeyedTable, bucketed
 from ordersight.sources.marketplace import Marketplace
 from ordersight.sources.storage import local_table
 from ordersight.streaming.micro_batches import for_each_batch
@@ -25,10 +25,11 @@ class MonthlyTrendStream:
         self.folder = folder
         self.thin_month_orders = thin_month_orders
         dated = market["market_orders"].where(F.isnotnull(PURCHASED))
-        self.order_months = dated.select("order_id", year_month(F.col(PURCHASED)).alias("purchase_month"))
+        month = year_month(F.col(PURCHASED)).alias("purchase_month")
+        self.order_months = bucketed(dated.select("order_id", month), "order_id")
         self.ledger = ReviewLedger(market.spark, f"{folder}/last_reviews")
         self.months = KeyedTable(market.spark, f"{folder}/monthly_trend", "purchase_month")
-        self.months.replace(local_table(market.spark, [], _SCHEMA), version=0)
+        self.months.begin(local_table(market.spark, [], _SCHEMA))
 
     def start(self, reviews: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Begin or resume on a stream of reviews."""
@@ -40,7 +41,8 @@ class MonthlyTrendStream:
 
     def apply(self, reviews: DataFrame, version: int) -> None:
         """Add one micro-batch's corrections to the months."""
-        corrections = self.ledger.record(reviews, version).join(self.order_months, "order_id")
+        recorded = self.ledger.record(reviews, version)
+        corrections = recorded.join(self.order_months.around(recorded), "order_id")
         so_far = self.months.read(version - 1).select("purchase_month", "n_orders", "n_bad")
         months = (
             so_far.union(corrections.select("purchase_month", "n_reviewed", "n_bad"))

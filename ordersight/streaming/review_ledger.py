@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordersight.functions import outcomes
 from ordersight.operators.rollups import last_review
-from ordersight.sources.keyed_table import KeyedTable
+from ordersight.sources.keyed_table import KeyedTable, bucket_count
 from ordersight.sources.storage import local_table, materialize
 
 LEDGER_INPUT = ("order_id", "review_seq", "review_score")
@@ -21,8 +21,8 @@ class ReviewLedger:
     """The outcome of the last review of every order seen so far."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, "order_id")
-        self.table.replace(local_table(spark, [], _SCHEMA), version=0)
+        self.table = KeyedTable(spark, path, "order_id", bucket_count(spark))
+        self.table.begin(local_table(spark, [], _SCHEMA))
 
     def record(self, reviews: DataFrame, version: int) -> DataFrame:
         """Take in a micro-batch, and return per order what it changes in ``n_reviewed`` and ``n_bad``: -1, 0 or 1.

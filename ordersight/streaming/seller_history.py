@@ -8,7 +8,7 @@ from ordersight.functions import outcomes
 from ordersight.operators import history, rollups
 from ordersight.operators.facts import PURCHASED
 from ordersight.operators.joins import lookup
-from ordersight.sources.keyed_table import KeyedTable
+from ordersight.sources.keyed_table import KeyedTable, bucket_count, bucketed
 from ordersight.sources.marketplace import Marketplace
 from ordersight.sources.schemas import ddl
 from ordersight.sources.storage import local_table, materialize
@@ -36,16 +36,16 @@ class SellerHistoryStream:
     source = "market_orders"
 
     def __init__(self, market: Marketplace, folder: str):
-        market.require("order_items", "order_reviews")
+        spark = market.require("order_items", "order_reviews").spark
         self.folder = folder
         sellers = rollups.item_totals(market["order_items"]).select("order_id", SELLER)
         reviews = rollups.last_review(market["order_reviews"])
         labels = reviews.select("order_id", outcomes.bad_review().alias("bad_review"))
-        self.reviewed_sales = materialize(sellers.join(labels, "order_id").dropna())
-        self.orders = KeyedTable(market.spark, f"{folder}/arrived_orders", "order_id", insert_only=True)
-        self.history = KeyedTable(market.spark, f"{folder}/seller_history", "order_id")
-        self.orders.replace(local_table(market.spark, [], ddl(_ORDER_COLUMNS)), version=0)
-        self.history.replace(local_table(market.spark, [], ddl(_HISTORY_COLUMNS)), version=0)
+        self.reviewed_sales = bucketed(sellers.join(labels, "order_id").dropna(), "order_id")
+        self.orders = KeyedTable(spark, f"{folder}/arrived_orders", SELLER, bucket_count(spark), insert_only=True)
+        self.history = KeyedTable(spark, f"{folder}/seller_history", "order_id", bucket_count(spark))
+        self.orders.begin(local_table(spark, [], ddl(_ORDER_COLUMNS)))
+        self.history.begin(local_table(spark, [], ddl(_HISTORY_COLUMNS)))
 
     def start(self, orders: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Begin or resume on a stream of orders."""
@@ -58,10 +58,11 @@ class SellerHistoryStream:
 
     def apply(self, purchases: DataFrame, version: int) -> None:
         """Insert one micro-batch's orders, and update the stored orders that they precede."""
-        arrived = self.orders.upsert(purchases.join(self.reviewed_sales, "order_id").select(*_ORDER_COLUMNS), version)
+        sales = purchases.join(self.reviewed_sales.around(purchases), "order_id")
+        arrived = self.orders.upsert(sales.select(*_ORDER_COLUMNS), version)
         place = F.struct(*history.purchase_sequence())
         earliest = materialize(arrived.groupBy(SELLER).agg(F.min(place).alias("earliest_arrival")))
-        of_these_sellers = lookup(self.orders.read(version), earliest, SELLER, "inner")
+        of_these_sellers = lookup(self.orders.around(earliest, version), earliest, SELLER, "inner")
         is_affected = place >= F.col("earliest_arrival")
 
         balances = [F.sum(amount).alias(f"seller_{term}") for term, amount in history.outcome_terms().items()]

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ordersight.functions.numeric import SMOOTHING_STRENGTH, smoothed_rate, total
 from ordersight.operators.joins import lookup
 from ordersight.operators.scorecards import entity_orders
-from ordersight.sources.keyed_table import KeyedTable
+from ordersight.sources.keyed_table import KeyedTable, bucket_count, bucketed
 from ordersight.sources.marketplace import Marketplace
 from ordersight.sources.storage import local_table, materialize
 from ordersight.streaming.micro_batches import for_each_batch
@@ -29,16 +29,16 @@ class SellerRiskStream:
         spark = market.require("market_orders", "order_items").spark
         self.folder = folder
         self.strength = strength
-        self.known_orders = market["market_orders"].select("order_id")
-        self.seller_orders = materialize(entity_orders(market["order_items"], "seller_id"))
+        self.known_orders = bucketed(market["market_orders"].select("order_id"), "order_id")
+        self.seller_orders = bucketed(entity_orders(market["order_items"], "seller_id"), "order_id")
         self.ledger = ReviewLedger(spark, f"{folder}/last_reviews")
-        self.sellers = KeyedTable(spark, f"{folder}/sellers", "seller_id")
+        self.sellers = KeyedTable(spark, f"{folder}/sellers", "seller_id", bucket_count(spark))
         self.overall = KeyedTable(spark, f"{folder}/overall", "scope")
 
         no_reviews = [F.lit(0).cast("bigint").alias(name) for name in _COUNTS]
-        volumes = self.seller_orders.groupBy("seller_id").agg(F.count("*").alias("n_orders"), *no_reviews)
-        self.overall.replace(local_table(spark, [("all", 0, 0)], "scope string, n_reviewed bigint, n_bad bigint"), 0)
-        self.sellers.replace(volumes, 0)
+        volumes = self.seller_orders.read().groupBy("seller_id").agg(F.count("*").alias("n_orders"), *no_reviews)
+        self.overall.begin(local_table(spark, [("all", 0, 0)], "scope string, n_reviewed bigint, n_bad bigint"))
+        self.sellers.begin(volumes)
 
     def start(self, reviews: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Begin or resume on a stream of reviews."""
@@ -54,14 +54,16 @@ class SellerRiskStream:
 
     def apply(self, reviews: DataFrame, version: int) -> None:
         """Add one micro-batch's corrections to the overall counts and, last, to the sellers'."""
+        recorded = self.ledger.record(reviews, version)
         # Unlike a semi join, an inner one lets Spark broadcast a small batch and leave the orders unshuffled.
-        corrections = materialize(self.ledger.record(reviews, version).join(self.known_orders, "order_id"))
+        corrections = materialize(recorded.join(self.known_orders.around(recorded), "order_id"))
         sums = [total(name).alias(name) for name in _COUNTS]
 
         overall = self.overall.read(version - 1).unionByName(corrections, allowMissingColumns=True)
         self.overall.replace(overall.agg(F.lit("all").alias("scope"), *sums), version)
 
-        touched = lookup(self.seller_orders, corrections, "order_id", "inner").groupBy("seller_id")
-        updated = self.sellers.read(version - 1).join(touched.agg(F.struct(*sums).alias("change")), "seller_id")
+        touched = lookup(self.seller_orders.around(corrections), corrections, "order_id", "inner")
+        changes = materialize(touched.groupBy("seller_id").agg(F.struct(*sums).alias("change")))
+        updated = self.sellers.around(changes, version - 1).join(changes, "seller_id")
         updated = updated.withColumns({name: F.col(name) + F.col("change")[name] for name in _COUNTS})
         self.sellers.upsert(updated.drop("change"), version)
