@@ -1,6 +1,6 @@
 """From the marketplace's CSV exports to a data folder of typed tables."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,31 +10,48 @@ from ordersight.session import run_concurrently
 from ordersight.sources.csv_files import read_export, write_export
 from ordersight.sources.marketplace import Marketplace, MissingInputError, table_path
 from ordersight.sources.schemas import CORE_TABLES
-from ordersight.sources.storage import exists, write_table
+from ordersight.sources.storage import exists, scratch_scope, write_table
 
-
-def _export_paths(export_folder: str, file_names: Mapping[str, str] | None) -> dict[str, str]:
-    return {table: f"{export_folder}/{(file_names or {}).get(table, f'{table}.csv')}" for table in CORE_TABLES}
+# For a table: the name of its export within the export folder, or the names of its parts in their order.
+FileNames = Mapping[str, str | Sequence[str]]
 
 
 def export_tables(market: Marketplace, export_folder: str) -> None:
     """Write the nine core tables as ``<table>.csv``."""
     market.require(*CORE_TABLES)
-    paths = _export_paths(export_folder, None)
-    run_concurrently(market.spark, {table: partial(write_export, market[table], path) for table, path in paths.items()})
+    writes = {table: partial(write_export, market[table], f"{export_folder}/{table}.csv") for table in CORE_TABLES}
+    run_concurrently(market.spark, writes)
 
 
-def ingest_exports(
-    spark: SparkSession, export_folder: str, data_folder: str, file_names: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Load the nine exports into ``data_folder`` in place of earlier tables, and profile what was stored.
+def load_exports(
+    spark: SparkSession, export_folder: str, data_folder: str, file_names: FileNames, single_line: Collection[str] = ()
+) -> dict[str, DataFrame]:
+    """Load the tables in ``file_names`` into ``data_folder`` in place of earlier ones, and return them as stored.
 
-    An export is called ``<table>.csv`` unless ``file_names`` says otherwise. Nothing is written until all
-    exports are found and have the needed columns.
+    Nothing is written there until all files are found and have the needed columns. ``single_line`` names the tables
+    whose fields hold no line breaks, so that their large files can be split.
     """
-    paths = _export_paths(export_folder, file_names)
-    if absent := [path for path in paths.values() if not exists(spark, path)]:
+    paths = {
+        table: [f"{export_folder}/{name}" for name in ([names] if isinstance(names, str) else names)]
+        for table, names in file_names.items()
+    }
+    if absent := [path for own in paths.values() for path in own if not exists(spark, path)]:
         raise MissingInputError(f"Missing input: {', '.join(absent)}")
-    typed = run_concurrently(spark, {table: partial(read_export, spark, path, table) for table, path in paths.items()})
-    writes = {table: partial(write_table, frame, table_path(data_folder, table)) for table, frame in typed.items()}
-    return column_profile(run_concurrently(spark, writes))
+    reads = {table: partial(read_export, spark, paths[table], table, single_line=table in single_line) for table in paths}
+    with scratch_scope(spark):
+        typed = run_concurrently(spark, reads)
+        writes = {table: partial(write_table, frame, table_path(data_folder, table)) for table, frame in typed.items()}
+        return run_concurrently(spark, writes)
+
+
+def ingest_exports(
+    spark: SparkSession,
+    export_folder: str,
+    data_folder: str,
+    file_names: FileNames | None = None,
+    single_line: Collection[str] = (),
+    tables: Sequence[str] = CORE_TABLES,
+) -> DataFrame:
+    """Run :func:`load_exports` and profile what was stored. An export is ``<table>.csv`` unless named otherwise."""
+    names = {table: (file_names or {}).get(table, f"{table}.csv") for table in tables}
+    return column_profile(load_exports(spark, export_folder, data_folder, names, single_line))

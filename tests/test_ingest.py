@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from ordersight import Marketplace, MissingInputError
+from ordersight import Marketplace, MissingInputError, cli
 from ordersight.jobs.ingest import export_tables, ingest_exports
 from ordersight.operators.facts import FACT_COLUMNS, order_facts
 from ordersight.sources.csv_files import NULL_TOKENS, read_export, write_csv
@@ -35,13 +35,13 @@ def test_any_text_survives_the_round_trip(spark, tmp_path):
 
 
 @pytest.mark.parametrize("city, is_split", [(' "a", b\\ ', True), ("a\nb", False), ("a\rb", False)])
-def test_a_large_file_is_split_unless_a_record_spans_lines(spark, tmp_path, city, is_split):
+def test_a_large_file_is_split_if_its_records_are_declared_single_lines(spark, tmp_path, city, is_split):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
     rows = [(f"#{number}", number, city if number == 1_500 else "vila", None) for number in range(3_000)]
     write_csv(local_table(session, rows, ddl(SCHEMAS["sellers"])).coalesce(1), str(tmp_path / "sellers"))
 
-    sellers = read_export(session, str(tmp_path / "sellers"), "sellers", large_file_bytes=8_000)
+    sellers = read_export(session, str(tmp_path / "sellers"), "sellers", single_line=is_split)
     assert_rows(sellers, rows)
     assert (sellers.select(F.spark_partition_id()).distinct().count() > 1) == is_split
 
@@ -58,8 +58,33 @@ def test_reviews_are_numbered_in_file_order_and_keep_unreadable_times(spark, tmp
     header = ",".join(name for name in SCHEMAS["order_reviews"] if name != "review_seq")
     records = 'a,1,,"two\nlines",2023-02-30 00:00:00,soon\na,5,,,2023-01-02 00:00:00,2023-01-03 04:05:06\n'
     reviews = export(spark, tmp_path, "order_reviews", f"{header}\n{records}")
-    later = ("a", 5, None, None, datetime(2023, 1, 2), datetime(2023, 1, 3, 4, 5, 6), 1)
-    assert_rows(reviews, [("a", 1, None, "two\nlines", None, None, 0), later])
+    later = ("a", 5, None, None, datetime(2023, 1, 2), datetime(2023, 1, 3, 4, 5, 6), 2)
+    assert_rows(reviews, [("a", 1, None, "two\nlines", None, None, 1), later])
+
+
+def test_review_files_load_in_the_order_given_on_the_command_line(spark, tmp_path):
+    header = ",".join(name for name in SCHEMAS["order_reviews"] if name != "review_seq")
+    files = {"z first.csv": 'a,1,,"x\ny",,\nb,2,,,,', "none.csv": "", "more/2.csv": "a,4,,,,", "more/1.csv": "b,3,,,,"}
+    (tmp_path / "more").mkdir()
+    (tmp_path / "void.csv").touch()
+    for name, records in files.items():
+        (tmp_path / name).write_text(f"{header}\n{records}")
+    parts = [f"--file=order_reviews={name}" for name in ("z first.csv", "void.csv", "none.csv", "more")]
+    command = ["ingest", f"--exports={tmp_path}", f"--data={tmp_path}/data", "--only=order_reviews", *parts]
+
+    assert cli.main([*command, "--file=order_reviews=absent.csv"]) == 1 and not (tmp_path / "data").exists()
+    assert cli.main(command) == 0
+    reviews = Marketplace(spark, f"{tmp_path}/data")["order_reviews"]
+    assert_rows(reviews.select("review_seq", "review_score"), [(number, number) for number in range(1, 5)])
+
+
+def test_reviews_keep_their_order_when_a_file_is_split(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    header = ",".join(name for name in SCHEMAS["order_reviews"] if name != "review_seq")
+    (tmp_path / "reviews.csv").write_text("\n".join([header, *(f"{number},1,,,," for number in range(1, 4_001))]))
+    reviews = read_export(session, str(tmp_path / "reviews.csv"), "order_reviews", single_line=True)
+    assert_rows(reviews.select("order_id", "review_seq"), [(str(number), number) for number in range(1, 4_001)])
 
 
 def test_a_missing_column_is_named(spark, tmp_path):
