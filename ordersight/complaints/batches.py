@@ -5,18 +5,19 @@ import math
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import batched
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordersight.complaints.taxonomy import CATEGORY_IDS, UNCATEGORIZED
+from ordersight.operators.ordering import with_rank
 
 # Takes the rows of one batch, each as a mapping of column names to values, and answers with a category id per
 # order id. It raises if the batch failed. It runs on the executors, so it must be picklable.
 Classifier = Callable[[list[dict]], Mapping[str, int]]
 
-_MIN_BATCHES_PER_TASK = 10
-
 
 @dataclass(frozen=True)
 class BatchLabeller:
@@ -26,9 +27,11 @@ class BatchLabeller:
     the label is ``UNCATEGORIZED``. Store the result: each evaluation of it calls the classifier again.
 
     Attributes:
-        max_parallel_calls: the number of tasks, and so of calls under way; by default one for each core.
+        max_parallel_calls: the most calls under way; by default one for each core. It is kept by running no more
+            tasks than that, so give such a labeller a large table in waves, as ``label_pending`` does.
         retry_delay: seconds to wait before the second attempt.
         call_delay: seconds that each task waits before a batch, to stay under a rate limit.
+        max_batches_per_task: the most calls that a lost task has to make again.
     """
 
     classifier: Classifier
@@ -36,15 +39,22 @@ class BatchLabeller:
     max_parallel_calls: int | None = None
     retry_delay: float = 0.0
     call_delay: float = 0.0
+    max_batches_per_task: int = 25
+
+    @property
+    def reviews_per_append(self) -> int:
+        """One batch for each call under way, so that a stopped run loses no calls but those."""
+        return self.batch_size * (self.max_parallel_calls or SparkSession.active().sparkContext.defaultParallelism)
 
     def __call__(self, reviews: DataFrame) -> DataFrame:
         """``order_id``, ``batch_key``, ``attempts`` and ``category_id`` of each review in a stored table."""
-        n_tasks = min(
-            self.max_parallel_calls or reviews.sparkSession.sparkContext.defaultParallelism,
-            math.ceil(reviews.count() / (self.batch_size * _MIN_BATCHES_PER_TASK)) or 1,
-        )
-        # Sorting makes a task that is run again form the same batches.
-        spread = reviews.repartition(n_tasks, "order_id").sortWithinPartitions("order_id")
+        n_reviews = max(reviews.count(), 1)
+        task_size = self.batch_size * min(math.ceil(n_reviews / self.reviews_per_append), self.max_batches_per_task)
+        n_tasks = min(math.ceil(n_reviews / task_size), self.max_parallel_calls or n_reviews)
+        # Dealing by rank fills every batch but the last, and makes a task that is run again form the same ones.
+        ranked = with_rank(reviews, ["order_id"], "_rank", stored=True)
+        task = F.expr(f"int((_rank - 1) div {task_size} % {n_tasks})")
+        spread = ranked.repartitionById(n_tasks, task).sortWithinPartitions("_rank").drop("_rank")
         return spread.mapInPandas(self._task(), "order_id string, batch_key string, attempts int, category_id bigint")
 
     def _task(self) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -65,13 +75,10 @@ class BatchLabeller:
             return int(answer) if pd.api.types.is_integer(answer) and answer in CATEGORY_IDS else UNCATEGORIZED
 
         def label(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for chunk in chunks:
-                records, labels = chunk.to_dict("records"), []
-                for start in range(0, len(records), size):
-                    batch = records[start : start + size]
-                    ids = [review["order_id"] for review in batch]
-                    attempts, answers = ask(batch, key=ids[0])
-                    labels += [(order_id, ids[0], attempts, checked(answers.get(order_id))) for order_id in ids]
+            for batch in batched((review for chunk in chunks for review in chunk.to_dict("records")), size):
+                ids = [review["order_id"] for review in batch]
+                attempts, answers = ask(list(batch), key=ids[0])
+                labels = [(order_id, ids[0], attempts, checked(answers.get(order_id))) for order_id in ids]
                 yield pd.DataFrame(labels, columns=["order_id", "batch_key", "attempts", "category_id"])
 
         return label

@@ -1,7 +1,5 @@
 """The eight complaint categories."""
 
-from pyspark.sql import DataFrame
-
 from ordersight.sources.marketplace import Marketplace
 from ordersight.sources.schemas import SCHEMAS, ddl
 from ordersight.sources.storage import local_table
@@ -25,8 +23,7 @@ STARTER_TAXONOMY = (
 )
 
 
-def taxonomy_of(market: Marketplace) -> DataFrame:
-    """The marketplace's ``complaint_taxonomy``, or the starter taxonomy if it has none."""
-    if "complaint_taxonomy" in market:
-        return market["complaint_taxonomy"]
-    return local_table(market.spark, STARTER_TAXONOMY, ddl(SCHEMAS["complaint_taxonomy"]))
+def with_starter_taxonomy(market: Marketplace) -> Marketplace:
+    """The marketplace with the starter taxonomy as its own. Labels made from these few keywords stay in the log."""
+    starter = local_table(market.spark, STARTER_TAXONOMY, ddl(SCHEMAS["complaint_taxonomy"]))
+    return market.with_tables(complaint_taxonomy=starter)

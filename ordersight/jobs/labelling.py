@@ -1,8 +1,7 @@
 """Give negative reviews their complaint category, without paying for any of them twice."""
 
 import logging
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,67 +11,83 @@ from ordersight.complaints import analysis, replies
 from ordersight.complaints.keywords import KeywordLabeller
 from ordersight.complaints.labels import current_labels, pending_reviews, with_category_name
 from ordersight.complaints.reviews import REVIEW_FACTS, negative_reviews
-from ordersight.complaints.taxonomy import taxonomy_of
+from ordersight.complaints.routing import ROUTING_FACTS, route_bad_reviews
 from ordersight.operators.facts import order_facts
 from ordersight.session import run_concurrently
 from ordersight.sources.csv_files import write_csv
-from ordersight.sources.keyed_table import KeyedTable
+from ordersight.sources.keyed_table import KeyedTable, bucket_count
 from ordersight.sources.label_log import LabelLog
 from ordersight.sources.marketplace import Marketplace
 from ordersight.sources.storage import materialize, scratch_folder, scratch_scope, write_table
 
 # Takes reviews and returns one row for each, with ``order_id`` and ``category_id``. The keyword, text-model and
-# batch labellers of ``ordersight.complaints`` all fit.
+# batch labellers of ``ordersight.complaints`` all fit. One whose work is costly says by ``reviews_per_append``
+# how much of it may be lost.
 Labeller = Callable[[DataFrame], DataFrame]
 
 REVIEWS_PER_APPEND = 1_000_000
-MAX_APPENDS = 100
 
 logger = logging.getLogger(__name__)
 
 
-def label_pending(
-    reviews: DataFrame, log: LabelLog, labeller: Labeller, reviews_per_append: int = REVIEWS_PER_APPEND
-) -> int:
+def label_pending(reviews: DataFrame, log: LabelLog, labeller: Labeller, reviews_per_append: int | None = None) -> int:
     """Label the reviews that the log lacks, and return their number.
 
-    The labels are appended wave by wave, so a stop loses at most the work of one wave.
+    The labels are appended in waves of at most ``reviews_per_append``, so a stop loses the work of one wave at most.
+    By default that is the labeller's own figure, or else a million.
     """
-    spark = reviews.sparkSession
-    with scratch_scope(spark):
-        pending = materialize(pending_reviews(reviews, log.read()))
-        n_pending = pending.count()
-        n_waves = min(math.ceil(n_pending / reviews_per_append), MAX_APPENDS)
-        waves = pending.withColumn("wave", F.pmod(F.xxhash64("order_id"), max(n_waves, 1)))
-        if n_waves > 1:
-            # With a folder per wave, each wave reads only its own reviews.
-            path = f"{scratch_folder(spark)}/waves"
-            waves.hint("rebalance", "wave").write.partitionBy("wave").parquet(path)
-            waves = spark.read.schema(waves.schema).parquet(path)
-        for wave in range(n_waves):
-            log.append(labeller(waves.where(F.col("wave") == wave).drop("wave")))
-            logger.info("Logged wave %d of %d for %d pending reviews.", wave + 1, n_waves, n_pending)
-    return n_pending
+    wave_size = reviews_per_append or getattr(labeller, "reviews_per_append", REVIEWS_PER_APPEND)
+    if wave_size < 1:
+        raise ValueError("reviews_per_append must be positive.")
+    with scratch_scope(reviews.sparkSession):
+        pending = materialize(pending_reviews(reviews, log.read()).withColumn("place", F.monotonically_increasing_id()))
+        n_logged = 0
+        for first, last, n_reviews in _waves(pending, wave_size):
+            log.append(labeller(pending.where(F.col("place").between(first, last)).drop("place")))
+            n_logged += n_reviews
+            logger.info("Logged the labels of %d reviews.", n_logged)
+    return n_logged
+
+
+def _waves(pending: DataFrame, wave_size: int) -> Iterator[tuple[int, int, int]]:
+    """The first and last ``place`` and the size of each wave.
+
+    Places count up without gaps within each task that stored them, whose number is in their upper bits. So a wave
+    is a range that Parquet's statistics find without a scan.
+    """
+    runs = pending.groupBy(F.shiftright("place", 33)).agg(F.min("place"), F.max("place") + 1).collect()
+    first = n_taken = 0
+    for _, start, end in sorted(runs):
+        while end - start >= wave_size - n_taken:
+            start += wave_size - n_taken
+            yield first, start - 1, wave_size
+            first, n_taken = start, 0
+        n_taken += end - start
+    if n_taken:
+        yield first, end - 1, n_taken
 
 
 def label_complaints(
-    market: Marketplace, folder: str, labeller: Labeller | None = None, reviews_per_append: int = REVIEWS_PER_APPEND
+    market: Marketplace, folder: str, labeller: Labeller | None = None, reviews_per_append: int | None = None
 ) -> DataFrame:
     """Label every negative review, by default from keywords, resuming from ``<folder>/label_log``.
 
     That log begins as a copy of the marketplace's ``label_log``, if it has one; ``from_log`` marks the labels
-    that came from there. Writes ``review_categories``, ``category_distribution`` and ``category_examples``.
+    that came from there. Writes ``review_categories``, ``category_distribution`` and ``category_examples`` as CSV.
+    The rows of the first are returned, as the only intermediate table that outlasts the job.
     """
-    taxonomy = taxonomy_of(market.require("market_orders", "order_reviews"))
+    taxonomy = market.require("market_orders", "order_reviews", "complaint_taxonomy")["complaint_taxonomy"]
     log = LabelLog(market.spark, f"{folder}/label_log")
     if "label_log" in market:
         log.begin(market["label_log"])
-    reviews = materialize(negative_reviews(order_facts(market, REVIEW_FACTS)))
-    label_pending(reviews, log, labeller or KeywordLabeller.from_taxonomy(taxonomy), reviews_per_append)
-
-    labels = current_labels(log.read()).withColumnRenamed("imported", "from_log")
-    complaints = materialize(reviews.join(labels, "order_id"))
-    labelled = with_category_name(complaints, taxonomy)
+    result_path = f"{scratch_folder(market.spark)}/rows"
+    with scratch_scope(market.spark):
+        reviews = materialize(negative_reviews(order_facts(market, REVIEW_FACTS)))
+        label_pending(reviews, log, labeller or KeywordLabeller.from_taxonomy(taxonomy), reviews_per_append)
+        labels = current_labels(log.read()).withColumnRenamed("imported", "from_log")
+        labelled = write_table(with_category_name(reviews.join(labels, "order_id"), taxonomy), result_path)
+
+    complaints = labelled.drop("category_name")
     tables = {
         "review_categories": labelled,
         "category_distribution": analysis.complaint_distribution(complaints, taxonomy),
@@ -83,6 +98,13 @@ def label_complaints(
     return labelled
 
 
+def write_routed_orders(market: Marketplace, folder: str) -> DataFrame:
+    """Store ``routed_orders`` in place of an earlier table: the team for every bad review, with or without text."""
+    with scratch_scope(market.spark):
+        routed = route_bad_reviews(order_facts(market, ROUTING_FACTS), market["label_log"])
+        return write_table(routed, f"{folder}/routed_orders")
+
+
 def store_labels(reviews: DataFrame, labeller: Labeller, folder: str) -> DataFrame:
     """Label all ``reviews`` once and store the ``labels``, so that reading them again calls no classifier."""
     with scratch_scope(reviews.sparkSession):
@@ -105,9 +127,8 @@ def merge_labels(log: DataFrame, incoming: DataFrame, folder: str) -> DataFrame:
     The table begins as the compacted ``log``. ``previous_category_id`` and ``change_type`` compare each label
     with the logged one. Only labels that differ are written, so merging the same ones again changes nothing.
     """
-    table = KeyedTable(log.sparkSession, f"{folder}/current_labels", "order_id")
-    if table.latest_version() is None:
-        table.replace(current_labels(log).selectExpr("order_id", "category_id", "category_id AS previous_category_id"))
+    table = KeyedTable(log.sparkSession, f"{folder}/current_labels", "order_id", bucket_count(log.sparkSession))
+    table.begin(current_labels(log).selectExpr("order_id", "category_id", "category_id AS previous_category_id"))
     stored = table.read().withColumnRenamed("category_id", "stored_id")
     changed = incoming.join(stored, "order_id", "left").where("NOT category_id <=> stored_id")
     table.upsert(changed.select("order_id", "category_id", "previous_category_id"))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from ordersight.complaints import analysis, labels, replies, reviews, text_model
 from ordersight.complaints.keywords import KeywordLabeller
-from ordersight.complaints.taxonomy import taxonomy_of
 from ordersight.jobs import labelling
 from ordersight.operators.facts import PURCHASED, narrowed_to, order_facts
 from ordersight.plans.inputs import facts
@@ -14,7 +13,7 @@ from ordersight.sources.storage import materialize, scratch_folder
 
 
 def _taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
-    return taxonomy_of(Marketplace(spark, data_dir))
+    return Marketplace(spark, data_dir)["complaint_taxonomy"]
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +80,11 @@ def complaint_text_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_model.learn_and_predict(negative_reviews(spark, data_dir), _log(spark, data_dir))
 
 
+def silent_complaint_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A team for every bad review; where there is no label, by the complaint that the order's facts suggest."""
+    return labelling.write_routed_orders(Marketplace(spark, data_dir), scratch_folder(spark))
+
+
 def complaint_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled complaint with the lateness, category, value and buyer state of its order."""
     context = ("is_late", "primary_category", "order_value", "customer_state")

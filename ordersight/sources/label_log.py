@@ -1,5 +1,7 @@
 """The append-only log of complaint labels, as JSON lines."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,13 +40,26 @@ class LabelLog:
 
     def append(self, labels: DataFrame) -> None:
         """Add one record per label, each later than all records so far. The numbers may have gaps."""
-        last_seq = self.read().agg(F.max("log_seq")).first()[0] or 0
-        self._add_segment(labels.withColumn("log_seq", F.monotonically_increasing_id() + last_seq + 1), imported=False)
+        first_seq = self._last_seq() + 1
+        self._add_segment(labels.withColumn("log_seq", F.monotonically_increasing_id() + first_seq), imported=False)
 
     def _segments(self) -> list[str]:
-        return [f"{self.path}/{name}" for name in committed_folders(self.spark, self.path)]
+        return [f"{self.path}/{name}" for name in sorted(committed_folders(self.spark, self.path), key=int)]
+
+    @cached_property
+    def _written(self) -> list[str]:
+        """The segments as the one writer knows them, which spares each append a listing."""
+        return self._segments()
+
+    def _last_seq(self) -> int:
+        """Numbers rise from segment to segment, so only the newest one with a record is read."""
+        for segment in reversed(self._written):
+            if (last := self.spark.read.json(segment, _SCHEMA).agg(F.max("log_seq")).first()[0]) is not None:
+                return last
+        return 0
 
     def _add_segment(self, entries: DataFrame, imported: bool) -> None:
-        segment = f"{self.path}/{len(self._segments()):06d}"
+        segment = f"{self.path}/{len(self._written):06d}"
         entries.select(*_ENTRY_COLUMNS, F.lit(imported).alias("imported")).write.json(segment, mode="overwrite")
         mark_committed(self.spark, segment)
+        self._written.append(segment)

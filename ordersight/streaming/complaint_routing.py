@@ -4,27 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ordersight.complaints import taxonomy
 from ordersight.complaints.keywords import KeywordLabeller
 from ordersight.complaints.reviews import negative_reviews
+from ordersight.complaints.routing import team_for
 from ordersight.sources.marketplace import Marketplace
 from ordersight.streaming.micro_batches import checkpointed_writer
 
-TEAM_CATEGORIES = {
-    "logistics": (taxonomy.OVERDUE, taxonomy.SHORT_SHIPMENT, taxonomy.WRONG_ARTICLE),
-    "product_qa": (taxonomy.DAMAGED, taxonomy.SHODDY),
-    "fraud": (taxonomy.FAKE,),
-}
-DEFAULT_TEAM = "support"
-
 _SCHEMA = "review_seq bigint, order_id string, category_id bigint, team string"
 
 
 def route_complaints(reviews: DataFrame, labeller: KeywordLabeller) -> DataFrame:
     """The category and team of every negative review, even one that a later review replaces."""
-    teams = [F.when(F.col("category_id").isin(*ids), team) for team, ids in TEAM_CATEGORIES.items()]
-    team = F.coalesce(*teams, F.lit(DEFAULT_TEAM))
-    return labeller(negative_reviews(reviews)).select("review_seq", "order_id", "category_id", team.alias("team"))
+    labelled = labeller(negative_reviews(reviews))
+    return labelled.select("review_seq", "order_id", "category_id", team_for(F.col("category_id")))
 
 
 class ComplaintRoutingStream:
@@ -36,7 +28,7 @@ class ComplaintRoutingStream:
         self.spark = market.spark
         self.folder = folder
         self.path = f"{folder}/routed_reviews"
-        self.labeller = KeywordLabeller.from_taxonomy(taxonomy.taxonomy_of(market))
+        self.labeller = KeywordLabeller.from_taxonomy(market["complaint_taxonomy"])
 
     def start(self, reviews: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Begin or resume on a stream of reviews."""
