@@ -5,6 +5,7 @@ import os
 import urllib.request
 from collections.abc import Callable
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,9 +38,20 @@ def instructions_for(taxonomy: DataFrame) -> str:
     return _INSTRUCTIONS.format(fallback=NO_REASON, headings="\n".join(headings))
 
 
+def _any_integer(digits: str | int) -> int:
+    """Unlike ``int``, this takes any number of digits."""
+    return int(Decimal(digits))
+
+
+def _whole_number(written: str) -> int | Decimal:
+    """A number with a fraction or an exponent, as an integer if it is whole and fits in 64 bits."""
+    number = Decimal(written)
+    return int(number) if -(2**63) <= number < 2**63 and number == int(number) else number
+
+
 def read_reply(reply: str) -> dict[str, int]:
     """The category per order in a live reply. Raises if it is malformed, so that the batch is tried again."""
-    results = json.loads(reply)["results"]
+    results = json.loads(reply, parse_int=_any_integer, parse_float=_whole_number)["results"]
     if not isinstance(results, list):
         raise ValueError("The results are not an array.")
     answers = {}
@@ -48,7 +60,7 @@ def read_reply(reply: str) -> dict[str, int]:
         is_digits = isinstance(category, str) and category.isascii() and category.isdigit()
         if not isinstance(order_id, str) or not (type(category) is int or is_digits):
             raise ValueError(f"Malformed result: {result!r}")
-        answers[order_id] = int(category)
+        answers[order_id] = _any_integer(category)
     return answers
 
 

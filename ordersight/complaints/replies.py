@@ -6,18 +6,23 @@ from pyspark.sql import functions as F
 from ordersight.complaints.taxonomy import CATEGORY_IDS, UNCATEGORIZED
 from ordersight.operators.joins import lookup
 
-# Variants keep the JSON type of a value, which a typed field would coerce away.
+# Variants keep the JSON type of a value, which a typed field would coerce away. But they round very long integers
+# to doubles, so the categories are read as text too.
 _ENVELOPE = "array<struct<results: array<struct<order_id: variant, category_id: variant>>, seal: string>>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# The variant types of a JSON number written without a fraction or an exponent.
-_INTEGER_TYPES = r"\A(BIGINT|DECIMAL\((19|[23][0-9]),0\))\z"
-
-
-def _is_valid_answer(answer: Column) -> Column:
-    category_type = F.schema_of_variant(answer["category_id"])
-    is_digits = (category_type == "STRING") & answer["category_id"].cast("string").rlike(r"\A[0-9]+\z")
-    has_id = F.schema_of_variant(answer["order_id"]) == "STRING"
-    return (has_id & (category_type.rlike(_INTEGER_TYPES) | is_digits)).eqNullSafe(True)
+_AS_WRITTEN = "results array<struct<category_id: string>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNumLen": str(2**31 - 1)}
+
+
+def _is_valid_answer(answer: Column, written: Column) -> Column:
+    category = answer["category_id"]
+    kind, whole = F.schema_of_variant(category), category.try_cast("bigint")
+    is_integer = (
+        F.when(kind == "STRING", written.rlike(r"\A[0-9]+\z"))
+        .when(written.rlike(r"\A-?[0-9]+\z"), True)
+        .when(kind.startswith("DECIMAL"), category.cast("string") == whole.cast("string"))
+        .when(kind == "DOUBLE", category.try_cast("double") == whole)
+    )
+    return ((F.schema_of_variant(answer["order_id"]) == "STRING") & is_integer).eqNullSafe(True)
 
 
 def _typed_answer(answer: Column) -> Column:
@@ -30,7 +35,8 @@ def parse_replies(calls: DataFrame) -> DataFrame:
     """Replace each ``reply`` by its array of ``answers``, or by null if it is malformed.
 
     A well-formed reply is one strict JSON object whose ``results`` all have a string ``order_id`` and a
-    ``category_id`` that is an integer or a string of digits. One bad element spoils the reply.
+    ``category_id`` that is an integer of any length, a whole number like ``3.0`` within 64 bits, or a string of
+    digits. Of a repeated key the last value counts. One bad element spoils the reply.
     """
     # from_json ignores whatever follows the first value. So the reply is parsed as the first of two array
     # elements; the second holds the reply's own hash, which no trailing text can forge.
@@ -38,7 +44,9 @@ def parse_replies(calls: DataFrame) -> DataFrame:
     sealed = F.concat(F.lit("["), "reply", F.lit(', {"seal": "'), seal, F.lit('"}]'))
     envelope = F.col("envelope")
     results = F.get(envelope, 0)["results"]
-    well_formed = (F.get(envelope, 1)["seal"] == seal) & F.forall(results, _is_valid_answer)
+    written = F.from_json("reply", _AS_WRITTEN, _STRICT_JSON)["results"]["category_id"]
+    all_valid = ~F.array_contains(F.zip_with(results, written, _is_valid_answer), False)
+    well_formed = (F.get(envelope, 1)["seal"] == seal) & all_valid
     return (
         calls.withColumn("envelope", F.from_json(sealed, _ENVELOPE, _STRICT_JSON))
         .withColumn("answers", F.when(well_formed, F.transform(results, _typed_answer)))

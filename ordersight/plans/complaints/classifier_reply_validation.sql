@@ -5,8 +5,10 @@ WITH replies AS (
     FROM (SELECT call_id, json_extract(body, '$.results[*]') AS results FROM replies)
 ), answers AS (
     SELECT call_id, place, element ->> '$.order_id' AS order_id, element ->> '$.category_id' AS category,
-        json_type(element, '$.order_id') = 'VARCHAR' AND regexp_full_match(
-            category, if(json_type(element, '$.category_id') = 'VARCHAR', '[0-9]+', '-?[0-9]+')
+        json_type(element, '$.order_id') = 'VARCHAR' AND if(
+            json_type(element, '$.category_id') = 'VARCHAR',
+            regexp_full_match(category, '[0-9]+'),
+            regexp_full_match(category, '-?[0-9]+') OR try_cast(category AS DOUBLE) = try_cast(category AS BIGINT)
         ) AS is_valid
     FROM elements
 ), deciding AS (

@@ -2,16 +2,19 @@
 
 import io
 import json
+import os
 from collections import Counter
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from ordersight import Marketplace
+from ordersight import Marketplace, MissingInputError
 from ordersight.complaints import hosted, replies, reviews
 from ordersight.complaints.batches import BatchLabeller
 from ordersight.complaints.keywords import KeywordLabeller
 from ordersight.complaints.reviews import MESSAGE
+from ordersight.complaints.taxonomy import with_starter_taxonomy
 from ordersight.jobs import labelling
 from ordersight.operators.facts import order_facts
 from ordersight.plans.complaints import queries
@@ -29,6 +32,9 @@ WELL_FORMED = {
     ' \n{"note": {"x": [1]}, "results": [{"category_id": "03", "order_id": "a", "why": null}]}\t': {"a": 3},
     '{"results": [{"order_id": "a", "category_id": 1}, {"order_id": "a", "category_id": -2}]}': {"a": -2},
     '{"results": [{"order_id": "\\u0061", "category_id": 1, "category_id": 4}], "seal": [{}]}': {"a": 4},
+    '{"results": [{"order_id": "a", "category_id": 3.0}, {"order_id": "b", "category_id": 1e0}]}': {"a": 3, "b": 1},
+    '{"results": [{"order_id": "a", "category_id": 9223372036854775807.00}]}': {"a": 2**63 - 1},
+    '{"results": [1], "results": [{"order_id": "a", "category_id": 5}]}': {"a": 5},
 }
 MALFORMED = [
     *("", "null", "[]", "{}", '{"Results": []}', '{"results": null}', '{"results": {}}', '{"results": ""}'),
@@ -38,7 +44,10 @@ MALFORMED = [
     *[f'{{"results": [{{"order_id": {order_id}, "category_id": 1}}]}}' for order_id in ("null", "7", '["a"]')],
     *[
         f'{{"results": [{{"order_id": "b", "category_id": 1}}, {{"order_id": "a", "category_id": {category}}}]}}'
-        for category in ("null", "true", "2.5", "3.0", "1e0", "03", "NaN", '""', '"-1"', '"3 "', '"3\\n"', '"３"', "[1]")
+        for category in (
+            *("null", "true", "2.5", "03", "NaN", '""', '"-1"', '"3 "', '"3\\n"', '"３"', "[1]", '"3.0"'),
+            *("10000000000000000000.0", "1e19", "25e-1", "3.00000000000000000001"),
+        )
     ],
 ]
 
@@ -77,7 +86,7 @@ def test_live_replies_follow_the_same_rules():
 def test_every_requested_review_gets_one_verdict(spark, tmp_path):
     calls = [
         (1, 1, 1, ["a", "b"], "cut off"),
-        (2, 1, 2, ["a", "b", "c", "d", None, "a"], answer(a=2, b=9, d=10**30, z=3)),
+        (2, 1, 2, ["a", "b", "c", "d", None, "a"], answer(a=2, b=9, d=10**39, x=10**30, y=-(10**2_000), z=3)),
         (3, 1, 2, ["a"], answer(a=5, c=5)),
         (4, 2, 1, ["a"], None),
     ]
@@ -169,9 +178,45 @@ def test_a_stopped_run_resumes_without_classifying_anything_twice(spark, awkward
     assert sizes["category_examples"] == 3 * sizes["category_distribution"] > 0
 
 
-def test_labelling_needs_neither_a_log_nor_a_taxonomy(spark, awkward, tmp_path):
+def test_by_default_a_killed_worker_costs_only_the_calls_under_way(spark, tmp_path):
+    sent, fuse = tmp_path / "sent", tmp_path / "fuse"
+    under_way = 40 * spark.sparkContext.defaultParallelism
+    sent.touch()
+    fuse.write_text(str(2 * under_way))
+
+    def classifier(batch: list[dict]) -> dict:
+        if len(sent.read_text().split()) == int(fuse.read_text()):
+            os._exit(1)
+        with sent.open("a") as ids:
+            ids.write("".join(f"{review['order_id']} " for review in batch))
+        return {review["order_id"]: 3 for review in batch}
+
+    pending = spark.range(2 * under_way + 30).selectExpr("string(id) AS order_id")
+    with pytest.raises(Py4JJavaError):
+        labelling.label_pending(pending, LabelLog(spark, str(tmp_path / "log")), BatchLabeller(classifier))
+    log = LabelLog(spark, str(tmp_path / "log"))
+    assert log.read().count() == 2 * under_way
+
+    fuse.write_text("-1")
+    assert labelling.label_pending(pending, log, BatchLabeller(classifier)) == 30
+    records = log.read().collect()
+    assert sorted(sent.read_text().split()) == sorted(row.order_id for row in records)
+    assert len({row.order_id for row in records}) == len({row.log_seq for row in records}) == pending.count()
+
+
+@pytest.mark.parametrize("wave_size", [1, 7, 50, 999])
+def test_waves_have_the_size_asked_for_however_many_there_are(spark, wave_size):
+    pending = spark.range(150, numPartitions=6).select(F.monotonically_increasing_id().alias("place"))
+    places, waves = [row.place for row in pending.collect()], list(labelling._waves(pending, wave_size))
+    sizes = [sum(first <= place <= last for place in places) for first, last, _ in waves]
+    assert sizes == [size for _, _, size in waves] == [min(wave_size, 150 - start) for start in range(0, 150, wave_size)]
+
+
+def test_labelling_needs_no_log_and_takes_the_starter_taxonomy_only_if_asked(spark, awkward, tmp_path):
     bare = Marketplace(spark, market_orders=awkward["market_orders"], order_reviews=awkward["order_reviews"])
-    labelled = labelling.label_complaints(bare, str(tmp_path)).collect()
+    with pytest.raises(MissingInputError, match="complaint_taxonomy"):
+        labelling.label_complaints(bare, str(tmp_path))
+    labelled = labelling.label_complaints(with_starter_taxonomy(bare), str(tmp_path)).collect()
     assert {row.from_log for row in labelled} == {False}
     assert {"Overdue", "No reason"} < {row.category_name for row in labelled}
 
@@ -217,6 +262,22 @@ def test_without_examples_the_text_model_names_no_reason(spark, one_order_dir):
     assert_rows(queries.complaint_text_model(spark, one_order_dir), [("a", "unlabelled", None, 8)])
 
 
+def test_every_bad_review_is_routed_and_the_facts_beat_the_commonest_label(spark, sample_dir):
+    data_dir = os.path.join(os.path.dirname(sample_dir), "sf0.1")
+    rows = queries.silent_complaint_routing(spark, data_dir).toPandas()
+    assert len(rows) == order_facts(Marketplace(spark, data_dir), ["bad_review"]).where("bad_review").count()
+    assert rows.predicted_category_id.between(1, 8).all() and rows[rows.split == "silent"].logged_category_id.isna().all()
+    test = rows[rows.split == "test"]
+    commonest = test.logged_category_id.value_counts(normalize=True).max()
+    assert (test.predicted_category_id == test.logged_category_id).mean() > commonest + 0.05
+    decisive = rows.logged_category_id.where(rows.logged_category_id.between(1, 8), rows.predicted_category_id)
+    assert ((rows.team == "logistics") == (decisive <= 3)).all()
+
+
+def test_without_examples_a_bad_review_goes_to_support(spark, one_order_dir):
+    assert_rows(queries.silent_complaint_routing(spark, one_order_dir), [("a", "unlabelled", None, 8, "support")])
+
+
 def test_the_sample_depends_on_the_seed_and_not_on_the_layout(spark, awkward, awkward_dir):
     population = materialize(reviews.on_time_complaints(order_facts(awkward, [*reviews.SAMPLE_COLUMNS, "is_late"])))
     population = population.drop("is_late")
