@@ -8,17 +8,25 @@ from pyspark.sql import DataFrame
 
 from ordersight.complaints import analysis, reviews
 from ordersight.complaints.labels import labelled_complaints
-from ordersight.complaints.taxonomy import taxonomy_of
 from ordersight.operators import concentration, customers, quality, segments, targets
 from ordersight.operators.facts import order_facts
 from ordersight.operators.scorecards import SCORECARD_FACTS, entity_scorecards
 from ordersight.session import run_concurrently
-from ordersight.sources.csv_files import write_csv
+from ordersight.sources.csv_files import empty_csv, write_csv
 from ordersight.sources.marketplace import Marketplace
 from ordersight.sources.schemas import CORE_TABLES
-from ordersight.sources.storage import local_table, materialize, scratch_scope
+from ordersight.sources.storage import exists, local_table, materialize, scratch_scope
 
 REPORT_DECIMALS = 4
+COMPLAINT_TABLES = (
+    "complaint_value",
+    "complaint_crosstab",
+    "complaint_hotspots",
+    "complaint_distribution",
+    "complaints_by_lateness",
+    "complaint_coverage",
+    "late_label_agreement",
+)
 
 _USED_FACTS = sorted(
     {
@@ -72,7 +80,7 @@ def _complaint_analyses(market: Marketplace, facts: DataFrame) -> Analyses:
     if "label_log" not in market:
         logger.info("There is no label_log, so the complaint tables are skipped.")
         return {}
-    log, taxonomy = market["label_log"], taxonomy_of(market)
+    log, taxonomy = market["label_log"], market["complaint_taxonomy"]
     labelled = labelled_complaints(facts, log)
     complaints = materialize(labelled.select("category_id", "is_late", "primary_category", "order_value"))
     return {
@@ -90,7 +98,8 @@ def write_diagnostics(market: Marketplace, folder: str, facts: DataFrame | None
     """Write every analysis as ``<folder>/<name>`` and return the ``table_name`` and ``n_rows`` of each.
 
     The facts and scorecards are built once, and the analyses run side by side on them, each reading only its
-    own columns. Pass ``facts`` if they are stored already.
+    own columns. Pass ``facts`` if they are stored already. Without a ``label_log`` the complaint tables are skipped,
+    and those of an earlier run are left with only their header, so that no stale figure stands beside the new ones.
     """
     market.require(*CORE_TABLES)
 
@@ -102,4 +111,7 @@ def write_diagnostics(market: Marketplace, folder: str, facts: DataFrame | None
         analyses = _complaint_analyses(market, facts) | _outcome_analyses(market, facts)
         writes = {name: partial(publish, name, build) for name, build in analyses.items()}
         sizes = run_concurrently(market.spark, writes)
+    for path in (f"{folder}/{name}" for name in COMPLAINT_TABLES if name not in sizes):
+        if exists(market.spark, path):
+            empty_csv(market.spark, path)
     return local_table(market.spark, sorted(sizes.items()), "table_name string, n_rows bigint")

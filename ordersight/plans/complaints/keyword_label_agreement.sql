@@ -3,6 +3,7 @@ WITH compared AS (
     SELECT logged.category_id AS logged_id, guessed.category_id AS guessed_id
     FROM keyword_labels guessed
     JOIN current_labels logged USING (order_id)
+    WHERE logged.category_id BETWEEN 1 AND 8
 )
 SELECT category_id, category_name,
     count(*) FILTER (logged_id = category_id) AS n_logged,
