@@ -1,7 +1,6 @@
 """Point-in-time history: what had happened to a seller, product or category before each order."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from ordersight.functions.numeric import total
 from ordersight.operators.facts import DELIVERED, PURCHASED
 from ordersight.operators.ordering import SLICE, nulls_last, running_totals, slice_count, with_slices
 from ordersight.operators.splits import TimeSplit, reviewed
+from ordersight.sources.storage import local_table
 
 UNKNOWN_CATEGORY = "unknown"
 ENTITY_KEYS = {"seller": "primary_seller_id", "product": "primary_product_id"}
@@ -143,29 +143,27 @@ def history_audit(counted: DataFrame) -> DataFrame:
     n_rows = counted.count()
     n_slices = slice_count(counted.sparkSession, n_rows)
     sequence = purchase_sequence()
-    sliced = with_slices(counted, sequence, n_rows, n_slices)
-
-    def audit(scope: str, key: str) -> DataFrame:
-        count = F.col(f"{scope}_n")
-        in_slice = Window.partitionBy(key, SLICE).orderBy(*sequence)
-        neighbours = {"before": F.lag(count).over(in_slice), "after": F.lead(count).over(in_slice)}
-        stretches = (
-            sliced.where(F.isnotnull(key))
-            .repartitionById(n_slices, SLICE)
-            .withColumns(neighbours)
-            .groupBy(SLICE, key)
-            .agg(
-                F.count("*").alias("n_orders"),
-                F.count_if(count < F.col("before")).alias("n_falls"),
-                F.max(F.when(F.isnull("before"), count)).alias("opening"),
-                F.max(F.when(F.isnull("after"), count)).alias("closing"),
-            )
+    entities = ", ".join(f"'{scope}', {key}, {scope}_n" for scope, key in ENTITY_KEYS.items())
+    one_row_each = f"stack({len(ENTITY_KEYS)}, {entities}) AS (entity_type, entity_id, count)"
+    count, entity = F.col("count"), ["entity_type", "entity_id"]
+    in_slice = Window.partitionBy(*entity, SLICE).orderBy(*sequence)
+    stretches = (
+        with_slices(counted, sequence, n_rows, n_slices)
+        .repartitionById(n_slices, SLICE)
+        .selectExpr(SLICE, PURCHASED, "order_id", one_row_each)
+        .where(F.isnotnull("entity_id"))
+        .withColumns({"before": F.lag(count).over(in_slice), "after": F.lead(count).over(in_slice)})
+        .groupBy(*entity, SLICE)
+        .agg(
+            F.count("*").alias("n_orders"),
+            F.count_if(count < F.col("before")).alias("n_falls"),
+            F.max(F.when(F.isnull("before"), count)).alias("opening"),
+            F.max(F.when(F.isnull("after"), count)).alias("closing"),
         )
-        falls_at_seam = F.col("opening") < F.lag("closing").over(Window.partitionBy(key).orderBy(SLICE))
-        return stretches.withColumn("falls_at_seam", falls_at_seam).agg(
-            F.lit(scope).alias("entity_type"),
-            total("n_orders").alias("n_orders"),
-            (total("n_falls") + F.count_if("falls_at_seam")).alias("n_decreases"),
-        )
-
-    return reduce(DataFrame.union, [audit(scope, key) for scope, key in ENTITY_KEYS.items()])
+    )
+    falls_at_seam = F.col("opening") < F.lag("closing").over(Window.partitionBy(*entity).orderBy(SLICE))
+    all_types = local_table(counted.sparkSession, [(scope,) for scope in ENTITY_KEYS], "entity_type string")
+    checked = stretches.withColumn("falls_at_seam", falls_at_seam).unionByName(all_types, allowMissingColumns=True)
+    return checked.groupBy("entity_type").agg(
+        total("n_orders").alias("n_orders"), (total("n_falls") + F.count_if("falls_at_seam")).alias("n_decreases")
+    )
