@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ordersight.jobs.diagnostics import write_diagnostics
-from ordersight.operators import concentration, customers, quality, scorecards, segments, targets
+from ordersight.operators import concentration, customers, quality, scorecards, segments, targets, traits
 from ordersight.operators.distributions import percentile_estimates
 from ordersight.operators.facts import DISTANCE, PURCHASED
 from ordersight.plans.inputs import facts, stored_facts
@@ -177,3 +177,9 @@ def churn_effect_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effect of a bad first order on buying again, from matched cohorts of otherwise similar buyers."""
     orders = stored_facts(spark, data_dir, *customers.BUYER_FACTS, *customers.MATCHED_ATTRIBUTES)
     return customers.matched_churn_effect(orders)
+
+
+def trait_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad-review rates by fifths of product weight, photos and description, and of seller tenure and catalog size."""
+    market, orders = Marketplace(spark, data_dir), stored_facts(spark, data_dir, *traits.TRAIT_FACTS)
+    return traits.trait_bands(traits.order_traits(orders, market["order_items"], market["products"]))
