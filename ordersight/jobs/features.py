@@ -48,10 +48,18 @@ class FeatureSet:
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "FeatureSet":
         """Open what :func:`write_features` stored."""
-        table, open_orders, split = (
-            spark.read.parquet(f"{folder}/{name}") for name in ("feature_table", "open_orders", "split")
-        )
-        return cls(table, open_orders, TimeSplit(**split.first().asDict()))
+        table, open_orders = (spark.read.parquet(f"{folder}/{name}") for name in ("feature_table", "open_orders"))
+        return cls(table, open_orders, read_split(spark, f"{folder}/split"))
+
+
+def write_split(spark: SparkSession, split: TimeSplit, path: str) -> None:
+    """Store a split as a table of one row."""
+    write_table(local_table(spark, [astuple(split)], _SPLIT_SCHEMA), path)
+
+
+def read_split(spark: SparkSession, path: str) -> TimeSplit:
+    """The split that :func:`write_split` stored."""
+    return TimeSplit(**spark.read.parquet(path).first().asDict())
 
 
 def featured_orders(market: Marketplace, facts: DataFrame | None = None) -> tuple[DataFrame, TimeSplit]:
@@ -90,7 +98,7 @@ def write_features(market: Marketplace, folder: str, facts: DataFrame | None = N
             {
                 "table": lambda: write_table(table, f"{folder}/feature_table"),
                 "open_orders": lambda: write_table(features.open_rows(featured), f"{folder}/open_orders"),
-                "split": lambda: write_table(local_table(spark, [astuple(split)], _SPLIT_SCHEMA), f"{folder}/split"),
+                "split": lambda: write_split(spark, split, f"{folder}/split"),
             },
         )
     return FeatureSet(stored["table"], stored["open_orders"], split)

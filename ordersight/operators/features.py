@@ -91,8 +91,19 @@ def with_features(
 
     The result still holds outcomes; :func:`training_rows` and :func:`open_rows` take the safe columns from it.
     """
-    with_history = history.with_prior_counts(facts).select(
-        *facts.columns,
+    featured = with_counted_features(history.with_prior_counts(facts), split, seller_strength, product_strength)
+    return featured.select(*facts.columns, *[name for name in FEATURES if name not in ORDER_ATTRIBUTES])
+
+
+def with_counted_features(
+    counted: DataFrame,
+    split: TimeSplit,
+    seller_strength: float = SMOOTHING_STRENGTH,
+    product_strength: float = SMOOTHING_STRENGTH,
+) -> DataFrame:
+    """Add the calendar and history features to orders that have the outcome counts of all scopes."""
+    with_history = counted.select(
+        "*",
         seller_bad_rate(split, seller_strength).alias("seller_bad_review_rate_smoothed"),
         seller_late_rate(split, seller_strength).alias("seller_late_rate_smoothed"),
         F.col("seller_n").alias("seller_n_orders_to_date"),

@@ -1,19 +1,25 @@
 """Streams end where the batch queries do, whatever the order of arrival and despite a crash."""
 
 import random
+from collections import defaultdict
 from datetime import datetime
+from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from ordersight import Marketplace
 from ordersight.plans.statements import statement, with_dependencies
 from ordersight.streaming.complaint_routing import ComplaintRoutingStream
 from ordersight.streaming.micro_batches import read_table_stream
 from ordersight.streaming.monthly_trend import MonthlyTrendStream
+from ordersight.streaming.order_scoring import OrderScoringStream
 from ordersight.streaming.seller_history import SellerHistoryStream
 from ordersight.streaming.seller_risk import SellerRiskStream
-from tests.comparison import assert_matches_sql, assert_rows
+from tests import brute_force
+from tests.comparison import assert_matches_sql, assert_rows, run_sql
 from tests.markets import awkward_tables, write_market, write_table_file
 
 
@@ -111,4 +117,53 @@ def test_an_order_in_time_order_rewrites_no_earlier_history(spark, tmp_path):
         feed.land(arrivals)
         feed.catch_up()
     last_change = max((tmp_path / "output" / "seller_history").iterdir())
-    assert_rows(spark.read.parquet(str(last_change)), [("5", "s", 4, 4, 0, 0)])
+    assert_rows(spark.read.parquet(str(last_change)).drop("key_bucket"), [("5", "s", 4, 4, 0, 0)])
+
+
+@pytest.mark.parametrize("job_type", [MonthlyTrendStream, SellerRiskStream, SellerHistoryStream])
+def test_a_batch_of_one_order_opens_one_bucket_of_each_table(spark, tmp_path, monkeypatch, job_type):
+    sale = {"order_purchase_timestamp": datetime(2023, 1, 1), "order_item_id": 1, "price": 1.0, "review_score": 1}
+    rows = [sale | {"order_id": f"o{n:03d}", "seller_id": f"s{n % 50}", "review_seq": n} for n in range(200)]
+    market = Marketplace(spark, write_market(tmp_path, market_orders=rows, order_items=rows, order_reviews=rows))
+    feed, job = Feed(job_type, market, tmp_path), job_type(market, str(tmp_path / "output"))
+    opened, read = defaultdict(set), DataFrameReader.parquet
+
+    def spy(reader, *paths):
+        for path in (Path(path) for path in paths if "key_bucket" in path):
+            opened[path.parents[1]].add(path.name)
+        return read(reader, *paths)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", spy)
+    most_buckets = []
+    for arrivals in (rows[:-1], rows[-1:]):
+        opened.clear()
+        feed.land(arrivals)
+        job.start(read_table_stream(spark, str(tmp_path / "arrivals"), job.source)).awaitTermination()
+        most_buckets.append(max(map(len, opened.values())))
+    assert most_buckets[0] > most_buckets[1] == 1
+
+
+def test_arriving_orders_are_scored_once_from_the_training_period_alone(spark, sample_dir, tmp_path):
+    market = Marketplace(spark, sample_dir)
+    rows = market["market_orders"].toArrow().to_pylist()
+    random.Random(9).shuffle(rows)
+    feed = Feed(OrderScoringStream, market, tmp_path)
+    feed.land(rows[:3_000])
+    with pytest.raises(StreamingQueryException):
+        feed.catch_up(crash=True)
+    feed.land(rows[3_000:])
+    scored = feed.catch_up().toPandas().merge(facts := run_sql(statement("order_facts"), sample_dir), validate="1:1")
+
+    reviewed = facts.dropna(subset="bad_review").astype({"bad_review": float})
+    cutoff = reviewed.order_purchase_timestamp.quantile(0.8)
+    assert set(scored.order_id) == set(facts.order_id[facts.order_purchase_timestamp >= cutoff])
+    train = reviewed[~(reviewed.order_purchase_timestamp >= cutoff)].fillna({"primary_category": "unknown"})
+    overall, categories = train.bad_review.mean(), train.groupby("primary_category").bad_review.mean()
+    baselines = {"seller": overall, "product": scored.primary_category.fillna("unknown").map(categories).fillna(overall)}
+    for scope, baseline in baselines.items():
+        key, outcomes = scored[f"primary_{scope}_id"], train.groupby(f"primary_{scope}_id").bad_review
+        expected = (key.map(outcomes.sum()).fillna(0) + 20 * baseline) / (key.map(outcomes.size()).fillna(0) + 20)
+        np.testing.assert_allclose(scored[f"{scope}_bad_review_rate_smoothed"], expected.where(key.notna()))
+    assert scored.threshold.nunique() == 1 and (scored.is_flagged == (scored.score >= scored.threshold)).all()
+    test = scored.dropna(subset="bad_review")
+    assert brute_force.roc_auc(test.bad_review.astype(bool), test.score) >= 0.56
