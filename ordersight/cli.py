@@ -11,10 +11,10 @@ from ordersight.complaints.hosted import API_KEY_VARIABLE, HostedClassifier, ins
 from ordersight.complaints.labels import labelled_complaints
 from ordersight.complaints.replies import newest_labels
 from ordersight.complaints.reviews import MESSAGE, REVIEW_FACTS
-from ordersight.complaints.taxonomy import taxonomy_of
+from ordersight.complaints.taxonomy import with_starter_taxonomy
 from ordersight.complaints.text_model import TextModelLabeller
 from ordersight.jobs import diagnostics, end_to_end, facts, features, ingest, labelling, scoring, sellers, training
-from ordersight.models.classifiers import OneClassError
+from ordersight.models.classifiers import FOREST_DEPTH, OneClassError
 from ordersight.operators.facts import order_facts
 from ordersight.operators.features import LeakageError
 from ordersight.plans.catalog import QUERIES
@@ -25,6 +25,7 @@ from ordersight.sources.schemas import CORE_TABLES
 from ordersight.streaming.complaint_routing import ComplaintRoutingStream
 from ordersight.streaming.micro_batches import read_table_stream
 from ordersight.streaming.monthly_trend import MonthlyTrendStream
+from ordersight.streaming.order_scoring import OrderScoringStream
 from ordersight.streaming.seller_history import SellerHistoryStream
 from ordersight.streaming.seller_risk import SellerRiskStream
 
@@ -33,14 +34,17 @@ STREAMS = {
     "seller-risk": SellerRiskStream,
     "seller-history": SellerHistoryStream,
     "complaint-routing": ComplaintRoutingStream,
+    "order-scoring": OrderScoringStream,
 }
 
 logger = logging.getLogger("ordersight")
 
 
 def _ingest(market: Marketplace, options: argparse.Namespace) -> DataFrame:
-    """Load the nine CSV exports into the data folder."""
-    profile = ingest.ingest_exports(market.spark, options.exports, options.data, dict(options.file))
+    """Load the CSV exports into the data folder."""
+    names = {table: [name for owner, name in options.file if owner == table] for table, _ in options.file}
+    tables = options.only or CORE_TABLES
+    profile = ingest.ingest_exports(market.spark, options.exports, options.data, names, options.single_line, tables)
     return profile.orderBy("table_name", "column_name")
 
 
@@ -81,7 +85,7 @@ def _features(market: Marketplace, options: argparse.Namespace) -> None:
 
 def _train(market: Marketplace, options: argparse.Namespace) -> DataFrame:
     """Train and compare the models, and save the one that ships."""
-    return training.train_risk_model(market, f"{options.output}/model").comparison
+    return training.train_risk_model(market, f"{options.output}/model", forest_depth=options.forest_depth).comparison
 
 
 def _retrain(market: Marketplace, options: argparse.Namespace) -> DataFrame:
@@ -107,7 +111,7 @@ def _labeller(market: Marketplace, options: argparse.Namespace) -> labelling.Lab
     if options.text_model:
         return TextModelLabeller.fit(labelled_complaints(order_facts(market, REVIEW_FACTS), market["label_log"]))
     if options.hosted:
-        classifier = HostedClassifier(*options.hosted, instructions_for(taxonomy_of(market)))
+        classifier = HostedClassifier(*options.hosted, instructions_for(market["complaint_taxonomy"]))
         # Logged failures are never retried, so a wrong address or key has to fail here and not on every batch.
         classifier([{"order_id": "0", MESSAGE: "Teste."}])
         pacing = {"max_parallel_calls": options.parallel_calls, "call_delay": options.pause, "retry_delay": 15.0}
@@ -122,6 +126,11 @@ def _label(market: Marketplace, options: argparse.Namespace) -> DataFrame:
     return labelled.groupBy("category_id", "category_name").count().orderBy("category_id")
 
 
+def _route(market: Marketplace, options: argparse.Namespace) -> DataFrame:
+    """Send every bad review to a team, also those without text."""
+    return labelling.write_routed_orders(market, f"{options.output}/complaints").groupBy("team", "split").count()
+
+
 def _merge_labels(market: Marketplace, options: argparse.Namespace) -> DataFrame:
     """Check recorded classifier replies and merge their labels into the table of current labels."""
     folder = f"{options.output}/complaints"
@@ -161,19 +170,25 @@ def _parser() -> argparse.ArgumentParser:
         if writes:
             sub.add_argument("--output", required=True, help="folder for the results")
         sub.add_argument("--show", type=int, default=50, metavar="ROWS", help="rows of the result to print")
+        sub.add_argument("--starter-taxonomy", action="store_true", help="use the built-in complaint categories")
         return sub
 
     sub = command("ingest", _ingest, writes=False)
     sub.add_argument("--exports", required=True, help="folder with the exports, as <table>.csv")
-    sub.add_argument(
-        "--file", action="append", default=[], type=_export_name, metavar="TABLE=NAME", help="an export's own name"
-    )
+    repeatable = {"action": "append", "default": []}
+    parts_help = "an export's own name; repeat it for the parts of one export, in their order"
+    sub.add_argument("--file", **repeatable, type=_export_name, metavar="TABLE=NAME", help=parts_help)
+    tables = {**repeatable, "choices": CORE_TABLES, "metavar": "TABLE"}
+    sub.add_argument("--only", **tables, help="load just this table instead of all nine")
+    sub.add_argument("--single-line", **tables, help="its fields hold no line breaks, so large files can be split")
     command("run", _run)
     command("facts", _facts)
     command("refresh", _refresh)
     command("diagnostics", _diagnostics).add_argument("--labels", help="use the label_log that label wrote")
     command("features", _features)
-    command("train", _train)
+    command("train", _train).add_argument(
+        "--forest-depth", type=int, choices=range(1, 31), default=FOREST_DEPTH, metavar="N", help="from 1 to 30"
+    )
     command("retrain", _retrain)
     command("score", _score).add_argument("--model", help="a saved model; by default that of train")
     command("sellers", _sellers)
@@ -187,8 +202,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--parallel-calls", type=int, default=4, help="calls to the service at a time")
     sub.add_argument("--pause", type=float, default=0.0, help="seconds to wait before each call")
     sub.add_argument(
-        "--reviews-per-append", type=int, default=labelling.REVIEWS_PER_APPEND, help="the most work a stop may lose"
+        "--reviews-per-append", type=int, help="the most work a stop may lose; with --hosted, by default the open calls"
     )
+    command("route", _route)
     command("merge-labels", _merge_labels)
 
     sub = command("stream", _stream)
@@ -207,8 +223,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
+    market = Marketplace(build_session(), options.data)
     try:
-        result = options.action(Marketplace(build_session(), options.data), options)
+        result = options.action(with_starter_taxonomy(market) if options.starter_taxonomy else market, options)
     except (MissingInputError, LeakageError, OneClassError, end_to_end.StageError) as error:
         logger.error("%s", error)
         return 1
