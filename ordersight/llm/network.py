@@ -5,6 +5,8 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 _BATCH_SIZE, _STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 256, 3000, 0.01, 1e-3
+# A group-lasso penalty on the weights of each input. With few labels it keeps the network to the telling inputs.
+_INPUT_PENALTY = 2e-3
 _CALIBRATION_SHARE = 5
 # Standardized features are cut off here, so that one freak value cannot decide a score.
 _MOST_DEVIATIONS = 8
@@ -60,18 +62,16 @@ def fit_network(features: np.ndarray, labels: np.ndarray, hidden_units: int, see
     for own in (labels < 0.5, labels >= 0.5):
         calibrates[np.flatnonzero(own)[_CALIBRATION_SHARE - 1 :: _CALIBRATION_SHARE]] = True
     _descend(network, features[~calibrates], labels[~calibrates], random)
-    return replace(network, temperature=fit_temperature(network.layers(features[calibrates])[2], labels[calibrates]))
-
+    # Labels are softened as by Platt (1999), so that a few well separated examples do not promise certainty.
+    n_positive, n_negative = labels.sum(), (1 - labels).sum()
+    targets = labels * (n_positive + 1) / (n_positive + 2) + (1 - labels) / (n_negative + 2)
+    return replace(network, temperature=fit_temperature(network.layers(features[calibrates])[2], targets[calibrates]))
 
-def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The divisor of the logits with the least cross-entropy, between 1/16 and 16; 1 if there are no labels.
 
-    Labels are softened as by Platt (1999), so that a few well separated examples do not promise certainty.
-    """
-    if not len(labels):
+def fit_temperature(logits: np.ndarray, targets: np.ndarray) -> float:
+    """The divisor of the logits with the least cross-entropy, between 1/16 and 16; 1 if there are no targets."""
+    if not len(targets):
         return 1.0
-    n_positive, n_negative = labels.sum(), (1 - labels).sum()
-    targets = labels * (n_positive + 1) / (n_positive + 2) + (1 - labels) / (n_negative + 2)
     temperatures = np.geomspace(1 / 16, 16, 401)
     losses = [(np.logaddexp(0, logits / each) - targets * logits / each).mean() for each in temperatures]
     return float(temperatures[np.argmin(losses)])
@@ -86,8 +86,9 @@ def _descend(network: Network, features: np.ndarray, labels: np.ndarray, random:
         inputs, hidden, logits = network.layers(features[batch])
         error = (sigmoid(logits) - labels[batch]) / _BATCH_SIZE
         hidden_error = np.outer(error, network.output_weights) * (hidden > 0)
+        input_norms = np.linalg.norm(network.hidden_weights, axis=1, keepdims=True) + 1e-8
         gradients = (
-            inputs.T @ hidden_error + _WEIGHT_DECAY * network.hidden_weights,
+            inputs.T @ hidden_error + _INPUT_PENALTY * network.hidden_weights / input_norms,
             hidden_error.sum(0),
             hidden.T @ error + _WEIGHT_DECAY * network.output_weights,
             error.sum(),
