@@ -86,7 +86,8 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     lanes = payloads.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
     joined = spark.read.parquet(f"{path}/headers").join(lanes, ["address", "lane"], "left")
     complaint = F.concat(F.lit("The payload is missing or damaged at address "), F.hex("address"))
-    verified = joined.withColumn("payload", F.when(F.col("intact"), F.col("payload")).otherwise(F.raise_error(complaint)))
+    checked = F.when(F.col("intact"), F.col("payload")).otherwise(F.raise_error(complaint))
+    verified = joined.withColumn("payload", checked)
     block = F.when(F.col("holds_payload"), F.col("payload")).otherwise(F.lit(b""))
     return verified.select(F.concat("header", block, F.lit(BLANK_LINE)).alias("record"), "payload")
 
@@ -122,7 +123,8 @@ def _record_id(page: Column, date: str) -> Column:
 
 def _page_header(date: str) -> Column:
     original, is_revisit = F.col("original"), F.isnotnull("original")
-    http = header_block("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.col("size")})
+    http_fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.col("size")}
+    http = header_block("HTTP/1.1 200 OK", http_fields)
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": _record_id(F.col("page"), date),

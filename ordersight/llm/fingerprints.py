@@ -174,7 +174,8 @@ def _likeness(left: Lists, right: Lists) -> np.ndarray:
     for link in range(n_rights.max(initial=0)):
         lefts = np.flatnonzero(n_rights > link)
         rights = right.offsets[row[lefts]] + link
-        common, ours, theirs = _set_bits(left.values[lefts] & right.values[rights]), left_bits[lefts], right_bits[rights]
+        common = _set_bits(left.values[lefts] & right.values[rights])
+        ours, theirs = left_bits[lefts], right_bits[rights]
         chance = ours * theirs / _FILTER_BITS
         deviation = np.sqrt(chance * (1 - ours / _FILTER_BITS) * (1 - theirs / _FILTER_BITS))
         whole_feature = common >= np.minimum(np.minimum(ours, theirs), BITS_PER_FEATURE)

@@ -42,7 +42,8 @@ class Architecture:
 
     def initial_weights(self, seed: int) -> np.ndarray:
         """Weights with which the model gives every token its corpus frequency."""
-        n_rows, random = 2 * self.n_tokens + self.n_classes + self.context * self.dimensions, np.random.default_rng(seed)
+        random = np.random.default_rng(seed)
+        n_rows = 2 * self.n_tokens + self.n_classes + self.context * self.dimensions
         weights = np.zeros((n_rows, self.dimensions), np.float32)
         inputs, _, _, mapping = self.split(weights)
         inputs[:] = random.normal(0, _INITIAL_SCALE, inputs.shape)

@@ -112,7 +112,8 @@ def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> list[tuple[i
 
 
 def _pack_shard(shard: pa.Table, costs: Mapping[int, float]) -> pa.Table:
-    pieces = shard.sort_by([("n_tokens", "descending"), *((name, "ascending") for name in ("row_key", "copy", "start"))])
+    longest_first = [("n_tokens", "descending"), *((name, "ascending") for name in ("row_key", "copy", "start"))]
+    pieces = shard.sort_by(longest_first)
     lengths = pieces["n_tokens"].to_numpy()
     places = np.zeros((len(pieces), 3), np.int64)
     places[lengths > 0] = np.reshape(best_fit(lengths[lengths > 0].tolist(), costs), (-1, 3))

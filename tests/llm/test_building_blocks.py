@@ -66,7 +66,8 @@ def test_identical_rows_are_numbered_without_gaps(session):
 
 def test_group_totals_leave_a_hot_key_spread_out(spark):
     plain = spark.newSession()
-    for setting, value in {"adaptive.enabled": False, "autoBroadcastJoinThreshold": -1, "shuffle.partitions": 32}.items():
+    no_help = {"adaptive.enabled": False, "autoBroadcastJoinThreshold": -1, "shuffle.partitions": 32}
+    for setting, value in no_help.items():
         plain.conf.set(f"spark.sql.{setting}", value)
     rows = plain.range(9_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     totals = with_group_totals(rows, "key", F.count("*").alias("n"), spread_by=["id"])

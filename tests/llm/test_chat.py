@@ -50,14 +50,15 @@ def test_fingerprints_ignore_field_order_and_undeclared_fields(session):
 def test_a_nested_layout_can_be_declared(session):
     records = json_lines(session, ['{"task": {"ask": {"text": "q"}}, "replies": [{"text": "a", "why": null}]}'])
     record = F.try_parse_json("line")
-    assert {"task.ask.text", "replies[].text", "replies[].why?"} <= set(records.select(field_paths(record, 3)).first()[0])
+    paths = records.select(field_paths(record, 3)).first()[0]
+    assert {"task.ask.text", "replies[].text", "replies[].why?"} <= set(paths)
     parts = Says("user", ("task.ask.text",)), Says("assistant", ("replies[0].text",))
     layouts = [Layout("explained", ("replies[].why",), parts[:1]), Layout("nested", ("task.ask.text",), parts)]
     assert_rows(canonical_turns(records, record, layouts), [(0, 0, "user", "q"), (0, 1, "assistant", "a")])
 
 
 def test_order_ties_and_nulls(session):
-    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a"), (1, -1, None, None)]
+    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), *[(1, 2, "user", "a")] * 2, (1, -1, None, None)]
     table = with_clashes(local_table(session, [*rows, (None, 0, "assistant", "é😀")], TURN_ROWS))
     formatted = format_conversations(canonical_turns(table, F.to_variant_object(F.struct("turn", "role", "text"))))
     first = "".join(f"<|im_start|>{turn}<|im_end|>\n" for turn in ("\n", "user\na", "user\na", "user\nb", "user\nlast"))
@@ -77,7 +78,8 @@ def test_hostile_texts_forge_no_turn_and_come_back_exactly(session, template):
     chats = [[(rng.choice(["user", "assistant", hostile()]), hostile()) for _ in range(5)] for _ in range(150)]
     chats += [[("assistant", "long " * 200_000)], [("assistant", str(number)) for number in range(2_000)]]
     rows = [(number, place, *turn) for number, chat in enumerate(chats) for place, turn in enumerate(chat)]
-    formatted = format_conversations(with_clashes(local_table(session, rng.sample(rows, len(rows)), TURN_ROWS)), template)
+    shuffled = with_clashes(local_table(session, rng.sample(rows, len(rows)), TURN_ROWS))
+    formatted = format_conversations(shuffled, template)
     read_back = formatted.withColumns({"turns": parse_turns(template=template), "loss": loss_texts(template=template)})
 
     for chat, row in zip(chats, sorted(read_back.collect()), strict=True):

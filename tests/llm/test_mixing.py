@@ -65,7 +65,8 @@ def test_each_source_comes_near_its_target_by_whole_documents(docs):
         by_source[row.source, row.target].append((row.size, times[bytes(row.row_key), row.copy]))
 
     assert sum(map(len, by_source.values())) == docs.count()
-    assert sum(target for _, target in by_source) == pytest.approx(sum(len(words_of(row.text)) for row in docs.collect()))
+    all_words = sum(len(words_of(row.text)) for row in docs.collect())
+    assert sum(target for _, target in by_source) == pytest.approx(all_words)
     for (_, target), own in by_source.items():
         counts = {n for size, n in own if size} or {0}
         assert abs(sum(size * n for size, n in own) - target) <= max(size for size, _ in own) / 2

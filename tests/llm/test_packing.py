@@ -40,7 +40,8 @@ def test_every_piece_goes_where_it_leaves_the_least_room(lengths):
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(1)
-    texts = [*ODD_TEXTS, prose(rng, 32), prose(rng, 33), prose(rng, 5_000), *(prose(rng, n % 23 + 1) for n in range(300))]
+    texts = [*ODD_TEXTS, prose(rng, 32), prose(rng, 33), prose(rng, 5_000)]
+    texts += [prose(rng, n % 23 + 1) for n in range(300)]
     return [*enumerate(texts), *[(7, "the same row")] * 150, (None, "one two"), (None, "three four")]
 
 

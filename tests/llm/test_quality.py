@@ -18,7 +18,8 @@ LABELS = "doc_id long, quality int, label string"
 def made_up(rng: random.Random, kind: int) -> str:
     """Kinds 0 to 2 are good prose. The others stutter, count, or use a vocabulary of their own."""
     words = prose(rng, rng.randint(30, 200)).split()
-    junk = {3: words[:4] * 20, 4: [f"{word}={rng.randrange(999)};" for word in words], 5: [word[::-1] for word in words]}
+    counted = [f"{word}={rng.randrange(999)};" for word in words]
+    junk = {3: words[:4] * 20, 4: counted, 5: [word[::-1] for word in words]}
     return " ".join(junk.get(kind, words))
 
 
@@ -53,7 +54,8 @@ def test_held_out_junk_is_rejected_and_odd_rows_are_scored(session):
     model = fit_quality_model(docs, local_table(session, labels, LABELS), max_examples=300)
 
     scored = score_quality(docs, model).collect()
-    assert len(scored) == len(rows) and all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scored)
+    assert len(scored) == len(rows)
+    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in scored)
     predicted = {row.doc_id: row.predicted for row in scored}
     assert sum(predicted[number] == (number % 6 < 3) for number in range(360, 600)) >= 236
     assert predicted[1_000] == 0
