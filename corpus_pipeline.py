@@ -4,8 +4,11 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 All but the last return the columns of ``docs`` unchanged, extra ones included, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ordersight import build_session
 from ordersight.llm.frames import stage, stage_result
 from ordersight.llm.jaccard import drop_near_duplicates
 from ordersight.llm.language_id import fit_language_filters, keep_languages
@@ -62,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return STAGES[-1][1](spark, docs, sf_dir)
 
     return stage_result(spark, apply_stages)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new Parquet table for the place of every piece of every document")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
