@@ -37,7 +37,7 @@ def load_exports(
     }
     if absent := [path for own in paths.values() for path in own if not exists(spark, path)]:
         raise MissingInputError(f"Missing input: {', '.join(absent)}")
-    reads = {table: partial(read_export, spark, paths[table], table, single_line=table in single_line) for table in paths}
+    reads = {name: partial(read_export, spark, paths[name], name, single_line=name in single_line) for name in paths}
     with scratch_scope(spark):
         typed = run_concurrently(spark, reads)
         writes = {table: partial(write_table, frame, table_path(data_folder, table)) for table, frame in typed.items()}

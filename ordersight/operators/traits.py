@@ -28,7 +28,8 @@ def order_traits(facts: DataFrame, items: DataFrame, products: DataFrame) -> Dat
     listed = [(F.col(name) if name in products.columns else F.lit(None)).cast("bigint") for name in LISTING_TRAITS]
     listings = products.select("product_id", *listed).toDF(PRODUCT, *LISTING_TRAITS)
     orders = lookup(reviewed(facts), listings, PRODUCT, spread=plan_spread(facts, PRODUCT, "order_id", listings))
-    return orders.join(_seller_traits(facts, items), "order_id", "left").select("bad_review", *LISTING_TRAITS, *SELLER_TRAITS)
+    described = orders.join(_seller_traits(facts, items), "order_id", "left")
+    return described.select("bad_review", *LISTING_TRAITS, *SELLER_TRAITS)
 
 
 def _seller_traits(facts: DataFrame, items: DataFrame) -> DataFrame:
@@ -45,7 +46,8 @@ def _seller_traits(facts: DataFrame, items: DataFrame) -> DataFrame:
         timeline, ["moment", "debuts"], {"catalog_size": F.col("debuts")}, {"seller": [SELLER]}, stored=True
     )
     first_sales = debuts.groupBy(SELLER).agg(F.min("moment").alias("first_sale"))
-    known = lookup(counted.where("debuts = 0"), first_sales, SELLER, spread=plan_spread(facts, SELLER, "order_id", debuts))
+    spread = plan_spread(facts, SELLER, "order_id", debuts)
+    known = lookup(counted.where("debuts = 0"), first_sales, SELLER, spread=spread)
     tenure = F.expr(f"(moment - first_sale) div {_MICROS_PER_DAY}")
     return known.withColumn("seller_tenure_days", tenure).select("order_id", *SELLER_TRAITS)
 

@@ -6,7 +6,8 @@ WITH debuts AS (
     SELECT seller_id AS primary_seller_id, min(debut) AS first_sale FROM debuts GROUP BY ALL
 ), listings AS (
     FROM products UNION ALL BY NAME
-    FROM (VALUES (NULL::BIGINT, NULL::BIGINT, NULL::BIGINT)) t(product_weight_g, product_photos_qty, product_description_length)
+    FROM (VALUES (NULL::BIGINT, NULL::BIGINT, NULL::BIGINT))
+        AS absent(product_weight_g, product_photos_qty, product_description_length)
 ), traits AS (
     SELECT bad_review, product_weight_g, product_photos_qty, product_description_length,
         (epoch_us(order_purchase_timestamp) - epoch_us(first_sale)) // 86400000000 AS seller_tenure_days,

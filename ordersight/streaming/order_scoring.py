@@ -73,7 +73,7 @@ class OrderScoringStream:
         self.threshold = commit_note(spark, release)["threshold"]
         self.histories = {scope: spark.read.parquet(f"{release}/{scope}_history") for scope in _HISTORY_KEYS}
         self.centres = materialize(rollups.zip_coordinates(market["geolocation"]))
-        self.tables = {table: bucketed(market[table].select(*SCHEMAS[table]), key) for table, key in _TABLE_KEYS.items()}
+        self.tables = {name: bucketed(market[name].select(*SCHEMAS[name]), key) for name, key in _TABLE_KEYS.items()}
         self.scores = KeyedTable(spark, f"{folder}/order_scores", "order_id", bucket_count(spark), insert_only=True)
         self.scores.begin(local_table(spark, [], _SCHEMA))
 

@@ -209,7 +209,8 @@ def test_waves_have_the_size_asked_for_however_many_there_are(spark, wave_size):
     pending = spark.range(150, numPartitions=6).select(F.monotonically_increasing_id().alias("place"))
     places, waves = [row.place for row in pending.collect()], list(labelling._waves(pending, wave_size))
     sizes = [sum(first <= place <= last for place in places) for first, last, _ in waves]
-    assert sizes == [size for _, _, size in waves] == [min(wave_size, 150 - start) for start in range(0, 150, wave_size)]
+    expected = [min(wave_size, 150 - start) for start in range(0, 150, wave_size)]
+    assert sizes == [size for _, _, size in waves] == expected
 
 
 def test_labelling_needs_no_log_and_takes_the_starter_taxonomy_only_if_asked(spark, awkward, tmp_path):
@@ -266,7 +267,8 @@ def test_every_bad_review_is_routed_and_the_facts_beat_the_commonest_label(spark
     data_dir = os.path.join(os.path.dirname(sample_dir), "sf0.1")
     rows = queries.silent_complaint_routing(spark, data_dir).toPandas()
     assert len(rows) == order_facts(Marketplace(spark, data_dir), ["bad_review"]).where("bad_review").count()
-    assert rows.predicted_category_id.between(1, 8).all() and rows[rows.split == "silent"].logged_category_id.isna().all()
+    assert rows.predicted_category_id.between(1, 8).all()
+    assert rows[rows.split == "silent"].logged_category_id.isna().all()
     test = rows[rows.split == "test"]
     commonest = test.logged_category_id.value_counts(normalize=True).max()
     assert (test.predicted_category_id == test.logged_category_id).mean() > commonest + 0.05

@@ -168,7 +168,8 @@ def test_the_fact_joins_stay_even_with_a_third_of_the_keys_hot_and_a_third_null(
     session.conf.set("spark.sql.shuffle.partitions", "16")
 
     def table(name: str, n_rows: int, **values: str):
-        columns = [f"CAST({values.get(column, 'NULL')} AS {kind}) AS {column}" for column, kind in SCHEMAS[name].items()]
+        kinds = SCHEMAS[name]
+        columns = [f"CAST({values.get(column, 'NULL')} AS {kind}) AS {column}" for column, kind in kinds.items()]
         return name, materialize(session.range(n_rows, numPartitions=2).selectExpr(*columns))
 
     skewed = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END"

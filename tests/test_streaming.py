@@ -159,7 +159,8 @@ def test_arriving_orders_are_scored_once_from_the_training_period_alone(spark, s
     assert set(scored.order_id) == set(facts.order_id[facts.order_purchase_timestamp >= cutoff])
     train = reviewed[~(reviewed.order_purchase_timestamp >= cutoff)].fillna({"primary_category": "unknown"})
     overall, categories = train.bad_review.mean(), train.groupby("primary_category").bad_review.mean()
-    baselines = {"seller": overall, "product": scored.primary_category.fillna("unknown").map(categories).fillna(overall)}
+    of_category = scored.primary_category.fillna("unknown").map(categories).fillna(overall)
+    baselines = {"seller": overall, "product": of_category}
     for scope, baseline in baselines.items():
         key, outcomes = scored[f"primary_{scope}_id"], train.groupby(f"primary_{scope}_id").bad_review
         expected = (key.map(outcomes.sum()).fillna(0) + 20 * baseline) / (key.map(outcomes.size()).fillna(0) + 20)

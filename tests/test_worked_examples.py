@@ -80,7 +80,8 @@ def test_the_worst_decile_needs_ten_sellers_with_ten_orders(spark):
     assert_rows(concentration.worst_decile_share(cards(spark, sellers)), [])
     table = cards(spark, [*sellers, ("seller", "big", 60, 54)])
     assert_rows(concentration.worst_decile_share(table), [("seller", 10, 1, 54 / 90, 60 / 150)])
-    assert_rows(concentration.worst_entities(table, n_worst=2).select("entity_id", "risk_rank"), [("big", 1), ("s8", 2)])
+    worst = concentration.worst_entities(table, n_worst=2)
+    assert_rows(worst.select("entity_id", "risk_rank"), [("big", 1), ("s8", 2)])
     coverage = [("seller", 11, 10, 10 / 11, 150 / 159, None), ("product", 0, 0, None, None, None)]
     assert_rows(concentration.entity_coverage(table), coverage)
 
@@ -88,7 +89,8 @@ def test_the_worst_decile_needs_ten_sellers_with_ten_orders(spark):
 def test_rates_vary_around_their_weighted_mean(spark):
     table = cards(spark, [("product", "p", 10, 5), ("product", "q", 40, 0), ("product", "rare", 9, 9)])
     # The mean is 0.1, and the variance (10 * 0.16 + 40 * 0.01) / 50.
-    assert_rows(concentration.compare_risk_factors(facts(spark, []), table), [("product", 2, "p", 0.5, "q", 0.0, 0.5, 0.2)])
+    compared = concentration.compare_risk_factors(facts(spark, []), table)
+    assert_rows(compared, [("product", 2, "p", 0.5, "q", 0.0, 0.5, 0.2)])
 
 
 def test_each_outcome_has_its_own_denominator(spark):
@@ -97,7 +99,8 @@ def test_each_outcome_has_its_own_denominator(spark):
     rows += [(4, False, True, False), (1, True, None, True), (None, None, None, True), (None, None, None, False)]
     table = facts(spark, [dict(zip(names, row)) for row in rows])
     assert_rows(targets.target_prevalence(table), [(8, 6, 5, 0.5, 0.4, 0.25, 5 / 8)])
-    assert_rows(targets.reviews_by_lateness(table), [(True, 2, 2.5, 2.5, 1, 0.5, 0.5), (False, 3, 4.0, 5.0, 1, 1 / 3, 0.5)])
+    sides = [(True, 2, 2.5, 2.5, 1, 0.5, 0.5), (False, 3, 4.0, 5.0, 1, 1 / 3, 0.5)]
+    assert_rows(targets.reviews_by_lateness(table), sides)
 
 
 def purchase(buyer: str, when: float, value: float | None = 1.0, bad: bool | None = False) -> dict:
@@ -122,13 +125,15 @@ def test_a_huge_first_order_does_not_swallow_the_later_ones(spark):
 def test_payments_roll_up_by_rows_and_not_by_amount(spark):
     rows = [("a", "card", 6, 90.0), ("a", "voucher", 1, 5.0), ("a", "voucher", 1, 5.0), ("a", None, None, 1.0)]
     rows += [("b", "slip", 1, 2.0), ("b", "card", 0, None), ("c", None, None, None)]
-    payments = local_table(spark, rows, "order_id string, payment_type string, payment_installments int, payment_value double")
+    schema = "order_id string, payment_type string, payment_installments int, payment_value double"
+    payments = local_table(spark, rows, schema)
     expected = [("a", 101.0, 6, 2, "voucher"), ("b", 2.0, 1, 2, "card"), ("c", 0.0, None, 0, None)]
     assert_rows(rollups.payment_totals(payments), expected)
 
 
 def test_sellers_share_an_order_by_price_or_else_equally(spark):
-    lines = [("o0000", "s", 30.0), ("o0000", "t", 10.0), ("o0001", "s", None), ("o0001", "t", -1.0), ("o0002", "s", 9.0)]
+    lines = [("o0000", "s", 30.0), ("o0000", "t", 10.0)]
+    lines += [("o0001", "s", None), ("o0001", "t", -1.0), ("o0002", "s", 9.0)]
     items = local_table(spark, lines, "order_id string, seller_id string, price double")
     shared = scorecards.shared_attribution(items, facts(spark, orders(2, 1)))
     assert_rows(shared, [("s", 2, 2, 1.25, 0.75, 0.6), ("t", 2, 2, 0.75, 0.25, 1 / 3)])
@@ -136,7 +141,8 @@ def test_sellers_share_an_order_by_price_or_else_equally(spark):
 
 def test_an_outcome_counts_only_once_it_is_known(spark):
     names = PURCHASED, DELIVERED, "is_late", "review_answer_timestamp", "bad_review"
-    rows = [(day(0), day(2), True, day(5), True), (day(5), day(6), False, day(7), False), (day(8), None, None, day(1), True)]
+    rows = [(day(0), day(2), True, day(5), True), (day(5), day(6), False, day(7), False)]
+    rows.append((day(8), None, None, day(1), True))
     table = facts(spark, [dict(zip(names, row), primary_seller_id="s") for row in rows])
     counts = history.resolved_counts(table, ["seller"]).select("order_id", *history.SELLER_COUNTS)
     assert_rows(counts, [("o0000", 0, 0, 0, 0), ("o0001", 1, 1, 1, 1), ("o0002", 2, 1, 2, 1)])
@@ -144,14 +150,15 @@ def test_an_outcome_counts_only_once_it_is_known(spark):
 
 def test_stronger_smoothing_pulls_a_product_toward_its_category(spark):
     sales = [("p", True), ("q", False), ("q", False), ("q", False), ("p", True)]
-    rows = [{PURCHASED: day(n), "primary_product_id": product, "bad_review": bad} for n, (product, bad) in enumerate(sales)]
+    rows = [{PURCHASED: day(n), "primary_product_id": sold, "bad_review": bad} for n, (sold, bad) in enumerate(sales)]
     swept = smoothing_sweep(facts(spark, rows), TimeSplit(day(4), 0, 4, 1, 0.25, 1.0, None), strengths=[1, 4])
     # The test order is bad, and its score is (1 + k / 4) / (1 + k).
     assert_rows(swept.select("k", "brier_score"), [(1, (1 - 0.625) ** 2), (4, (1 - 0.4) ** 2)])
 
 
 def test_seller_traits_look_only_at_strictly_earlier_sales(spark):
-    rows = [{PURCHASED: day(when), "bad_review": bad, "primary_seller_id": "s"} for when, bad in [(0, None), (1.9, True), (2, False)]]
+    sales = [(0, None), (1.9, True), (2, False)]
+    rows = [{PURCHASED: day(when), "bad_review": bad, "primary_seller_id": "s"} for when, bad in sales]
     lines = [("o0000", "s", "p"), ("o0000", "s", None), ("o0001", "s", "q"), ("o0002", "s", "p"), ("o0002", "s", "r")]
     items = local_table(spark, lines, "order_id string, seller_id string, product_id string")
     found = traits.order_traits(facts(spark, [*rows, {"bad_review": True}]), items, items.select("product_id").limit(0))
@@ -173,7 +180,8 @@ def test_lateness_comparisons_need_more_than_twenty_complaints(spark, taxonomy):
     mix = [(1, "late", 28.6, 100.0, 6, 15), (4, "broken", 71.4, 0.0, 15, None)]
     assert_rows(analysis.complaints_by_lateness(enough, taxonomy), mix)
     assert_rows(analysis.late_label_agreement(enough), [(21, 15, 1_500 / 21)])
-    assert_rows(analysis.complaint_distribution(enough, taxonomy), [(1, "late", 30, 200 / 3), (4, "broken", 15, 100 / 3)])
+    shares = [(1, "late", 30, 200 / 3), (4, "broken", 15, 100 / 3)]
+    assert_rows(analysis.complaint_distribution(enough, taxonomy), shares)
 
 
 def test_a_product_category_needs_thirty_complaints(spark, taxonomy):
@@ -182,7 +190,8 @@ def test_a_product_category_needs_thirty_complaints(spark, taxonomy):
     table = analysis.complaint_crosstab(facts(spark, rows), taxonomy)
     cells = [("toys", 3, 10, 33.3), ("toys", 4, 20, 66.7), ("tools", 3, 0, 0.0), ("tools", 4, 40, 100.0)]
     assert_rows(table.drop("category_name"), cells)
-    assert_rows(analysis.complaint_hotspots(table, n_hotspots=1), [(3, "wrong", 1, "toys", 33.3), (4, "broken", 1, "tools", 100.0)])
+    hotspots = [(3, "wrong", 1, "toys", 33.3), (4, "broken", 1, "tools", 100.0)]
+    assert_rows(analysis.complaint_hotspots(table, n_hotspots=1), hotspots)
 
 
 def test_complaints_rank_by_median_value(spark, taxonomy):
