@@ -39,8 +39,8 @@ from ordersight.llm.frames import (
 from ordersight.llm.text import word_hashes
 
 _PROFILE = (
-    "n_shingles long, set_key binary, group_key binary, shared binary, prefix array<long>, n_leading long, "
-    "prefix_count long"
+    "n_shingles long, set_key binary, group_key binary, shared binary, prefix array<long>, n_prefix long, "
+    "n_leading long, prefix_count long"
 )
 _SHARING_FIELDS = pa.struct(
     {
@@ -48,6 +48,7 @@ _SHARING_FIELDS = pa.struct(
         "group_key": pa.binary(),
         "shared": pa.binary(),
         "prefix": pa.list_(pa.int64()),
+        "n_prefix": pa.int64(),
         "n_leading": pa.int64(),
         "prefix_count": pa.int64(),
     }
@@ -190,6 +191,7 @@ def _sharing(shingles: np.ndarray, counts: np.ndarray, least: _Threshold) -> dic
         "group_key": blake2b(np.append(prefix, size), digest_size=16).digest(),
         "shared": shared.tobytes(),
         "prefix": prefix,
+        "n_prefix": len(prefix),
         "n_leading": max(least.leading(size) - n_own, 0),
         "prefix_count": counts[order[len(prefix) - 1]],
     }
@@ -240,20 +242,26 @@ def _cell(lane: Column) -> Column:
 
 
 def _tiles(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """The sets of each tile ``(low_cell, high_cell)``."""
+    """The sets of each tile ``(low_cell, high_cell)``. A set goes only to those whose other cell its prefix meets."""
     lanes = groups.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
-    postings = lanes.select(_cell(F.col("lane")).alias("cell"), F.inline("postings"))
-    postings = postings.groupBy("shingle", "cell").agg(F.max("leading").alias("leading"))
-    meetings = postings.join(postings.toDF("shingle", "other_cell", "other_leading"), "shingle")
-    meetings = meetings.where(F.col("leading") | F.col("other_leading")).select("cell", "other_cell").distinct()
+    postings = with_group_totals(
+        lanes.select("group_key", _cell(F.col("lane")).alias("cell"), F.inline("postings")),
+        "shingle",
+        F.collect_set("cell").alias("all_cells"),
+        F.collect_set(F.when(F.col("leading"), F.col("cell"))).alias("leading_cells"),
+        spread_by=["group_key", "cell"],
+    )
+    met = postings.selectExpr("group_key", "explode(if(leading, all_cells, leading_cells)) AS cell")
+    places = groups.join(met.groupBy("group_key").agg(F.collect_set("cell").alias("met_cells")), "group_key")
+    places = places.select("group_key", "anchor", "n_cells", "n_lanes", "met_cells", F.col("set_salts").alias("salts"))
 
-    places = groups.select("group_key", "anchor", "n_cells", "n_lanes", F.col("set_salts").alias("salts"))
-    members = join_salted(sets.withColumn("n_prefix", F.size("prefix")), places, ["group_key"]).select(
+    members = join_salted(sets, places, ["group_key"]).select(
         _cell(hash_bucket(F.col("n_lanes"), "set_key")).alias("cell"),
+        F.explode("met_cells").alias("other_cell"),
         *("set_id", "group_key", "copies", "n_shingles", "n_prefix", "n_leading", "shared"),
     )
     tile = {"low_cell": F.least("cell", "other_cell"), "high_cell": F.greatest("cell", "other_cell")}
-    return members.join(meetings, "cell").withColumns(tile).drop("other_cell")
+    return members.withColumns(tile).drop("other_cell")
 
 
 def _join_tile(tile: pa.Table, least: _Threshold) -> pa.Table:
