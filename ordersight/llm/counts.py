@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from ordersight.llm.arrays import starts_run
 from ordersight.llm.frames import hash_bucket, shuffle_partitions
-from ordersight.llm.text import small_batches
+from ordersight.llm.text_arrays import small_batches
 
 TEXT_BYTES_PER_TASK_SETTING = "spark.ordersight.llm.textBytesPerTask"
 DEFAULT_TEXT_BYTES_PER_TASK = 1 << 24

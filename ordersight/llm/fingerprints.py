@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from ordersight.llm.arrays import GOLDEN, Lists, offsets_of, ranges, scramble, starts_run
 from ordersight.llm.merging import merge_arrays
-from ordersight.llm.text import chunks, span_hashes, text_or_empty, utf8
+from ordersight.llm.text import text_or_empty
+from ordersight.llm.text_arrays import chunks, span_hashes, utf8
 
 WINDOW_BYTES = 64
 FILTER_BYTES = 256

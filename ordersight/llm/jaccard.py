@@ -36,7 +36,7 @@ from ordersight.llm.frames import (
     stage_result,
     with_group_totals,
 )
-from ordersight.llm.text import word_hashes
+from ordersight.llm.text_arrays import word_hashes
 
 _PROFILE = (
     "n_shingles long, set_key binary, group_key binary, shared binary, prefix array<long>, n_prefix long, "

@@ -21,7 +21,8 @@ from ordersight.llm.arrays import Lists, offsets_of, starts_run
 from ordersight.llm.counts import KeySpace, count_keys, part_count, text_bytes
 from ordersight.llm.frames import stage
 from ordersight.llm.merging import merge_arrays
-from ordersight.llm.text import chunks, text_or_empty
+from ordersight.llm.text import text_or_empty
+from ordersight.llm.text_arrays import chunks
 from ordersight.sources.storage import scratch_scope
 
 UNDETERMINED = "und"

@@ -22,7 +22,8 @@ from ordersight.llm.counts import CountOf, KeySpace, count_keys, map_with_counts
 from ordersight.llm.frames import hash_bucket, stage
 from ordersight.llm.log_bilinear import Architecture, Trainer, log_probabilities
 from ordersight.llm.merging import merge_arrays
-from ordersight.llm.text import small_batches, text_or_empty, word_hashes
+from ordersight.llm.text import text_or_empty
+from ordersight.llm.text_arrays import small_batches, word_hashes
 
 _END, _RARE, _FIRST_WORD = 0, 1, 2
 _KEY_BITS = 63

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from ordersight.llm.arrays import GOLDEN, Lists, scramble, starts_run
 from ordersight.llm.merging import merge_arrays
 from ordersight.llm.network import Network, fit_network
-from ordersight.llm.text import chunks, small_batches, span_hashes, text_or_empty, utf8, word_spans
+from ordersight.llm.text import text_or_empty
+from ordersight.llm.text_arrays import chunks, small_batches, span_hashes, utf8, word_spans
 
 DIMENSIONS = 32
 DEFAULT_THRESHOLD = 0.3

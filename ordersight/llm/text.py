@@ -1,22 +1,11 @@
-"""Words and bytes of texts, as Spark columns and as NumPy arrays. A null text is an empty one throughout."""
+"""Words of texts, as built-in column functions. A null text is an empty one throughout."""
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ordersight.llm.arrays import GOLDEN, Lists, offsets_of, ranges, scramble
-
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-# The arrays made from this much text stay in a core's cache.
-_CHUNK_BYTES = 1 << 18
-_LOW_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
-
 
 def text_or_empty(text: Column | str = "text") -> Column:
     """A text, with null read as the empty string."""
@@ -31,61 +20,3 @@ def words(text: Column | str = "text") -> Column:
 def word_count(text: Column | str = "text") -> Column:
     """The number of words in a text."""
     return F.size(words(text)).cast("long")
-
-
-def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Cut texts into runs of a few hundred kilobytes. A longer text is a run of its own."""
-    offsets = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
-    start = 0
-    while start < len(texts):
-        end = max(int(np.searchsorted(offsets, offsets[start] + _CHUNK_BYTES, "right")) - 1, start + 1)
-        yield slice(start, end)
-        start = end
-
-
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut record batches along the :func:`chunks` of their ``text`` column."""
-    return (batch[rows] for batch in batches for rows in chunks(batch["text"]))
-
-
-def utf8(texts: pa.Array) -> Lists:
-    """The bytes of each text."""
-    filled = texts.cast(pa.large_binary()).fill_null(b"")
-    _, offsets, data = filled.buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(filled) + 1, 8 * filled.offset)
-    return Lists(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
-
-
-def word_spans(texts: Lists) -> tuple[Lists, np.ndarray]:
-    """Where in ``texts.values`` the words of each text start, and how many bytes each has."""
-    in_word = (texts.values != 0x20) & (texts.values - 0x09 > 0x0D - 0x09)
-    goes_on = np.zeros(len(in_word) + 1, bool)
-    goes_on[1:-1] = in_word[:-1] & in_word[1:]
-    goes_on[texts.offsets] = False
-    starts = np.flatnonzero(in_word & ~goes_on[:-1])
-    ends = np.flatnonzero(in_word & ~goes_on[1:]) + 1
-    return Lists(starts, np.searchsorted(starts, texts.offsets)), ends - starts
-
-
-def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of all bytes of each span, read eight at a time."""
-    eight_from = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
-
-    def piece(start: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
-        own_bytes = eight_from[start] & _LOW_BYTES.take(bytes_left, mode="clip")
-        return scramble(own_bytes + bytes_left.view(np.uint64) * GOLDEN)
-
-    hashes = piece(starts, lengths)
-    long = np.flatnonzero(lengths > 8)
-    later = ranges(1, (lengths[long] - 1) // 8)
-    span, skipped = long[later.owners], 8 * later.values
-    np.add.at(hashes, span, piece(starts[span] + skipped, lengths[span] - skipped))
-    return hashes
-
-
-def word_hashes(texts: pa.Array) -> Lists:
-    """A 64-bit hash of each word of each text, with A-Z in lower case."""
-    data = utf8(texts)
-    starts, lengths = word_spans(data)
-    lowered = data.values + (data.values - ord("A") < 26).view(np.uint8) * (ord("a") - ord("A"))
-    return Lists(span_hashes(lowered, starts.values, lengths), starts.offsets)

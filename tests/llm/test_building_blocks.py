@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from ordersight.llm import counts, merging
 from ordersight.llm.components import connected_components
 from ordersight.llm.frames import numbered_copies, stage, stage_result, with_group_totals
-from ordersight.llm.text import chunks, word_count, word_hashes
+from ordersight.llm.text import word_count
+from ordersight.llm.text_arrays import chunks, word_hashes
 from ordersight.sources.storage import exists, local_table
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, tokens_of
