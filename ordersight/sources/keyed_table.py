@@ -157,7 +157,10 @@ class KeyedTable:
         folder = f"{version:010d}-{kind}"
         location = f"{self.path}/{folder}"
         if folder not in self._folders():
-            divided = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+            divided = rows.withColumn(_BUCKET, self._bucket())
+            if self.n_buckets > 1:
+                # Otherwise every task would write a file into every bucket.
+                divided = divided.hint("rebalance", _BUCKET)
             divided.write.option("partitionOverwriteMode", "static").parquet(location, "overwrite", _BUCKET)
             buckets = sorted(int(name.partition("=")[2]) for name in subfolders(self.spark, location))
             self._notes[folder] = {"n_buckets": self.n_buckets, "buckets": buckets, "schema": ddl(dict(rows.dtypes))}
