@@ -2,13 +2,15 @@
 
 1. Shingles are ordered by their number of documents, rarest first. Two sets can reach the threshold only if their
    *prefixes* in this order meet. A shingle of one document meets nothing, so most documents end here.
-2. Equal sets collapse into one, and sets with the same size and the same shared prefix into one *group*.
+2. Documents with the same size and the same shared shingles overlap every other alike, so they collapse into one *set*:
+   exact copies, and texts that differ only in what each has alone. Sets with the same size and the same shared prefix
+   are one *group*.
 3. Groups whose prefixes meet are placed together in *cells* of bounded size. Two cells that share a prefix shingle,
    or a cell and itself, are a *tile*. Any two sets meet in one tile at most.
 4. A tile filters pairs of groups by size and prefix, expands the rest to their members and verifies those. It reports
    one row per linked set, never pairs, and connected components join the tiles' findings.
 
-Nothing is capped. Counting the links among ``m`` different near copies of one text takes ``m ** 2`` comparisons;
+Nothing is capped. Counting the links among ``m`` sets that are near copies of one another takes ``m ** 2`` comparisons;
 they are matrix products, spread over ``(m / cell_size) ** 2 / 2`` tiles. Shingles are compared by 64-bit hashes.
 """
 
@@ -40,7 +42,7 @@ from ordersight.llm.text_arrays import word_hashes
 
 _PROFILE = (
     "n_shingles long, set_key binary, group_key binary, shared binary, prefix array<long>, n_prefix long, "
-    "n_leading long, prefix_count long"
+    "n_leading long, prefix_count long, self_linked boolean"
 )
 _SHARING_FIELDS = pa.struct(
     {
@@ -51,6 +53,7 @@ _SHARING_FIELDS = pa.struct(
         "n_prefix": pa.int64(),
         "n_leading": pa.int64(),
         "prefix_count": pa.int64(),
+        "self_linked": pa.bool_(),
     }
 )
 # A set takes one place in a cell, and one more for each so many shingles.
@@ -108,15 +111,17 @@ def jaccard_join(
         profiles = stage(_profiles(texts, least, shingle_words))
         sharing = salted(profiles.where(F.isnotnull("set_key")), ["id"])
         sets = stage(_distinct_sets(sharing))
-        # A prefix that only the set's own copies contain meets no other set.
-        open_sets = salted(sets.where(F.col("prefix_count") > F.col("copies")), ["set_id"])
+        # A prefix that only the set's own documents contain meets no other set.
+        open_sets = salted(sets.where(F.col("prefix_count") > F.col("n_docs")), ["set_id"])
         tiles = _tiles(open_sets, stage(_placed_groups(open_sets, cell_size)))
         links = tiles.groupBy("low_cell", "high_cell").applyInArrow(
             lambda tile: _join_tile(tile, least), "set_id long, parent long, n_partners long"
         )
         classes = join_salted(sharing.select("id", "set_key", "salt"), _classes(sets, stage(links)), ["set_key"])
-        loners = profiles.where(F.isnull("set_key")).selectExpr("id", "n_shingles", "id AS component_id", "0L n_links")
-        return loners.unionByName(classes.drop("set_key")).withColumnRenamed("id", id_column)
+        loners = profiles.where(F.isnull("set_key")).selectExpr("id", "n_shingles", "0L AS n_links")
+        component = F.when(F.col("n_links") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")
+        result = loners.unionByName(classes, allowMissingColumns=True)
+        return result.select(F.col("id").alias(id_column), "n_shingles", component, "n_links")
 
     return stage_result(docs.sparkSession, build)
 
@@ -160,7 +165,7 @@ def _profiles(texts: DataFrame, least: _Threshold, shingle_words: int) -> DataFr
     """The size of each set and, if its prefix reaches shingles that others have too, those in the global order."""
     n_bytes = text_bytes(texts)
     # Counting needs only the leading bits of a hash: a collision overstates a count, and any one order is correct.
-    space = KeySpace(min(n_bytes.bit_length() + 8, 63), part_count(texts, n_bytes))
+    space = KeySpace(min(n_bytes.bit_length() + 12, 63), part_count(texts, n_bytes))
     spare_bits = 64 - space.bits
 
     def keys_of(batch: pa.RecordBatch) -> np.ndarray:
@@ -180,20 +185,21 @@ def _profiles(texts: DataFrame, least: _Threshold, shingle_words: int) -> DataFr
 
 
 def _sharing(shingles: np.ndarray, counts: np.ndarray, least: _Threshold) -> dict:
-    """What the join needs of one set. Shingles of no other document come first and matter only by their number."""
+    """What the join needs of a document. Shingles of no other document come first and matter only by their number."""
     size = len(shingles)
     n_own = size - np.count_nonzero(counts)
     order = np.argsort(counts, kind="stable")[n_own:]
     shared = shingles[order].view(np.int64)
     prefix = shared[: least.prefix(size) - n_own]
     return {
-        "set_key": blake2b(shingles, digest_size=16).digest(),
+        "set_key": blake2b(np.append(shared, size), digest_size=16).digest(),
         "group_key": blake2b(np.append(prefix, size), digest_size=16).digest(),
         "shared": shared.tobytes(),
         "prefix": prefix,
         "n_prefix": len(prefix),
         "n_leading": max(least.leading(size) - n_own, 0),
         "prefix_count": counts[order[len(prefix) - 1]],
+        "self_linked": bool(least.reached(len(shared), size + n_own)),
     }
 
 
@@ -201,7 +207,7 @@ def _distinct_sets(sharing: DataFrame) -> DataFrame:
     """One row per set. Its ``set_id`` is fixed once the frame is staged."""
     alike = [F.first(name).alias(name) for name in ["n_shingles", *_SHARING_FIELDS.names[1:]]]
     sets = sharing.groupBy("set_key").agg(
-        F.min("id").alias("first_id"), F.count("*").alias("copies"), F.collect_set("salt").alias("id_salts"), *alike
+        F.min("id").alias("first_id"), F.count("*").alias("n_docs"), F.collect_set("salt").alias("id_salts"), *alike
     )
     return sets.withColumn("set_id", F.monotonically_increasing_id())
 
@@ -258,7 +264,7 @@ def _tiles(sets: DataFrame, groups: DataFrame) -> DataFrame:
     members = join_salted(sets, places, ["group_key"]).select(
         _cell(hash_bucket(F.col("n_lanes"), "set_key")).alias("cell"),
         F.explode("met_cells").alias("other_cell"),
-        *("set_id", "group_key", "copies", "n_shingles", "n_prefix", "n_leading", "shared"),
+        *("set_id", "group_key", "n_docs", "n_shingles", "n_prefix", "n_leading", "shared"),
     )
     tile = {"low_cell": F.least("cell", "other_cell"), "high_cell": F.greatest("cell", "other_cell")}
     return members.withColumns(tile).drop("other_cell")
@@ -280,7 +286,7 @@ def _join_tile(tile: pa.Table, least: _Threshold) -> pa.Table:
         linked[np.ix_(left, right)] = candidates[rows][:, columns] & verified
         linked |= linked.T
 
-    set_ids, n_partners = sets["set_id"].to_numpy(), linked @ sets["copies"].to_numpy()
+    set_ids, n_partners = sets["set_id"].to_numpy(), linked @ sets["n_docs"].to_numpy()
     found = pa.table({"set_id": set_ids, "parent": set_ids[_least_connected(linked)], "n_partners": n_partners})
     return found.filter(n_partners > 0)
 
@@ -343,7 +349,7 @@ def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     rooted = sets.join(roots, "set_id", "left").join(partners, "set_id", "left").select(
         *("set_key", "first_id", "id_salts", "n_shingles"),
         F.coalesce("root", "set_id").alias("root"),
-        (F.coalesce("n_partners", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.expr("coalesce(n_partners, 0) + if(self_linked, n_docs - 1, 0)").alias("n_links"),
     )
     named = with_group_totals(rooted, "root", F.min("first_id").alias("component_id"), spread_by=["set_key"])
     return named.select("set_key", "n_shingles", "component_id", "n_links", F.col("id_salts").alias("salts"))

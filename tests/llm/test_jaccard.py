@@ -6,6 +6,7 @@ from fractions import Fraction
 
 import pytest
 
+from ordersight.llm import jaccard
 from ordersight.llm.jaccard import drop_near_duplicates, jaccard_join
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents, tokens_of
@@ -45,6 +46,10 @@ def tangled_rows():
             texts.append(" ".join(words))
     texts += [numbered("chain", start, start + 104) for start in range(0, 120, 10)]
     texts += [f"{numbered('template', 0, 90)} {numbered(f'own{n}w', 0, n)}" for n in range(1, 30)]
+    # Filled-in forms that link to one another, only to the blank form, and to nothing.
+    for form, n_filled in (("close", 8), ("via", 18), ("apart", 18)):
+        texts += [f"{numbered(form, 0, 90)} {numbered(f'{form}{n}w', 0, n_filled)}" for n in range(5)]
+    texts.append(numbered("via", 0, 90))
     texts += [numbered("at", 0, 84), numbered("at", 0, 104), numbered("below", 0, 83), numbered("below", 0, 104)]
     texts += [numbered("long", 0, 50_000), numbered("long", 3_000, 50_000), "spam " * 5_000, "spam " * 5]
     rng.shuffle(texts)
@@ -60,6 +65,21 @@ def test_links_and_components_are_exact(session, threshold, width, cell_size):
     assert_rows(joined, brute_force(rows, threshold, width))
 
 
+def test_large_groups_of_copies_and_of_filled_in_templates_reach_almost_no_tile(session, monkeypatch):
+    template, tiled, lay_tiles = numbered("w", 0, 60), [], jaccard._tiles
+
+    def counted(*frames):
+        tiles = lay_tiles(*frames)
+        tiled.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(jaccard, "_tiles", counted)
+    texts = [text for n in range(3_000) for text in ("one very common text", f"{template} visitor{n}", f"other{n}")]
+    found = jaccard_join(documents(session, list(enumerate(texts)))).select("doc_id", "component_id", "n_links")
+    assert_rows(found, [(n, n, 0) if n % 3 == 2 else (n, n % 3, 2_999) for n in range(9_000)])
+    assert tiled[0] < 5
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(session):
     text = numbered("w", 0, 60)
     rows = [(5, text), (3, f"{text} tail"), (None, text), *[(4, "said again")] * 300, (8, None), (9, ""), (9, "")]
