@@ -31,11 +31,13 @@ class Mix:
         sources: ``source``, ``source_index``, ``n_docs``, ``source_size``, ``weight``, ``target`` and ``quota``.
         documents: per input row, ``doc_id``, ``row_key``, ``copy``, ``size`` and the columns of its source.
         draws: those columns for each time a document is taken, with ``epoch``, ``shard`` and ``position``.
+        n_shards: the number of shards, which count from 0.
     """
 
     sources: DataFrame
     documents: DataFrame
     draws: DataFrame
+    n_shards: int
 
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Column:
@@ -93,16 +95,16 @@ def plan_mix(
 
     known = F.broadcast(sources.withColumnRenamed("source", "known_source"))
     documents = sized.join(known, F.col("source").eqNullSafe(F.col("known_source"))).drop("known_source")
-    slots = deal_slots(sources, n_blocks, max(math.ceil(n_blocks / blocks_per_shard), 1), seed)
-    dealt = _drawn(documents, seed).join(slots, ["source_index", "slot"])
+    n_shards = max(math.ceil(n_blocks / blocks_per_shard), 1)
+    dealt = _drawn(documents, seed).join(deal_slots(sources, n_blocks, n_shards, seed), ["source_index", "slot"])
     identity = "row_key", "copy", "epoch"
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(*identity, F.lit(seed)), *identity)
     position = (F.row_number().over(shuffled) - 1).alias("position")
-    return Mix(sources, documents, dealt.select(*documents.columns, "epoch", "shard", position))
+    return Mix(sources, documents, dealt.select(*documents.columns, "epoch", "shard", position), n_shards)
 
 
 def mixed_rows(docs: DataFrame, mix: Mix, *, with_places: bool = True) -> DataFrame:
-    """The rows of ``docs`` as often as a mix planned for them takes them, each shard in one partition and in order.
+    """The rows of ``docs`` as often as a mix planned for them takes them, one partition per shard and in order.
 
     With ``with_places``, ``shard``, ``position`` and ``epoch`` follow, in place of any columns of those names.
     """
@@ -113,7 +115,8 @@ def mixed_rows(docs: DataFrame, mix: Mix, *, with_places: bool = True) -> DataFr
     rows = packed.select("row_key", "row.*").toDF("row_key", *names)
     # A row travels to a shard once with all its places there, however often it is repeated.
     wanted = mix.draws.groupBy("row_key", "shard").agg(F.collect_list(F.struct("position", "epoch")).alias("places"))
-    taken = rows.join(wanted, "row_key").repartition("shard").select(*names, "shard", F.inline("places"))
+    delivered = rows.join(wanted, "row_key").repartitionById(mix.n_shards, F.col("shard").cast("int"))
+    taken = delivered.select(*names, "shard", F.inline("places"))
     places = ("shard", "position", "epoch") if with_places else ()
     own = [F.col(number).alias(name) for number, name in names.items() if name.lower() not in places]
     return taken.sortWithinPartitions("shard", "position").select(*own, *places)
