@@ -60,9 +60,10 @@ def pack_documents(
     pieces = stage(pieces.withColumn("n_tokens", F.least(F.col("size") - F.col("start"), F.lit(longest))).drop("size"))
 
     n_shards = max(math.ceil(pieces.count() / pieces_per_shard), 1)
-    shards = pieces.withColumn("shard", hash_bucket(n_shards, "row_key", "copy", "start")).groupBy("shard")
+    shards = pieces.withColumn("shard", hash_bucket(n_shards, "row_key", "copy", "start"))
     schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long, capacity long")])
-    return shards.applyInArrow(lambda shard: _pack_shard(shard, costs), schema)
+    one_per_task = shards.repartitionById(n_shards, "shard").groupBy("shard")
+    return one_per_task.applyInArrow(lambda shard: _pack_shard(shard, costs), schema)
 
 
 def sequence_texts(docs: DataFrame, placements: DataFrame) -> DataFrame:
