@@ -18,13 +18,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordersight.llm.arrays import starts_run
-from ordersight.llm.frames import hash_bucket, shuffle_partitions
+from ordersight.llm.frames import shuffle_partitions
+from ordersight.llm.text import text_or_empty
 from ordersight.llm.text_arrays import small_batches
+from ordersight.sources.storage import local_table
 
 TEXT_BYTES_PER_TASK_SETTING = "spark.ordersight.llm.textBytesPerTask"
 DEFAULT_TEXT_BYTES_PER_TASK = 1 << 24
 
 _KEYS_IN_MEMORY = 1 << 22
+# The repeats of one row are cut into lanes, so many of which fill a block. A row weighs this much beyond its text.
+_LANES_PER_BLOCK, _ROW_BYTES = 8, 64
 _MESSAGE = "block int, bucket int, keys binary, counts binary"
 _ARROW_MESSAGE = pa.schema({"block": pa.int32(), "bucket": pa.int32(), "keys": pa.binary(), "counts": pa.binary()})
 
@@ -70,8 +74,32 @@ def text_bytes(docs: DataFrame) -> int:
 
 def part_count(docs: DataFrame, n_bytes: int) -> int:
     """Enough blocks to bound the text in each, and no fewer than the session's shuffle partitions."""
-    per_task = int(docs.sparkSession.conf.get(TEXT_BYTES_PER_TASK_SETTING, str(DEFAULT_TEXT_BYTES_PER_TASK)))
-    return max(shuffle_partitions(docs), math.ceil(n_bytes / per_task))
+    return max(shuffle_partitions(docs), math.ceil(n_bytes / _bytes_per_task(docs)))
+
+
+def draw_lots(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Prepare rows of ``(id, text)`` for :func:`map_with_counts`, and measure :func:`text_bytes` in the same pass.
+
+    A row gets a hash of itself as its ``lot``, so a retried task deals it to the same block. If its repeats would
+    crowd that block, they are counted where they lie and go on as a few *lanes*, each of which has a lot of its own
+    and stands for ``n_copies`` rows. Only the hashes of such rows are collected: eight per block's worth of rows at
+    most.
+    """
+    lot, size = F.xxhash64("id", "text").alias("lot"), F.octet_length(text_or_empty())
+    lanes_needed = F.ceil(F.sum(size + _ROW_BYTES) * _LANES_PER_BLOCK / _bytes_per_task(docs))
+    n_lanes = F.least(lanes_needed, F.count("*")).alias("n_lanes")
+    lots = docs.groupBy(lot).agg(F.sum(size).alias("n_bytes"), n_lanes)
+    n_bytes, crowding = lots.selectExpr("coalesce(sum(n_bytes), 0)", "collect_list(if(n_lanes > 1, lot, NULL))").first()
+    singles = docs.select("id", "text", lot, F.lit(1).alias("n_copies"))
+    if not crowding:
+        return singles, n_bytes
+
+    crowded = F.broadcast(local_table(docs.sparkSession, [(own,) for own in crowding], "lot long"))
+    repeats = singles.join(crowded, "lot", "left_semi").groupBy("id", "text").agg(F.count("*").alias("n_rows"), n_lanes)
+    lanes = repeats.withColumn("lane", F.expr("explode(sequence(0, n_lanes - 1))")).selectExpr(
+        "id", "text", "xxhash64(id, text, lane) AS lot", "int((n_rows + lane) div n_lanes) AS n_copies"
+    )
+    return singles.join(crowded, "lot", "left_anti").unionByName(lanes), n_bytes
 
 
 def count_keys(docs: DataFrame, keys_of: KeysOf, space: KeySpace) -> DataFrame:
@@ -89,7 +117,7 @@ def count_keys(docs: DataFrame, keys_of: KeysOf, space: KeySpace) -> DataFrame:
 
 
 def map_with_counts(
-    docs: DataFrame,
+    lots: DataFrame,
     keys_of: KeysOf,
     space: KeySpace,
     describe: Callable[[pa.RecordBatch, CountOf], pa.RecordBatch],
@@ -101,7 +129,8 @@ def map_with_counts(
     """Apply ``describe`` to all rows of ``(id, text)``, with a function that gives the corpus count of their keys.
 
     Args:
-        table: the result of :func:`count_keys` on another corpus. Without it, ``docs`` themselves are counted.
+        lots: the rows, as :func:`draw_lots` returns them.
+        table: the result of :func:`count_keys` on another corpus. Without it, the rows themselves are counted.
         min_count: lower counts are not sent back, and read as 0.
     """
     own_counts = table is None
@@ -128,7 +157,9 @@ def map_with_counts(
 
         return pa.Table.from_batches([describe(batch, count_of) for batch in small_batches(block.to_batches())])
 
-    blocks = docs.withColumn("block", hash_bucket(space.n_parts, "id", "text")).repartitionById(space.n_parts, "block")
+    dealt = lots.select("id", "text", "n_copies", F.pmod("lot", F.lit(space.n_parts)).cast("int").alias("block"))
+    copies = F.explode_outer(F.sequence(F.lit(1), "n_copies"))
+    blocks = dealt.repartitionById(space.n_parts, "block").withColumn("copy", copies).select("id", "text", "block")
     messages = blocks.groupBy("block").applyInArrow(ask, _MESSAGE)
     if table is not None:
         messages = messages.unionByName(table.mapInArrow(tell, _MESSAGE))
@@ -137,6 +168,10 @@ def map_with_counts(
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
 
 
+def _bytes_per_task(docs: DataFrame) -> int:
+    return int(docs.sparkSession.conf.get(TEXT_BYTES_PER_TASK_SETTING, str(DEFAULT_TEXT_BYTES_PER_TASK)))
+
+
 def _answers(messages: Sequence[dict], space: KeySpace, min_count: int) -> Iterator[dict]:
     """For each message from a block, the bucket's totals of the keys in it."""
     tallies = [space.read(message) for message in messages]

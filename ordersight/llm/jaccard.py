@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from ordersight.llm.arrays import GOLDEN, Lists, offsets_of, ranges, scramble, starts_run
 from ordersight.llm.components import connected_components
-from ordersight.llm.counts import CountOf, KeySpace, map_with_counts, part_count, text_bytes
+from ordersight.llm.counts import CountOf, KeySpace, draw_lots, map_with_counts, part_count
 from ordersight.llm.frames import (
     hash_bucket,
     join_salted,
@@ -163,7 +163,7 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Lists:
 
 def _profiles(texts: DataFrame, least: _Threshold, shingle_words: int) -> DataFrame:
     """The size of each set and, if its prefix reaches shingles that others have too, those in the global order."""
-    n_bytes = text_bytes(texts)
+    lots, n_bytes = draw_lots(texts)
     # Counting needs only the leading bits of a hash: a collision overstates a count, and any one order is correct.
     space = KeySpace(min(n_bytes.bit_length() + 12, 63), part_count(texts, n_bytes))
     spare_bits = 64 - space.bits
@@ -181,7 +181,7 @@ def _profiles(texts: DataFrame, least: _Threshold, shingle_words: int) -> DataFr
         return pa.record_batch([batch["id"], sets.lengths, *sharing.flatten()], names)
 
     schema = StructType([texts.schema["id"], *StructType.fromDDL(_PROFILE)])
-    return map_with_counts(texts, keys_of, space, describe, schema, min_count=2)
+    return map_with_counts(lots, keys_of, space, describe, schema, min_count=2)
 
 
 def _sharing(shingles: np.ndarray, counts: np.ndarray, least: _Threshold) -> dict:

@@ -1,8 +1,10 @@
-"""The session for the tests of the corpus operators."""
+"""The sessions for the tests of the corpus operators."""
 
 import pytest
 from pyspark.sql import SparkSession
 
+from ordersight.llm.counts import TEXT_BYTES_PER_TASK_SETTING
+
 
 @pytest.fixture(scope="session")
 def session(spark) -> SparkSession:
@@ -10,3 +12,11 @@ def session(spark) -> SparkSession:
     own = spark.newSession()
     own.conf.set("spark.sql.shuffle.partitions", 3)
     return own
+
+
+@pytest.fixture(scope="session")
+def small_blocks(spark) -> SparkSession:
+    """A session in which a few hundred short texts fill a task."""
+    own = spark.newSession()
+    own.conf.set(TEXT_BYTES_PER_TASK_SETTING, 20_000)
+    return own

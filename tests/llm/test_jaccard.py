@@ -80,6 +80,15 @@ def test_large_groups_of_copies_and_of_filled_in_templates_reach_almost_no_tile(
     assert tiled[0] < 5
 
 
+def test_rows_that_are_repeated_beyond_one_block_keep_all_their_links(small_blocks):
+    text, long = numbered("w", 0, 60), numbered("long", 0, 3_000)
+    rows = [*[(4, text)] * 401, *[(None, text)] * 99, (2, f"{text} tail"), *[(5, long)] * 2, *[(6, None)] * 200]
+    docs = documents(small_blocks, rows)
+    linked = [*[(4, 56, 2, 500)] * 401, *[(None, 56, 2, 500)] * 99, (2, 57, 2, 500)]
+    assert_rows(jaccard_join(docs), [*linked, *[(5, 2_996, 5, 1)] * 2, *[(6, 0, 6, 0)] * 200])
+    assert_rows(drop_near_duplicates(docs).select("doc_id"), [(2,), (5,), (6,)])
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(session):
     text = numbered("w", 0, 60)
     rows = [(5, text), (3, f"{text} tail"), (None, text), *[(4, "said again")] * 300, (8, None), (9, ""), (9, "")]

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ordersight.llm.arrays import Lists
 from ordersight.llm.language_model import fit_language_model, score_texts
@@ -70,6 +71,19 @@ def test_the_network_learns_word_order(session):
     assert shuffled.score < shuffled.base_score
 
 
+@pytest.mark.parametrize("doc_id, text", [(7, "one row said over and over " * 4), (None, None)])
+def test_a_row_that_is_half_of_the_table_is_scored_in_many_tasks(small_blocks, doc_id, text):
+    rng = random.Random(4)
+    others = [(number, prose(rng, 15)) for number in range(10, 1_510)]
+    model = fit_language_model(documents(small_blocks, others), SMALL, epochs=0)
+    (alone,) = score_texts(documents(small_blocks, [(doc_id, text)]), model).collect()
+    scores = score_texts(documents(small_blocks, [*others, *[(doc_id, text)] * 1_501]), model)
+    found = scores.select(F.struct("*").alias("scores"), F.spark_partition_id().alias("task")).collect()
+    per_task = Counter(row.task for row in found if row.scores == pytest.approx(alone))
+    assert len(found) == 3_001 and per_task.total() == 1_501
+    assert max(per_task.values()) < 500
+
+
 def test_empty_tables(session):
     model = fit_language_model(documents(session, []), SMALL)
     assert score_texts(documents(session, []), model).collect() == []
