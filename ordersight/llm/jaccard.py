@@ -11,7 +11,11 @@
    one row per linked set, never pairs, and connected components join the tiles' findings.
 
 Nothing is capped. Counting the links among ``m`` sets that are near copies of one another takes ``m ** 2`` comparisons;
-they are matrix products, spread over ``(m / cell_size) ** 2 / 2`` tiles. Shingles are compared by 64-bit hashes.
+they are matrix products, spread over ``(m / cell_size) ** 2 / 2`` tiles. Components alone need far fewer. The cells of
+a large family first meet just their neighbours in a ring, and what that connects beyond the size of a cell is a *clan*.
+A link within a clan adds nothing, so at each shingle the largest clan then meets only the sets outside it.
+
+Shingles are compared by 64-bit hashes.
 """
 
 from dataclasses import dataclass
@@ -59,6 +63,9 @@ _SHARING_FIELDS = pa.struct(
 # A set takes one place in a cell, and one more for each so many shingles.
 _SHINGLES_PER_PLACE = 1024
 _COLUMNS_PER_PRODUCT = 2048
+# The steps from a cell to those that it meets in a ring.
+_RING = (-1, 0, 1)
+_CLAN = "struct<n_sets: long, root: long>"
 
 
 @dataclass(frozen=True)
@@ -86,6 +93,7 @@ def jaccard_join(
     shingle_words: int = 5,
     *,
     id_column: str = "doc_id",
+    count_links: bool = True,
     cell_size: int = 1024,
 ) -> DataFrame:
     """Link all documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
@@ -100,6 +108,8 @@ def jaccard_join(
 
     Args:
         id_column: of any type that can be sorted.
+        count_links: without it there is no ``n_links``. The components are the same, and a large, well connected
+            family of near copies costs in proportion to its size.
         cell_size: about the most sets on one side of a tile. It bounds memory and never changes the result.
     """
     if not 0 < threshold <= 1 or shingle_words < 1 or cell_size < 1:
@@ -113,17 +123,15 @@ def jaccard_join(
         sets = stage(_distinct_sets(sharing))
         # A prefix that only the set's own documents contain meets no other set.
         open_sets = salted(sets.where(F.col("prefix_count") > F.col("n_docs")), ["set_id"])
-        tiles = _tiles(open_sets, stage(_placed_groups(open_sets, cell_size)))
-        links = tiles.groupBy("low_cell", "high_cell").applyInArrow(
-            lambda tile: _join_tile(tile, least), "set_id long, parent long, n_partners long"
-        )
-        classes = join_salted(sharing.select("id", "set_key", "salt"), _classes(sets, stage(links)), ["set_key"])
+        links = _links(open_sets, least, cell_size, count_links)
+        classes = join_salted(sharing.select("id", "set_key", "salt"), _classes(sets, links), ["set_key"])
         loners = profiles.where(F.isnull("set_key")).selectExpr("id", "n_shingles", "0L AS n_links")
         component = F.when(F.col("n_links") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")
         result = loners.unionByName(classes, allowMissingColumns=True)
         return result.select(F.col("id").alias(id_column), "n_shingles", component, "n_links")
 
-    return stage_result(docs.sparkSession, build)
+    joined = stage_result(docs.sparkSession, build)
+    return joined if count_links else joined.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
@@ -134,7 +142,8 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
     """
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", row_key().alias("row_key"))
     ranked = docs.select(rank.alias("rank"), F.struct("*").alias("row"))
-    classes = jaccard_join(ranked.select("rank", "row.text"), threshold, shingle_words, id_column="rank")
+    texts = ranked.select("rank", "row.text")
+    classes = jaccard_join(texts, threshold, shingle_words, id_column="rank", count_links=False)
     keepers = classes.where(F.col("rank") == F.col("component_id")).select("rank.row_key")
     rows = ranked.select("rank.row_key", "row").dropDuplicates(["row_key"])
     return rows.join(keepers, "row_key", "left_semi").select("row.*")
@@ -212,31 +221,62 @@ def _distinct_sets(sharing: DataFrame) -> DataFrame:
     return sets.withColumn("set_id", F.monotonically_increasing_id())
 
 
+def _links(sets: DataFrame, least: _Threshold, cell_size: int, count_links: bool) -> DataFrame:
+    """What the tiles find: all links between the sets, or without ``count_links`` enough to connect the same sets."""
+
+    def verified(tiles: DataFrame) -> DataFrame:
+        by_tile, schema = tiles.groupBy("low_cell", "high_cell"), "set_id long, parent long, n_partners long"
+        return stage(by_tile.applyInArrow(lambda tile: _join_tile(tile, least), schema))
+
+    groups = stage(_placed_groups(sets.withColumn("clan", F.lit(None).cast(_CLAN)), cell_size))
+    crowded = groups.where(F.col("n_cells") > len(_RING))
+    if count_links or crowded.isEmpty():
+        return verified(_tiles(sets, _with_met_cells(groups)))
+    ring = F.array(*[_cell(F.col("lane") + step) for step in _RING])
+    ring_links = verified(_tiles(sets, crowded, ring))
+    sets = stage(_with_clans(sets, ring_links, cell_size))
+    return ring_links.union(verified(_tiles(sets, _with_met_cells(stage(_placed_groups(sets, cell_size))))))
+
+
+def _with_clans(sets: DataFrame, links: DataFrame, cell_size: int) -> DataFrame:
+    """Add the ``clan`` of the sets in large components of ``links``, and divide their groups by it."""
+    rooted = sets.join(_roots(links), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+    sized = with_group_totals(rooted.select("set_id", "root"), "root", F.count("*").alias("n"), spread_by=["set_id"])
+    clans = sized.where(F.col("n") > cell_size).select("set_id", F.struct("n", "root").cast(_CLAN).alias("clan"))
+    divided = F.concat("group_key", F.col("clan.root").cast("string").cast("binary"))
+    return sets.join(clans, "set_id", "left").withColumn("group_key", F.coalesce(divided, "group_key"))
+
+
 def _placed_groups(sets: DataFrame, cell_size: int) -> DataFrame:
     """The groups that may have partners, each with its useful prefix shingles and its place among the cells.
 
-    A group's ``anchor`` is the least group that it meets, so a family of near copies mostly has a single one. The
-    sets of an anchor are spread over ``n_cells`` cells, and those of a group over ``n_lanes`` of these.
+    A group's ``anchor`` is the least group that it meets, so a family of near copies mostly has a single one; a clan
+    has its own. The sets of an anchor are spread over ``n_cells`` cells, and those of a group over ``n_lanes`` of
+    these. A posting is ``inside`` if its group belongs to the largest clan with that shingle.
     """
     groups = sets.groupBy("group_key").agg(
         F.count("*").alias("n_members"),
         (F.sum(F.col("n_shingles") + _SHINGLES_PER_PLACE) / (_SHINGLES_PER_PLACE * cell_size)).alias("load"),
         F.first("prefix").alias("prefix"),
         F.first("n_leading").alias("n_leading"),
+        F.first("clan").alias("clan"),
         salts_in_use(),
     )
     postings = groups.select("*", F.posexplode("prefix").alias("place", "shingle")).select(
-        "group_key", "n_members", "shingle", (F.col("place") < F.col("n_leading")).alias("leading")
+        "group_key", "n_members", "clan", "shingle", (F.col("place") < F.col("n_leading")).alias("leading")
     )
     meetings = with_group_totals(
         postings,
         "shingle",
         F.min(F.xxhash64("group_key")).alias("anchor"),
+        F.max("clan").alias("largest_clan"),
         ((F.sum("n_members") > 1) & F.max("leading")).alias("useful"),
         spread_by=["group_key"],
     ).where("useful")
+    inside = F.coalesce(F.col("clan") == F.col("largest_clan"), F.lit(False)).alias("inside")
     anchored = meetings.groupBy("group_key").agg(
-        F.min("anchor").alias("anchor"), F.collect_list(F.struct("shingle", "leading")).alias("postings")
+        F.min(F.coalesce("clan.root", "anchor")).alias("anchor"),
+        F.collect_list(F.struct("shingle", "leading", inside)).alias("postings"),
     )
     loaded = anchored.join(groups.select("group_key", "load", "salts"), "group_key")
     loaded = loaded.withColumn("n_lanes", F.ceil("load")).withColumnRenamed("salts", "set_salts")
@@ -244,26 +284,32 @@ def _placed_groups(sets: DataFrame, cell_size: int) -> DataFrame:
 
 
 def _cell(lane: Column) -> Column:
-    return F.xxhash64("anchor", (hash_bucket(F.col("n_cells"), "group_key") + lane) % F.col("n_cells"))
+    return F.xxhash64("anchor", F.pmod(hash_bucket(F.col("n_cells"), "group_key") + lane, "n_cells"))
 
 
-def _tiles(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """The sets of each tile ``(low_cell, high_cell)``. A set goes only to those whose other cell its prefix meets."""
+def _with_met_cells(groups: DataFrame) -> DataFrame:
+    """Add the ``met_cells`` of each group. Two postings of a shingle meet if one is leading and one is not inside."""
     lanes = groups.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1)))
     postings = with_group_totals(
         lanes.select("group_key", _cell(F.col("lane")).alias("cell"), F.inline("postings")),
         "shingle",
-        F.collect_set("cell").alias("all_cells"),
-        F.collect_set(F.when(F.col("leading"), F.col("cell"))).alias("leading_cells"),
+        F.expr("collect_set(cell) FILTER (WHERE NOT inside) AS outer_cells"),
+        F.expr("collect_set(cell) FILTER (WHERE NOT inside AND leading) AS outer_leading"),
+        F.expr("collect_set(cell) FILTER (WHERE inside) AS inner_cells"),
+        F.expr("collect_set(cell) FILTER (WHERE inside AND leading) AS inner_leading"),
         spread_by=["group_key", "cell"],
     )
-    met = postings.selectExpr("group_key", "explode(if(leading, all_cells, leading_cells)) AS cell")
-    places = groups.join(met.groupBy("group_key").agg(F.collect_set("cell").alias("met_cells")), "group_key")
-    places = places.select("group_key", "anchor", "n_cells", "n_lanes", "met_cells", F.col("set_salts").alias("salts"))
+    outer, inner = "if(leading, outer_cells, outer_leading)", "if(leading, inner_cells, inner_leading)"
+    met = postings.selectExpr("group_key", f"explode(if(inside, {outer}, concat({outer}, {inner}))) AS cell")
+    return groups.join(met.groupBy("group_key").agg(F.collect_set("cell").alias("met_cells")), "group_key")
+
 
-    members = join_salted(sets, places, ["group_key"]).select(
-        _cell(hash_bucket(F.col("n_lanes"), "set_key")).alias("cell"),
-        F.explode("met_cells").alias("other_cell"),
+def _tiles(sets: DataFrame, groups: DataFrame, met_cells: Column | str = "met_cells") -> DataFrame:
+    """The sets of each tile ``(low_cell, high_cell)``. A set goes only to those whose other cell it meets."""
+    members = join_salted(sets, groups.withColumnRenamed("set_salts", "salts"), ["group_key"])
+    members = members.withColumn("lane", hash_bucket(F.col("n_lanes"), "set_key")).select(
+        _cell(F.col("lane")).alias("cell"),
+        F.explode(met_cells).alias("other_cell"),
         *("set_id", "group_key", "n_docs", "n_shingles", "n_prefix", "n_leading", "shared"),
     )
     tile = {"low_cell": F.least("cell", "other_cell"), "high_cell": F.greatest("cell", "other_cell")}
@@ -341,12 +387,16 @@ def _least_connected(linked: np.ndarray) -> np.ndarray:
     return first
 
 
+def _roots(links: DataFrame) -> DataFrame:
+    """The least set of each component as the ``root`` of all its other sets."""
+    edges = links.where(F.col("parent") < F.col("set_id")).select(F.col("set_id").alias("node"), "parent")
+    return connected_components(edges).toDF("set_id", "root")
+
+
 def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
     """The result for each distinct set, with the ``salts`` of its documents."""
-    edges = links.where(F.col("parent") < F.col("set_id")).select(F.col("set_id").alias("node"), "parent")
-    roots = connected_components(edges).toDF("set_id", "root")
     partners = links.groupBy("set_id").agg(F.sum("n_partners").alias("n_partners"))
-    rooted = sets.join(roots, "set_id", "left").join(partners, "set_id", "left").select(
+    rooted = sets.join(_roots(links), "set_id", "left").join(partners, "set_id", "left").select(
         *("set_key", "first_id", "id_salts", "n_shingles"),
         F.coalesce("root", "set_id").alias("root"),
         F.expr("coalesce(n_partners, 0) + if(self_linked, n_docs - 1, 0)").alias("n_links"),

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 
@@ -65,15 +66,44 @@ def test_links_and_components_are_exact(session, threshold, width, cell_size):
     assert_rows(joined, brute_force(rows, threshold, width))
 
 
-def test_large_groups_of_copies_and_of_filled_in_templates_reach_almost_no_tile(session, monkeypatch):
-    template, tiled, lay_tiles = numbered("w", 0, 60), [], jaccard._tiles
+@pytest.fixture
+def tiled(monkeypatch) -> list[int]:
+    """How many rows each pass of a join sends to tiles."""
+    n_rows, lay_tiles = [], jaccard._tiles
 
-    def counted(*frames):
-        tiles = lay_tiles(*frames)
-        tiled.append(tiles.count())
+    def counted(*arguments):
+        tiles = lay_tiles(*arguments)
+        n_rows.append(tiles.count())
         return tiles
 
     monkeypatch.setattr(jaccard, "_tiles", counted)
+    return n_rows
+
+
+@pytest.mark.parametrize("threshold, width, cell_size", [("0.8", 5, 2), ("0.9", 3, 5)])
+def test_components_are_the_same_without_counting_links(session, tiled, threshold, width, cell_size):
+    rows = tangled_rows()
+    joined = jaccard_join(documents(session, rows), float(threshold), width, count_links=False, cell_size=cell_size)
+    assert_rows(joined, [row[:3] for row in brute_force(rows, threshold, width)])
+    assert len(tiled) == 2
+
+
+def test_a_large_family_is_connected_without_comparing_all_its_members(session, tiled):
+    # Made-up edits of two words each, which other members share, so that no two members collapse into one set.
+    def edited(*places: int) -> str:
+        return " ".join("x" if place in places else f"w{place}" for place in range(300))
+
+    family = [edited(*places) for places in combinations(range(5, 290, 6), 2)]
+    # The first of these links to one member only, and the second to none.
+    outsiders = [f"{edited(5, 11)} {numbered(name, 0, size)}" for name, size in (("near", 74), ("far", 75))]
+    rows = list(enumerate([*family, *outsiders]))
+    joined = jaccard_join(documents(session, rows), count_links=False, cell_size=16).drop("n_shingles")
+    assert_rows(joined, [*((doc_id, 0) for doc_id, _ in rows[:-1]), (len(rows) - 1, len(rows) - 1)])
+    assert sum(tiled) < 5 * len(family)
+
+
+def test_large_groups_of_copies_and_of_filled_in_templates_reach_almost_no_tile(session, tiled):
+    template = numbered("w", 0, 60)
     texts = [text for n in range(3_000) for text in ("one very common text", f"{template} visitor{n}", f"other{n}")]
     found = jaccard_join(documents(session, list(enumerate(texts)))).select("doc_id", "component_id", "n_links")
     assert_rows(found, [(n, n, 0) if n % 3 == 2 else (n, n % 3, 2_999) for n in range(9_000)])
