@@ -10,7 +10,10 @@ from ordersight.llm.language_model import fit_language_model, score_texts
 from ordersight.llm.mixing import cycled_weights, plan_mix
 from ordersight.llm.packing import pack_documents
 from ordersight.llm.quality import fit_quality_model, score_quality
+from ordersight.llm.resampling import fit_importance, resample
 from ordersight.llm.search import quantize, top_k
+from ordersight.llm.secret_patterns import DETECTORS
+from ordersight.llm.secret_scan import EXAMPLE, LIVE, scan_secrets, span_list
 from ordersight.llm.warc import header_field, payload_digest, record_header
 from ordersight.sources.storage import scratch_folder
 
@@ -86,3 +89,25 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     filters = fit_language_filters(docs.where(~held_out()))
     return identify_language(docs, filters).select("doc_id", held_out(), "lang_pred", "score")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds something like a credential, and which of those are live or mere examples."""
+
+    def having(field: str, *values: str) -> Column:
+        return F.filter("findings", lambda found: found[field].isin(*values))
+
+    base_kinds = [detector.kind for detector in DETECTORS if detector.is_base]
+    return scan_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[F.size(having("kind", kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds],
+        F.sha2(span_list(having("kind", *base_kinds)), 256).alias("base_sha256"),
+        span_list("findings").alias("spans"),
+        *[span_list(having("verdict", verdict)).alias(f"{verdict}_spans") for verdict in (LIVE, EXAMPLE)],
+    )
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the words of each document resemble those of ``benchmark``, and its rank in a draw of a tenth."""
+    docs = read_table(spark, data_dir, "documents")
+    return resample(docs, fit_importance(docs, read_table(spark, data_dir, "benchmark"), longest=1))

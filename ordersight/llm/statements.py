@@ -4,7 +4,8 @@ from string import ascii_lowercase, ascii_uppercase
 
 from ordersight.llm.text import WORD
 
-_WORDS = f"regexp_extract_all(translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'), '{WORD}')"
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+_WORDS = f"regexp_extract_all({_LOWERED}, '{WORD}')"
 
 SOURCE_TARGETS_SQL = f"""
 WITH RECURSIVE sized AS (SELECT doc_id, source, len({_WORDS}) AS size FROM documents),
@@ -79,3 +80,39 @@ SELECT page_id, strlen(payload) AS payload_bytes,
     if(page_id = latest, 'response', 'revisit') AS record_type, nullif(latest, page_id) AS refers_to
 FROM payloads
 """
+
+# 3988292384 is the reflected polynomial of CRC-32, which DuckDB lacks.
+BENCHMARK_LIKE_SAMPLE_SQL = rf"""
+WITH features AS (
+    SELECT doc_id, is_target, unnest(regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS word
+    FROM (SELECT doc_id, false AS is_target, text FROM documents UNION ALL SELECT NULL, true, text FROM benchmark)
+),
+bits AS (SELECT DISTINCT word, bin(word) AS digits FROM features),
+buckets AS (
+    SELECT word, xor(4294967295, list_reduce(
+        [4294967295] || [digits[i + 8 - 2 * (i % 8)]::BIGINT FOR i IN range(length(digits))],
+        lambda crc, digit: xor(crc >> 1, 3988292384 * (xor(crc, digit) & 1))
+    )) % 10000 AS bucket
+    FROM bits
+),
+totals AS (
+    SELECT bucket, count(*) FILTER (NOT is_target)::DOUBLE AS s, count(*) FILTER (is_target)::DOUBLE AS t
+    FROM features JOIN buckets USING (word) GROUP BY bucket
+),
+gains AS (
+    SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM totals
+),
+weights AS (
+    SELECT doc_id, count(word) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight,
+        (('0x' || sha256('2024:' || doc_id)[1:8])::BIGINT + 0.5::DOUBLE) / 4294967296 AS uniform
+    FROM documents LEFT JOIN (features JOIN buckets USING (word) JOIN gains USING (bucket)) USING (doc_id)
+    GROUP BY doc_id
+),
+scores AS (SELECT *, (weight + floor(-1000 * ln(-ln(uniform))))::BIGINT AS score FROM weights),
+drawn AS (
+    SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank FROM scores WHERE n_features >= 20
+    QUALIFY rank <= 10 * count(*) OVER () // 100
+)
+SELECT doc_id, n_features, weight, score, rank FROM scores LEFT JOIN drawn USING (doc_id)
+"""

@@ -14,8 +14,9 @@ from tests.comparison import assert_matches_sql, run_sql
         (queries.nearest_vectors, statements.NEAREST_VECTORS_SQL),
         (queries.near_duplicate_classes, statements.NEAR_DUPLICATE_CLASSES_SQL),
         (queries.archived_pages, statements.ARCHIVED_PAGES_SQL),
+        (queries.benchmark_like_sample, statements.BENCHMARK_LIKE_SAMPLE_SQL),
     ],
-    ids=["nearest vectors", "near duplicates", "archived pages"],
+    ids=["nearest vectors", "near duplicates", "archived pages", "resampling"],
 )
 def test_a_query_matches_its_statement(session, sample_dir, query, sql):
     assert assert_matches_sql(query(session, sample_dir), sql, sample_dir)
