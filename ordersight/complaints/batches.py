@@ -4,6 +4,7 @@ import logging
 import math
 import time
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import nullcontext
 from dataclasses import dataclass
 from itertools import batched
 
@@ -11,27 +12,36 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersight.complaints.call_folder import CLOSED, RECEIPTS, CallFolder
 from ordersight.complaints.taxonomy import CATEGORY_IDS, UNCATEGORIZED
 from ordersight.operators.ordering import with_rank
+from ordersight.sources.storage import exists, local_table, mark_committed, qualified, scratch_folder
 
 # Takes the rows of one batch, each as a mapping of column names to values, and answers with a category id per
 # order id. It raises if the batch failed. It runs on the executors, so it must be picklable.
 Classifier = Callable[[list[dict]], Mapping[str, int]]
 
+_LABELS = "order_id string, batch_key string, attempts int, category_id bigint"
+
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class BatchLabeller:
     """Sends reviews to a classifier in batches, and never loses one.
 
     A failed batch is tried once more. After two failures, and for an answer that is missing or not a category,
-    the label is ``UNCATEGORIZED``. Store the result: each evaluation of it calls the classifier again.
+    the label is ``UNCATEGORIZED``. A task saves a receipt for each batch before it begins the next, so a task that is
+    run again repeats only the call that was under way.
 
     Attributes:
-        max_parallel_calls: the most calls under way; by default one for each core. It is kept by running no more
-            tasks than that, so give such a labeller a large table in waves, as ``label_pending`` does.
+        max_parallel_calls: the most calls under way, however many tasks run; by default one for each core.
         retry_delay: seconds to wait before the second attempt.
         call_delay: seconds that each task waits before a batch, to stay under a rate limit.
-        max_batches_per_task: the most calls that a lost task has to make again.
+        max_batches_per_task: the most work of one task.
+
+    Receipts and the limit on calls need storage that PyArrow can reach; see :func:`keeps_receipts`. On any other
+    there are no receipts, and the limit is kept by running no more tasks than that, however long they become.
     """
 
     classifier: Classifier
@@ -42,27 +52,34 @@ class BatchLabeller:
     max_batches_per_task: int = 25
 
     @property
-    def reviews_per_append(self) -> int:
-        """One batch for each call under way, so that a stopped run loses no calls but those."""
+    def reviews_under_way(self) -> int:
+        """How many reviews are with the classifier when all calls are in use."""
         return self.batch_size * (self.max_parallel_calls or SparkSession.active().sparkContext.defaultParallelism)
 
-    def __call__(self, reviews: DataFrame) -> DataFrame:
-        """``order_id``, ``batch_key``, ``attempts`` and ``category_id`` of each review in a stored table."""
-        n_reviews = max(reviews.count(), 1)
-        task_size = self.batch_size * min(math.ceil(n_reviews / self.reviews_per_append), self.max_batches_per_task)
-        n_tasks = min(math.ceil(n_reviews / task_size), self.max_parallel_calls or n_reviews)
+    def __call__(self, reviews: DataFrame, folder: str | None = None) -> DataFrame:
+        """``order_id``, ``batch_key``, ``attempts`` and ``category_id`` of each review in a stored table.
+
+        The receipts go to a new ``folder``, by default a scratch folder.
+        """
+        spark, n_reviews = reviews.sparkSession, max(reviews.count(), 1)
+        task_size = self.batch_size * min(math.ceil(n_reviews / self.reviews_under_way), self.max_batches_per_task)
+        n_tasks, folder = math.ceil(n_reviews / task_size), qualified(spark, folder or scratch_folder(spark))
+        if not keeps_receipts(spark, folder):
+            logger.warning("Tasks cannot write to %s, so a lost task repeats all its calls.", folder)
+            n_tasks, folder = min(n_tasks, self.max_parallel_calls or n_tasks), None
         # Dealing by rank fills every batch but the last, and makes a task that is run again form the same ones.
         ranked = with_rank(reviews, ["order_id"], "_rank", stored=True)
         task = F.expr(f"int((_rank - 1) div {task_size} % {n_tasks})")
         spread = ranked.repartitionById(n_tasks, task).sortWithinPartitions("_rank").drop("_rank")
-        return spread.mapInPandas(self._task(), "order_id string, batch_key string, attempts int, category_id bigint")
+        return spread.mapInPandas(self._task(folder), _LABELS)
 
-    def _task(self) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def _task(self, path: str | None) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
         """The work of one task, as a closure that executors can run without importing this package."""
-        classifier, size, retry_delay, call_delay = self.classifier, self.batch_size, self.retry_delay, self.call_delay
+        classifier, size, limit = self.classifier, self.batch_size, self.max_parallel_calls
+        delays = self.call_delay, self.retry_delay
 
         def ask(batch: list[dict], key: str) -> tuple[int, dict]:
-            for attempt, delay in enumerate((call_delay, retry_delay), start=1):
+            for attempt, delay in enumerate(delays, start=1):
                 time.sleep(delay)
                 try:
                     return attempt, dict(classifier(batch))
@@ -74,11 +91,41 @@ class BatchLabeller:
         def checked(answer: object) -> int:
             return int(answer) if pd.api.types.is_integer(answer) and answer in CATEGORY_IDS else UNCATEGORIZED
 
+        def labels_of(batch: list[dict], folder: CallFolder | None) -> dict:
+            ids = [review["order_id"] for review in batch]
+            if folder and (receipt := folder.receipt(ids)):
+                return receipt
+            if folder and folder.is_closed():
+                raise InterruptedError("A later run has taken over this labelling.")
+            attempts, answers = ask(batch, key=ids[0])
+            categories = [checked(answers.get(order_id)) for order_id in ids]
+            receipt = {"order_id": ids, "batch_key": ids[0], "attempts": attempts, "category_id": categories}
+            if folder:
+                folder.save(ids, receipt)
+            return receipt
+
         def label(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batched((review for chunk in chunks for review in chunk.to_dict("records")), size):
-                ids = [review["order_id"] for review in batch]
-                attempts, answers = ask(list(batch), key=ids[0])
-                labels = [(order_id, ids[0], attempts, checked(answers.get(order_id))) for order_id in ids]
-                yield pd.DataFrame(labels, columns=["order_id", "batch_key", "attempts", "category_id"])
+            folder = CallFolder(path) if path else None
+            with folder.permit(limit) if folder and limit else nullcontext():
+                for batch in batched((review for chunk in chunks for review in chunk.to_dict("records")), size):
+                    yield pd.DataFrame(labels_of(list(batch), folder))
 
         return label
+
+
+def keeps_receipts(spark: SparkSession, folder: str) -> bool:
+    """Whether tasks can write under a folder: a mounted one, or one in a store for which PyArrow is set up."""
+    try:
+        CallFolder(qualified(spark, folder)).is_closed()
+    except (ValueError, OSError):
+        return False
+    return True
+
+
+def take_over_receipts(spark: SparkSession, folder: str) -> DataFrame:
+    """``order_id`` and ``category_id`` from the finished calls of a stopped run, whose tasks may now make no more."""
+    mark_committed(spark, f"{folder}/{CLOSED}")
+    if not exists(spark, path := f"{folder}/{RECEIPTS}"):
+        return local_table(spark, [], "order_id string, category_id bigint")
+    receipts = spark.read.json(path, "order_id array<string>, category_id array<bigint>", mode="DROPMALFORMED")
+    return receipts.select(F.inline(F.arrays_zip("order_id", "category_id")))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.complaints import analysis, replies
+from ordersight.complaints.batches import BatchLabeller, keeps_receipts, take_over_receipts
 from ordersight.complaints.keywords import KeywordLabeller
 from ordersight.complaints.labels import current_labels, pending_reviews, with_category_name
 from ordersight.complaints.reviews import REVIEW_FACTS, negative_reviews
@@ -15,14 +16,14 @@ from ordersight.complaints.routing import ROUTING_FACTS, route_bad_reviews
 from ordersight.operators.facts import order_facts
 from ordersight.session import run_concurrently
 from ordersight.sources.csv_files import write_csv
-from ordersight.sources.keyed_table import KeyedTable, bucket_count
+from ordersight.sources.keyed_table import KeyedTable
 from ordersight.sources.label_log import LabelLog
 from ordersight.sources.marketplace import Marketplace
-from ordersight.sources.storage import materialize, scratch_folder, scratch_scope, write_table
+from ordersight.sources.sorted_tables import Keys
+from ordersight.sources.storage import OwnFolders, exists, materialize, scratch_folder, scratch_scope, write_table
 
 # Takes reviews and returns one row for each, with ``order_id`` and ``category_id``. The keyword, text-model and
-# batch labellers of ``ordersight.complaints`` all fit. One whose work is costly says by ``reviews_per_append``
-# how much of it may be lost.
+# batch labellers of ``ordersight.complaints`` all fit.
 Labeller = Callable[[DataFrame], DataFrame]
 
 REVIEWS_PER_APPEND = 1_000_000
@@ -33,22 +34,45 @@ logger = logging.getLogger(__name__)
 def label_pending(reviews: DataFrame, log: LabelLog, labeller: Labeller, reviews_per_append: int | None = None) -> int:
     """Label the reviews that the log lacks, and return their number.
 
-    The labels are appended in waves of at most ``reviews_per_append``, so a stop loses the work of one wave at most.
-    By default that is the labeller's own figure, or else a million.
+    The labels are appended in waves of at most ``reviews_per_append``, by default a million. A stop loses the work of
+    one wave at most, and of a :class:`BatchLabeller` only the calls under way: its receipts lie beside the log until
+    their wave is appended, and the next run begins by appending those of a stopped one. Where it cannot keep
+    receipts, its waves are by default just one round of calls.
     """
-    wave_size = reviews_per_append or getattr(labeller, "reviews_per_append", REVIEWS_PER_APPEND)
+    spark, calls_out = reviews.sparkSession, isinstance(labeller, BatchLabeller)
+    is_at_risk = calls_out and not keeps_receipts(spark, log.path)
+    wave_size = reviews_per_append or (labeller.reviews_under_way if is_at_risk else REVIEWS_PER_APPEND)
     if wave_size < 1:
         raise ValueError("reviews_per_append must be positive.")
-    with scratch_scope(reviews.sparkSession):
+    if exists(spark, _call_folder(log)):
+        log.append(take_over_receipts(spark, _call_folder(log)))
+    with scratch_scope(spark):
         pending = materialize(pending_reviews(reviews, log.read()).withColumn("place", F.monotonically_increasing_id()))
         n_logged = 0
         for first, last, n_reviews in _waves(pending, wave_size):
-            log.append(labeller(pending.where(F.col("place").between(first, last)).drop("place")))
+            wave = pending.where(F.col("place").between(first, last)).drop("place")
+            if calls_out:
+                _append_with_receipts(wave, log, labeller)
+            else:
+                log.append(labeller(wave))
             n_logged += n_reviews
             logger.info("Logged the labels of %d reviews.", n_logged)
     return n_logged
 
 
+def _call_folder(log: LabelLog) -> str:
+    """Where the calls for the log's next segment are kept. Committing that segment makes them obsolete."""
+    return f"{log.path}/calls/{log.n_segments():06d}"
+
+
+def _append_with_receipts(wave: DataFrame, log: LabelLog, labeller: BatchLabeller) -> None:
+    new_folder, own = _call_folder(log), OwnFolders(log.spark)
+    if not exists(log.spark, new_folder):
+        own.add(new_folder)
+    log.append(labeller(wave, new_folder))
+    own.remove([new_folder])
+
+
 def _waves(pending: DataFrame, wave_size: int) -> Iterator[tuple[int, int, int]]:
     """The first and last ``place`` and the size of each wave.
 
@@ -127,9 +151,10 @@ def merge_labels(log: DataFrame, incoming: DataFrame, folder: str) -> DataFrame:
     The table begins as the compacted ``log``. ``previous_category_id`` and ``change_type`` compare each label
     with the logged one. Only labels that differ are written, so merging the same ones again changes nothing.
     """
-    table = KeyedTable(log.sparkSession, f"{folder}/current_labels", "order_id", bucket_count(log.sparkSession))
-    table.begin(current_labels(log).selectExpr("order_id", "category_id", "category_id AS previous_category_id"))
-    stored = table.read().withColumnRenamed("category_id", "stored_id")
+    table = KeyedTable(log.sparkSession, f"{folder}/current_labels", "order_id")
+    logged = current_labels(log).selectExpr("order_id", "category_id", "category_id AS previous_category_id")
+    table.begin(logged, like=log)
+    stored = table.read(keys=Keys(incoming, "order_id")).withColumnRenamed("category_id", "stored_id")
     changed = incoming.join(stored, "order_id", "left").where("NOT category_id <=> stored_id")
     table.upsert(changed.select("order_id", "category_id", "previous_category_id"))
     change_type = (

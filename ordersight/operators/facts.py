@@ -1,6 +1,6 @@
 """The order fact table: nine source tables conformed to one row per order, outcomes included."""
 
-from collections.abc import Sequence
+from collections.abc import Sequence, Set
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +9,10 @@ from ordersight.functions import outcomes
 from ordersight.functions.geo import great_circle_km
 from ordersight.functions.times import days_between, parse_time
 from ordersight.operators import rollups
-from ordersight.operators.joins import lookup, plan_spread
+from ordersight.operators.joins import having_keys, lookup, plan_spread
 from ordersight.sources.marketplace import Marketplace
 from ordersight.sources.schemas import SCHEMAS, TEXT_TIMES
+from ordersight.sources.sorted_tables import Keys
 from ordersight.sources.storage import materialize
 
 PURCHASED = "order_purchase_timestamp"
@@ -120,22 +121,10 @@ def order_facts(
         customers = market["customers"].select("customer_id", *CUSTOMER_COLUMNS)
         spread = plan_spread(facts, "customer_id", "order_id", customers)
         if wanted & {*CUSTOMER_POSITION, DISTANCE}:
-            customers = _located(customers, centres, "customer")
+            customers = located(customers, centres, "customer")
         facts = lookup(facts, customers, "customer_id", spread=spread)
     if "order_items" in tables:
-        lines = market["order_items"]
-        items = rollups.item_totals(lines)
-        if "products" in tables:
-            categories = rollups.product_categories(market["products"], market["category_translation"])
-            spread = plan_spread(lines, "product_id", "order_id", market["products"])
-            items = rollups.with_primary_category(items, categories, spread)
-        if "sellers" in tables:
-            sellers = market["sellers"].select(F.col("seller_id").alias("primary_seller_id"), *SELLER_COLUMNS)
-            spread = plan_spread(lines, "seller_id", "order_id", sellers)
-            if wanted & {*SELLER_POSITION, DISTANCE}:
-                sellers = _located(sellers, centres, "seller")
-            items = lookup(items, sellers, "primary_seller_id", spread=spread)
-        facts = facts.join(items, "order_id", "left")
+        facts = facts.join(item_facts(market, wanted, centres), "order_id", "left")
     if "order_payments" in tables:
         facts = facts.join(rollups.payment_totals(market["order_payments"]), "order_id", "left")
     if "order_reviews" in tables:
@@ -143,19 +132,34 @@ def order_facts(
     return facts.select(*map(fact_column, columns))
 
 
-def narrowed_to(market: Marketplace, orders: DataFrame) -> Marketplace:
-    """The marketplace with just the given stored orders, so that their facts cost little more than a scan."""
+def item_facts(market: Marketplace, wanted: Set[str], centres: DataFrame | None) -> DataFrame:
+    """Per order with lines: their totals, and what the ``wanted`` facts need of the primary product and seller."""
+    lines = market["order_items"]
+    items = rollups.item_totals(lines)
+    if wanted & _DEPENDENT_COLUMNS["products"]:
+        categories = rollups.product_categories(market["products"], market["category_translation"])
+        spread = plan_spread(lines, "product_id", "order_id", market["products"])
+        items = rollups.with_primary_category(items, categories, spread)
+    if wanted & _DEPENDENT_COLUMNS["sellers"]:
+        sellers = market["sellers"].select(F.col("seller_id").alias("primary_seller_id"), *SELLER_COLUMNS)
+        spread = plan_spread(lines, "seller_id", "order_id", sellers)
+        if wanted & {*SELLER_POSITION, DISTANCE}:
+            sellers = located(sellers, centres, "seller")
+        items = lookup(items, sellers, "primary_seller_id", spread=spread)
+    return items
 
-    def belonging(table: str, key: str) -> DataFrame:
-        return lookup(market[table], orders.select(key).distinct(), key, "left_semi")
 
+def narrowed_to(market: Marketplace, orders: DataFrame) -> Marketplace:
+    """The marketplace with just the given stored orders, so that their facts cost little more than a scan."""
     keys = {"customers": "customer_id", **dict.fromkeys(["order_items", "order_payments", "order_reviews"], "order_id")}
     present = {table: key for table, key in keys.items() if table in market}
     market.require(*present)
-    return market.with_tables(market_orders=orders, **{table: belonging(table, key) for table, key in present.items()})
+    values = {key: Keys(orders, key) for key in present.values()}
+    theirs = {table: having_keys(market[table], values[key]) for table, key in present.items()}
+    return market.with_tables(market_orders=orders, **theirs)
 
 
-def _located(parties: DataFrame, centres: DataFrame, role: str) -> DataFrame:
+def located(parties: DataFrame, centres: DataFrame, role: str) -> DataFrame:
     """Add the centre of the zip prefix of each customer or seller, whose id is the first column."""
     prefix = f"{role}_zip_code_prefix"
     spread = plan_spread(parties, prefix, parties.columns[0], centres)

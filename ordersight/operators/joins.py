@@ -8,6 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordersight.sources.sorted_tables import Keys
+from ordersight.sources.storage import planned_bytes
+
 _MATCH, _LANE = "_lookup_key", "_lookup_lane"
 # A hot key is cut into lanes that hold at most this share of an average partition, so that hashing evens them out.
 _LANE_SHARE = 1 / 8
@@ -35,7 +38,7 @@ def plan_spread(source: DataFrame, key: str, by: str, dimension: DataFrame) -> S
     """
     spark = source.sparkSession
     settings = spark._jsparkSession.sessionState().conf()
-    if dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= settings.autoBroadcastJoinThreshold():
+    if planned_bytes(dimension) <= settings.autoBroadcastJoinThreshold():
         return None
     all_lanes = math.ceil(settings.defaultNumShufflePartitions() / _LANE_SHARE)
     n_keys = min(all_lanes, _MAX_HOT_KEYS)
@@ -67,3 +70,10 @@ def lookup(
         lot = F.xxhash64(spread.by)
         matches &= F.when(F.isnull(key), lot).otherwise(F.pmod(lot, spread.n_lanes(key))) == F.col(_LANE)
     return rows.join(keyed.drop(key), matches, how).drop(_MATCH, _LANE)
+
+
+def having_keys(rows: DataFrame, keys: Keys) -> DataFrame:
+    """The rows, however skewed, with one of the keys. A few keys are pushed into the scan."""
+    if keys.are_few_for(rows):
+        return rows.where(keys.condition())
+    return lookup(rows, keys.distinct(), keys.column, "left_semi")

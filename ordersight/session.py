@@ -20,6 +20,13 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets Parquet look up a few thousand keys of a micro-batch one by one, and not only a few hundred.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "128",
+    # Stream state stays off the heap, and a batch saves only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # MLlib shuffles its tree statistics as objects, which Java serialization is slow at.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",

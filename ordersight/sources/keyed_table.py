@@ -1,41 +1,24 @@
 """Restartable upserts on plain Parquet, at a cost that follows the keys they touch."""
 
-from collections import defaultdict
-from collections.abc import Collection, Iterable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordersight.sources.marketplace import MissingInputError
-from ordersight.sources.schemas import ddl
-from ordersight.sources.storage import (
-    OwnFolders,
-    commit_note,
-    committed_folders,
-    local_table,
-    mark_committed,
-    scratch_folder,
-    subfolders,
-)
-
-BUCKETS_SETTING = "spark.ordersight.stateBuckets"
+from ordersight.sources.sorted_tables import Keys, SortedTable, bucket_count
+from ordersight.sources.storage import OwnFolders, commit_note, committed_folders, planned_bytes
 
 # Within a version the names sort in the order of writing.
 _CHANGES, _COMPACTED, _SNAPSHOT = "changes", "compacted", "snapshot"
-_BUCKET = "key_bucket"
-
-
-def bucket_count(spark: SparkSession) -> int:
-    """The number of buckets for a new table that grows with the data: as configured, or one for each core."""
-    return int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
 
 
 class KeyedTable:
     """A table with one row per key, stored as a snapshot and numbered folders of later changes.
 
-    Each folder is divided into ``n_buckets`` by a hash of the key; a stored table keeps the number that it began
-    with. A read by keys opens only their buckets, an upsert writes only the changed rows, and a bucket is compacted on
-    its own after ``compact_after`` changes to it.
+    Each folder is a sorted table (see :mod:`ordersight.sources.sorted_tables`) with the buckets of the snapshot. An
+    upsert writes only the changed rows. Beyond ``max_folders``, the newest folders are merged, together with each
+    older one that they outweigh, so the snapshot is written anew only once the changes are as large as it is.
 
     A version counts once its folder is marked as committed and is never written again, so a stopped or repeated write
     is harmless. The ``keep_versions`` before the newest stay readable. What none of those needs is deleted if this
@@ -50,157 +33,109 @@ class KeyedTable:
         spark: SparkSession,
         path: str,
         key: str,
-        n_buckets: int = 1,
         *,
-        compact_after: int = 16,
+        max_folders: int = 8,
         keep_versions: int = 4,
         insert_only: bool = False,
     ):
         self.spark = spark
         self.path = path
         self.key = key
-        self.n_buckets = n_buckets
-        self.compact_after = compact_after
+        self.max_folders = max_folders
         self.keep_versions = keep_versions
         self.insert_only = insert_only
         self._notes: dict[str, dict] = {}
+        self._opened: dict[str, SortedTable] = {}
         self._written = OwnFolders(spark)
 
     def latest_version(self) -> int | None:
         """The newest committed version, or None if nothing is stored yet."""
         return max(map(_version_of, self._folders()), default=None)
 
-    def read(self, version: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The rows as of a version, by default the newest: all, or those whose key is in the stored frame ``keys``."""
-        if keys is None:
-            return self._merged(version)
-        return self._merged(version, self._buckets_of(keys), keys.select(self.key))
-
-    def around(self, keys: DataFrame, version: int | None = None) -> DataFrame:
-        """All rows of the buckets of some stored ``keys``, for a caller that joins on the key anyway."""
-        return self._merged(version, self._buckets_of(keys))
+    def read(self, version: int | None = None, keys: Keys | None = None) -> DataFrame:
+        """The rows as of a version, by default the newest: all, or those with one of the ``keys``."""
+        return self._merged(self._live_folders(version), keys)
 
-    def begin(self, rows: DataFrame) -> None:
-        """Store ``rows`` as version 0, unless the table has begun."""
+    def begin(self, rows: DataFrame, like: DataFrame | None = None) -> None:
+        """Store ``rows`` as version 0, unless the table has begun: in buckets sized by ``like``, or in one."""
         if self.latest_version() is None:
-            self.replace(rows)
+            self.replace(rows, n_buckets=1 if like is None else bucket_count(like))
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Make ``rows`` the whole table, as the given or the next version, and return them as stored."""
-        stored = self._commit(rows, self._next_version() if version is None else version, _SNAPSHOT)
-        self._written.remove(self.superseded())
-        return stored
+    def replace(self, rows: DataFrame, version: int | None = None, n_buckets: int = 1) -> None:
+        """Make ``rows`` the whole table, as the given or the next version."""
+        self._commit(rows, self._next_version() if version is None else version, _SNAPSHOT, 0, n_buckets)
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Insert or update rows, one per key, as the given or the next version, and return them as stored."""
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Insert or update rows, one per key, as the given or the next version."""
         version = self._next_version() if version is None else version
-        stored = self._commit(rows, version, _CHANGES)
-        live = self._live_folders(version)
-        crowded = [bucket for bucket, folders in live.items() if sum(map(_is_change, folders)) >= self.compact_after]
-        if crowded:
-            self._commit(self._merged(version, crowded), version, _COMPACTED if len(crowded) < len(live) else _SNAPSHOT)
-        self._written.remove(self.superseded())
-        return stored
+        n_buckets = self._notes[self._live_folders(version)[0]]["n_buckets"]
+        self._commit(rows, version, _CHANGES, version, n_buckets)
+        if len(live := self._live_folders(version)) > self.max_folders:
+            sizes, first = [planned_bytes(self._open(folder).rows) for folder in live], len(live) - 2
+            while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+                first -= 1
+            kind, since = _COMPACTED if first else _SNAPSHOT, self._notes[live[first]]["since"]
+            self._commit(self._merged(live[first:]), version, kind, since, n_buckets)
 
     def superseded(self) -> list[str]:
-        """The paths of the folders, and of the buckets in other folders, that no readable version needs."""
-        folders = self._folders()
-        oldest = max(map(_version_of, folders), default=0) - self.keep_versions
-        old = [folder for folder in folders if _version_of(folder) <= oldest]
-        if not (snapshots := [folder for folder in old if folder.endswith(_SNAPSHOT)]):
-            return []
-        live, paths = self._live_folders(oldest), []
-        for folder in old:
-            spent = [bucket for bucket in self._notes[folder]["buckets"] if folder not in live.get(bucket, ())]
-            whole = spent == self._notes[folder]["buckets"] and folder != snapshots[-1]
-            paths += [f"{self.path}/{folder}"] if whole else [self._bucket_path(folder, bucket) for bucket in spent]
-        return paths
+        """The paths of the folders that no readable version needs."""
+        oldest = (self.latest_version() or 0) - self.keep_versions
+        old = [folder for folder in self._notes if _version_of(folder) <= oldest]
+        needed = self._live_folders(oldest) if old else []
+        return [f"{self.path}/{folder}" for folder in old if folder not in needed]
 
     def _next_version(self) -> int:
         latest = self.latest_version()
         return 0 if latest is None else latest + 1
 
     def _folders(self) -> list[str]:
-        """The committed folders, oldest first. Their notes are read once, and fix the number of buckets."""
-        self._notes = {
-            folder: self._notes.get(folder) or commit_note(self.spark, f"{self.path}/{folder}")
-            for folder in committed_folders(self.spark, self.path)
-        }
-        self.n_buckets = next((note["n_buckets"] for note in self._notes.values()), self.n_buckets)
-        return list(self._notes)
-
-    def _live_folders(self, version: int | None) -> dict[int, list[str]]:
-        """For each bucket with rows: its last full copy up to a version and the changes after it, oldest first."""
-        folders = self._folders()
+        """The committed folders, oldest first. Their notes and their lists of files are read once."""
+        folders = committed_folders(self.spark, self.path)
+        for folder in self._notes.keys() - folders:
+            del self._notes[folder]
+            self._opened.pop(folder, None)
+        for folder in folders:
+            self._notes[folder] = self._notes.get(folder) or commit_note(self.spark, f"{self.path}/{folder}")
+            if "since" not in self._notes[folder]:
+                raise MissingInputError(f"Missing input: {self.path} has an older layout; build it in a new folder")
+        return folders
+
+    def _live_folders(self, version: int | None) -> list[str]:
+        """The last snapshot up to a version, and then the folders that cover each later version once."""
+        folders, live = self._folders(), []
         if version is not None and folders and version < _version_of(folders[-1]) - self.keep_versions:
             raise MissingInputError(f"Missing input: version {version} of {self.path} has expired")
-        folders = [folder for folder in folders if version is None or _version_of(folder) <= version]
-        if not (snapshots := [place for place, folder in enumerate(folders) if folder.endswith(_SNAPSHOT)]):
+        for folder in reversed(folders):
+            if version is None or _version_of(folder) <= version:
+                live.insert(0, folder)
+                version = self._notes[folder]["since"] - 1
+        if not live or not live[0].endswith(_SNAPSHOT):
             raise MissingInputError(f"Missing input: no table has been stored at {self.path}")
-        live = defaultdict(list)
-        for folder in folders[snapshots[-1] :]:
-            for bucket in self._notes[folder]["buckets"]:
-                live[bucket] = [*live[bucket], folder] if _is_change(folder) else [folder]
-        return dict(live)
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self.key), self.n_buckets)
-
-    def _bucket_path(self, folder: str, bucket: int) -> str:
-        return f"{self.path}/{folder}/{_BUCKET}={bucket}"
-
-    def _buckets_of(self, keys: DataFrame) -> set[int]:
-        self._folders()
-        return set(keys.agg(F.collect_set(self._bucket())).first()[0])
-
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
-        folder = f"{version:010d}-{kind}"
-        location = f"{self.path}/{folder}"
-        if folder not in self._folders():
-            divided = rows.withColumn(_BUCKET, self._bucket())
-            if self.n_buckets > 1:
-                # Otherwise every task would write a file into every bucket.
-                divided = divided.hint("rebalance", _BUCKET)
-            divided.write.option("partitionOverwriteMode", "static").parquet(location, "overwrite", _BUCKET)
-            buckets = sorted(int(name.partition("=")[2]) for name in subfolders(self.spark, location))
-            self._notes[folder] = {"n_buckets": self.n_buckets, "buckets": buckets, "schema": ddl(dict(rows.dtypes))}
-            mark_committed(self.spark, location, self._notes[folder])
-            self._written.add(location)
-        return self._scan((folder, bucket) for bucket in self._notes[folder]["buckets"])
-
-    def _scan(self, parts: Iterable[tuple[str, int]]) -> DataFrame:
-        schema, paths = self._notes[max(self._notes)]["schema"], [self._bucket_path(*part) for part in parts]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else local_table(self.spark, [], schema)
-
-    def _merged(
-        self, version: int | None, buckets: Collection[int] | None = None, keys: DataFrame | None = None
-    ) -> DataFrame:
-        def narrowed(rows: DataFrame) -> DataFrame:
-            return rows if keys is None else rows.join(keys, self.key, "left_semi")
-
-        live = self._live_folders(version)
-        parts = [(folder, bucket) for bucket in live if buckets is None or bucket in buckets for folder in live[bucket]]
-        if self.insert_only or len(parts) == len({bucket for _, bucket in parts}):
-            return narrowed(self._scan(parts))
-        changes = self._scan(part for part in parts if _is_change(part[0]))
-        # The paths of a bucket's files sort by version.
-        dated = narrowed(changes.select(self.key, F.struct("*").alias("row"), "_metadata.file_path"))
-        newest = dated.groupBy(self.key).agg(F.max_by("row", "file_path").alias("row")).select("row.*")
-        copies = narrowed(self._scan(part for part in parts if not _is_change(part[0])))
-        return newest.unionByName(copies.join(dated.select(self.key), self.key, "left_anti"))
-
-
-def bucketed(rows: DataFrame, key: str) -> KeyedTable:
-    """An intermediate copy of static rows, of which each micro-batch can read just the buckets of its keys."""
-    spark = rows.sparkSession
-    table = KeyedTable(spark, scratch_folder(spark), key, bucket_count(spark), insert_only=True)
-    table.begin(rows)
-    return table
+        return live
+
+    def _commit(self, rows: DataFrame, version: int, kind: str, since: int, n_buckets: int) -> None:
+        if (folder := f"{version:010d}-{kind}") not in self._folders():
+            SortedTable.write(rows, f"{self.path}/{folder}", self.key, n_buckets, since=since)
+            self._written.add(f"{self.path}/{folder}")
+            self._written.remove(self.superseded())
+
+    def _open(self, folder: str) -> SortedTable:
+        if folder not in self._opened:
+            self._opened[folder] = SortedTable(self.spark, f"{self.path}/{folder}")
+        return self._opened[folder]
+
+    def _merged(self, folders: list[str], keys: Keys | None = None) -> DataFrame:
+        """All folders have the same buckets, so their versions are merged bucket by bucket, without a shuffle."""
+        versions = [table.read(keys) if keys else table.rows for table in map(self._open, folders)]
+        if self.insert_only or len(versions) == 1:
+            return reduce(DataFrame.unionByName, versions)
+        # Spark sees that the inputs of a union are partitioned alike only if their keys have the same qualifier.
+        renamed = [rows.withColumnRenamed(self.key, "_key") for rows in reversed(versions)]
+        aged = reduce(DataFrame.unionByName, [rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(renamed)])
+        recency = F.row_number().over(Window.partitionBy("_key").orderBy("_age"))
+        newest = aged.withColumn("_age", recency).where("_age = 1")
+        return newest.withColumnRenamed("_key", self.key).select(*versions[0].columns)
 
 
 def _version_of(folder: str) -> int:
     return int(folder.partition("-")[0])
-
-
-def _is_change(folder: str) -> bool:
-    return folder.endswith(_CHANGES)

@@ -1,12 +1,19 @@
 """The append-only log of complaint labels, as JSON lines."""
 
-from functools import cached_property
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.sources.schemas import SCHEMAS, ddl
-from ordersight.sources.storage import committed_folders, local_table, mark_committed
+from ordersight.sources.storage import (
+    commit_note,
+    committed_folders,
+    is_committed,
+    local_table,
+    mark_committed,
+    write_table,
+)
 
 _ENTRY_COLUMNS = list(SCHEMAS["label_log"])
 _SCHEMA = ddl({**SCHEMAS["label_log"], "imported": "boolean"})
@@ -15,23 +22,36 @@ _SCHEMA = ddl({**SCHEMAS["label_log"], "imported": "boolean"})
 class LabelLog:
     """Records of ``log_seq``, ``order_id``, ``category_id`` and ``imported``. Use one writer at a time.
 
-    Each append is a numbered folder that counts once it is committed and never changes afterwards. Appending to
+    Each append is a numbered *segment* that counts once it is committed and never changes afterwards. Appending to
     a single folder would not do: Spark's next write there also publishes the files that a killed one left behind.
+
+    After every ``compact_after`` segments, the newest record of each order is copied to a Parquet snapshot. Its name
+    is the number of segments that it covers, and from then on only :meth:`history` opens those.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = 8):
         self.spark = spark
         self.path = path
+        self.compact_after = compact_after
 
     def exists(self) -> bool:
         """Whether the log has begun."""
-        return bool(self._segments())
+        return self.n_segments() > 0
+
+    def n_segments(self) -> int:
+        """The number of finished appends, which is also the number of the next segment."""
+        return self._uncovered().stop
 
     def read(self) -> DataFrame:
-        """All records so far; none if there is no log. Blank lines are skipped, a damaged one is an error."""
-        if not (segments := self._segments()):
-            return local_table(self.spark, [], _SCHEMA)
-        return self.spark.read.json(segments, _SCHEMA, mode="FAILFAST")
+        """The newest record of every order, and those that it has replaced since the snapshot; none without a log."""
+        uncovered = self._uncovered()
+        if not uncovered.start:
+            return self._records(uncovered)
+        return self.spark.read.schema(_SCHEMA).parquet(self._snapshot(uncovered.start)).union(self._records(uncovered))
+
+    def history(self) -> DataFrame:
+        """All records ever appended."""
+        return self._records(range(self.n_segments()))
 
     def begin(self, earlier_entries: DataFrame) -> None:
         """Start the log with the entries of an earlier one. Does nothing once the log has begun."""
@@ -42,24 +62,43 @@ class LabelLog:
         """Add one record per label, each later than all records so far. The numbers may have gaps."""
         first_seq = self._last_seq() + 1
         self._add_segment(labels.withColumn("log_seq", F.monotonically_increasing_id() + first_seq), imported=False)
-
-    def _segments(self) -> list[str]:
-        return [f"{self.path}/{name}" for name in sorted(committed_folders(self.spark, self.path), key=int)]
-
-    @cached_property
-    def _written(self) -> list[str]:
-        """The segments as the one writer knows them, which spares each append a listing."""
-        return self._segments()
+        if len(self._uncovered()) >= self.compact_after:
+            self.compact()
+
+    def compact(self) -> None:
+        """Cover all segments by a new snapshot. Nothing is changed or deleted, so a stop at any point is harmless."""
+        if uncovered := self._uncovered():
+            newest = self.read().groupBy("order_id").agg(F.max(F.struct("*")).alias("record")).select("record.*")
+            write_table(newest, self._snapshot(uncovered.stop))
+            mark_committed(self.spark, self._snapshot(uncovered.stop), {"last_seq": self._last_seq()})
+
+    def _segment(self, number: int) -> str:
+        return f"{self.path}/{number:06d}"
+
+    def _snapshot(self, n_covered: int) -> str:
+        return f"{self.path}/snapshots/{n_covered:06d}"
+
+    def _uncovered(self) -> range:
+        """The numbers of the segments after the newest snapshot."""
+        first = max(map(int, committed_folders(self.spark, f"{self.path}/snapshots")), default=0)
+        later = takewhile(lambda number: is_committed(self.spark, self._segment(number)), count(first))
+        return range(first, first + len(list(later)))
+
+    def _records(self, numbers: range) -> DataFrame:
+        """Blank lines are skipped, and a damaged one is an error."""
+        if not numbers:
+            return local_table(self.spark, [], _SCHEMA)
+        return self.spark.read.json([*map(self._segment, numbers)], _SCHEMA, mode="FAILFAST")
 
     def _last_seq(self) -> int:
         """Numbers rise from segment to segment, so only the newest one with a record is read."""
-        for segment in reversed(self._written):
-            if (last := self.spark.read.json(segment, _SCHEMA).agg(F.max("log_seq")).first()[0]) is not None:
+        uncovered = self._uncovered()
+        for number in reversed(uncovered):
+            if (last := self._records(range(number, number + 1)).agg(F.max("log_seq")).first()[0]) is not None:
                 return last
-        return 0
+        return commit_note(self.spark, self._snapshot(uncovered.start))["last_seq"] if uncovered.start else 0
 
     def _add_segment(self, entries: DataFrame, imported: bool) -> None:
-        segment = f"{self.path}/{len(self._written):06d}"
+        segment = self._segment(self.n_segments())
         entries.select(*_ENTRY_COLUMNS, F.lit(imported).alias("imported")).write.json(segment, mode="overwrite")
         mark_committed(self.spark, segment)
-        self._written.append(segment)

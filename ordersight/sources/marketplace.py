@@ -1,5 +1,7 @@
 """The source tables of one marketplace."""
 
+import hashlib
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +57,14 @@ class Marketplace:
         self._checked.update({name: _with_declared_types(name, frame) for name, frame in opened.items()})
         return self
 
+    def stamp(self, *names: str) -> str:
+        """A digest that changes whenever the files of these tables do; each time, if a table is not made of files."""
+        marks = [sorted(self[name].inputFiles()) or uuid.uuid4() for name in names if name in self._frames]
+        if paths := [table_path(self.folder, name) for name in names if name not in self._frames]:
+            files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+            marks.append(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+        return hashlib.sha256(repr(marks).encode()).hexdigest()[:16]
+
     def _open(self, name: str) -> DataFrame | None:
         if name in self._frames:
             return self._frames[name]

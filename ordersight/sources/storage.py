@@ -33,10 +33,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def subfolders(spark: SparkSession, parent: str) -> list[str]:
-    """The names of the folders directly under ``parent``."""
-    file_system, location = _resolve(spark, parent)
-    return [entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory()]
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from the root, so that it means the same to a catalog or to another machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 def mark_committed(spark: SparkSession, folder: str, note: dict | None = None) -> None:
@@ -80,9 +80,9 @@ class OwnFolders:
         self._made.add(folder)
 
     def remove(self, paths: Iterable[str]) -> None:
-        """Delete those of ``paths`` that are recorded folders or lie directly in one, and leave the others."""
+        """Delete those of ``paths`` that are recorded folders, and leave the others."""
         for path in paths:
-            if path in self._made or path.rpartition("/")[0] in self._made:
+            if path in self._made:
                 file_system, location = _resolve(self._spark, path)
                 file_system.delete(location, True)
                 self._made.discard(path)
@@ -141,6 +141,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return write_table(frame, f"{scratch_folder(frame.sparkSession)}/rows")
 
 
+def planned_bytes(frame: DataFrame) -> int:
+    """The size that the optimizer assumes for a frame. For a stored table it is that of the files."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Cut a frame's lineage on shared storage, keeping its partitions and the order within them."""
     context = frame.sparkSession.sparkContext

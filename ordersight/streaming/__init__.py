@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep results current as orders and reviews arrive.
 
-No row is ever dropped for being late, so there are no watermarks: state that has to live for good is kept in
-stored tables rather than in the executors' state stores. Each job keeps its checkpoint and its tables in one
-folder, and a micro-batch writes the table versions that carry its number, so a replayed batch changes nothing.
+No row is ever dropped for being late, so there are no watermarks. Each job keeps its checkpoint, its sorted copies of
+the static tables and its results in one folder. A micro-batch looks up only its own keys in them, and writes the table
+versions that carry its number, so a replayed batch changes nothing.
 """

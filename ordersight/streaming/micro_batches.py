@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordersight.sources.marketplace import MissingInputError
 from ordersight.sources.schemas import SCHEMAS, TEXT_TIMES, ddl
-from ordersight.sources.storage import exists, scratch_scope
+from ordersight.sources.storage import exists, scratch_folder, scratch_scope
 
 
 def read_table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
@@ -30,10 +30,16 @@ def checkpointed_writer(stream: DataFrame, folder: str, interval: str | None) ->
 def for_each_batch(
     stream: DataFrame, apply: Callable[[DataFrame, int], None], folder: str, interval: str | None
 ) -> StreamingQuery:
-    """Call ``apply`` with each micro-batch and the table version it is to write. Version 0 is the empty start."""
+    """Call ``apply`` with each micro-batch and the table version it is to write. Version 0 is the empty start.
+
+    The batch is stored first. Stateful operators thus run once, and the optimizer knows how small a batch is.
+    """
+    spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(batch.sparkSession):
-            apply(batch, batch_id + 1)
+        with scratch_scope(spark):
+            batch.write.parquet(path := f"{scratch_folder(spark)}/batch")
+            # The stream's own session has adaptive execution switched off.
+            apply(spark.read.schema(batch.schema).parquet(path), batch_id + 1)
 
     return checkpointed_writer(stream, folder, interval).foreachBatch(handle).start()

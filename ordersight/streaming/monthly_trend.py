@@ -7,45 +7,48 @@ from pyspark.sql.streaming import StreamingQuery
 from ordersight.functions.times import year_month
 from ordersight.operators.facts import PURCHASED
 from ordersight.operators.segments import THIN_MONTH_ORDERS
-from ordersight.sources.keyed_table import KeyedTable, bucketed
+from ordersight.sources.keyed_table import KeyedTable
 from ordersight.sources.marketplace import Marketplace
+from ordersight.sources.sorted_tables import Keys, sorted_copy
 from ordersight.sources.storage import local_table
 from ordersight.streaming.micro_batches import for_each_batch
-from ordersight.streaming.review_ledger import LEDGER_INPUT, ReviewLedger
+from ordersight.streaming.review_ledger import ReviewLedger
 
 _SCHEMA = "purchase_month string, n_orders bigint, n_bad bigint, bad_review_rate double, is_reportable boolean"
 
 
 class MonthlyTrendStream:
-    """Reviewed orders and bad reviews by month of purchase. Reviews of unknown or undated orders do not count."""
+    """Reviewed orders and bad reviews by month of purchase. Reviews of unknown or undated orders do not count.
+
+    The orders are those of the first start: a review can be taken back only from the month that it was added to.
+    """
 
     source = "order_reviews"
 
     def __init__(self, market: Marketplace, folder: str, thin_month_orders: int = THIN_MONTH_ORDERS):
+        spark, orders = market.spark, market["market_orders"]
         self.folder = folder
         self.thin_month_orders = thin_month_orders
-        dated = market["market_orders"].where(F.isnotnull(PURCHASED))
-        month = year_month(F.col(PURCHASED)).alias("purchase_month")
-        self.order_months = bucketed(dated.select("order_id", month), "order_id")
-        self.ledger = ReviewLedger(market.spark, f"{folder}/last_reviews")
-        self.months = KeyedTable(market.spark, f"{folder}/monthly_trend", "purchase_month")
-        self.months.begin(local_table(market.spark, [], _SCHEMA))
+        self.months = KeyedTable(spark, f"{folder}/monthly_trend", "purchase_month")
+        self.months.begin(local_table(spark, [], _SCHEMA))
+        months = orders.select("order_id", year_month(F.col(PURCHASED)).alias("purchase_month"))
+        self.order_months = sorted_copy(f"{folder}/order_months", "order_id", orders, months.dropna)
+        self.ledger = ReviewLedger(orders, folder)
 
     def start(self, reviews: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Begin or resume on a stream of reviews."""
-        return for_each_batch(reviews.select(*LEDGER_INPUT), self.apply, self.folder, interval)
+        return for_each_batch(self.ledger.corrections(reviews), self.apply, self.folder, interval)
 
     def read(self) -> DataFrame:
         """The table after the last finished batch."""
         return self.months.read()
 
-    def apply(self, reviews: DataFrame, version: int) -> None:
+    def apply(self, corrections: DataFrame, version: int) -> None:
         """Add one micro-batch's corrections to the months."""
-        recorded = self.ledger.record(reviews, version)
-        corrections = recorded.join(self.order_months.around(recorded), "order_id")
+        dated = corrections.join(self.order_months.around(Keys(corrections, "order_id")), "order_id")
         so_far = self.months.read(version - 1).select("purchase_month", "n_orders", "n_bad")
         months = (
-            so_far.union(corrections.select("purchase_month", "n_reviewed", "n_bad"))
+            so_far.union(dated.select("purchase_month", "n_reviewed", "n_bad"))
             .groupBy("purchase_month")
             .agg(F.sum("n_orders").alias("n_orders"), F.sum("n_bad").alias("n_bad"))
             .where("n_orders > 0")

@@ -8,13 +8,22 @@ from ordersight.jobs.features import featured_orders, read_split, write_split
 from ordersight.jobs.scoring import load_model
 from ordersight.models.classifiers import Trainer, with_score
 from ordersight.operators import features, history, rollups
-from ordersight.operators.facts import ORDER_COLUMNS, PROMISED, PURCHASED, order_facts
-from ordersight.operators.joins import lookup
+from ordersight.operators.facts import (
+    CUSTOMER_POSITION,
+    PROMISED,
+    PURCHASED,
+    SELLER_POSITION,
+    fact_column,
+    item_facts,
+    located,
+)
+from ordersight.operators.joins import lookup, plan_spread
 from ordersight.operators.quantiles import exact_quantiles, measure_values
 from ordersight.operators.splits import is_held_out, with_split
-from ordersight.sources.keyed_table import KeyedTable, bucket_count, bucketed
+from ordersight.sources.keyed_table import KeyedTable
 from ordersight.sources.marketplace import Marketplace
-from ordersight.sources.schemas import CORE_TABLES, SCHEMAS
+from ordersight.sources.schemas import CORE_TABLES
+from ordersight.sources.sorted_tables import Keys, SortedTable, bucket_count
 from ordersight.sources.storage import (
     commit_note,
     is_committed,
@@ -22,14 +31,13 @@ from ordersight.sources.storage import (
     mark_committed,
     materialize,
     scratch_scope,
-    write_table,
 )
 from ordersight.streaming.micro_batches import for_each_batch
 
 _KNOWN_AT_PURCHASE = ("order_id", "customer_id", PURCHASED, PROMISED)
 _SHOWN_FEATURES = ("seller_bad_review_rate_smoothed", "product_bad_review_rate_smoothed")
 _HISTORY_KEYS = {**history.ENTITY_KEYS, "category": "primary_category"}
-_TABLE_KEYS = {"customers": "customer_id", "order_items": "order_id", "order_payments": "order_id"}
+_STATIC_TABLES = [table for table in CORE_TABLES if table not in ("market_orders", "order_reviews")]
 _SCHEMA = (
     "order_id string, seller_bad_review_rate_smoothed double, product_bad_review_rate_smoothed double, "
     "score double, threshold double, is_flagged boolean"
@@ -47,17 +55,40 @@ def release_for_streaming(market: Marketplace, folder: str, flagged_share: float
         (threshold,) = exact_quantiles(scores, [1 - flagged_share]).first().quantiles
         model.write().overwrite().save(f"{folder}/model")
         write_split(spark, split, f"{folder}/split")
+        n_buckets = bucket_count(train)
         for scope, key in _HISTORY_KEYS.items():
             totals = [F.sum(amount).alias(f"{scope}_{term}") for term, amount in history.outcome_terms().items()]
-            write_table(train.dropna(subset=[key]).groupBy(key).agg(*totals), f"{folder}/{scope}_history")
+            summed = train.dropna(subset=[key]).groupBy(key).agg(*totals)
+            SortedTable.write(summed, f"{folder}/{scope}_history", key, n_buckets)
     mark_committed(spark, folder, {"threshold": threshold})
 
 
+def write_dimensions(market: Marketplace, folder: str) -> None:
+    """Store what the static tables say about each order, as ``baskets``, and about each customer, as ``buyers``."""
+    wanted = {*features.ORDER_ATTRIBUTES, *history.ENTITY_KEYS.values(), *CUSTOMER_POSITION, *SELLER_POSITION}
+    n_buckets = bucket_count(market["order_items"])
+    with scratch_scope(market.spark):
+        centres = materialize(rollups.zip_coordinates(market["geolocation"]))
+        payments = rollups.payment_totals(market["order_payments"])
+        customers = market["customers"].select("customer_id", "customer_zip_code_prefix", "customer_state")
+        dimensions = {
+            "baskets": item_facts(market, wanted, centres).join(payments, "order_id", "full"),
+            "buyers": located(customers, centres, "customer"),
+        }
+        for name, rows in dimensions.items():
+            key, *others = rows.columns
+            SortedTable.write(rows.drop(*set(others) - wanted), f"{folder}/{name}", key, n_buckets)
+    mark_committed(market.spark, folder)
+
+
 class OrderScoringStream:
     """Appends the score of every order purchased after the training period, from a release that never changes.
 
     The first start stores that release. Of an arriving order only its ids, purchase time and promised day are read,
     so a score depends neither on what became of the order nor on when it arrives.
+
+    The static tables are conformed to two dimensions, anew only at a start that finds their files changed. A batch
+    filters the scans of those and of the histories by its own orders, buyers, sellers, products and categories.
     """
 
     source = "market_orders"
@@ -66,15 +97,15 @@ class OrderScoringStream:
         spark, release = market.require(*CORE_TABLES).spark, f"{folder}/release"
         if not is_committed(spark, release):
             release_for_streaming(market, release)
-        self.market = market
+        if not is_committed(spark, dimensions := f"{folder}/dimensions/{market.stamp(*_STATIC_TABLES)}"):
+            write_dimensions(market, dimensions)
         self.folder = folder
         self.model = load_model(spark, f"{release}/model")
         self.split = read_split(spark, f"{release}/split")
         self.threshold = commit_note(spark, release)["threshold"]
-        self.histories = {scope: spark.read.parquet(f"{release}/{scope}_history") for scope in _HISTORY_KEYS}
-        self.centres = materialize(rollups.zip_coordinates(market["geolocation"]))
-        self.tables = {name: bucketed(market[name].select(*SCHEMAS[name]), key) for name, key in _TABLE_KEYS.items()}
-        self.scores = KeyedTable(spark, f"{folder}/order_scores", "order_id", bucket_count(spark), insert_only=True)
+        self.histories = {scope: SortedTable(spark, f"{release}/{scope}_history") for scope in _HISTORY_KEYS}
+        self.baskets, self.buyers = (SortedTable(spark, f"{dimensions}/{name}") for name in ("baskets", "buyers"))
+        self.scores = KeyedTable(spark, f"{folder}/order_scores", "order_id", insert_only=True)
         self.scores.begin(local_table(spark, [], _SCHEMA))
 
     def start(self, orders: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -94,17 +125,23 @@ class OrderScoringStream:
         self.scores.upsert(scored.select("order_id", *_SHOWN_FEATURES, "score", *verdict), version)
 
     def _facts(self, purchases: DataFrame) -> DataFrame:
-        unknown = {name: SCHEMAS[self.source][name] for name in ORDER_COLUMNS if name not in _KNOWN_AT_PURCHASE}
-        orders = materialize(purchases.withColumns({name: F.lit(None).cast(kind) for name, kind in unknown.items()}))
-        theirs = {name: table.read(keys=orders) for name, table in self.tables.items()}
+        baskets = self.baskets.around(Keys(purchases, "order_id"))
+        facts = _attached(purchases, purchases, self.buyers).join(baskets, "order_id", "left")
         columns = "order_id", PURCHASED, *history.ENTITY_KEYS.values(), *features.ORDER_ATTRIBUTES
-        return order_facts(self.market.with_tables(market_orders=orders, **theirs), columns, self.centres)
+        return materialize(history.with_known_category(facts.select(*map(fact_column, columns))))
 
-    def _with_history(self, orders: DataFrame) -> DataFrame:
+    def _with_history(self, facts: DataFrame) -> DataFrame:
         """Add the training period's counts. Global counts of 0 make the rates fall back to those of that period."""
         terms = history.outcome_terms()
-        orders = history.with_known_category(orders).withColumns({f"global_{term}": F.lit(0) for term in terms})
+        orders = facts.withColumns({f"global_{term}": F.lit(0) for term in terms})
         for scope, key in _HISTORY_KEYS.items():
             counts = {f"{scope}_{term}": F.when(F.isnotnull(key), F.zeroifnull(f"{scope}_{term}")) for term in terms}
-            orders = lookup(orders, self.histories[scope], key).withColumns(counts)
+            orders = _attached(orders, facts, self.histories[scope]).withColumns(counts)
         return orders
+
+
+def _attached(orders: DataFrame, batch: DataFrame, dimension: SortedTable) -> DataFrame:
+    """Look up in the part of a dimension that the stored ``batch`` refers to. A large batch has its hot keys spread."""
+    keys = Keys(batch, dimension.key)
+    spread = None if keys.are_few else plan_spread(batch, dimension.key, "order_id", dimension.rows)
+    return lookup(orders, dimension.read(keys), dimension.key, spread=spread)

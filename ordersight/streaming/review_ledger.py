@@ -1,43 +1,74 @@
-"""Turns a stream of late, repeated and revised reviews into corrections that can simply be added up."""
+"""Turns a stream of late, repeated and revised reviews into corrections that can simply be added up.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+The last review of every order lives in Spark's state store. A batch loads and saves only the entries that it touches,
+and Spark versions them with the batch, so a replay finds the state from before it and makes the same corrections.
+"""
+
+import math
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ordersight.functions import outcomes
-from ordersight.operators.rollups import last_review
-from ordersight.sources.keyed_table import KeyedTable, bucket_count
-from ordersight.sources.storage import local_table, materialize
+from ordersight.sources.storage import commit_note, is_committed, mark_committed
 
-LEDGER_INPUT = ("order_id", "review_seq", "review_score")
+# Handing an entry to Python costs milliseconds whatever it holds, so orders share their entries, which are *cells*.
+ORDERS_PER_CELL = 256
 
-_SCHEMA = "order_id string, review_seq bigint, bad_review boolean, n_reviewed bigint, n_bad bigint"
+_REVIEWS = "order_id string, review_seq bigint, n_reviewed bigint, n_bad bigint"
+_CELL = "order_id array<string>, review_seq array<bigint>, n_reviewed array<tinyint>, n_bad array<tinyint>"
+_CORRECTIONS = "order_id string, n_reviewed bigint, n_bad bigint"
 
 
-def _one_if(flag: Column) -> Column:
-    return flag.eqNullSafe(True).cast("bigint")
+class ReviewLedger:
+    """The outcome of the last review of every order, known or not, for the streaming job in ``folder``.
 
+    The first start chooses the number of cells from the number of ``orders``, and later ones keep it.
+    """
 
-class ReviewLedger:
-    """The outcome of the last review of every order seen so far."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, "order_id", bucket_count(spark))
-        self.table.begin(local_table(spark, [], _SCHEMA))
-
-    def record(self, reviews: DataFrame, version: int) -> DataFrame:
-        """Take in a micro-batch, and return per order what it changes in ``n_reviewed`` and ``n_bad``: -1, 0 or 1.
-
-        The corrections are stored with the outcomes, so a replay of the batch gets the same ones.
-        """
-        arrived = materialize(last_review(reviews).withColumn("bad_review", outcomes.bad_review()))
-        known = self.table.read(version - 1, keys=arrived)
-        known = known.selectExpr("order_id", "review_seq AS known_seq", "bad_review AS known_bad")
-        later = arrived.join(known, "order_id", "left").where("known_seq IS NULL OR review_seq > known_seq")
-        entries = later.select(
-            "order_id",
-            "review_seq",
-            "bad_review",
-            (_one_if(F.isnotnull("bad_review")) - _one_if(F.isnotnull("known_bad"))).alias("n_reviewed"),
-            (_one_if(F.col("bad_review")) - _one_if(F.col("known_bad"))).alias("n_bad"),
+    def __init__(self, orders: DataFrame, folder: str):
+        spark, path = orders.sparkSession, f"{folder}/review_ledger"
+        if not is_committed(spark, path):
+            mark_committed(spark, path, {"n_cells": math.ceil(orders.count() / ORDERS_PER_CELL) or 1})
+        self.n_cells = commit_note(spark, path)["n_cells"]
+
+    def corrections(self, reviews: DataFrame) -> DataFrame:
+        """A stream of what each batch of ``reviews`` changes in an order's ``n_reviewed`` and ``n_bad``: -1, 0 or 1."""
+
+        # Both are closures, which executors can run without importing this package.
+        def thin_out(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            """Stateful operators combine nothing map-side. This keeps a much reviewed order from crowding its task."""
+            return (chunk.sort_values("review_seq").drop_duplicates("order_id", keep="last") for chunk in chunks)
+
+        def revise(_: tuple, chunks: Iterator[pd.DataFrame], cell: GroupState) -> Iterator[pd.DataFrame]:
+            before = {review[0]: review for review in zip(*cell.get, strict=True)} if cell.exists else {}
+            later = {}
+            for chunk in chunks:
+                for review in zip(*[chunk[name].tolist() for name in chunk.columns[:-1]], strict=True):
+                    last = later.get(review[0]) or before.get(review[0])
+                    if last is None or review[1] > last[1]:
+                        later[review[0]] = review
+            if later:
+                cell.update(tuple(map(list, zip(*(before | later).values(), strict=True))))
+            corrections = []
+            for order_id, _, n_reviewed, n_bad in later.values():
+                *_, was_reviewed, was_bad = before.get(order_id, (0, 0))
+                if (n_reviewed, n_bad) != (was_reviewed, was_bad):
+                    corrections.append((order_id, n_reviewed - was_reviewed, n_bad - was_bad))
+            if corrections:
+                yield pd.DataFrame(corrections, columns=["order_id", "n_reviewed", "n_bad"])
+
+        is_bad = outcomes.bad_review()
+        counts = {"n_reviewed": is_bad.isNotNull().cast("bigint"), "n_bad": is_bad.eqNullSafe(True).cast("bigint")}
+        return (
+            reviews.withColumns(counts)
+            .select("order_id", "review_seq", *counts)
+            .dropna()
+            .mapInPandas(thin_out, _REVIEWS)
+            .withColumn("cell", F.pmod(F.xxhash64("order_id"), F.lit(self.n_cells)))
+            .groupBy("cell")
+            .applyInPandasWithState(revise, _CORRECTIONS, _CELL, "append", GroupStateTimeout.NoTimeout)
         )
-        return self.table.upsert(entries, version).select("order_id", "n_reviewed", "n_bad")

@@ -1,55 +1,64 @@
 """Point-in-time seller history over orders that may arrive out of time order."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordersight.functions import outcomes
+from ordersight.functions.times import year_month
 from ordersight.operators import history, rollups
 from ordersight.operators.facts import PURCHASED
-from ordersight.operators.joins import lookup
-from ordersight.sources.keyed_table import KeyedTable, bucket_count, bucketed
+from ordersight.operators.ordering import running_totals
+from ordersight.session import run_concurrently
+from ordersight.sources.keyed_table import KeyedTable
 from ordersight.sources.marketplace import Marketplace
 from ordersight.sources.schemas import ddl
+from ordersight.sources.sorted_tables import Keys, sorted_copy
 from ordersight.sources.storage import local_table, materialize
 from ordersight.streaming.micro_batches import for_each_batch
 
 SELLER = "primary_seller_id"
+# A seller's stored orders of one month are dealt into one *lane* for every so many orders that the seller has.
+ORDERS_PER_LANE = 100_000
 
-_ORDER_COLUMNS = {
-    "order_id": "string",
-    SELLER: "string",
-    PURCHASED: "timestamp_ntz",
-    "bad_review": "boolean",
-    "is_late": "boolean",
-}
+# What an order, or all orders of a month, add to a history.
+_TERMS = dict.fromkeys(["n", "bad_sum", "late_n", "late_sum"], "bigint")
+_PLACE = "struct<undated: boolean, time: timestamp_ntz, order_id: string>"
+_ORDER_COLUMNS = {"lane": "string", SELLER: "string", "place": _PLACE, **_TERMS}
+_MONTH_COLUMNS = {"month": "string", "last": _PLACE, **_TERMS}
+_TOTALS_COLUMNS = {SELLER: "string", "months": f"array<struct<{ddl(_MONTH_COLUMNS)}>>"}
 _HISTORY_COLUMNS = {"order_id": "string", SELLER: "string"} | dict.fromkeys(history.SELLER_COUNTS, "bigint")
 
 
 class SellerHistoryStream:
     """For each reviewed order with a seller: the outcomes of that seller's earlier orders.
 
-    An order that arrives late belongs in the history of its seller's later purchases. So a batch counts anew
-    from each seller's earliest arrival on; what lies before is only summed, and is not written again.
+    Each seller has stored totals by month, with the last order of that month. The months that end before all of a
+    seller's arrivals open the count by their totals, so an order that arrives in time order reads no earlier one.
+    A late order belongs in the history of the later purchases. It reopens the months from its own on, whose orders
+    are read again; those after it are updated. Order lines and reviews are those of the first start.
     """
 
     source = "market_orders"
 
     def __init__(self, market: Marketplace, folder: str):
-        spark = market.require("order_items", "order_reviews").spark
+        spark, reviews = market.require("order_items", "order_reviews").spark, market["order_reviews"]
         self.folder = folder
-        sellers = rollups.item_totals(market["order_items"]).select("order_id", SELLER)
-        reviews = rollups.last_review(market["order_reviews"])
-        labels = reviews.select("order_id", outcomes.bad_review().alias("bad_review"))
-        self.reviewed_sales = bucketed(sellers.join(labels, "order_id").dropna(), "order_id")
-        self.orders = KeyedTable(spark, f"{folder}/arrived_orders", SELLER, bucket_count(spark), insert_only=True)
-        self.history = KeyedTable(spark, f"{folder}/seller_history", "order_id", bucket_count(spark))
-        self.orders.begin(local_table(spark, [], ddl(_ORDER_COLUMNS)))
-        self.history.begin(local_table(spark, [], ddl(_HISTORY_COLUMNS)))
+        self.history = KeyedTable(spark, f"{folder}/seller_history", "order_id")
+        self.totals = KeyedTable(spark, f"{folder}/monthly_totals", SELLER)
+        self.orders = KeyedTable(spark, f"{folder}/arrived_orders", "lane", insert_only=True)
+        layouts = {self.history: _HISTORY_COLUMNS, self.totals: _TOTALS_COLUMNS, self.orders: _ORDER_COLUMNS}
+        for table, columns in layouts.items():
+            table.begin(local_table(spark, [], ddl(columns)), like=reviews)
+        build = partial(_reviewed_sales, market)
+        self.reviewed_sales = sorted_copy(f"{folder}/reviewed_sales", "order_id", reviews, build)
 
     def start(self, orders: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Begin or resume on a stream of orders."""
-        purchases = orders.select("order_id", PURCHASED, outcomes.is_late().alias("is_late"))
+        place = F.struct(*history.purchase_sequence()).cast(_PLACE).alias("place")
+        purchases = orders.select("order_id", place, outcomes.is_late().alias("is_late"))
         return for_each_batch(purchases, self.apply, self.folder, interval)
 
     def read(self) -> DataFrame:
@@ -58,16 +67,59 @@ class SellerHistoryStream:
 
     def apply(self, purchases: DataFrame, version: int) -> None:
         """Insert one micro-batch's orders, and update the stored orders that they precede."""
-        sales = purchases.join(self.reviewed_sales.around(purchases), "order_id")
-        arrived = self.orders.upsert(sales.select(*_ORDER_COLUMNS), version)
-        place = F.struct(*history.purchase_sequence())
-        earliest = materialize(arrived.groupBy(SELLER).agg(F.min(place).alias("earliest_arrival")))
-        of_these_sellers = lookup(self.orders.around(earliest, version), earliest, SELLER, "inner")
-        is_affected = place >= F.col("earliest_arrival")
-
-        balances = [F.sum(amount).alias(f"seller_{term}") for term, amount in history.outcome_terms().items()]
-        openings = of_these_sellers.where(~is_affected).groupBy(SELLER).agg(F.struct(*balances).alias("opening"))
-        affected = materialize(of_these_sellers.where(is_affected).select(*_ORDER_COLUMNS))
-        counted = lookup(history.with_prior_counts(affected, ["seller"]), openings, SELLER)
-        totals = {name: F.col(name) + F.zeroifnull(F.col("opening")[name]) for name in history.SELLER_COUNTS}
-        self.history.upsert(counted.withColumns(totals).select(*_HISTORY_COLUMNS), version)
+        sales = purchases.join(self.reviewed_sales.around(Keys(purchases, "order_id")), "order_id")
+        amounts = [F.zeroifnull(amount).cast("bigint").alias(term) for term, amount in history.outcome_terms().items()]
+        arrived = materialize(sales.select(SELLER, "place", *amounts))
+        earliest = materialize(arrived.groupBy(SELLER).agg(F.min("place").alias("earliest")))
+        known = self.totals.read(version - 1, Keys(earliest, SELLER)).join(earliest, SELLER)
+        n_stored = F.aggregate("months.n", F.lit(0).cast("bigint"), lambda so_far, n: so_far + n).alias("n_stored")
+        months = materialize(known.select(SELLER, "earliest", n_stored, F.inline("months")))
+
+        counted = materialize(self._recounted(arrived, months, version))
+        lane = _lane(_month(), F.pmod(F.xxhash64("order_id"), _last_lane("seller_n") + 1))
+        upserts = {
+            self.orders: counted.where("arrivals = 1").withColumn("lane", lane).select(*_ORDER_COLUMNS),
+            self.totals: _monthly_totals(arrived, months),
+            self.history: counted.select(*_HISTORY_COLUMNS),
+        }
+        writes = {table: partial(table.upsert, rows, version) for table, rows in upserts.items()}
+        run_concurrently(purchases.sparkSession, writes)
+
+    def _recounted(self, arrived: DataFrame, months: DataFrame, version: int) -> DataFrame:
+        """The arrivals, and the stored orders that come after one of their seller's, with their new counts."""
+        is_closed = F.col("last") < F.col("earliest")
+        openings = months.where(is_closed).select(SELLER, *_TERMS)
+        reopened = months.where(~is_closed).withColumn("lane", F.explode(F.sequence(F.lit(0), _last_lane("n_stored"))))
+        lanes = reopened.select(_lane(F.col("month"), F.col("lane")).alias("lane"))
+        stored = self.orders.read(version - 1, Keys(lanes, "lane")).drop("lane")
+
+        rows = arrived.withColumn("arrivals", F.lit(1)).unionByName(stored, True).unionByName(openings, True)
+        terms = {term: F.col(term) for term in (*_TERMS, "arrivals")}
+        counted = running_totals(rows, ["place"], terms, {"seller": [SELLER]}, settled=F.isnull("place"))
+        return counted.where("arrivals = 1 OR seller_arrivals > 0").select("*", "place.order_id")
+
+
+def _reviewed_sales(market: Marketplace) -> DataFrame:
+    sellers = rollups.item_totals(market["order_items"]).select("order_id", SELLER)
+    labels = rollups.last_review(market["order_reviews"]).select("order_id", outcomes.bad_review().alias("bad_review"))
+    return sellers.join(labels, "order_id").dropna()
+
+
+def _monthly_totals(arrived: DataFrame, months: DataFrame) -> DataFrame:
+    """One row for each seller with an arrival. Its list is no longer than the calendar."""
+    fresh = arrived.select(SELLER, _month().alias("month"), F.col("place").alias("last"), *_TERMS)
+    sums = [F.max("last").alias("last"), *[F.sum(term).alias(term) for term in _TERMS]]
+    summed = fresh.union(months.select(*fresh.columns)).groupBy(SELLER, "month").agg(*sums)
+    return summed.groupBy(SELLER).agg(F.collect_list(F.struct(*_MONTH_COLUMNS)).alias("months"))
+
+
+def _month() -> Column:
+    return F.coalesce(year_month(F.col("place.time")), F.lit("undated"))
+
+
+def _last_lane(n_orders: str) -> Column:
+    return F.expr(f"{n_orders} div {ORDERS_PER_LANE}")
+
+
+def _lane(month: Column, number: Column) -> Column:
+    return F.concat_ws("/", SELLER, month, number)

@@ -1,48 +1,50 @@
 """Every seller's smoothed bad-review rate, kept current as reviews arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ordersight.functions.numeric import SMOOTHING_STRENGTH, smoothed_rate, total
-from ordersight.operators.joins import lookup
+from ordersight.operators.joins import lookup, plan_spread
 from ordersight.operators.scorecards import entity_orders
-from ordersight.sources.keyed_table import KeyedTable, bucket_count, bucketed
+from ordersight.sources.keyed_table import KeyedTable
 from ordersight.sources.marketplace import Marketplace
+from ordersight.sources.sorted_tables import Keys, sorted_copy
 from ordersight.sources.storage import local_table, materialize
 from ordersight.streaming.micro_batches import for_each_batch
-from ordersight.streaming.review_ledger import LEDGER_INPUT, ReviewLedger
+from ordersight.streaming.review_ledger import ReviewLedger
 
 _COUNTS = ("n_reviewed", "n_bad")
 
 
 class SellerRiskStream:
-    """Review counts per seller and over all known orders.
+    """Review counts per seller and over all known orders. The orders and their sellers are those of the first start.
 
-    A batch upserts only the sellers it touches. The overall rate moves every seller's smoothed rate with every
-    review, so that rate is worked out when the table is read.
+    A batch reads and upserts only the sellers it touches. The overall rate moves every seller's smoothed rate with
+    every review, so that rate is worked out when the table is read.
     """
 
     source = "order_reviews"
 
     def __init__(self, market: Marketplace, folder: str, strength: float = SMOOTHING_STRENGTH):
         spark = market.require("market_orders", "order_items").spark
+        orders, items = market["market_orders"], market["order_items"]
         self.folder = folder
         self.strength = strength
-        self.known_orders = bucketed(market["market_orders"].select("order_id"), "order_id")
-        self.seller_orders = bucketed(entity_orders(market["order_items"], "seller_id"), "order_id")
-        self.ledger = ReviewLedger(spark, f"{folder}/last_reviews")
-        self.sellers = KeyedTable(spark, f"{folder}/sellers", "seller_id", bucket_count(spark))
         self.overall = KeyedTable(spark, f"{folder}/overall", "scope")
-
-        no_reviews = [F.lit(0).cast("bigint").alias(name) for name in _COUNTS]
-        volumes = self.seller_orders.read().groupBy("seller_id").agg(F.count("*").alias("n_orders"), *no_reviews)
+        self.sellers = KeyedTable(spark, f"{folder}/sellers", "seller_id")
         self.overall.begin(local_table(spark, [("all", 0, 0)], "scope string, n_reviewed bigint, n_bad bigint"))
-        self.sellers.begin(volumes)
+        no_reviews = [F.lit(0).cast("bigint").alias(name) for name in _COUNTS]
+        volumes = entity_orders(items, "seller_id").groupBy("seller_id").agg(F.count("*").alias("n_orders"))
+        self.sellers.begin(volumes.select("*", *no_reviews), like=orders)
+        self.credits = sorted_copy(f"{folder}/credits", "order_id", orders, partial(_credits, orders, items))
+        self.ledger = ReviewLedger(orders, folder)
 
     def start(self, reviews: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Begin or resume on a stream of reviews."""
-        return for_each_batch(reviews.select(*LEDGER_INPUT), self.apply, self.folder, interval)
+        return for_each_batch(self.ledger.corrections(reviews), self.apply, self.folder, interval)
 
     def read(self) -> DataFrame:
         """One row per seller with a sale, after the last finished batch."""
@@ -52,18 +54,24 @@ class SellerRiskStream:
         rated = self.sellers.read(version).withColumn("bad_review_rate_smoothed", risk)
         return rated.withColumnRenamed("n_bad", "bad_review_count")
 
-    def apply(self, reviews: DataFrame, version: int) -> None:
+    def apply(self, corrections: DataFrame, version: int) -> None:
         """Add one micro-batch's corrections to the overall counts and, last, to the sellers'."""
-        recorded = self.ledger.record(reviews, version)
-        # Unlike a semi join, an inner one lets Spark broadcast a small batch and leave the orders unshuffled.
-        corrections = materialize(recorded.join(self.known_orders.around(recorded), "order_id"))
         sums = [total(name).alias(name) for name in _COUNTS]
+        credited = corrections.join(self.credits.around(Keys(corrections, "order_id")), "order_id")
+        changes = materialize(credited.groupBy("seller_id").agg(*sums))
 
-        overall = self.overall.read(version - 1).unionByName(corrections, allowMissingColumns=True)
+        overall = self.overall.read(version - 1).union(changes.where("seller_id IS NULL"))
         self.overall.replace(overall.agg(F.lit("all").alias("scope"), *sums), version)
 
-        touched = lookup(self.seller_orders.around(corrections), corrections, "order_id", "inner")
-        changes = materialize(touched.groupBy("seller_id").agg(F.struct(*sums).alias("change")))
-        updated = self.sellers.around(changes, version - 1).join(changes, "seller_id")
+        touched = self.sellers.read(version - 1, Keys(changes, "seller_id"))
+        updated = touched.join(changes.select("seller_id", F.struct(*_COUNTS).alias("change")), "seller_id")
         updated = updated.withColumns({name: F.col(name) + F.col("change")[name] for name in _COUNTS})
         self.sellers.upsert(updated.drop("change"), version)
+
+
+def _credits(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Who takes the outcome of each known order: its sellers, and under a null ``seller_id`` the marketplace."""
+    known = orders.select("order_id")
+    spread = plan_spread(items, "order_id", "seller_id", known)
+    of_sellers = lookup(entity_orders(items, "seller_id"), known, "order_id", "left_semi", spread)
+    return of_sellers.unionByName(known, allowMissingColumns=True)

@@ -10,16 +10,19 @@ from ordersight import Marketplace, build_session
 from ordersight.operators.ordering import ROWS_PER_SLICE_SETTING
 from ordersight.operators.quantiles import VALUES_PER_TASK_SETTING
 from tests.markets import awkward_tables, write_market
+from tests.measuring import event_log_settings
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving, which no result may depend on.
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        **event_log_settings(tmp_path_factory.mktemp("events")),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -32,6 +35,7 @@ def finely_sliced(spark) -> SparkSession:
     session = spark.newSession()
     session.conf.set(ROWS_PER_SLICE_SETTING, 150)
     session.conf.set(VALUES_PER_TASK_SETTING, 400)
+    session.conf.set("spark.sql.parquet.pushdown.inFilterThreshold", 2)
     return session
 
 

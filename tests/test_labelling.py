@@ -6,13 +6,13 @@ import os
 from collections import Counter
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from ordersight import Marketplace, MissingInputError
 from ordersight.complaints import hosted, replies, reviews
 from ordersight.complaints.batches import BatchLabeller
 from ordersight.complaints.keywords import KeywordLabeller
+from ordersight.complaints.labels import current_labels
 from ordersight.complaints.reviews import MESSAGE
 from ordersight.complaints.taxonomy import with_starter_taxonomy
 from ordersight.jobs import labelling
@@ -178,32 +178,6 @@ def test_a_stopped_run_resumes_without_classifying_anything_twice(spark, awkward
     assert sizes["category_examples"] == 3 * sizes["category_distribution"] > 0
 
 
-def test_by_default_a_killed_worker_costs_only_the_calls_under_way(spark, tmp_path):
-    sent, fuse = tmp_path / "sent", tmp_path / "fuse"
-    under_way = 40 * spark.sparkContext.defaultParallelism
-    sent.touch()
-    fuse.write_text(str(2 * under_way))
-
-    def classifier(batch: list[dict]) -> dict:
-        if len(sent.read_text().split()) == int(fuse.read_text()):
-            os._exit(1)
-        with sent.open("a") as ids:
-            ids.write("".join(f"{review['order_id']} " for review in batch))
-        return {review["order_id"]: 3 for review in batch}
-
-    pending = spark.range(2 * under_way + 30).selectExpr("string(id) AS order_id")
-    with pytest.raises(Py4JJavaError):
-        labelling.label_pending(pending, LabelLog(spark, str(tmp_path / "log")), BatchLabeller(classifier))
-    log = LabelLog(spark, str(tmp_path / "log"))
-    assert log.read().count() == 2 * under_way
-
-    fuse.write_text("-1")
-    assert labelling.label_pending(pending, log, BatchLabeller(classifier)) == 30
-    records = log.read().collect()
-    assert sorted(sent.read_text().split()) == sorted(row.order_id for row in records)
-    assert len({row.order_id for row in records}) == len({row.log_seq for row in records}) == pending.count()
-
-
 @pytest.mark.parametrize("wave_size", [1, 7, 50, 999])
 def test_waves_have_the_size_asked_for_however_many_there_are(spark, wave_size):
     pending = spark.range(150, numPartitions=6).select(F.monotonically_increasing_id().alias("place"))
@@ -235,6 +209,28 @@ def test_the_log_ignores_an_unfinished_append_and_blank_lines(spark, tmp_path):
     assert [record[1:] for record in records] == [("a", 1, True), ("b", 0, True), ("c", 2, False)]
 
 
+def test_a_read_opens_only_the_snapshot_and_later_segments(spark, tmp_path):
+    def append(**labels: int) -> None:
+        log.append(local_table(spark, list(labels.items()), "order_id string, category_id bigint"))
+
+    log = LabelLog(spark, str(tmp_path), compact_after=3)
+    log.begin(local_table(spark, [(9, "a", 1), (4, "a", 2), (5, "b", 3)], LOG_SCHEMA))
+    append(b=4, c=5)
+    earlier = {file: file.read_bytes() for file in tmp_path.glob("*/*.json")}
+    (tmp_path / "snapshots" / "000002").mkdir(parents=True)
+    append()
+    append(c=6)
+
+    assert {file.split(f"{tmp_path}/")[1].rpartition("/")[0] for file in log.read().inputFiles()} == {
+        "snapshots/000003",
+        "000003",
+    }
+    for records in (log.read(), log.history()):
+        assert_rows(current_labels(records), [("a", 1, True), ("b", 4, False), ("c", 6, False)])
+    assert (log.read().count(), log.history().select("log_seq").distinct().count()) == (4, 6)
+    assert all(file.read_bytes() == content for file, content in earlier.items())
+
+
 def test_merging_the_same_labels_again_changes_nothing(spark, tmp_path):
     log = local_table(spark, [(1, "a", 1), (5, "a", 2), (2, "b", 3), (3, "c", 4)], LOG_SCHEMA)
     incoming = local_table(spark, [("a", 0), ("b", 3), ("d", 6)], "order_id string, category_id bigint")

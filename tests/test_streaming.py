@@ -1,17 +1,15 @@
 """Streams end where the batch queries do, whatever the order of arrival and despite a crash."""
 
 import random
-from collections import defaultdict
 from datetime import datetime
-from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrameReader
 
 from ordersight import Marketplace
 from ordersight.plans.statements import statement, with_dependencies
+from ordersight.streaming import seller_history
 from ordersight.streaming.complaint_routing import ComplaintRoutingStream
 from ordersight.streaming.micro_batches import read_table_stream
 from ordersight.streaming.monthly_trend import MonthlyTrendStream
@@ -21,6 +19,7 @@ from ordersight.streaming.seller_risk import SellerRiskStream
 from tests import brute_force
 from tests.comparison import assert_matches_sql, assert_rows, run_sql
 from tests.markets import awkward_tables, write_market, write_table_file
+from tests.measuring import measured
 
 
 class Feed:
@@ -90,7 +89,8 @@ def test_seller_risk_agrees_with_the_batch_ranking(awkward, awkward_dir, tmp_pat
     assert assert_matches_sql(replay(SellerRiskStream, awkward, tmp_path), sql, awkward_dir)
 
 
-def test_seller_history_agrees_with_the_batch_history(finely_sliced, awkward_dir, tmp_path):
+def test_seller_history_agrees_with_the_batch_history(finely_sliced, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(seller_history, "ORDERS_PER_LANE", 20)
     sql = with_dependencies("""
         -- uses: prior_history
         SELECT COLUMNS('order_id|seller') FROM prior_history WHERE primary_seller_id IS NOT NULL
@@ -117,30 +117,19 @@ def test_an_order_in_time_order_rewrites_no_earlier_history(spark, tmp_path):
         feed.land(arrivals)
         feed.catch_up()
     last_change = max((tmp_path / "output" / "seller_history").iterdir())
-    assert_rows(spark.read.parquet(str(last_change)).drop("key_bucket"), [("5", "s", 4, 4, 0, 0)])
-
-
-@pytest.mark.parametrize("job_type", [MonthlyTrendStream, SellerRiskStream, SellerHistoryStream])
-def test_a_batch_of_one_order_opens_one_bucket_of_each_table(spark, tmp_path, monkeypatch, job_type):
-    sale = {"order_purchase_timestamp": datetime(2023, 1, 1), "order_item_id": 1, "price": 1.0, "review_score": 1}
-    rows = [sale | {"order_id": f"o{n:03d}", "seller_id": f"s{n % 50}", "review_seq": n} for n in range(200)]
-    market = Marketplace(spark, write_market(tmp_path, market_orders=rows, order_items=rows, order_reviews=rows))
-    feed, job = Feed(job_type, market, tmp_path), job_type(market, str(tmp_path / "output"))
-    opened, read = defaultdict(set), DataFrameReader.parquet
-
-    def spy(reader, *paths):
-        for path in (Path(path) for path in paths if "key_bucket" in path):
-            opened[path.parents[1]].add(path.name)
-        return read(reader, *paths)
-
-    monkeypatch.setattr(DataFrameReader, "parquet", spy)
-    most_buckets = []
-    for arrivals in (rows[:-1], rows[-1:]):
-        opened.clear()
-        feed.land(arrivals)
-        job.start(read_table_stream(spark, str(tmp_path / "arrivals"), job.source)).awaitTermination()
-        most_buckets.append(max(map(len, opened.values())))
-    assert most_buckets[0] > most_buckets[1] == 1
+    assert_rows(spark.read.parquet(str(last_change)), [("5", "s", 4, 4, 0, 0)])
+
+
+def test_the_last_reviews_are_in_the_state_store_and_a_hot_order_is_thinned_out(spark, tmp_path):
+    orders = [{"order_id": order_id, "order_purchase_timestamp": datetime(2023, 1, 1)} for order_id in "ab"]
+    feed = Feed(MonthlyTrendStream, Marketplace(spark, write_market(tmp_path, market_orders=orders)), tmp_path)
+    reviews = [{"order_id": "a", "review_seq": 2**60 + seq, "review_score": 1 + seq % 5} for seq in range(30_001)]
+    feed.land([*reviews[::-1], {"order_id": "b", "review_seq": 1, "review_score": None}])
+    with measured(spark) as work:
+        assert_rows(feed.catch_up(), [("2023-01", 1, 1, 1.0, False)])
+    assert work.rows_shuffled < 100
+    cells = spark.read.format("statestore").load(str(tmp_path / "output" / "checkpoint")).select("value.groupState.*")
+    assert_rows(cells.selectExpr("inline(arrays_zip(*))"), [("a", 2**60 + 30_000, 1, 1), ("b", 1, 0, 0)])
 
 
 def test_arriving_orders_are_scored_once_from_the_training_period_alone(spark, sample_dir, tmp_path):
