@@ -29,7 +29,7 @@ def load_exports(
     """Load the tables in ``file_names`` into ``data_folder`` in place of earlier ones, and return them as stored.
 
     Nothing is written there until all files are found and have the needed columns. ``single_line`` names the tables
-    whose fields hold no line breaks, so that their large files can be split.
+    whose fields hold no line breaks, which are loaded in one pass instead of two.
     """
     paths = {
         table: [f"{export_folder}/{name}" for name in ([names] if isinstance(names, str) else names)]

@@ -14,6 +14,7 @@ from ordersight.sources.csv_files import NULL_TOKENS, read_export, write_csv
 from ordersight.sources.schemas import CORE_TABLES, SCHEMAS, ddl
 from ordersight.sources.storage import local_table
 from tests.comparison import assert_rows
+from tests.measuring import measured
 
 
 def export(spark, tmp_path, table: str, content: str):
@@ -34,16 +35,52 @@ def test_any_text_survives_the_round_trip(spark, tmp_path):
     assert_rows(read_export(spark, str(tmp_path / "sellers"), "sellers"), rows)
 
 
-@pytest.mark.parametrize("city, is_split", [(' "a", b\\ ', True), ("a\nb", False), ("a\rb", False)])
-def test_a_large_file_is_split_if_its_records_are_declared_single_lines(spark, tmp_path, city, is_split):
+@pytest.mark.parametrize("city, single_line", [(' "a", b\\ ', True), ("a\nb", False), ("a\rb", False)])
+def test_a_large_file_is_split_whether_or_not_its_records_span_lines(spark, tmp_path, city, single_line):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
     rows = [(f"#{number}", number, city if number == 1_500 else "vila", None) for number in range(3_000)]
     write_csv(local_table(session, rows, ddl(SCHEMAS["sellers"])).coalesce(1), str(tmp_path / "sellers"))
 
-    sellers = read_export(session, str(tmp_path / "sellers"), "sellers", single_line=is_split)
+    sellers = read_export(session, str(tmp_path / "sellers"), "sellers", single_line=single_line)
     assert_rows(sellers, rows)
-    assert (sellers.select(F.spark_partition_id()).distinct().count() > 1) == is_split
+    assert sellers.select(F.spark_partition_id()).distinct().count() > 1
+
+
+@pytest.mark.parametrize("line_end, block_bytes", [("\n", 701), ("\r\n", 1_900), ("\r", 4_000)])
+def test_records_and_their_order_survive_cuts_at_any_line(spark, tmp_path, line_end, block_bytes):
+    # Deliberately garbled reviews, made up for the test. Some lines of their texts look like records or headers.
+    session, rng = spark.newSession(), random.Random(block_bytes)
+    session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    header = ",".join(name for name in SCHEMAS["order_reviews"] if name != "review_seq")
+    pieces = ['"', ",", '","', "\n", "\n", "\r", "\r\n", "\\", "é😡", '\n7,1,,"x",,\n', f"\n{header}\n"]
+    messages = ["".join(rng.choices(pieces, k=rng.randint(1, 8))) for _ in range(150)]
+    messages[40:42] = ["many\r\nlines " * 500, f"one\n{'long line ' * 500}\nend"]
+    titles = rng.choices(['5" disk', "plain", 'a"b"c"'], k=len(messages))
+    written = zip(titles, [message.replace('"', '""') for message in messages])
+    records = [f'{n},1,{title},"{text}",,' + line_end * (n % 9 == 0) for n, (title, text) in enumerate(written)]
+    (tmp_path / "reviews.csv").write_bytes(line_end.join([header, *records]).encode())
+
+    reviews = read_export(session, str(tmp_path / "reviews.csv"), "order_reviews")
+    found = reviews.select("review_seq", "order_id", "review_comment_title", "review_comment_message")
+    assert_rows(found, [(n + 1, str(n), *texts) for n, texts in enumerate(zip(titles, messages))])
+
+
+def test_only_the_records_at_the_cuts_are_shuffled(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    records = "".join(f'{number},1,"a\nb\nc\nd",\n' for number in range(9_000))
+    with measured(session) as work:
+        sellers = export(session, tmp_path, "sellers", f"{','.join(SCHEMAS['sellers'])}\n{records}")
+        assert_rows(sellers, [(str(number), 1, "a\nb\nc\nd", None) for number in range(9_000)])
+    assert 10 < work.rows_shuffled <= 3 * 11
+
+
+def test_parts_of_a_folder_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "1.csv").write_text(",".join(SCHEMAS["sellers"]) + "\na,1,b,c")
+    (tmp_path / "2.csv").write_text(",".join(reversed(SCHEMAS["sellers"])) + "\nc,b,1,a")
+    with pytest.raises(MissingInputError, match="one header for .*1.csv and .*2.csv"):
+        read_export(spark, str(tmp_path), "sellers")
 
 
 def test_columns_bind_by_name_and_null_tokens_are_null(spark, tmp_path):
