@@ -14,6 +14,7 @@ from ordersight.complaints.reviews import MESSAGE, REVIEW_FACTS
 from ordersight.complaints.taxonomy import with_starter_taxonomy
 from ordersight.complaints.text_model import TextModelLabeller
 from ordersight.jobs import diagnostics, end_to_end, facts, features, ingest, labelling, scoring, sellers, training
+from ordersight.jobs.audit import audit_links
 from ordersight.models.classifiers import FOREST_DEPTH, OneClassError
 from ordersight.operators.facts import order_facts
 from ordersight.operators.features import LeakageError
@@ -48,6 +49,11 @@ def _ingest(market: Marketplace, options: argparse.Namespace) -> DataFrame:
     return profile.orderBy("table_name", "column_name")
 
 
+def _audit(market: Marketplace, options: argparse.Namespace) -> DataFrame:
+    """Check the references between the source tables, and write the rows that refer to nothing."""
+    return audit_links(market, f"{options.output}/audit").orderBy("child_table", "child_column")
+
+
 def _run(market: Marketplace, options: argparse.Namespace) -> DataFrame:
     """Run facts, diagnostics, features and train in order."""
     return end_to_end.run_all(market.spark, options.data, options.output)
@@ -180,7 +186,8 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--file", **repeatable, type=_export_name, metavar="TABLE=NAME", help=parts_help)
     tables = {**repeatable, "choices": CORE_TABLES, "metavar": "TABLE"}
     sub.add_argument("--only", **tables, help="load just this table instead of all nine")
-    sub.add_argument("--single-line", **tables, help="its fields hold no line breaks, so large files can be split")
+    sub.add_argument("--single-line", **tables, help="its fields hold no line breaks, which spares a pass")
+    command("audit", _audit)
     command("run", _run)
     command("facts", _facts)
     command("refresh", _refresh)
@@ -201,9 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     sub.add_argument("--parallel-calls", type=int, default=4, help="calls to the service at a time")
     sub.add_argument("--pause", type=float, default=0.0, help="seconds to wait before each call")
-    sub.add_argument(
-        "--reviews-per-append", type=int, help="the most work a stop may lose; with --hosted, by default the open calls"
-    )
+    sub.add_argument("--reviews-per-append", type=int, help="the most labels in one segment of the log")
     command("route", _route)
     command("merge-labels", _merge_labels)
 

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordersight.jobs.audit import audit_links
 from ordersight.jobs.diagnostics import write_diagnostics
-from ordersight.operators import concentration, customers, quality, scorecards, segments, targets, traits
+from ordersight.operators import concentration, customers, effects, quality, scorecards, segments, targets, traits
 from ordersight.operators.distributions import percentile_estimates
 from ordersight.operators.facts import DISTANCE, PURCHASED
 from ordersight.plans.inputs import facts, stored_facts
@@ -183,3 +184,13 @@ def trait_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad-review rates by fifths of product weight, photos and description, and of seller tenure and catalog size."""
     market, orders = Marketplace(spark, data_dir), stored_facts(spark, data_dir, *traits.TRAIT_FACTS)
     return traits.trait_bands(traits.order_traits(orders, market["order_items"], market["products"]))
+
+
+def source_link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each reference between the source tables, how many rows point to nothing. The rows are stored as well."""
+    return audit_links(Marketplace(spark, data_dir), scratch_folder(spark))
+
+
+def adjusted_risk_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each seller, product, category and buyer state adds to the bad-review rate, apart from the other three."""
+    return effects.adjusted_effects(stored_facts(spark, data_dir, "bad_review", *effects.DIMENSIONS))

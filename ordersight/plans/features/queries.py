@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.jobs.features import build_features, featured_orders, write_features
+from ordersight.models import drift
 from ordersight.models.encoding import CategoryEncoder, NumericScaler, class_counts, class_weight
 from ordersight.operators import features, history, splits
 from ordersight.operators.facts import PURCHASED
@@ -92,3 +93,8 @@ def numeric_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     weight = F.when(F.col("split") == "train", class_weight(class_counts(built.train)))
     scaled = NumericScaler.fit(built.train).transform(built.table)
     return scaled.select("order_id", "split", *features.NUMERIC_FEATURES, weight.alias("class_weight"))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model input has moved from training in each held-out month, which tells when to retrain and why."""
+    return drift.feature_drift(features.training_rows(*featured_orders(Marketplace(spark, data_dir))))
