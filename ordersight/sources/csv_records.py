@@ -61,7 +61,7 @@ def read_records(spark: SparkSession, paths: Mapping[int, str], line_end: str =
             open_record = None
         elif block.closes or not begins_inside:
             open_record = start.number
-        starts[block.block] = start
+        starts[block.block] = tuple(start)
         with_cuts += [block.block] * (begins_inside or open_record is not None)
 
     shared = spark.sparkContext.broadcast(starts)
@@ -117,7 +117,7 @@ def _pieces(lines: DataFrame, starts: Broadcast, line_end: str) -> DataFrame:
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, own in groupby(_within_blocks(batches), lambda batch: batch["block"][0].as_py()):
-            yield from _block_pieces(own, starts.value[block], line_end)
+            yield from _block_pieces(own, _Start(*starts.value[block]), line_end)
 
     readable = lines.select("block", F.make_valid_utf8("text").alias("text"), "opens", "stays")
     return readable.mapInArrow(assemble, _PIECES)
