@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordersight.llm.arrays import Lists, offsets_of
@@ -52,6 +52,11 @@ class Vocabulary:
     pairs: pa.Array
     pair_buckets: np.ndarray
 
+    def broadcast(self, spark: SparkSession) -> Callable[[], "Vocabulary"]:
+        """A function that gives tasks this vocabulary. Only its arrays are broadcast, as workers may lack the class."""
+        fields = spark.sparkContext.broadcast(vars(self))
+        return lambda: Vocabulary(**fields.value)
+
     def buckets(self, texts: pa.Array) -> list[Lists]:
         """For each length of feature, from single words up, the buckets of each text."""
         words, offsets = split_words(texts)
@@ -93,11 +98,11 @@ def fit_vocabulary(texts: DataFrame, n_buckets: int, longest: int, head_size: in
     of_words = Vocabulary(n_buckets, longest, words, states, _opened(states), pa.array(no_pairs), no_pairs)
     if longest == 1:
         return of_words
-    shared = texts.sparkSession.sparkContext.broadcast(of_words)
+    shared = of_words.broadcast(texts.sparkSession)
 
     def head_pairs(batch: pa.RecordBatch) -> pa.Array:
         found, offsets = split_words(batch["text"])
-        _, codes = shared.value.pair_codes(Lists(_places(found, shared.value.words), offsets))
+        _, codes = shared().pair_codes(Lists(_places(found, shared().words), offsets))
         return pa.array(codes[codes >= 0])
 
     pairs = _frequent(texts, head_pairs, "long", head_size)

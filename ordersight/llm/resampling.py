@@ -6,12 +6,11 @@ ratio. All amounts are whole thousandths, so sums are exact and no result depend
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -52,18 +51,17 @@ def fit_importance(
     gives all buckets equal shares.
     """
     vocabulary = fit_vocabulary(docs.select("text"), n_buckets, longest, head_size)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = vocabulary.broadcast(docs.sparkSession)
     return Importance(vocabulary, *[_bucket_totals(table.select("text"), shared) for table in (docs, target)])
 
 
 def weigh_documents(docs: DataFrame, importance: Importance) -> DataFrame:
     """For each input row: ``doc_id``, ``n_words``, ``n_features`` and ``weight``, the sum of its features' gains."""
-    shared = docs.sparkSession.sparkContext.broadcast((importance.vocabulary, importance.gains()))
+    vocabulary, gains = importance.vocabulary.broadcast(docs.sparkSession), importance.gains()
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, gains = shared.value
         for batch in small_batches(batches):
-            by_length = vocabulary.buckets(batch["text"])
+            by_length = vocabulary().buckets(batch["text"])
             measures = {
                 "n_words": by_length[0].lengths,
                 "n_features": sum(buckets.lengths for buckets in by_length),
@@ -104,13 +102,13 @@ def gumbel_noise(seed: int) -> Column:
     return F.floor(-_UNITS * F.ln(-F.ln(uniform)))
 
 
-def _bucket_totals(texts: DataFrame, vocabulary: Broadcast) -> np.ndarray:
-    n_buckets = vocabulary.value.n_buckets
+def _bucket_totals(texts: DataFrame, vocabulary: Callable[[], Vocabulary]) -> np.ndarray:
+    n_buckets = vocabulary().n_buckets
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         totals = np.zeros(n_buckets, np.int64)
         for batch in small_batches(batches):
-            for buckets in vocabulary.value.buckets(batch["text"]):
+            for buckets in vocabulary().buckets(batch["text"]):
                 totals += np.bincount(buckets.values, minlength=n_buckets)
         return totals
 
