@@ -26,7 +26,7 @@ from ordersight.sources.storage import local_table
 TEXT_BYTES_PER_TASK_SETTING = "spark.ordersight.llm.textBytesPerTask"
 DEFAULT_TEXT_BYTES_PER_TASK = 1 << 24
 
-_KEYS_IN_MEMORY = 1 << 22
+_KEYS_IN_MEMORY, _ROWS_PER_BATCH = 1 << 22, 1 << 16
 # The repeats of one row are cut into lanes, so many of which fill a block. A row weighs this much beyond its text.
 _LANES_PER_BLOCK, _ROW_BYTES = 8, 64
 _MESSAGE = "block int, bucket int, keys binary, counts binary"
@@ -67,18 +67,13 @@ class KeySpace:
         return pa.RecordBatch.from_pylist(messages, _ARROW_MESSAGE)
 
 
-def text_bytes(docs: DataFrame) -> int:
-    """The size of all texts in UTF-8."""
-    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-
-
 def part_count(docs: DataFrame, n_bytes: int) -> int:
     """Enough blocks to bound the text in each, and no fewer than the session's shuffle partitions."""
     return max(shuffle_partitions(docs), math.ceil(n_bytes / _bytes_per_task(docs)))
 
 
 def draw_lots(docs: DataFrame) -> tuple[DataFrame, int]:
-    """Prepare rows of ``(id, text)`` for :func:`map_with_counts`, and measure :func:`text_bytes` in the same pass.
+    """Prepare rows of ``(id, text)`` for :func:`map_with_counts`, and measure their UTF-8 bytes in the same pass.
 
     A row gets a hash of itself as its ``lot``, so a retried task deals it to the same block. If its repeats would
     crowd that block, they are counted where they lie and go on as a few *lanes*, each of which has a lot of its own
@@ -102,18 +97,35 @@ def draw_lots(docs: DataFrame) -> tuple[DataFrame, int]:
     return singles.join(crowded, "lot", "left_anti").unionByName(lanes), n_bytes
 
 
-def count_keys(docs: DataFrame, keys_of: KeysOf, space: KeySpace) -> DataFrame:
-    """Count the keys of all texts, as ``key`` and ``count``. The texts are not shuffled."""
+def count_keys(docs: DataFrame, keys_of: KeysOf) -> DataFrame:
+    """Count the keys of all texts, as ``key`` and ``count``. Tasks count their own texts, which are not shuffled."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (space.deal(None, *tally) for tally in _tallies(batches, keys_of))
+        for keys, counts in _tallies(batches, keys_of):
+            yield from pa.table({"key": keys.view(np.int64), "count": counts}).to_batches(_ROWS_PER_BATCH)
+
+    return docs.mapInArrow(send, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
 
-    def total(messages: pa.Table) -> pa.Table:
-        keys, counts = _merge([space.read(message) for message in messages.to_pylist()])
-        return pa.table({"key": keys.view(np.int64), "count": counts})
 
-    buckets = docs.mapInArrow(send, _MESSAGE).repartitionById(space.n_parts, "bucket")
-    return buckets.groupBy("bucket").applyInArrow(total, "key long, count long")
+def count_rows(docs: DataFrame, rows_of: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+    """Like :func:`count_keys`, for keys of several columns."""
+    names = StructType.fromDDL(schema).names
+
+    def tally(pending: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        counted = pa.Table.from_batches(pending).group_by(names, use_threads=False).aggregate([([], "count_all")])
+        return counted.select([*names, "count_all"]).to_batches(_ROWS_PER_BATCH)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending, n_pending = [], 0
+        for rows in map(rows_of, small_batches(batches)):
+            pending.append(rows)
+            if (n_pending := n_pending + len(rows)) >= _KEYS_IN_MEMORY // 2:
+                yield from tally(pending)
+                pending, n_pending = [], 0
+        if pending:
+            yield from tally(pending)
+
+    return docs.mapInArrow(send, f"{schema}, count_all long").groupBy(*names).agg(F.sum("count_all").alias("count"))
 
 
 def map_with_counts(

@@ -3,7 +3,9 @@
 All of them consist of built-in functions only.
 """
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,29 @@ from ordersight.sources.storage import scratch_folder, scratch_scope
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _COPIES_PER_RUN = 4096
 
+# For each session, the setting that each open block found. The first of them is the session's own.
+_found_settings: dict[SparkSession, list[str]] = {}
+_settings_lock = threading.Lock()
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each action in the block as soon as it ends.
+
+    Spark has only a session-wide setting for that. Until the last such block ends, the actions of other threads free
+    their files too, which costs them at most a recomputation.
+    """
+    with _settings_lock:
+        _found_settings.setdefault(spark, []).append(spark.conf.get(_FREE_SHUFFLES))
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        with _settings_lock:
+            spark.conf.set(_FREE_SHUFFLES, _found_settings[spark].pop())
+            if not _found_settings[spark]:
+                del _found_settings[spark]
+
 
 def stage(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Write a frame as a new table, by default in the shared scratch folder, and return the stored rows.
@@ -21,12 +46,8 @@ def stage(frame: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     path = path or f"{scratch_folder(spark)}/rows"
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with freeing_shuffles(spark):
         frame.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersight.llm.arrays import Lists, offsets_of, starts_run
-from ordersight.llm.counts import KeySpace, count_keys, part_count, text_bytes
+from ordersight.llm.counts import count_keys
 from ordersight.llm.frames import stage
 from ordersight.llm.merging import merge_arrays
 from ordersight.llm.text import text_or_empty
@@ -82,9 +82,8 @@ def fit_language_filters(
         return np.concatenate([(gram * np.uint64(MAX_LANGUAGES) + language)[whole] for gram, whole in grams])
 
     numbered = labelled.select("text", (F.array_position(F.lit(languages), F.col("lang")) - 1).alias("language"))
-    space = KeySpace(32 + (MAX_LANGUAGES - 1).bit_length(), part_count(docs, text_bytes(labelled)))
     with scratch_scope(docs.sparkSession):
-        counts = stage(count_keys(numbered, keys_of, space))
+        counts = stage(count_keys(numbered, keys_of))
         counts = counts.selectExpr(f"key div {MAX_LANGUAGES} gram", f"int(key % {MAX_LANGUAGES}) language", "count")
         typical = _typical_grams(counts, len(languages), min_share, min_ratio)
         return LanguageFilters(tuple(languages), tuple(orders), _fill_planes(typical, len(languages)))
@@ -95,7 +94,7 @@ def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     The score is the corrected share of the text's n-grams that are typical of that language, from 0 to 1. A null text,
     a text without a letter, and any text if no language was learned, is ``und`` with score 0. Ties go to the
-    language that sorts first. Every row is kept, repeated ones too.
+    language that sorts first. Every row is kept, repeated ones too, and an empty table stays empty.
     """
     verdict = _verdict(docs, filters)
     return docs.withColumns({"lang_pred": verdict["lang_pred"], "score": verdict["score"]})

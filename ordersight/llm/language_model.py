@@ -1,11 +1,14 @@
 """Score texts by a log-bilinear language model and by an add-one unigram baseline, both learned from a corpus.
 
-Tokens are the words of a text, with A-Z in lower case, and then one end token. The network predicts the end, the
-commonest words and one token for all *rare* words. The probability of that token is shared out by the exact add-one
-counts of the rare words, with one share for unknown words. Model and baseline thus cover the same vocabulary and can
-be compared. That vocabulary stays a distributed table; words are told apart by 63-bit hashes.
+Tokens are the words of a text, with A-Z in lower case, and then one end token. Every word has a code in the network's
+tree, however large the vocabulary. Half of the stems belong to the commonest words. Any other word is *spelled*: its
+first bytes are hashed to one of the other stems and its last ones to an ending, so it is predicted from its context,
+and predicts in turn, like the words that look like it. Words with one code share its probability by their exact
+add-one counts, and unknown words have one code together. Model and baseline thus cover the same vocabulary and can be
+compared. That vocabulary stays a distributed table; words are told apart by 63-bit hashes.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,15 +21,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordersight.llm.arrays import Lists
-from ordersight.llm.counts import CountOf, KeySpace, count_keys, draw_lots, map_with_counts, part_count
-from ordersight.llm.frames import hash_bucket, stage
-from ordersight.llm.log_bilinear import Architecture, Trainer, log_probabilities
+from ordersight.llm.counts import CountOf, KeySpace, count_rows, draw_lots, map_with_counts, part_count
+from ordersight.llm.frames import freeing_shuffles, hash_bucket, stage
+from ordersight.llm.log_bilinear import Architecture, Trainer, log_priors, log_probabilities
 from ordersight.llm.merging import merge_arrays
 from ordersight.llm.text import text_or_empty
-from ordersight.llm.text_arrays import small_batches, word_hashes
+from ordersight.llm.text_arrays import lower_case, small_batches, span_hashes, utf8, word_hashes, word_spans
 
-_END, _RARE, _FIRST_WORD = 0, 1, 2
+_END, _UNKNOWN, _FIRST_WORD = 0, 1, 2
 _KEY_BITS = 63
+_STEM_BYTES, _ENDING_BYTES = 3, 2
 _SCORES = "n_tokens long, n_known long, base_score double, score double"
 
 
@@ -38,51 +42,62 @@ class LanguageModel:
         word_counts: ``key`` and ``count`` of every distinct training word, staged in the shared scratch folder.
         n_tokens: all training tokens, ends included.
         n_distinct: the distinct ones among them.
-        common_words: the keys of the words that the network knows, commonest first.
-        frequencies: the add-one frequency of each token of the network.
-        rare_total: the sum of the add-one counts of all other words and of the unknown one.
+        common_words: the keys of the words with a stem of their own, commonest first.
+        code_counts: by stem and ending, the sum of the add-one counts of the tokens with that code.
     """
 
     word_counts: DataFrame
     n_tokens: int
     n_distinct: int
     common_words: np.ndarray
-    frequencies: np.ndarray
-    rare_total: int
+    code_counts: np.ndarray
     architecture: Architecture
     weights: np.ndarray
 
 
 def fit_language_model(
-    docs: DataFrame, architecture: Architecture = Architecture(), *, epochs: int = 1, syncs: int = 2, seed: int = 0
+    docs: DataFrame,
+    architecture: Architecture = Architecture(),
+    *,
+    epochs: int = 1,
+    syncs: int = 4,
+    bytes_per_shard: int = 1 << 24,
+    seed: int = 0,
 ) -> LanguageModel:
     """Count the words of all whole texts, and train the network on every token of them.
 
-    Each task trains a copy of the weights on its partition, and the copies are averaged by their numbers of tokens,
-    ``syncs`` times per epoch. The network, unlike the counts, therefore depends a little on the partitioning. Its
-    size is fixed by ``architecture``, at 0.5 MB by default.
+    A hash of each text deals it to a shard of about ``bytes_per_shard`` and gives it its place there, so the model does
+    not depend on the files or partitions of ``docs``. Each shard trains a copy of the weights, and the copies and their
+    step sizes are averaged by their numbers of tokens, ``syncs`` times per epoch. What is broadcast is fixed by
+    ``architecture``, at under 4 MB by default.
 
     A null or wordless text is one end token, and repeated rows count each time. Other columns are ignored. From an
     empty table the model learns only that a text ends or goes on with equal odds.
     """
-    texts = docs.select(text_or_empty().alias("text"))
-    n_texts, n_bytes = texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    word_counts = stage(count_keys(texts, _keys_of, KeySpace(_KEY_BITS, part_count(texts, n_bytes))))
-    n_distinct, n_words = word_counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
-    common = word_counts.orderBy(F.desc("count"), "key").limit(architecture.n_tokens - _FIRST_WORD).toArrow()
-    common_words, common_counts = common["key"].to_numpy().view(np.uint64), common["count"].to_numpy() + 1
-
-    rare_total = n_words + n_distinct + 1 - int(common_counts.sum())
-    frequencies = np.zeros(architecture.n_tokens)
-    frequencies[: _FIRST_WORD + len(common_words)] = [n_texts + 1, rare_total, *common_counts]
-    frequencies /= frequencies.sum()
-
-    weights = architecture.initial_weights(seed)
+    texts, size = docs.select(F.lit(seed).alias("id"), text_or_empty().alias("text")), architecture.n_classes
+
+    def spelled(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words, spellings = _words(batch, architecture)
+        return pa.record_batch({"key": words.values.view(np.int64), "spelling": spellings})
+
+    counted, n_texts = stage(count_rows(texts, spelled, "key long, spelling int")), texts.count()
+    common = counted.orderBy(F.desc("count"), "key").limit(architecture.n_stems // 2 - _FIRST_WORD).toArrow()
+    common_words, own_counts = common["key"].to_numpy().view(np.uint64), common["count"].to_numpy() + 1
+    sums = F.sum("count").alias("n_words"), F.count("*").alias("n_distinct")
+    spellings, n_words, n_distinct = map(np.asarray, counted.groupBy("spelling").agg(*sums).toArrow().columns)
+
+    code_counts = np.zeros((architecture.n_stems, size), np.int64)
+    code_counts.flat[spellings] = n_words + n_distinct
+    np.subtract.at(code_counts.ravel(), common["spelling"].to_numpy(), own_counts)
+    code_counts[: _FIRST_WORD + len(common_words), 0] = [n_texts + 1, 1, *own_counts]
+
+    state, (lots, n_bytes) = architecture.initial_state(seed), draw_lots(texts)
     for sync in range(epochs * syncs):
-        share = texts.where(hash_bucket(syncs, "text") == sync % syncs)
-        weights = _trained(share, common_words, frequencies, architecture, weights, [seed, sync])
-    totals = n_words + n_texts, n_distinct + (n_texts > 0)
-    return LanguageModel(word_counts, *totals, common_words, frequencies, rare_total, architecture, weights)
+        share = lots.where(F.pmod("lot", F.lit(syncs)) == sync % syncs)
+        n_shards = math.ceil(n_bytes / bytes_per_shard) or 1
+        state = _trained(share, n_shards, common_words, code_counts, architecture, state, [seed, sync])
+    totals = int(n_words.sum()) + n_texts, int(n_distinct.sum()) + (n_texts > 0)
+    return LanguageModel(counted.drop("spelling"), *totals, common_words, code_counts, architecture, state[0])
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id") -> DataFrame:
@@ -90,25 +105,30 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id"
 
     Returns the id, ``n_tokens``, ``n_known`` (tokens seen in training), ``base_score`` and ``score``: the log10
     probabilities of the text under the unigram baseline and under the model. A null or wordless text is one end
-    token. Other columns are ignored.
+    token. Other columns are ignored, and an empty table gives an empty result.
     """
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty().alias("text"))
-    network = docs.sparkSession.sparkContext.broadcast((pd.Index(model.common_words), model.weights, model.frequencies))
-    architecture, rare_total, base_total = model.architecture, model.rare_total, model.n_tokens + model.n_distinct + 1
+    priors = log_priors(model.code_counts / model.code_counts.sum())
+    tables = pd.Index(model.common_words), model.code_counts.ravel(), model.weights, priors
+    network = docs.sparkSession.sparkContext.broadcast(tables)
+    architecture, base_total = model.architecture, model.n_tokens + model.n_distinct + 1
     end_is_known = model.n_tokens > 0
-    end_base = np.log10(model.frequencies[_END]) if end_is_known else 0.0
+    end_base = np.log10(model.code_counts[_END, 0] / base_total)
 
     def describe(batch: pa.RecordBatch, count_of: CountOf) -> pa.RecordBatch:
-        common_words, weights, frequencies = network.value
-        words = _word_keys(batch)
-        counts, tokens = count_of(words.values), _tokens(words, common_words)
-        log_counts, is_rare = np.log10(counts + 1), tokens.values[tokens.values != _END] == _RARE
-        predicted = tokens.sum(log_probabilities(architecture, weights, frequencies, tokens)) / np.log(10)
+        common_words, code_counts, *parameters = network.value
+        words, spellings = _words(batch, architecture)
+        counts, codes = count_of(words.values), _codes(words, spellings, common_words, architecture)
+        # An unknown word is predicted as such, but its spelling still tells what may follow it.
+        contexts = architecture.contexts(_with_ends(codes, words))
+        codes[counts == 0] = _UNKNOWN * architecture.n_classes
+        tokens, log_counts = _with_ends(codes, words), np.log10(counts + 1)
+        predicted = tokens.sum(log_probabilities(architecture, *parameters, contexts, tokens.values)) / np.log(10)
         scores = {
             "n_tokens": tokens.lengths,
             "n_known": words.sum(counts > 0) + end_is_known,
             "base_score": words.sum(log_counts - np.log10(base_total)) + end_base,
-            "score": predicted + words.sum(is_rare * (log_counts - np.log10(rare_total))),
+            "score": predicted + words.sum(log_counts - np.log10(code_counts[codes])),
         }
         return pa.record_batch({"id": batch["id"], **scores})
 
@@ -120,41 +140,60 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id"
     return scores.withColumnRenamed("id", id_column)
 
 
-def _word_keys(batch: pa.RecordBatch) -> Lists:
-    words = word_hashes(batch["text"])
-    return Lists(words.values >> (64 - _KEY_BITS), words.offsets)
+def _keys_of(batch: pa.RecordBatch) -> np.ndarray:
+    return word_hashes(batch["text"]).values >> (64 - _KEY_BITS)
 
 
-def _keys_of(batch: pa.RecordBatch) -> np.ndarray:
-    return _word_keys(batch).values
+def _words(batch: pa.RecordBatch, architecture: Architecture) -> tuple[Lists, np.ndarray]:
+    """The key of each word, and the code that its spelling gives it."""
+    data = utf8(batch["text"])
+    (starts, lengths), lowered = word_spans(data), lower_case(data.values)
 
+    def one_of(choices: range, first_bytes: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
+        fractions = span_hashes(lowered, first_bytes, n_bytes) >> 32
+        return choices.start + (fractions * len(choices) >> 32).astype(np.int32)
 
-def _tokens(words: Lists, common_words: pd.Index) -> Lists:
-    """The network's tokens for each text."""
+    stem_bytes, ending_bytes = np.minimum(lengths, _STEM_BYTES), np.minimum(lengths, _ENDING_BYTES)
+    stems = one_of(range(architecture.n_stems // 2, architecture.n_stems), starts.values, stem_bytes)
+    endings = one_of(range(1, architecture.n_classes), starts.values + lengths - ending_bytes, ending_bytes)
+    keys = span_hashes(lowered, starts.values, lengths) >> (64 - _KEY_BITS)
+    return Lists(keys, starts.offsets), stems * architecture.n_classes + endings
+
+
+def _codes(words: Lists, spellings: np.ndarray, common_words: pd.Index, architecture: Architecture) -> np.ndarray:
     places = common_words.get_indexer(words.values)
-    tokens = np.where(places < 0, _RARE, places + _FIRST_WORD).astype(np.uint16)
-    return Lists(np.insert(tokens, words.offsets[1:], _END), words.offsets + np.arange(len(words.offsets)))
+    return np.where(places < 0, spellings, (places + _FIRST_WORD) * architecture.n_classes).astype(np.int32)
+
+
+def _with_ends(codes: np.ndarray, words: Lists) -> Lists:
+    return Lists(np.insert(codes, words.offsets[1:], _END), words.offsets + np.arange(len(words.offsets)))
 
 
 def _trained(
-    texts: DataFrame,
+    lots: DataFrame,
+    n_shards: int,
     common_words: np.ndarray,
-    frequencies: np.ndarray,
+    code_counts: np.ndarray,
     architecture: Architecture,
-    weights: np.ndarray,
+    state: np.ndarray,
     seed: list[int],
 ) -> np.ndarray:
-    """The average of the weights that the partitions of ``texts`` reach from ``weights``."""
-    start = texts.sparkSession.sparkContext.broadcast((pd.Index(common_words), weights, frequencies))
+    """The average of the states that the shards of some :func:`draw_lots` reach from ``state``."""
+    start = lots.sparkSession.sparkContext.broadcast((pd.Index(common_words), state, code_counts))
 
     def train(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        index, *state = start.value
-        trainer, n_tokens = Trainer(architecture, *state, [*seed, TaskContext.get().partitionId()]), 0
+        index, *tables = start.value
+        trainer, n_tokens = Trainer(architecture, *tables, [*seed, TaskContext.get().partitionId()]), 0
         for batch in small_batches(batches):
-            tokens = _tokens(_word_keys(batch), index)
+            words, spellings = _words(batch, architecture)
+            tokens = _with_ends(_codes(words, spellings, index, architecture), words)
             trainer.learn(tokens)
             n_tokens += len(tokens.values)
-        return n_tokens * np.append(trainer.weights, 1)
-
-    totals = merge_arrays(texts, train, np.zeros(weights.size + 1, np.float32))
-    return (totals[:-1] / totals[-1]).reshape(weights.shape) if totals[-1] else weights
+        return n_tokens * np.append(trainer.state, 1)
+
+    shards = lots.repartitionById(n_shards, hash_bucket(n_shards, "lot"))
+    copies = shards.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_copies")))
+    in_order = copies.sortWithinPartitions(F.xxhash64("lot", "copy")).select("text")
+    with freeing_shuffles(lots.sparkSession):
+        totals = merge_arrays(in_order, train, np.zeros(state.size + 1, np.float32), n_partitions=n_shards)
+    return (totals[:-1] / totals[-1]).reshape(state.shape) if totals[-1] else state

@@ -1,9 +1,10 @@
 """A log-bilinear model of token sequences, trained by noise-contrastive estimation (Mnih and Teh, 2012).
 
-The vectors of the preceding tokens are mapped linearly to a prediction. A token's logit is the inner product of its
-target vector with that prediction, plus the logarithm of its corpus frequency. Tokens fall into equally large
-classes, and ``P(token) = P(class) * P(token | class)``, so an exactly normalized probability takes two small softmaxes.
-Token 0 ends a text and also stands for the context before its beginning.
+A token's *code* is a path through a tree of three levels with equal fan-out: a class, a *stem* in that class, and an
+ending. The vectors of the preceding stems are mapped linearly to a prediction. At each level, a branch's logit is the
+inner product of its target vector with that prediction, plus the logarithm of its corpus frequency, so an exactly
+normalized probability takes three small softmaxes. All stems share the vectors of the endings. Ending 0 is that of a
+stem which has no other. Code 0 ends a text and also stands for the context before its beginning.
 """
 
 from dataclasses import dataclass
@@ -21,38 +22,43 @@ _TOKENS_PER_PRODUCT = 1024
 
 @dataclass(frozen=True)
 class Architecture:
-    """The sizes of the model. It knows ``n_classes`` classes of ``n_classes`` tokens."""
+    """The sizes of the model. It has ``n_classes`` classes of as many stems, each with as many endings."""
 
     context: int = 2
     dimensions: int = 16
     n_classes: int = 64
 
     def __post_init__(self) -> None:
-        if self.context < 1 or self.dimensions < 2 or self.dimensions % 2 or not 2 <= self.n_classes <= 256:
-            raise ValueError("context must be positive, dimensions positive and even, and n_classes from 2 to 256.")
+        if self.context < 1 or self.dimensions < 2 or self.dimensions % 2 or self.n_classes < 2:
+            raise ValueError("context must be positive, dimensions positive and even, and n_classes 2 or more.")
 
     @property
-    def n_tokens(self) -> int:
-        """The number of tokens with vectors of their own."""
+    def n_stems(self) -> int:
+        """The number of stems, each of which has vectors of its own."""
         return self.n_classes**2
 
     def split(self, weights: np.ndarray) -> list[np.ndarray]:
-        """Views of the context vectors, the token targets, the class targets and the context-to-prediction map."""
-        return np.split(weights, np.cumsum([self.n_tokens, self.n_tokens, self.n_classes]))
+        """Views of the context vectors, the targets of classes, stems and endings, and the map to a prediction."""
+        return np.split(weights, np.cumsum([self.n_stems, self.n_classes, self.n_stems, self.n_classes]))
 
-    def initial_weights(self, seed: int) -> np.ndarray:
-        """Weights with which the model gives every token its corpus frequency."""
+    def branches(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The class, stem and ending of each code."""
+        stems = codes // self.n_classes
+        return stems // self.n_classes, stems, codes - stems * self.n_classes
+
+    def initial_state(self, seed: int) -> np.ndarray:
+        """Weights with which every code has its corpus frequency, and beneath them AdaGrad's sums of squares."""
         random = np.random.default_rng(seed)
-        n_rows = 2 * self.n_tokens + self.n_classes + self.context * self.dimensions
+        n_rows = 2 * (self.n_stems + self.n_classes) + self.context * self.dimensions
         weights = np.zeros((n_rows, self.dimensions), np.float32)
-        inputs, _, _, mapping = self.split(weights)
+        inputs, *_, mapping = self.split(weights)
         inputs[:] = random.normal(0, _INITIAL_SCALE, inputs.shape)
         mapping[:] = random.normal(0, len(mapping) ** -0.5, mapping.shape)
-        return weights
+        return np.stack([weights, np.ones_like(weights)])
 
     def contexts(self, texts: Lists) -> np.ndarray:
-        """For each token, the ones before it in its text, nearest first."""
-        contexts, earlier = np.empty((len(texts.values), self.context), np.uint16), texts.values
+        """For each token, the stems before it in its text, nearest first."""
+        contexts, earlier = np.empty((len(texts.values), self.context), np.int32), texts.values // self.n_classes
         for distance in range(self.context):
             earlier = np.roll(earlier, 1)
             earlier[texts.offsets[:-1]] = 0
@@ -61,38 +67,44 @@ class Architecture:
 
 
 class Trainer:
-    """Improves a copy of the weights by AdaGrad, with the corpus frequencies as the noise distribution."""
+    """Improves a copy of a state by AdaGrad, with the corpus frequencies of the codes as the noise distribution."""
 
-    def __init__(self, architecture: Architecture, weights: np.ndarray, frequencies: np.ndarray, seed: list[int]):
-        self.architecture, self.weights = architecture, weights.copy()
-        self._squares = np.ones_like(weights)
+    def __init__(self, architecture: Architecture, state: np.ndarray, frequencies: np.ndarray, seed: list[int]):
+        self.architecture, self.state = architecture, state.copy()
         self._cumulative = np.cumsum(frequencies)
         self._random = np.random.default_rng(seed)
 
     def learn(self, texts: Lists) -> None:
         """Learn from every token of some texts. A step takes tokens from all over them."""
         contexts, n_steps = self.architecture.contexts(texts), -(-len(texts.values) // _STEP_TOKENS)
+        weights, squares = self.state
         for step in range(n_steps):
             places = np.arange(step, len(texts.values), n_steps)
             places = np.resize(places, (_SHARING_TOKENS, -(-len(places) // _SHARING_TOKENS))).T.ravel()
-            gradient = self._gradient(contexts.take(places, axis=0), texts.values[places])
-            self._squares += gradient * gradient
-            self.weights += _LEARNING_RATE * gradient / np.sqrt(self._squares)
-
-    def _gradient(self, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        inputs, token_targets, class_targets, mapping = self.architecture.split(self.weights)
-        gradient = np.zeros_like(self.weights)
-        of_inputs, of_tokens, of_classes, of_mapping = self.architecture.split(gradient)
-        draws = self._random.random((len(tokens) // _SHARING_TOKENS, _NOISE_TOKENS)) * self._cumulative[-1]
-        noise, class_size = np.searchsorted(self._cumulative, draws), self.architecture.n_classes
-
-        seen = inputs.take(contexts, axis=0).reshape(len(tokens), -1)
-        predicted = seen @ mapping
-        pull = _contrast(predicted, token_targets, tokens, noise, of_tokens)
-        pull += _contrast(predicted, class_targets, tokens // class_size, noise // class_size, of_classes)
-        of_mapping += seen.T @ pull
-        _add_rows(of_inputs, contexts, pull @ mapping.T)
-        return gradient
+            draws = self._random.random((len(places) // _SHARING_TOKENS, _NOISE_TOKENS)) * self._cumulative[-1]
+            examples = contexts.take(places, axis=0), texts.values[places], np.searchsorted(self._cumulative, draws)
+            gradient = contrast_gradient(self.architecture, weights, *examples)
+            squares += gradient * gradient
+            weights += _LEARNING_RATE * gradient / np.sqrt(squares)
+
+
+def contrast_gradient(
+    architecture: Architecture, weights: np.ndarray, contexts: np.ndarray, codes: np.ndarray, noise: np.ndarray
+) -> np.ndarray:
+    """The gradient of the log-likelihood of telling ``codes`` from ``noise`` at each level of the tree.
+
+    Each row of ``noise`` serves an equal run of the codes.
+    """
+    gradient = np.zeros_like(weights)
+    inputs, *targets, mapping = architecture.split(weights)
+    of_inputs, *of_targets, of_mapping = architecture.split(gradient)
+    seen = inputs.take(contexts, axis=0).reshape(len(codes), -1)
+    predicted = seen @ mapping
+    levels = zip(targets, architecture.branches(codes), architecture.branches(noise), of_targets, strict=True)
+    pull = sum(_contrast(predicted, *level) for level in levels)
+    of_mapping += seen.T @ pull
+    _add_rows(of_inputs, contexts, pull @ mapping.T)
+    return gradient
 
 
 def _contrast(
@@ -102,9 +114,9 @@ def _contrast(
 
     The frequency in a logit cancels against the same frequency in the noise, which leaves the inner product.
     """
-    odds = np.float32(np.log(_NOISE_TOKENS))
+    odds = np.float32(np.log(noise.shape[1]))
     true_vectors, noise_vectors = targets.take(true, axis=0), targets.take(noise, axis=0)
-    sharing = predicted.reshape(len(noise), _SHARING_TOKENS, -1)
+    sharing = predicted.reshape(len(noise), -1, predicted.shape[1])
     missed = sigmoid(odds - np.einsum("td,td->t", predicted, true_vectors))[:, None]
     mistaken = sigmoid(sharing @ noise_vectors.swapaxes(1, 2) - odds)
     _add_rows(of_targets, true, missed * predicted)
@@ -119,26 +131,38 @@ def _add_rows(table: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
     np.add.at(table.view(np.complex64).ravel(), cells.ravel(), amounts.ravel().view(np.complex64))
 
 
+def log_priors(frequencies: np.ndarray) -> list[np.ndarray]:
+    """From the frequencies by stem and ending: the logarithms of those of the classes, stems and endings."""
+    by_stem = np.maximum(frequencies, 1e-30)
+    by_class = by_stem.sum(1).reshape(by_stem.shape[1], -1)
+    return [np.log(level).astype(np.float32) for level in (by_class.sum(1), by_class, by_stem)]
+
+
 def log_probabilities(
-    architecture: Architecture, weights: np.ndarray, frequencies: np.ndarray, texts: Lists
+    architecture: Architecture, weights: np.ndarray, priors: list[np.ndarray], contexts: np.ndarray, codes: np.ndarray
 ) -> np.ndarray:
-    """The natural logarithm of each token's probability after its context, normalized over all tokens."""
-    inputs, token_targets, class_targets, mapping = architecture.split(weights)
-    size, contexts = architecture.n_classes, architecture.contexts(texts)
-    by_class = np.maximum(frequencies, 1e-300).reshape(size, size)
-    class_priors, token_priors = np.log(by_class.sum(1)), np.log(by_class)
-    classes = (texts.values // size).astype(np.uint8)
-
-    result = np.empty(len(classes))
-    members = Lists(np.argsort(classes, kind="stable"), offsets_of(np.bincount(classes, minlength=size)))
-    for number, own in enumerate(members):
-        targets = np.concatenate([class_targets, token_targets[number * size : (number + 1) * size]])
-        priors = np.concatenate([class_priors, token_priors[number]], dtype=np.float32)[:, None]
+    """The natural logarithm of each code's probability after its context, normalized over all codes."""
+    inputs, class_targets, stem_targets, ending_targets, mapping = architecture.split(weights)
+    class_priors, stem_priors, ending_priors = priors
+    size, (classes, stems, endings) = architecture.n_classes, architecture.branches(codes)
+
+    result = np.empty(len(codes))
+    by_class = np.argsort(classes.astype(np.min_scalar_type(size)), kind="stable")
+    for number, own in enumerate(Lists(by_class, offsets_of(np.bincount(classes, minlength=size)))):
+        own_stems = stem_targets[number * size : (number + 1) * size]
         for start in range(0, len(own), _TOKENS_PER_PRODUCT):
             places = own[start : start + _TOKENS_PER_PRODUCT]
-            predicted = inputs.take(contexts.take(places, axis=0), axis=0).reshape(len(places), -1) @ mapping
-            logits = (targets @ predicted.T + priors).reshape(2, size, -1)
-            logits -= logits.max(1, keepdims=True)
-            chosen = logits[0, number] + logits[1, texts.values[places] % size, np.arange(len(places))]
-            result[places] = chosen - np.log(np.exp(logits, out=logits).sum(1)).sum(0)
+            predicted = (inputs.take(contexts.take(places, axis=0), axis=0).reshape(len(places), -1) @ mapping).T
+            chosen = _log_softmax(class_targets @ predicted + class_priors[:, None], number)
+            chosen += _log_softmax(own_stems @ predicted + stem_priors[number, :, None], stems[places] - number * size)
+            if endings[places].any():
+                chosen += _log_softmax(ending_targets @ predicted + ending_priors[stems[places]].T, endings[places])
+            result[places] = chosen
     return result
+
+
+def _log_softmax(logits: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
+    """For each column, the log-probability of its chosen row. The logits are used up."""
+    logits -= logits.max(0)
+    own = logits[chosen, np.arange(logits.shape[1])]
+    return own - np.log(np.exp(logits, out=logits).sum(0))

@@ -19,11 +19,13 @@ def merge_arrays(
     summarize: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
     zero: np.ndarray,
     combine: np.ufunc = np.add,
+    n_partitions: int | None = None,
 ) -> np.ndarray:
     """Summarize each non-empty partition as an array like ``zero``, and combine those element by element.
 
     Arrays are shuffled in small pieces, of which no task merges more than 64 at a time. Only the result is
-    collected, so the cost to the caller's process is the size of ``zero`` for any number of partitions.
+    collected, so the cost to the caller's process is the size of ``zero`` for any number of partitions. Give
+    ``n_partitions`` for shuffled rows, since asking Spark for it would run their shuffle a second time.
     """
     dtype = zero.dtype
 
@@ -42,7 +44,7 @@ def merge_arrays(
         merged = combine.reduce(arrays, dtype=dtype).tobytes()
         return pa.table({"piece": pieces["piece"][:1], "branch": pieces["branch"][:1], "values": [merged]})
 
-    pieces, n_branches = rows.mapInArrow(cut, _PIECES), rows.rdd.getNumPartitions()
+    pieces, n_branches = rows.mapInArrow(cut, _PIECES), n_partitions or rows.rdd.getNumPartitions()
     while n_branches > 1:
         parents = pieces.withColumn("branch", F.expr(f"branch div {_FAN_IN}"))
         pieces, n_branches = parents.groupBy("piece", "branch").applyInArrow(merge, _PIECES), -(-n_branches // _FAN_IN)

@@ -63,9 +63,13 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     return hashes
 
 
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """Bytes with A-Z in lower case."""
+    return data + (data - ord("A") < 26).view(np.uint8) * (ord("a") - ord("A"))
+
+
 def word_hashes(texts: pa.Array) -> Lists:
     """A 64-bit hash of each word of each text, with A-Z in lower case."""
     data = utf8(texts)
     starts, lengths = word_spans(data)
-    lowered = data.values + (data.values - ord("A") < 26).view(np.uint8) * (ord("a") - ord("A"))
-    return Lists(span_hashes(lowered, starts.values, lengths), starts.offsets)
+    return Lists(span_hashes(lower_case(data.values), starts.values, lengths), starts.offsets)

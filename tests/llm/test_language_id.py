@@ -1,6 +1,9 @@
 """Language identification by held-out accuracy, and its filters against plain sets."""
 
 import random
+import re
+from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -84,3 +87,28 @@ def test_nothing_is_learned_from_an_empty_table(session, filters):
 def test_too_many_languages_are_a_clear_error(session):
     with pytest.raises(ValueError, match="more than 256"):
         fit_language_filters(labelled(session, [("text", str(number)) for number in range(257)]))
+
+
+def test_predictions_and_scores_equal_plain_sets(session):
+    rng = random.Random(7)
+    rows = [(prose(rng, 150, language), language) for language in [*SYLLABLES] * 2]
+    rows.append((prose(rng, 10, "south"), "north"))
+    blends = product(SYLLABLES, repeat=2)
+    texts = [f"{prose(rng, 60, first)}, {prose(rng, 30, second).upper()}!" for first, second in blends]
+
+    def grams(text: str) -> list[str]:
+        spelled = f" {' '.join(re.findall(r'[^\W\d_]+', text.lower()))} "
+        return [spelled[start : start + n] for n in (2, 3, 4) for start in range(len(spelled) - n + 1)]
+
+    counts = {name: Counter(gram for text, own in rows if own == name for gram in grams(text)) for name in SYLLABLES}
+
+    def is_typical(gram: str, name: str) -> bool:
+        shares = {language: own[gram] / totals[language] for language, own in counts.items()}
+        return shares[name] >= max(0.001, 0.1 * max(shares.values()))
+
+    totals = {name: own.total() for name, own in counts.items()}
+    learned = fit_language_filters(labelled(session, rows), min_share=0.001)
+    for row in identify_language(labelled(session, [(text, None) for text in texts]), learned).collect():
+        shares = {name: np.mean([is_typical(gram, name) for gram in grams(row.text)]) for name in SYLLABLES}
+        assert row.lang_pred == max(shares, key=shares.get)
+        assert row.score == pytest.approx(max(shares.values()), abs=0.04)

@@ -5,31 +5,101 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ordersight.llm.arrays import Lists
+from ordersight.llm import language_model
 from ordersight.llm.language_model import fit_language_model, score_texts
-from ordersight.llm.log_bilinear import Architecture, log_probabilities
+from ordersight.llm.log_bilinear import Architecture, contrast_gradient, log_priors, log_probabilities
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, tokens_of
 
 SMALL = Architecture(context=2, dimensions=8, n_classes=4)
 
 
+def plain_probabilities(weights: np.ndarray, code_counts: np.ndarray, context: list[int]) -> np.ndarray:
+    """The probability of every code after some stems, nearest first."""
+    inputs, classes, stems, endings, mapping = SMALL.split(weights.astype(float))
+    predicted, counts = np.concatenate(inputs[context]) @ mapping, code_counts.reshape(4, 4, 4) + 1e-200
+    levels = [
+        np.exp(classes @ predicted) * counts.sum((1, 2)),
+        np.exp(stems @ predicted).reshape(4, 4) * counts.sum(2),
+        np.exp(endings @ predicted) * counts,
+    ]
+    of_class, of_stem, of_ending = (level / level.sum(-1, keepdims=True) for level in levels)
+    return (of_class[:, None, None] * of_stem[:, :, None] * of_ending).ravel()
+
+
 def test_probabilities_equal_a_plain_softmax_and_add_up_to_one():
     rng = np.random.default_rng(1)
-    weights = rng.normal(0, 0.5, SMALL.initial_weights(0).shape).astype(np.float32)
-    frequencies = np.append(rng.dirichlet(np.ones(10)), np.zeros(6))
-    texts = Lists.of([np.array([3, 7, last], np.uint16) for last in range(10)])
-    found = np.exp(log_probabilities(SMALL, weights, frequencies, texts)[2::3])
-
-    inputs, tokens, classes, mapping = SMALL.split(weights)
-    predicted = np.concatenate([inputs[7], inputs[3]]) @ mapping
-    of_class = np.exp(classes @ predicted) * frequencies.reshape(4, 4).sum(1)
-    within = (np.exp(tokens @ predicted) * frequencies).reshape(4, 4)[:3]
-    expected = (of_class[:3, None] / of_class.sum() * within / within.sum(1, keepdims=True)).ravel()[:10]
-    assert found == pytest.approx(expected, rel=1e-4) and found.sum() == pytest.approx(1, abs=1e-5)
+    weights = rng.normal(0, 0.5, SMALL.initial_state(0)[0].shape).astype(np.float32)
+    codes, frequencies = np.array([0, 4, 8, 20, 33, 34, 35, 37, 50, 63]), np.zeros((16, 4))
+    frequencies.flat[codes] = rng.dirichlet(np.ones(10))
+    found = np.exp(log_probabilities(SMALL, weights, log_priors(frequencies), np.tile([7, 3], (10, 1)), codes))
+    assert found == pytest.approx(plain_probabilities(weights, frequencies, [7, 3])[codes], rel=1e-4)
+    assert found.sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_the_gradient_equals_finite_differences():
+    rng = np.random.default_rng(2)
+    weights = rng.normal(0, 0.4, SMALL.initial_state(0)[0].shape).astype(np.float32)
+    contexts, codes, noise = rng.integers(16, size=(6, 2)), rng.integers(64, size=6), rng.integers(64, size=(2, 3))
+
+    def log_likelihood(own: np.ndarray) -> float:
+        (inputs, *targets, mapping), total = SMALL.split(own), 0.0
+        for number, (context, true) in enumerate(zip(contexts, codes)):
+            predicted = np.concatenate(inputs[context]) @ mapping
+            for sign, code in [(1, true), *((-1, other) for other in noise[number // 3])]:
+                for table, branch in zip(targets, (code // 16, code // 4, code % 4)):
+                    total -= math.log1p(math.exp(-sign * (table[branch] @ predicted - math.log(3))))
+        return total
+
+    nudges = 1e-5 * np.eye(weights.size).reshape(-1, *weights.shape)
+    expected = [(log_likelihood(weights + nudge) - log_likelihood(weights - nudge)) / 2e-5 for nudge in nudges]
+    assert contrast_gradient(SMALL, weights, contexts, codes, noise).ravel() == pytest.approx(expected, abs=1e-4)
+
+
+def test_trained_scores_equal_a_loop_whatever_the_partitions(session):
+    rng = random.Random(5)
+    rows = [(number, prose(rng, 60, rng.choice(["north", "south"]))) for number in range(300)] + [(0, "lo lo")] * 40
+    model, other = (
+        fit_language_model(documents(session, own).repartition(n), SMALL, syncs=2, bytes_per_shard=50_000)
+        for own, n in [(rows, 1), (rows[::-1], 16)]
+    )
+    assert np.array_equal(model.weights, other.weights) and SMALL.split(model.weights)[3].any()
+    counts = Counter(word for _, text in rows for word in tokens_of(text))
+
+    def expected(text: str | None) -> float:
+        keys, spellings = language_model._words(pa.record_batch({"text": [text or ""]}), SMALL)
+        common, context, score = model.common_words.tolist(), [0, 0], 0.0
+        for word, key, spelling in zip(tokens_of(text), keys.values.tolist(), spellings, strict=True):
+            code = 4 * (2 + common.index(key)) if key in common else spelling
+            target = code if word in counts else 4
+            share = (counts[word] + 1) / model.code_counts.flat[target]
+            score += math.log10(plain_probabilities(model.weights, model.code_counts, context)[target] * share)
+            context = [code // 4, context[0]]
+        return score + math.log10(plain_probabilities(model.weights, model.code_counts, context)[0])
+
+    texts = [None, rows[0][1], f"{prose(rng, 30)} NEVER seen Lo"]
+    scores = sorted(score_texts(documents(session, list(enumerate(texts))), model).collect())
+    assert [row.score for row in scores] == pytest.approx(list(map(expected, texts)), rel=1e-5)
+
+
+def test_rare_words_predict_and_are_predicted_by_their_spelling(session):
+    # Two made-up dialects whose words hardly ever recur, but begin alike.
+    rng = random.Random(6)
+
+    def words(*dialects: str) -> str:
+        return " ".join(f"{dialect}{rng.randrange(20_000)}" for dialect in dialects)
+
+    train = [words(*[dialect] * 200) for dialect in ["aaa", "zzz"] * 400]
+    model = fit_language_model(documents(session, list(enumerate(train))), Architecture(n_classes=16), syncs=1)
+    first, second = train[0].split()[:50], train[1].split()[:50]
+    texts = [(0, " ".join(first + second)), (1, " ".join(word for pair in zip(first, second) for word in pair))]
+    kept_apart, alternating = sorted(score_texts(documents(session, texts), model).collect())
+    assert kept_apart.base_score == pytest.approx(alternating.base_score)
+    assert kept_apart.score - 20 > max(alternating.score, kept_apart.base_score)
 
 
 def test_counts_and_the_baseline_are_exact(session):
