@@ -4,17 +4,21 @@ Every word has a sparse random *index vector*, given by its hash. Its *word vect
 its neighbours throughout the corpus, so words that are used alike point the same way. A word's *shape* (its length and
 its first and last byte) gets vectors in the same manner, and speaks for words that were never seen. The vectors are
 pooled per document, and a small network turns the pool into a calibrated probability.
+
+Each frequent word has a row of the table to itself. The rarer words share further rows by their hashes, as do shapes.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.llm.arrays import GOLDEN, Lists, scramble, starts_run
+from ordersight.llm.counts import count_keys
 from ordersight.llm.merging import merge_arrays
 from ordersight.llm.network import Network, fit_network
 from ordersight.llm.text import text_or_empty
@@ -23,9 +27,7 @@ from ordersight.llm.text_arrays import chunks, small_batches, span_hashes, utf8,
 DIMENSIONS = 32
 DEFAULT_THRESHOLD = 0.3
 
-# Words and shapes are hashed to rows of one table, whose size therefore does not depend on the corpus.
-_WORD_ROWS, _SHAPE_ROWS = 1 << 14, 1 << 12
-_ROWS = _WORD_ROWS + _SHAPE_ROWS
+_SHAPE_ROWS = 1 << 12
 # The entries of an index vector that are +1 or -1.
 _NON_ZEROS = 2
 _N_FEATURES = 2 * (DIMENSIONS + 3) + 1
@@ -43,21 +45,37 @@ _BYTE_KINDS = _byte_kinds()
 _LENGTH_KINDS = np.array([length.bit_length() for length in range(65)], np.uint64)
 
 
+# The hashes of the words with rows of their own, and a table of those rows, the shared ones and the shapes'.
+WordVectors = tuple[pd.Index, np.ndarray]
+
+
 @dataclass(frozen=True)
 class QualityModel:
-    """The table of word and shape vectors (2.6 MB), and the network on their pool."""
+    """The word and shape vectors, and the network on their pool."""
 
-    vectors: np.ndarray
+    vectors: WordVectors
     network: Network
 
 
-def fit_word_vectors(docs: DataFrame) -> np.ndarray:
-    """Sum the neighbours' index vectors over all whole texts, then take the average context off and normalize."""
+def fit_word_vectors(docs: DataFrame, own_rows: int = 32_768, shared_rows: int = 16_384) -> WordVectors:
+    """Sum the neighbours' index vectors over all whole texts, then take the average context off and normalize.
+
+    Args:
+        own_rows: so many of the commonest words, by exact counts, share their row with no other.
+        shared_rows: the rows for all other words. Each row of either kind adds 128 bytes to what is broadcast, and
+            512 to the memory of a task.
+    """
+    if own_rows < 0 or shared_rows < 1:
+        raise ValueError("own_rows must not be negative, and shared_rows must be positive.")
+    texts = docs.select(text_or_empty().alias("text"))
+    commonest = count_keys(texts, _word_hashes).orderBy(F.desc("count"), "key").limit(own_rows).toArrow()
+    frequent = pd.Index(commonest["key"].to_numpy().view(np.uint64))
+    n_rows = len(frequent) + shared_rows + _SHAPE_ROWS
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        signed_counts = np.zeros(_ROWS * 2 * DIMENSIONS, np.int64)
+        signed_counts = np.zeros(n_rows * 2 * DIMENSIONS, np.int64)
         for batch in small_batches(batches):
-            hashes, rows = _terms(batch["text"])
+            hashes, rows = _terms(batch["text"], frequent, n_rows)
             before = np.flatnonzero(~starts_run(rows[0].owners)) - 1
             entries = [_index_entry(own, entry) for own in hashes for entry in range(_NON_ZEROS)]
             for focus, neighbour in ((before, before + 1), (before + 1, before)):
@@ -65,12 +83,11 @@ def fit_word_vectors(docs: DataFrame) -> np.ndarray:
                 for entry in (own[neighbour] for own in entries):
                     for start in starts:
                         np.add.at(signed_counts, start + entry, 1)
-        return np.subtract(*signed_counts.reshape(_ROWS, 2, DIMENSIONS).swapaxes(0, 1))
+        return np.subtract(*signed_counts.reshape(n_rows, 2, DIMENSIONS).swapaxes(0, 1))
 
-    texts = docs.select(text_or_empty().alias("text"))
-    contexts = merge_arrays(texts, accumulate, np.zeros((_ROWS, DIMENSIONS), np.int64)).astype(float)
-    seen = contexts.any(1, keepdims=True)
-    return _unit_length(_unit_length(contexts) - seen * _unit_length(contexts.sum(0))).astype(np.float32)
+    contexts = merge_arrays(texts, accumulate, np.zeros((n_rows, DIMENSIONS), np.int64)).astype(float)
+    centred = _unit_length(contexts) - contexts.any(1, keepdims=True) * _unit_length(contexts.sum(0))
+    return frequent, _unit_length(centred).astype(np.float32)
 
 
 def fit_quality_model(
@@ -78,6 +95,7 @@ def fit_quality_model(
     labels: DataFrame,
     label_column: str = "quality",
     *,
+    vectors: WordVectors | None = None,
     max_examples: int = 50_000,
     hidden_units: int = 32,
     seed: int = 0,
@@ -89,15 +107,16 @@ def fit_quality_model(
     both tables are ignored.
 
     Args:
+        vectors: from :func:`fit_word_vectors`, for another size of table than its default, or another corpus.
         max_examples: the most labelled documents that the network learns from, chosen by a hash of their id. It
             bounds what is broadcast and collected, at about 300 bytes each.
     """
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    vectors = fit_word_vectors(texts)
+    vectors = vectors or fit_word_vectors(texts)
     table = docs.sparkSession.sparkContext.broadcast(vectors)
 
     def pool(own_texts: pa.Array) -> pa.Array:
-        return pa.array([row.tobytes() for row in _pooled(own_texts, table.value)], pa.binary())
+        return pa.array([row.tobytes() for row in _pooled(own_texts, *table.value)], pa.binary())
 
     lot = F.xxhash64("doc_id", F.lit(seed))
     marks = labels.select("doc_id", F.col(label_column).cast("double").alias("label")).where("label BETWEEN 0 AND 1")
@@ -114,7 +133,8 @@ def fit_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """Add, or replace, ``score``, the probability of label 1, and ``predicted``, which is 1 from ``threshold`` on.
 
-    Only the whole ``text`` is read. A null or wordless text is scored as an empty pool. Every row is kept.
+    Only the whole ``text`` is read. A null or wordless text is scored as an empty pool. Every row is kept, and
+    an empty table stays empty.
     """
     scored = docs.withColumn("score", _score(docs, model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -129,20 +149,28 @@ def _score(docs: DataFrame, model: QualityModel) -> Column:
     table, network = docs.sparkSession.sparkContext.broadcast(model.vectors), model.network
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(network.probabilities(_pooled(texts, table.value)))
+        return pa.array(network.probabilities(_pooled(texts, *table.value)))
 
     return F.arrow_udf(score, "double")(text_or_empty())
 
 
-def _terms(texts: pa.Array) -> tuple[list[np.ndarray], list[Lists]]:
+def _word_hashes(batch: pa.RecordBatch) -> np.ndarray:
+    data = utf8(batch["text"])
+    starts, lengths = word_spans(data)
+    return span_hashes(data.values, starts.values, lengths)
+
+
+def _terms(texts: pa.Array, frequent: pd.Index, n_rows: int) -> tuple[list[np.ndarray], list[Lists]]:
     """The hashes of all words and of their shapes, and for each text the table rows of both."""
     data = utf8(texts)
     starts, lengths = word_spans(data)
     first, last = (_BYTE_KINDS.take(data.values[place]) for place in (starts.values, starts.values + lengths - 1))
     shapes = scramble((first << 16 | last << 8 | _LENGTH_KINDS.take(lengths, mode="clip")) * GOLDEN)
     words = span_hashes(data.values, starts.values, lengths)
-    rows = words & (_WORD_ROWS - 1), _WORD_ROWS + (shapes & (_SHAPE_ROWS - 1))
-    return [words, shapes], [Lists(own.view(np.int64), starts.offsets) for own in rows]
+    own_row, first_shape = frequent.get_indexer(words), n_rows - _SHAPE_ROWS
+    shared_row = len(frequent) + (words % (first_shape - len(frequent))).view(np.int64)
+    rows = np.where(own_row < 0, shared_row, own_row), first_shape + (shapes & (_SHAPE_ROWS - 1)).view(np.int64)
+    return [words, shapes], [Lists(own, starts.offsets) for own in rows]
 
 
 def _index_entry(hashes: np.ndarray, entry: int) -> np.ndarray:
@@ -154,21 +182,21 @@ def _unit_length(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-9)
 
 
-def _pooled(texts: pa.Array, vectors: np.ndarray) -> np.ndarray:
+def _pooled(texts: pa.Array, frequent: pd.Index, vectors: np.ndarray) -> np.ndarray:
     """One row of features per text: the pools of its word vectors and of its shape vectors, and their size."""
     features = np.zeros((len(texts), _N_FEATURES), np.float32)
     for chunk in chunks(texts):
-        words, shapes = _terms(texts[chunk])[1]
+        words, shapes = _terms(texts[chunk], frequent, len(vectors))[1]
         features[chunk] = np.column_stack([*_pool(words, vectors), *_pool(shapes, vectors), np.log1p(words.lengths)])
     return features
 
 
 def _pool(rows: Lists, vectors: np.ndarray) -> list[np.ndarray]:
     """Of each text's vectors: their mean, its length, the share of distinct ones and of those equal to the last."""
-    sizes, cells = np.maximum(rows.lengths, 1), rows.owners * _ROWS + rows.values
+    sizes, cells = np.maximum(rows.lengths, 1), rows.owners * len(vectors) + rows.values
     distinct, counts = np.unique(cells, return_counts=True)
-    offsets = np.searchsorted(distinct, np.arange(len(rows) + 1) * _ROWS)
-    used, weights = Lists(distinct % _ROWS, offsets), Lists(counts.astype(np.float32), offsets)
+    offsets = np.searchsorted(distinct, np.arange(len(rows) + 1) * len(vectors))
+    used, weights = Lists(distinct % len(vectors), offsets), Lists(counts.astype(np.float32), offsets)
     sums = [weight @ vectors.take(own, axis=0) for own, weight in zip(used, weights, strict=True)]
     means = np.array(sums) / sizes[:, None]
     return [means, np.linalg.norm(means, axis=1), used.lengths / sizes, rows.sum(~starts_run(cells)) / sizes]

@@ -1,6 +1,8 @@
 """The quality classifier by held-out accuracy and calibration. The junk here is made up for the tests."""
 
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,7 @@ from ordersight.llm import quality
 from ordersight.llm.network import fit_network, fit_temperature, sigmoid
 from ordersight.llm.quality import fit_quality_model, fit_word_vectors, keep_quality, score_quality
 from ordersight.sources.storage import local_table
-from tests.llm.corpora import ODD_TEXTS, documents, prose
+from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of
 
 LABELS = "doc_id long, quality int, label string"
 
@@ -25,11 +27,50 @@ def made_up(rng: random.Random, kind: int) -> str:
 
 def test_words_with_the_same_neighbours_get_the_same_vector(session):
     texts = ["the cat sleeps", "the dog sleeps", "BUY 777 NOW!", "alone", None]
-    vectors = fit_word_vectors(documents(session, list(enumerate(texts))))
-    cat, dog, number, alone = vectors[quality._terms(pa.array(["cat dog 777 alone"]))[1][0].values]
+    frequent, table = fit_word_vectors(documents(session, list(enumerate(texts))))
+    cat, dog, number, alone = table[quality._terms(pa.array(["cat dog 777 alone"]), frequent, len(table))[1][0].values]
     assert cat @ dog == pytest.approx(1) and cat @ number < 0.5 and not alone.any()
 
 
+def test_vectors_pools_and_scores_equal_plain_loops(session):
+    rng = random.Random(4)
+    texts = [made_up(rng, number % 6) for number in range(24)] + ODD_TEXTS
+    docs, labels = documents(session, list(enumerate(texts))), [(n, int(n % 6 < 3), "x") for n in range(24)]
+    frequent, table = fit_word_vectors(docs, own_rows=5, shared_rows=3)
+    model = fit_quality_model(docs, local_table(session, labels, LABELS), vectors=(frequent, table))
+
+    counts, rows, index_vectors = Counter(word for text in texts for word in words_of(text)), {}, {}
+    for word in counts:
+        hashes, places = quality._terms(pa.array([word]), frequent, len(table))
+        entries = [int(own[0]) >> shift & 63 for own in hashes for shift in (56, 48)]
+        rows[word] = [int(own.values[0]) for own in places]
+        index_vectors[word] = sum(np.eye(32)[entry % 32] * (1 if entry < 32 else -1) for entry in entries)
+    with_own_row = sorted(counts[word] for word in counts if rows[word][0] < 5)
+    assert with_own_row == sorted(counts.values())[-5:]
+
+    def unit(vector: np.ndarray) -> np.ndarray:
+        return vector / (np.linalg.norm(vector) or 1)
+
+    sums = np.zeros(table.shape)
+    for left, right in (pair for text in texts for pair in pairwise(words_of(text))):
+        sums[rows[left]] += index_vectors[right]
+        sums[rows[right]] += index_vectors[left]
+    average = unit(sums.sum(0))
+    np.testing.assert_allclose(table, [unit(unit(own) - average) if own.any() else own for own in sums], atol=1e-6)
+
+    def expected(text: str | None) -> float:
+        features, network, size = [], model.network, len(words_of(text)) or 1
+        for own in ([rows[word][kind] for word in words_of(text)] for kind in (0, 1)):
+            mean, n_stutters = table[own].sum(0) / size, sum(left == right for left, right in pairwise(own))
+            features += [*mean, np.linalg.norm(mean), len(set(own)) / size, n_stutters / size]
+        inputs = (np.append(features, np.log1p(len(words_of(text)))) - network.centre) / network.spread
+        hidden = np.maximum(inputs.clip(-8, 8) @ network.hidden_weights + network.hidden_bias, 0)
+        return 1 / (1 + np.exp(-(hidden @ network.output_weights + network.output_bias[0]) / network.temperature))
+
+    scored = score_quality(docs, model).collect()
+    assert [row.score for row in scored] == pytest.approx([expected(row.text) for row in scored], abs=1e-4)
+
+
 def test_the_temperature_undoes_overconfidence():
     rng = np.random.default_rng(1)
     logits = rng.normal(0, 2, 20_000)
