@@ -3,7 +3,8 @@
 Every 64-byte window of a text is ranked by how rare its entropy is. A window that is the rarest in many of the
 neighbourhoods around it becomes a *feature*; that depends on nearby bytes only, so an edit elsewhere leaves it alone.
 The distinct features fill a chain of Bloom filters, which is the fingerprint: 256 bytes for about every 9 kB of text.
-Making and comparing fingerprints are column functions and need no shuffle.
+Making and comparing fingerprints are column functions and need no shuffle. So repeated rows get equal results, other
+columns play no part, and an empty table stays empty.
 """
 
 from collections.abc import Iterator
@@ -62,8 +63,9 @@ def fingerprint(text: Column | str = "text", entropy_counts: np.ndarray | None =
 def likeness(left: Column | str, right: Column | str) -> Column:
     """The larger of the two shares of one fingerprint's bits that the other holds beyond chance, from 0 to 1.
 
-    It is symmetric, and near 1 if one text contains the other. A null fingerprint is an empty one. Two empty ones
-    have likeness 1, and an empty one has 0 with any other.
+    It is symmetric, and high if one text contains the other and that has 1,000 bytes or more. Features near an
+    excerpt's ends are its own, so one of a few hundred bytes often has likeness 0. A null fingerprint is an empty one.
+    Two empty ones have likeness 1, and an empty one has 0 with any other.
     """
 
     def compare(lefts: pa.Array, rights: pa.Array) -> pa.Array:

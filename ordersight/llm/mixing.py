@@ -72,7 +72,8 @@ def plan_mix(
 
     A null source is a source of its own. A document of size 0 (a null or blank text, a null or negative size) is
     never taken, nor is a source with a null, negative or non-finite weight. Repeated rows and rows with null ids are
-    documents like any other. An empty table gives empty frames. The plan does not depend on the partitioning.
+    documents like any other. A document longer than a block or a shard is still taken whole. An empty table gives
+    empty frames. The plan does not depend on the partitioning.
 
     Args:
         weight: of a source, from ``source``, ``source_index``, ``n_docs`` and ``source_size``: for example

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from ordersight.llm.frames import hash_bucket, join_salted, let, numbered_copies, row_key, salted, salts_in_use, stage
 from ordersight.llm.text import word_count, words
+from ordersight.operators.ordering import running_totals
 
 DEFAULT_CAPACITIES = (512, 1024, 2048, 4096, 8192)
 
@@ -34,6 +35,7 @@ def pack_documents(
     cost: Callable[[int], float] = training_cost,
     *,
     length: Column | None = None,
+    within: Column | None = None,
     pieces_per_shard: int = 8_192,
 ) -> DataFrame:
     """Place every token of every document in exactly one sequence.
@@ -48,20 +50,23 @@ def pack_documents(
     Args:
         cost: of one sequence, by its capacity.
         length: a document's number of tokens; by default its words.
+        within: only documents with the same value, null being one, share a sequence; for example the shard of a mix.
+            Sequences are numbered in the order of that value, and ``copy`` counts within it.
         pieces_per_shard: about how many pieces one task packs together. More leave slightly less padding.
     """
     if not capacities or min(capacities) < 1 or pieces_per_shard < 1:
         raise ValueError("Give at least one capacity; capacities and pieces_per_shard must be positive.")
     costs, longest = {capacity: cost(capacity) for capacity in sorted(capacities)}, max(capacities)
     size = F.greatest((word_count() if length is None else length).cast("long"), F.lit(0))
-    sized = numbered_copies(docs.select("doc_id", row_key().alias("row_key"), size.alias("size")))
+    group = [] if within is None else [F.struct(within.alias("value")).alias("group")]
+    sized = numbered_copies(docs.select("doc_id", row_key().alias("row_key"), size.alias("size"), *group))
     starts = F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(longest))
     pieces = sized.withColumn("start", F.explode(starts))
     pieces = stage(pieces.withColumn("n_tokens", F.least(F.col("size") - F.col("start"), F.lit(longest))).drop("size"))
 
-    n_shards = max(math.ceil(pieces.count() / pieces_per_shard), 1)
-    shards = pieces.withColumn("shard", hash_bucket(n_shards, "row_key", "copy", "start"))
-    schema = StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long, capacity long")])
+    shards, n_shards = _sharded(pieces, pieces_per_shard)
+    places = StructType.fromDDL("sequence_id long, offset long, capacity long")
+    schema = StructType([*shards.drop("shard").schema, *places])
     one_per_task = shards.repartitionById(n_shards, "shard").groupBy("shard")
     return one_per_task.applyInArrow(lambda shard: _pack_shard(shard, costs), schema)
 
@@ -112,6 +117,20 @@ def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> list[tuple[i
     return [(chosen, offset, final[chosen]) for chosen, offset in places]
 
 
+def _sharded(pieces: DataFrame, pieces_per_shard: int) -> tuple[DataFrame, int]:
+    """Deal pieces by a hash into shards, of which each ``group`` has its own, as many as it needs."""
+    identity = "row_key", "copy", "start"
+    if "group" not in pieces.columns:
+        n_shards = max(math.ceil(pieces.count() / pieces_per_shard), 1)
+        return pieces.withColumn("shard", hash_bucket(n_shards, *identity)), n_shards
+    spread = salted(pieces, identity)
+    groups = stage(spread.groupBy("group").agg(salts_in_use(), F.ceil(F.count("*") / pieces_per_shard).alias("n")))
+    numbered = running_totals(groups, ["group"], {"shards": F.col("n")}, {"earlier": []}, stored=True)
+    shard = (F.col("earlier_shards") + hash_bucket(F.col("n"), *identity)).cast("int").alias("shard")
+    dealt = join_salted(spread, numbered, ["group"]).select(*pieces.drop("group").columns, shard)
+    return dealt, groups.agg(F.sum("n")).first()[0] or 1
+
+
 def _pack_shard(shard: pa.Table, costs: Mapping[int, float]) -> pa.Table:
     longest_first = [("n_tokens", "descending"), *((name, "ascending") for name in ("row_key", "copy", "start"))]
     pieces = shard.sort_by(longest_first)

@@ -36,12 +36,17 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a corpus-sized mix takes, with sources weighted 5, 2, 1 in turn, and where."""
-    mix = plan_mix(read_table(spark, data_dir, "documents"), cycled_weights(*SOURCE_WEIGHTS))
-    uses = mix.draws.groupBy("row_key", "copy").agg(F.count("*").alias("times"), F.min("shard").alias("first_shard"))
-    documents = mix.documents.join(uses, ["row_key", "copy"], "left").fillna({"times": 0})
-    taken = (F.col("times") * F.col("size")).alias("taken")
-    return documents.select("doc_id", "size", "source_size", "target", taken, "source", "times", "first_shard")
+    """Where a corpus-sized mix puts each document, in shards of 131,072 words, with sources weighted 5, 2, 1 in turn.
+
+    ``places`` lists ``shard:position`` for each time that the document is taken, and ``taken`` counts their words.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    mix = plan_mix(docs, cycled_weights(*SOURCE_WEIGHTS), block_size=1_024, blocks_per_shard=128)
+    places = F.sort_array(F.collect_list(F.concat_ws(":", "shard", "position"))).alias("places")
+    documents = mix.documents.join(mix.draws.groupBy("row_key", "copy").agg(places), ["row_key", "copy"], "left")
+    times = F.zeroifnull(F.array_size("places")).cast("long")
+    used = documents.withColumns({"times": times, "taken": times * F.col("size"), "places": F.concat_ws(",", "places")})
+    return used.select("doc_id", "size", "source_size", "target", "taken", "source", "times", "places")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

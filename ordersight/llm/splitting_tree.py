@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ordersight.llm.frames import let
 
 _LEVELS_PER_SHUFFLE = 6
+# Adding to an array copies it, so a node gathers its draws in runs of sources.
+_SOURCES_PER_RUN = 256
 
 
 def deal_slots(quotas: DataFrame, n_blocks: int, n_shards: int, seed: int) -> DataFrame:
@@ -58,6 +60,7 @@ def hypergeometric(good: Column, total: Column, draws: Column, stream: Column) -
 def _halves(n_blocks: int, n_shards: int, seed: int) -> Column:
     """The two children of the node for the shards from ``low`` to before ``high``."""
     low, high, middle = F.col("low"), F.col("high"), F.expr("(low + high) div 2")
+    nothing = F.array().cast("array<long>")
 
     def blocks_before(shard: Column) -> Column:
         return F.call_function("div", shard * n_blocks, F.lit(n_shards))
@@ -73,6 +76,10 @@ def _halves(n_blocks: int, n_shards: int, seed: int) -> Column:
             ),
         )
 
+    def draw_run(urn: Column, first: Column) -> Column:
+        after = F.aggregate(F.slice("ranges", first, _SOURCES_PER_RUN), urn.withField("drawn", nothing), draw)
+        return let(after, lambda emptier: emptier.withField("drawn", F.concat(urn["drawn"], emptier["drawn"])))
+
     def left(slots: Column, drawn: Column) -> Column:
         return slots.withField("count", drawn)
 
@@ -89,6 +96,7 @@ def _halves(n_blocks: int, n_shards: int, seed: int) -> Column:
     full_urn = F.struct(
         (blocks_before(high) - blocks_before(low)).alias("total"),
         (blocks_before(middle) - blocks_before(low)).alias("draws"),
-        F.array().cast("array<long>").alias("drawn"),
+        nothing.alias("drawn"),
     )
-    return let(F.aggregate("ranges", full_urn, draw)["drawn"], children)
+    runs = F.sequence(F.lit(1), F.size("ranges") + 1, F.lit(_SOURCES_PER_RUN))
+    return let(F.aggregate(runs, full_urn, draw_run)["drawn"], children)

@@ -9,7 +9,7 @@ from statistics import pvariance
 import pytest
 from pyspark.sql import functions as F
 
-from ordersight.llm import mixing
+from ordersight.llm import mixing, splitting_tree
 from ordersight.llm.mixing import cycled_weights, mixed_rows, named_weights, plan_mix
 from ordersight.llm.splitting_tree import deal_slots, hypergeometric
 from ordersight.sources.storage import local_table
@@ -28,7 +28,8 @@ def test_draws_follow_the_hypergeometric_law(session):
     assert not found
 
 
-def test_the_tree_deals_every_slot_once_to_even_and_well_blended_shards(session):
+def test_the_tree_deals_every_slot_once_to_even_and_well_blended_shards(session, monkeypatch):
+    monkeypatch.setattr(splitting_tree, "_SOURCES_PER_RUN", 2)
     quotas = [(0, 4_000), (1, 2_000), (2, 0), (3, 5)]
     slots = deal_slots(local_table(session, quotas, "source_index int, quota long"), 6_005, 100, seed=1).collect()
     assert sorted(row[1:] for row in slots) == [(source, slot) for source, quota in quotas for slot in range(quota)]

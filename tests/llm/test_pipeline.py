@@ -3,10 +3,13 @@
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from ordersight.llm.frames import stage
+from ordersight.llm.packing import sequence_texts
 from ordersight.sources.storage import local_table
-from tests.llm.corpora import SYLLABLES, documents, prose, words_of
+from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, prose, words_of
 
 
 def write_corpus(spark, folder, rows, labels):
@@ -26,16 +29,20 @@ def test_the_stages_filter_deduplicate_mix_and_pack(session, tmp_path, monkeypat
     labels = [(row[0], int(row in clean)) for row in clean[:90] + junk[:40]]
     docs = write_corpus(session, tmp_path, clean + junk + copies + unreadable, labels)
 
-    results = []
+    results, shards = [], []
+    monkeypatch.setattr(corpus_pipeline, "SHARD_LAYOUT", {"block_size": 300, "blocks_per_shard": 20})
 
     def watched(frame):
         stored = stage(frame)
         assert stored.dtypes == docs.dtypes
         results.append(Counter(row[:4] for row in stored.collect()))
+        files = map(session.read.parquet, sorted(stored.inputFiles()))
+        shards[:] = [Counter(row.text for row in file.collect()) for file in files]
         return stored
 
     monkeypatch.setattr(corpus_pipeline, "stage", watched)
-    pieces = corpus_pipeline.run(session, str(tmp_path)).collect()
+    placements = corpus_pipeline.run(session, str(tmp_path))
+    pieces = placements.collect()
     readable, good, distinct, mixed = results
     assert readable == Counter(clean + junk + copies)
     assert good == Counter(clean + copies)
@@ -45,7 +52,34 @@ def test_the_stages_filter_deduplicate_mix_and_pack(session, tmp_path, monkeypat
     expected = Counter((row[0], len(words_of(row[1]))) for row in mixed.elements())
     assert Counter((piece.doc_id, piece.n_tokens) for piece in pieces) == expected
 
+    packed = [Counter() for _ in shards]
+    for sequence in sequence_texts(docs, placements).collect():
+        packed[sequence.sequence_id >> 32].update(sequence.pieces)
+    assert len(shards) > 2 and packed == shards
+
 
 def test_an_empty_corpus_passes_through_all_stages(session, tmp_path):
     write_corpus(session, tmp_path, [], [])
     assert corpus_pipeline.run(session, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_alone_takes_odd_rows_as_it_says(session, tmp_path, name):
+    rng = random.Random(2)
+    wordless = [(number, text, None, None) for number, text in enumerate(ODD_TEXTS[:3])]
+    twins = [(10, prose(rng, 40), "north", "a")] * 2
+    others = [(doc_id, prose(rng, n_words), "north", "a") for doc_id, n_words in [(10, 40), (None, 40), (11, 40_000)]]
+    docs = write_corpus(session, tmp_path, wordless + twins + others, [])
+    result = dict(corpus_pipeline.STAGES)[name](session, docs, str(tmp_path))
+    if name == "best_fit_packing":
+        sizes = Counter(piece.n_tokens for piece in result.collect())
+        assert sizes == {0: 3, 40: 4, 8_192: 4, 40_000 % 8_192: 1}
+        return
+    expected = {
+        "language_id": twins + others,
+        "quality_classifier": wordless + twins + others,
+        "jaccard_join": wordless + twins[:1] + others,
+        "source_mixing": twins + others,
+    }
+    assert result.dtypes == docs.dtypes
+    assert Counter(row[:4] for row in result.collect()) == Counter(expected[name])

@@ -30,6 +30,14 @@ def test_the_mix_has_the_stated_targets_and_comes_near_them(session, sample_dir)
     assert ((sources.taken - sources.target).abs() <= sources["size"] / 2).all()
     assert (mix.taken <= 3 * mix["size"]).all()
 
+    draws = mix[mix.taken > 0].assign(place=mix.places.str.split(",")).explode("place")
+    draws[["shard", "position"]] = draws.place.str.split(":", expand=True).astype(int)
+    assert draws["size"].sum() == mix.taken.sum() and draws.shard.nunique() > 2
+    for _, shard in draws.sort_values("position").groupby("shard"):
+        assert shard.position.tolist() == list(range(len(shard)))
+        assert shard["size"].sum() == pytest.approx(mix.taken.sum() / draws.shard.nunique(), rel=0.25)
+        assert shard.source.nunique() > 10 and (shard.source != shard.source.shift()).mean() > 0.8
+
 
 def test_packing_wastes_almost_nothing(session, sample_dir):
     pieces = queries.packed_pieces(session, sample_dir).toPandas()
