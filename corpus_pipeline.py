@@ -2,11 +2,13 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the tables ``documents`` and ``labels``.
 All but the last return the columns of ``docs`` unchanged, extra ones included, and an empty table stays empty.
+Every stage reads texts of any length whole.
 """
 
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordersight import build_session
 from ordersight.llm.frames import stage, stage_result
@@ -17,33 +19,50 @@ from ordersight.llm.packing import pack_documents
 from ordersight.llm.quality import fit_quality_model, keep_quality
 from ordersight.llm.queries import SOURCE_WEIGHTS, held_out, read_table
 
+SHARD_LAYOUT = {"block_size": 2_048, "blocks_per_shard": 512}
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are in none of the corpus's languages, or are null or without a letter.
 
-    A null ``lang`` is no reason to drop a document; it only teaches nothing.
+    A null ``lang`` is no reason to drop a document; it only teaches nothing. Repeated rows stay or go together.
     """
     return keep_languages(docs, fit_language_filters(docs.where(~held_out())))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on ``labels`` takes for junk. Without any usable label, all documents stay."""
+    """Drop what a classifier trained on ``labels`` takes for junk. Without any usable label, all documents stay.
+
+    A null text is judged as an empty one, and repeated rows stay or go together.
+    """
     return keep_quality(docs, fit_quality_model(docs, read_table(spark, sf_dir, "labels").where(~held_out())))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies, and a repeated row once."""
+    """Keep the document with the smallest id of each group of copies and near copies, and a repeated row once.
+
+    A null or wordless text is a copy of nothing.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document zero to three times, so that sources weigh 5, 2, 1 in turn. A null source comes last."""
-    return mixed_rows(docs, plan_mix(docs, cycled_weights(*SOURCE_WEIGHTS)), with_places=False)
+    """Take each document zero to three times, so that sources weigh 5, 2, 1 in turn. A null source comes last.
+
+    A null or wordless text is never taken, and each repeat of a row is a document. Every partition of the result, and
+    so every file of it, is one evenly blended and shuffled shard of about a million words.
+    """
+    return mixed_rows(docs, plan_mix(docs, cycled_weights(*SOURCE_WEIGHTS), **SHARD_LAYOUT), with_places=False)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all words in training sequences. ``copy`` tells apart the repeats that the mix made."""
-    return pack_documents(docs).drop("row_key")
+    """Place all words in training sequences, file by file, so that the sequences of a shard keep its blend.
+
+    A long text is cut into pieces, and a null or wordless one gets a row without a place. ``copy`` tells apart the
+    repeats within a shard, and by ``row_key`` :func:`ordersight.llm.packing.sequence_texts` finds the texts.
+    """
+    shard = F.regexp_extract(F.input_file_name(), r"/part-(\d+)[^/]*$", 1).try_cast("long")
+    return pack_documents(docs, within=shard)
 
 
 STAGES = [
