@@ -117,7 +117,7 @@ def test_an_order_in_time_order_rewrites_no_earlier_history(spark, tmp_path):
         feed.land(arrivals)
         feed.catch_up()
     last_change = max((tmp_path / "output" / "seller_history").iterdir())
-    assert_rows(spark.read.parquet(str(last_change)), [("5", "s", 4, 4, 0, 0)])
+    assert_rows(spark.read.parquet(str(last_change)).drop("_address"), [("5", "s", 4, 4, 0, 0)])
 
 
 def test_the_last_reviews_are_in_the_state_store_and_a_hot_order_is_thinned_out(spark, tmp_path):
