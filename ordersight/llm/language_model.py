@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordersight.llm.arrays import Lists
+from ordersight.llm.arrays import GOLDEN, Lists
 from ordersight.llm.counts import CountOf, KeySpace, count_rows, draw_lots, map_with_counts, part_count
 from ordersight.llm.frames import freeing_shuffles, hash_bucket, stage
-from ordersight.llm.log_bilinear import Architecture, Trainer, log_priors, log_probabilities
+from ordersight.llm.log_bilinear import Architecture, Trainer, branch_priors, log_probabilities
 from ordersight.llm.merging import merge_arrays
 from ordersight.llm.text import text_or_empty
 from ordersight.llm.text_arrays import lower_case, small_batches, span_hashes, utf8, word_hashes, word_spans
@@ -108,7 +108,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id"
     token. Other columns are ignored, and an empty table gives an empty result.
     """
     texts = docs.select(F.col(id_column).alias("id"), text_or_empty().alias("text"))
-    priors = log_priors(model.code_counts / model.code_counts.sum())
+    priors = branch_priors(model.code_counts)
     tables = pd.Index(model.common_words), model.code_counts.ravel(), model.weights, priors
     network = docs.sparkSession.sparkContext.broadcast(tables)
     architecture, base_total = model.architecture, model.n_tokens + model.n_distinct + 1
@@ -148,14 +148,16 @@ def _words(batch: pa.RecordBatch, architecture: Architecture) -> tuple[Lists, np
     """The key of each word, and the code that its spelling gives it."""
     data = utf8(batch["text"])
     (starts, lengths), lowered = word_spans(data), lower_case(data.values)
+    four_from = np.ndarray(len(lowered) + 1, "<u4", np.append(lowered, np.zeros(4, np.uint8)), strides=(1,))
 
-    def one_of(choices: range, first_bytes: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
-        fractions = span_hashes(lowered, first_bytes, n_bytes) >> 32
+    def one_of(choices: range, first_bytes: np.ndarray, most_bytes: int) -> np.ndarray:
+        masks = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(most_bytes + 1)], np.uint32)
+        fractions = (four_from[first_bytes] & masks.take(lengths, mode="clip")) * GOLDEN >> 32
         return choices.start + (fractions * len(choices) >> 32).astype(np.int32)
 
-    stem_bytes, ending_bytes = np.minimum(lengths, _STEM_BYTES), np.minimum(lengths, _ENDING_BYTES)
-    stems = one_of(range(architecture.n_stems // 2, architecture.n_stems), starts.values, stem_bytes)
-    endings = one_of(range(1, architecture.n_classes), starts.values + lengths - ending_bytes, ending_bytes)
+    last_bytes = starts.values + np.maximum(lengths - _ENDING_BYTES, 0)
+    stems = one_of(range(architecture.n_stems // 2, architecture.n_stems), starts.values, _STEM_BYTES)
+    endings = one_of(range(1, architecture.n_classes), last_bytes, _ENDING_BYTES)
     keys = span_hashes(lowered, starts.values, lengths) >> (64 - _KEY_BITS)
     return Lists(keys, starts.offsets), stems * architecture.n_classes + endings
 

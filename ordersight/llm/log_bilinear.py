@@ -18,6 +18,8 @@ from ordersight.llm.network import sigmoid
 _STEP_TOKENS, _SHARING_TOKENS, _NOISE_TOKENS = 4096, 32, 8
 _LEARNING_RATE, _INITIAL_SCALE = 0.1, 0.05
 _TOKENS_PER_PRODUCT = 1024
+# Inner products are cut off here, which keeps their exponentials and the ratios of those within single precision.
+_LARGEST_PRODUCT = 40
 
 
 @dataclass(frozen=True)
@@ -131,11 +133,11 @@ def _add_rows(table: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
     np.add.at(table.view(np.complex64).ravel(), cells.ravel(), amounts.ravel().view(np.complex64))
 
 
-def log_priors(frequencies: np.ndarray) -> list[np.ndarray]:
-    """From the frequencies by stem and ending: the logarithms of those of the classes, stems and endings."""
-    by_stem = np.maximum(frequencies, 1e-30)
+def branch_priors(frequencies: np.ndarray) -> list[np.ndarray]:
+    """From the frequencies by stem and ending: those of the classes, stems and endings, each among its siblings."""
+    by_stem = np.maximum(frequencies, 1e-300)
     by_class = by_stem.sum(1).reshape(by_stem.shape[1], -1)
-    return [np.log(level).astype(np.float32) for level in (by_class.sum(1), by_class, by_stem)]
+    return [(level / level.sum(-1, keepdims=True)).astype(np.float32) for level in (by_class.sum(1), by_class, by_stem)]
 
 
 def log_probabilities(
@@ -146,23 +148,24 @@ def log_probabilities(
     class_priors, stem_priors, ending_priors = priors
     size, (classes, stems, endings) = architecture.n_classes, architecture.branches(codes)
 
-    result = np.empty(len(codes))
+    result = np.log(class_priors[classes].astype(float) * stem_priors.take(stems) * ending_priors.take(codes))
     by_class = np.argsort(classes.astype(np.min_scalar_type(size)), kind="stable")
     for number, own in enumerate(Lists(by_class, offsets_of(np.bincount(classes, minlength=size)))):
         own_stems = stem_targets[number * size : (number + 1) * size]
         for start in range(0, len(own), _TOKENS_PER_PRODUCT):
             places = own[start : start + _TOKENS_PER_PRODUCT]
-            predicted = (inputs.take(contexts.take(places, axis=0), axis=0).reshape(len(places), -1) @ mapping).T
-            chosen = _log_softmax(class_targets @ predicted + class_priors[:, None], number)
-            chosen += _log_softmax(own_stems @ predicted + stem_priors[number, :, None], stems[places] - number * size)
+            predicted = inputs.take(contexts.take(places, axis=0), axis=0).reshape(len(places), -1) @ mapping
+            lift = _log_lift(predicted, class_targets, class_priors, number)
+            lift += _log_lift(predicted, own_stems, stem_priors[number], stems[places] - number * size)
             if endings[places].any():
-                chosen += _log_softmax(ending_targets @ predicted + ending_priors[stems[places]].T, endings[places])
-            result[places] = chosen
+                lift += _log_lift(predicted, ending_targets, ending_priors.take(stems[places], axis=0), endings[places])
+            result[places] += lift
     return result
 
 
-def _log_softmax(logits: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
-    """For each column, the log-probability of its chosen row. The logits are used up."""
-    logits -= logits.max(0)
-    own = logits[chosen, np.arange(logits.shape[1])]
-    return own - np.log(np.exp(logits, out=logits).sum(0))
+def _log_lift(predicted: np.ndarray, targets: np.ndarray, priors: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
+    """For each prediction, the logarithm of the chosen target's softmax probability over its prior."""
+    odds = predicted @ targets.T
+    np.exp(odds.clip(-_LARGEST_PRODUCT, _LARGEST_PRODUCT, out=odds), out=odds)
+    totals = odds @ priors if priors.ndim == 1 else np.vecdot(odds, priors)
+    return np.log(odds[np.arange(len(odds)), chosen] / totals)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordersight.llm import language_model
 from ordersight.llm.language_model import fit_language_model, score_texts
-from ordersight.llm.log_bilinear import Architecture, contrast_gradient, log_priors, log_probabilities
+from ordersight.llm.log_bilinear import Architecture, branch_priors, contrast_gradient, log_probabilities
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose, tokens_of
 
@@ -36,7 +36,7 @@ def test_probabilities_equal_a_plain_softmax_and_add_up_to_one():
     weights = rng.normal(0, 0.5, SMALL.initial_state(0)[0].shape).astype(np.float32)
     codes, frequencies = np.array([0, 4, 8, 20, 33, 34, 35, 37, 50, 63]), np.zeros((16, 4))
     frequencies.flat[codes] = rng.dirichlet(np.ones(10))
-    found = np.exp(log_probabilities(SMALL, weights, log_priors(frequencies), np.tile([7, 3], (10, 1)), codes))
+    found = np.exp(log_probabilities(SMALL, weights, branch_priors(frequencies), np.tile([7, 3], (10, 1)), codes))
     assert found == pytest.approx(plain_probabilities(weights, frequencies, [7, 3])[codes], rel=1e-4)
     assert found.sum() == pytest.approx(1, abs=1e-5)
 
