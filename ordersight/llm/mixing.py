@@ -97,7 +97,9 @@ def plan_mix(
     known = F.broadcast(sources.withColumnRenamed("source", "known_source"))
     documents = sized.join(known, F.col("source").eqNullSafe(F.col("known_source"))).drop("known_source")
     n_shards = max(math.ceil(n_blocks / blocks_per_shard), 1)
-    dealt = _drawn(documents, seed).join(deal_slots(sources, n_blocks, n_shards, seed), ["source_index", "slot"])
+    # The optimizer sizes the slots by the one row that they grow from, and would broadcast any number of them.
+    slots = deal_slots(sources, n_blocks, n_shards, seed).hint("merge")
+    dealt = _drawn(documents, seed).join(slots, ["source_index", "slot"])
     identity = "row_key", "copy", "epoch"
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64(*identity, F.lit(seed)), *identity)
     position = (F.row_number().over(shuffled) - 1).alias("position")
