@@ -194,7 +194,8 @@ def _edited(edits: DataFrame, rows: DataFrame, given: DataFrame) -> DataFrame:
     """Give the edits their texts, which are shuffled only here."""
     by_content = ["conversation", "content"]
     texts = given.drop("turn").dropDuplicates(by_content)
-    sourced = edits.where(F.col("edit") != INSERT).join(rows.drop("turn"), ["conversation", "position"])
+    # The optimizer sizes the edits by their audits, at one byte each, and would broadcast far too many.
+    sourced = edits.where(F.col("edit") != INSERT).hint("merge").join(rows.drop("turn"), ["conversation", "position"])
     old = sourced.join(texts, by_content)
     role = F.when(F.col("edit") == KEEP, F.col("role")).otherwise(F.col("speaker")).alias("role")
     inserted = edits.where(F.col("edit") == INSERT).select("conversation", "turn", "speaker", F.lit(""), "edit")
