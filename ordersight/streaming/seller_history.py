@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from ordersight.functions import outcomes
 from ordersight.functions.times import year_month
 from ordersight.operators import history, rollups
-from ordersight.operators.facts import PURCHASED
 from ordersight.operators.ordering import running_totals
 from ordersight.session import run_concurrently
 from ordersight.sources.keyed_table import KeyedTable

@@ -1,9 +1,11 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
+import pickle
 from datetime import datetime
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from ordersight import Marketplace, build_session
@@ -29,6 +31,20 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def broadcasts_need_no_installed_package():
+    """Local workers can import the package from the working folder, which would hide that those of a cluster cannot."""
+    broadcast = SparkContext.broadcast
+
+    def checked(context: SparkContext, value):
+        assert b"ordersight" not in pickle.dumps(value)
+        return broadcast(context, value)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(SparkContext, "broadcast", checked)
+        yield
+
+
 @pytest.fixture(scope="session")
 def finely_sliced(spark) -> SparkSession:
     """A session in which small tables take the same many-slice paths as huge ones."""
