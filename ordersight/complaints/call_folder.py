@@ -12,7 +12,7 @@ import threading
 import time
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from urllib.parse import quote
 
 from pyarrow.fs import FileSelector, FileSystem, FileType
@@ -86,8 +86,11 @@ class CallFolder:
         return False
 
     def _n_tickets(self) -> int:
-        tickets = self._files.get_file_info(FileSelector(f"{self._root}/permits", allow_not_found=True))
-        return sum(ticket.is_file and ticket.mtime.timestamp() > time.time() - LEASE_SECONDS for ticket in tickets)
+        """A listing fails if a ticket is taken back in the middle of it, and is then begun again."""
+        while True:
+            with suppress(FileNotFoundError):
+                tickets = self._files.get_file_info(FileSelector(f"{self._root}/permits", allow_not_found=True))
+                return sum(one.is_file and one.mtime.timestamp() > time.time() - LEASE_SECONDS for one in tickets)
 
     def _receipt_path(self, order_ids: Sequence[str]) -> str:
         return f"{self._root}/{RECEIPTS}/{hashlib.sha256(json.dumps(order_ids).encode()).hexdigest()}.json"
