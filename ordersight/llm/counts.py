@@ -1,36 +1,46 @@
 """Exact corpus-wide counts of hashed keys, such as words or shingles, and their way back to the texts.
 
 A corpus has hundreds of keys per document, and too many distinct ones to broadcast. So texts are dealt into
-*blocks*, and the key space is cut into as many *buckets*. A block sends each bucket its distinct keys with their
-counts, and gets the totals back. A key that occurs everywhere thus costs one entry per block. The keys of one message
-are sorted and stored as differences, which takes a few bytes each instead of a Spark row.
+*blocks*, and the key space is cut into as many *buckets*. A block sends its distinct keys with their counts to the
+buckets, and gets the totals back. The keys of one message are sorted and stored as differences, which takes a few
+bytes each instead of a Spark row.
+
+If every block wrote to every bucket, the messages would grow with the square of the corpus. They therefore travel in
+*hops*, as in a butterfly network: a relay adds up what it receives, and splits the sum into narrower ranges of keys.
+Nobody writes to, or hears from, more than a bounded number of others, even about a key that occurs everywhere.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import count, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordersight.llm.arrays import starts_run
-from ordersight.llm.frames import shuffle_partitions
+from ordersight.llm.frames import shuffle_partitions, stage
 from ordersight.llm.text import text_or_empty
 from ordersight.llm.text_arrays import small_batches
-from ordersight.sources.storage import local_table
 
 TEXT_BYTES_PER_TASK_SETTING = "spark.ordersight.llm.textBytesPerTask"
 DEFAULT_TEXT_BYTES_PER_TASK = 1 << 24
+# With both defaults, one hop serves 16 GiB of text, two serve 16 TiB and three 16 PiB.
+MAX_FAN_OUT_SETTING = "spark.ordersight.llm.maxFanOut"
+DEFAULT_MAX_FAN_OUT = 1 << 10
 
 _KEYS_IN_MEMORY, _ROWS_PER_BATCH = 1 << 22, 1 << 16
 # The repeats of one row are cut into lanes, so many of which fill a block. A row weighs this much beyond its text.
 _LANES_PER_BLOCK, _ROW_BYTES = 8, 64
-_MESSAGE = "block int, bucket int, keys binary, counts binary"
-_ARROW_MESSAGE = pa.schema({"block": pa.int32(), "bucket": pa.int32(), "keys": pa.binary(), "counts": pa.binary()})
+_MAX_BROADCAST_LOTS = 1 << 20
+_MESSAGE = "asker int, teller int, first_key long, steps binary, counts binary"
+_ARROW_MESSAGE = pa.schema(
+    {"asker": pa.int32(), "teller": pa.int32(), "first_key": pa.int64(), "steps": pa.binary(), "counts": pa.binary()}
+)
 
 # Distinct keys in ascending order, and the count of each.
 Tally = tuple[np.ndarray, np.ndarray]
@@ -40,36 +50,48 @@ CountOf = Callable[[np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class KeySpace:
-    """Evenly spread ``uint64`` keys below ``2 ** bits`` (63 at most), cut into ``n_parts`` equal ranges."""
-
-    bits: int
-    n_parts: int
-
-    def first_key(self, bucket: int) -> np.uint64:
-        """Where a bucket's range begins."""
-        return np.uint64((bucket << self.bits) // self.n_parts)
-
-    def write(self, block: int | None, bucket: int, keys: np.ndarray, counts: np.ndarray) -> dict:
-        """The message that carries a tally between a block and a bucket."""
-        steps = np.diff(keys, prepend=self.first_key(bucket))
-        return {"block": block, "bucket": bucket, "keys": _pack(steps), "counts": _pack(counts)}
-
-    def read(self, message: dict) -> Tally:
-        """The tally in a message."""
-        keys = np.cumsum(_unpack(message["keys"])) + self.first_key(message["bucket"])
-        return keys, _unpack(message["counts"]).view(np.int64)
-
-    def deal(self, block: int | None, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        """Split a tally into one message for each bucket that it touches."""
-        edges = np.searchsorted(keys, [self.first_key(bucket) for bucket in range(self.n_parts + 1)])
-        parts = {bucket: slice(*edges[bucket : bucket + 2]) for bucket in np.flatnonzero(np.diff(edges)).tolist()}
-        messages = [self.write(block, bucket, keys[part], counts[part]) for bucket, part in parts.items()]
-        return pa.RecordBatch.from_pylist(messages, _ARROW_MESSAGE)
+    """Evenly spread ``uint64`` keys below ``2 ** bits`` (63 at most), and their routes from blocks to buckets.
 
+    Blocks, relays and buckets have numbers of ``n_hops`` digits in base ``fan_out``. Each hop replaces one digit of the
+    sender's number by that of the key's bucket, the leading digit first.
+    """
 
-def part_count(docs: DataFrame, n_bytes: int) -> int:
-    """Enough blocks to bound the text in each, and no fewer than the session's shuffle partitions."""
-    return max(shuffle_partitions(docs), math.ceil(n_bytes / _bytes_per_task(docs)))
+    bits: int
+    fan_out: int
+    n_hops: int
+
+    @classmethod
+    def of_parts(cls, bits: int, min_parts: int, max_fan_out: int = DEFAULT_MAX_FAN_OUT) -> "KeySpace":
+        """The fewest hops that reach ``min_parts`` buckets, with the least fan-out that does so."""
+        if max_fan_out < 2:
+            raise ValueError(f"{MAX_FAN_OUT_SETTING} must be at least 2.")
+        n_hops = next(n for n in count(1) if max_fan_out**n >= min_parts)
+        return cls(bits, next(fan_out for fan_out in count(2) if fan_out**n_hops >= min_parts), n_hops)
+
+    @classmethod
+    def of_corpus(cls, bits: int, docs: DataFrame, n_bytes: int) -> "KeySpace":
+        """Enough blocks to bound the text in each, and no fewer than the session's shuffle partitions."""
+        min_parts = max(shuffle_partitions(docs), math.ceil(n_bytes / _bytes_per_task(docs)))
+        max_fan_out = int(docs.sparkSession.conf.get(MAX_FAN_OUT_SETTING, str(DEFAULT_MAX_FAN_OUT)))
+        return cls.of_parts(bits, min_parts, max_fan_out)
+
+    @property
+    def n_parts(self) -> int:
+        """The number of blocks, of buckets, and of the relays between two hops."""
+        return self.fan_out**self.n_hops
+
+    @property
+    def bucket_width(self) -> int:
+        """A key divided by this is its bucket."""
+        return -(-(1 << self.bits) // self.n_parts)
+
+    def deal(self, asker: int, hop: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[dict]:
+        """Split a tally into the messages of a hop, counted from 1: one for each teller that it touches."""
+        place = self.fan_out ** (self.n_hops - hop)
+        spans = keys // np.uint64(self.bucket_width * place)
+        for start, end in pairwise([*np.flatnonzero(starts_run(spans)).tolist(), len(keys)]):
+            teller = asker + (int(spans[start]) % self.fan_out - asker // place % self.fan_out) * place
+            yield _message(asker, teller, keys[start:end], counts[start:end])
 
 
 def draw_lots(docs: DataFrame) -> tuple[DataFrame, int]:
@@ -77,23 +99,33 @@ def draw_lots(docs: DataFrame) -> tuple[DataFrame, int]:
 
     A row gets a hash of itself as its ``lot``, so a retried task deals it to the same block. If its repeats would
     crowd that block, they are counted where they lie and go on as a few *lanes*, each of which has a lot of its own
-    and stands for ``n_copies`` rows. Only the hashes of such rows are collected: eight per block's worth of rows at
-    most.
+    and stands for ``n_copies`` rows. The hashes of such rows are a stored table. If it is too large to broadcast, the
+    repeats of all rows are counted instead, which gives the same result for one more shuffle.
     """
     lot, size = F.xxhash64("id", "text").alias("lot"), F.octet_length(text_or_empty())
     lanes_needed = F.ceil(F.sum(size + _ROW_BYTES) * _LANES_PER_BLOCK / _bytes_per_task(docs))
-    n_lanes = F.least(lanes_needed, F.count("*")).alias("n_lanes")
+    n_lanes, is_crowded = F.least(lanes_needed, F.count("*")).alias("n_lanes"), F.col("n_lanes") > 1
     lots = docs.groupBy(lot).agg(F.sum(size).alias("n_bytes"), n_lanes)
-    n_bytes, crowding = lots.selectExpr("coalesce(sum(n_bytes), 0)", "collect_list(if(n_lanes > 1, lot, NULL))").first()
+    sizes = stage(lots.groupBy(F.when(is_crowded, F.col("lot")).alias("lot")).agg(F.sum("n_bytes").alias("n_bytes")))
+    n_bytes, n_crowded = sizes.selectExpr("coalesce(sum(n_bytes), 0)", "count(lot)").first()
+
+    def in_lanes(rows: DataFrame) -> DataFrame:
+        repeats = rows.groupBy("id", "text").agg(F.count("*").alias("n_rows"), n_lanes)
+        n_parts = F.when(is_crowded, F.col("n_lanes")).otherwise(F.col("n_rows"))
+        return repeats.withColumn("lane", F.explode(F.sequence(F.lit(0), n_parts - 1))).select(
+            "id",
+            "text",
+            F.when(is_crowded, F.xxhash64("id", "text", "lane")).otherwise(lot).alias("lot"),
+            F.call_function("div", F.col("n_rows") + F.col("lane"), n_parts).cast("int").alias("n_copies"),
+        )
+
     singles = docs.select("id", "text", lot, F.lit(1).alias("n_copies"))
-    if not crowding:
+    if not n_crowded:
         return singles, n_bytes
-
-    crowded = F.broadcast(local_table(docs.sparkSession, [(own,) for own in crowding], "lot long"))
-    repeats = singles.join(crowded, "lot", "left_semi").groupBy("id", "text").agg(F.count("*").alias("n_rows"), n_lanes)
-    lanes = repeats.withColumn("lane", F.expr("explode(sequence(0, n_lanes - 1))")).selectExpr(
-        "id", "text", "xxhash64(id, text, lane) AS lot", "int((n_rows + lane) div n_lanes) AS n_copies"
-    )
+    if n_crowded > _MAX_BROADCAST_LOTS:
+        return in_lanes(docs), n_bytes
+    crowded = F.broadcast(sizes.select("lot").dropna())
+    lanes = in_lanes(singles.join(crowded, "lot", "left_semi"))
     return singles.join(crowded, "lot", "left_anti").unionByName(lanes), n_bytes
 
 
@@ -149,51 +181,89 @@ def map_with_counts(
 
     def ask(block: pa.Table) -> pa.Table:
         number, tallies = block["block"][0].as_py(), _tallies(block.to_batches(), keys_of)
-        asks = [space.deal(number, keys, counts * own_counts) for keys, counts in tallies]
-        return pa.Table.from_batches(asks, _ARROW_MESSAGE)
-
-    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            known = batch["key"].to_numpy().view(np.uint64), batch["count"].to_numpy()
-            yield space.deal(None, *_merge([known]))
-
-    def answer(bucket: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(list(_answers(bucket.to_pylist(), space, min_count)), _ARROW_MESSAGE)
+        return _as_table(one for keys, counts in tallies for one in space.deal(number, 1, keys, counts * own_counts))
 
     def finish(block: pa.Table, answers: pa.Table) -> pa.Table:
-        keys, counts = _merge([space.read(message) for message in answers.sort_by("bucket").to_pylist()])
-        index, count_or_zero = pd.Index(keys), np.append(counts, 0)
-
-        def count_of(wanted: np.ndarray) -> np.ndarray:
-            return count_or_zero[index.get_indexer(wanted)]
-
+        count_of = _lookup(_told(answers))
         return pa.Table.from_batches([describe(batch, count_of) for batch in small_batches(block.to_batches())])
 
     dealt = lots.select("id", "text", "n_copies", F.pmod("lot", F.lit(space.n_parts)).cast("int").alias("block"))
     copies = F.explode_outer(F.sequence(F.lit(1), "n_copies"))
     blocks = dealt.repartitionById(space.n_parts, "block").withColumn("copy", copies).select("id", "text", "block")
-    messages = blocks.groupBy("block").applyInArrow(ask, _MESSAGE)
-    if table is not None:
-        messages = messages.unionByName(table.mapInArrow(tell, _MESSAGE))
-    answers = messages.repartitionById(space.n_parts, "bucket").groupBy("bucket").applyInArrow(answer, _MESSAGE)
-    answers = answers.repartitionById(space.n_parts, "block")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
+    answers = _answers(blocks.groupBy("block").applyInArrow(ask, _MESSAGE), space, 1, table, min_count)
+    return blocks.groupBy("block").cogroup(answers).applyInArrow(finish, schema)
 
 
 def _bytes_per_task(docs: DataFrame) -> int:
     return int(docs.sparkSession.conf.get(TEXT_BYTES_PER_TASK_SETTING, str(DEFAULT_TEXT_BYTES_PER_TASK)))
 
 
-def _answers(messages: Sequence[dict], space: KeySpace, min_count: int) -> Iterator[dict]:
-    """For each message from a block, the bucket's totals of the keys in it."""
-    tallies = [space.read(message) for message in messages]
-    keys, totals = _merge(tallies)
-    index, totals = pd.Index(keys[totals >= min_count]), totals[totals >= min_count]
-    for message, (asked, _) in zip(messages, tallies, strict=True):
-        if message["block"] is not None:
-            places = index.get_indexer(asked)
-            if (found := places >= 0).any():
-                yield space.write(message["block"], message["bucket"], asked[found], totals[places[found]])
+def _answers(asks: DataFrame, space: KeySpace, hop: int, table: DataFrame | None, min_count: int) -> GroupedData:
+    """The totals of the keys in the messages of a hop, by asker. They come back by the way that the keys went."""
+
+    def pass_on(received: pa.Table) -> pa.Table:
+        return _as_table(space.deal(received["teller"][0].as_py(), hop + 1, *_merge(_read(received))))
+
+    def hand_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        return _replies(received, _read(received), _told(answers), min_count)
+
+    def add_up(received: pa.Table) -> pa.Table:
+        asked = _read(received)
+        return _replies(received, asked, _merge(asked), min_count)
+
+    def look_up(received: pa.Table, rows: pa.Table) -> pa.Table:
+        totals = rows["key"].to_numpy().view(np.uint64), rows["count"].to_numpy()
+        return _replies(received, _read(received), totals, min_count)
+
+    def by(name: str, rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(space.n_parts, name).groupBy(name)
+
+    tellers = by("teller", asks)
+    if hop < space.n_hops:
+        onward = _answers(tellers.applyInArrow(pass_on, _MESSAGE), space, hop + 1, table, min_count)
+        return by("asker", tellers.cogroup(onward).applyInArrow(hand_back, _MESSAGE))
+    if table is None:
+        return by("asker", tellers.applyInArrow(add_up, _MESSAGE))
+    buckets = by("bucket", table.selectExpr("key", "count", f"int(key div {space.bucket_width}) AS bucket"))
+    return by("asker", tellers.cogroup(buckets).applyInArrow(look_up, _MESSAGE))
+
+
+def _replies(received: pa.Table, asked: Sequence[Tally], totals: Tally, min_count: int) -> pa.Table:
+    """For each message that a teller received, those totals of its keys that reach ``min_count``."""
+    count_of, replies = _lookup(totals, min_count), []
+    for route, (keys, _) in zip(received.select(["asker", "teller"]).to_pylist(), asked, strict=True):
+        counts = count_of(keys)
+        if (found := counts > 0).any():
+            replies.append(_message(route["asker"], route["teller"], keys[found], counts[found]))
+    return _as_table(replies)
+
+
+def _lookup(totals: Tally, min_count: int = 1) -> CountOf:
+    keys, counts = totals
+    kept = counts >= min_count
+    index, count_or_zero = pd.Index(keys[kept]), np.append(counts[kept], 0)
+    return lambda wanted: count_or_zero[index.get_indexer(wanted)]
+
+
+def _told(answers: pa.Table) -> Tally:
+    """The totals in some answers. A block with several tallies may be told one total more than once."""
+    return _merge(_read(answers.sort_by("first_key")), np.maximum)
+
+
+def _message(asker: int, teller: int, keys: np.ndarray, counts: np.ndarray) -> dict:
+    steps = _pack(np.diff(keys, prepend=keys[0]))
+    return {"asker": asker, "teller": teller, "first_key": int(keys[0]), "steps": steps, "counts": _pack(counts)}
+
+
+def _read(messages: pa.Table) -> list[Tally]:
+    return [
+        (np.cumsum(_unpack(one["steps"])) + np.uint64(one["first_key"]), _unpack(one["counts"]).view(np.int64))
+        for one in messages.to_pylist()
+    ]
+
+
+def _as_table(messages: Iterable[dict]) -> pa.Table:
+    return pa.Table.from_pylist(list(messages), _ARROW_MESSAGE)
 
 
 def _tallies(batches: Iterable[pa.RecordBatch], keys_of: KeysOf) -> Iterator[Tally]:
@@ -222,15 +292,15 @@ def _gathered(arrays: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(pending)
 
 
-def _merge(tallies: Sequence[Tally]) -> Tally:
-    """Add tallies up."""
+def _merge(tallies: Sequence[Tally], combine: np.ufunc = np.add) -> Tally:
+    """Add tallies up, or ``combine`` the counts of each key in another way."""
     if not tallies:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
     keys, counts = map(np.concatenate, zip(*tallies, strict=True))
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], counts[order]
     firsts = np.flatnonzero(starts_run(keys))
-    return keys[firsts], np.add.reduceat(counts, firsts)
+    return keys[firsts], combine.reduceat(counts, firsts)
 
 
 def _pack(values: np.ndarray) -> bytes:

@@ -31,7 +31,7 @@ from pyspark.sql.types import StructType
 
 from ordersight.llm.arrays import GOLDEN, Lists, offsets_of, ranges, scramble, starts_run
 from ordersight.llm.components import connected_components
-from ordersight.llm.counts import CountOf, KeySpace, draw_lots, map_with_counts, part_count
+from ordersight.llm.counts import CountOf, KeySpace, draw_lots, map_with_counts
 from ordersight.llm.frames import (
     hash_bucket,
     join_salted,
@@ -174,7 +174,7 @@ def _profiles(texts: DataFrame, least: _Threshold, shingle_words: int) -> DataFr
     """The size of each set and, if its prefix reaches shingles that others have too, those in the global order."""
     lots, n_bytes = draw_lots(texts)
     # Counting needs only the leading bits of a hash: a collision overstates a count, and any one order is correct.
-    space = KeySpace(min(n_bytes.bit_length() + 12, 63), part_count(texts, n_bytes))
+    space = KeySpace.of_corpus(min(n_bytes.bit_length() + 12, 63), texts, n_bytes)
     spare_bits = 64 - space.bits
 
     def keys_of(batch: pa.RecordBatch) -> np.ndarray:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordersight.llm.arrays import GOLDEN, Lists
-from ordersight.llm.counts import CountOf, KeySpace, count_rows, draw_lots, map_with_counts, part_count
+from ordersight.llm.counts import CountOf, KeySpace, count_rows, draw_lots, map_with_counts
 from ordersight.llm.frames import freeing_shuffles, hash_bucket, stage
 from ordersight.llm.log_bilinear import Architecture, Trainer, branch_priors, log_probabilities
 from ordersight.llm.merging import merge_arrays
@@ -134,7 +134,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id"
 
     lots, n_bytes = draw_lots(texts)
     # A bucket holds its share of the vocabulary too, at about eight bytes a word.
-    space = KeySpace(_KEY_BITS, part_count(texts, max(n_bytes, 8 * model.n_distinct)))
+    space = KeySpace.of_corpus(_KEY_BITS, texts, max(n_bytes, 8 * model.n_distinct))
     schema = StructType([texts.schema["id"], *StructType.fromDDL(_SCORES)])
     scores = map_with_counts(lots, _keys_of, space, describe, schema, table=model.word_counts)
     return scores.withColumnRenamed("id", id_column)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import SparkSession
 
-from ordersight.llm.counts import TEXT_BYTES_PER_TASK_SETTING
+from ordersight.llm.counts import MAX_FAN_OUT_SETTING, TEXT_BYTES_PER_TASK_SETTING
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +16,8 @@ def session(spark) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_blocks(spark) -> SparkSession:
-    """A session in which a few hundred short texts fill a task."""
+    """A session in which a few hundred short texts fill a task, and counts take several hops."""
     own = spark.newSession()
     own.conf.set(TEXT_BYTES_PER_TASK_SETTING, 20_000)
+    own.conf.set(MAX_FAN_OUT_SETTING, 4)
     return own

@@ -40,15 +40,6 @@ def test_chunks_cover_all_texts_and_isolate_long_ones():
     assert list(chunks(texts)) == [slice(0, 2), slice(2, 3), slice(3, 5)]
 
 
-@settings(deadline=None, database=None)
-@given(st.dictionaries(st.integers(0, 2**63 - 1), st.integers(0, 2**62)), st.integers(1, 9))
-def test_a_tally_survives_being_dealt_to_buckets(tally, n_parts):
-    space, keys = counts.KeySpace(63, n_parts), sorted(tally)
-    messages = space.deal(0, np.array(keys, np.uint64), np.array([tally[key] for key in keys], np.int64))
-    read = [pair for message in messages.to_pylist() for pair in zip(*(part.tolist() for part in space.read(message)))]
-    assert read == sorted(tally.items())
-
-
 def test_counting_in_little_memory_loses_nothing(monkeypatch):
     monkeypatch.setattr(counts, "_KEYS_IN_MEMORY", 64)
     rng = random.Random(1)
