@@ -10,10 +10,10 @@
 4. A tile filters pairs of groups by size and prefix, expands the rest to their members and verifies those. It reports
    one row per linked set, never pairs, and connected components join the tiles' findings.
 
-Nothing is capped. Counting the links among ``m`` sets that are near copies of one another takes ``m ** 2`` comparisons;
-they are matrix products, spread over ``(m / cell_size) ** 2 / 2`` tiles. Components alone need far fewer. The cells of
-a large family first meet just their neighbours in a ring, and what that connects beyond the size of a cell is a *clan*.
-A link within a clan adds nothing, so at each shingle the largest clan then meets only the sets outside it.
+Nothing is capped. Comparing all ``m`` sets of a family of near copies would take ``(m / cell_size) ** 2 / 2`` tiles, so
+a large family first yields a *clan*, whose links among themselves are settled. At each shingle the largest clan then
+meets only the sets outside it. Where links are counted, a clan is a proven clique (:mod:`ordersight.llm.cliques`).
+Where components suffice, it is whatever gets connected when the family's cells meet their neighbours in a ring.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordersight.llm.arrays import GOLDEN, Lists, offsets_of, ranges, scramble, starts_run
+from ordersight.llm.cliques import clique_members
 from ordersight.llm.components import connected_components
 from ordersight.llm.counts import CountOf, KeySpace, draw_lots, map_with_counts
 from ordersight.llm.frames import (
@@ -83,7 +84,7 @@ class _Threshold:
         """The shorter prefix that suffices for partners which are at least as large."""
         return size * (self.bottom - self.top) // (self.bottom + self.top) + 1
 
-    def reached(self, common: np.ndarray, union: np.ndarray) -> np.ndarray:
+    def reached(self, common: np.ndarray | Column, union: np.ndarray | Column) -> np.ndarray | Column:
         return common * self.bottom >= union * self.top
 
 
@@ -108,8 +109,9 @@ def jaccard_join(
 
     Args:
         id_column: of any type that can be sorted.
-        count_links: without it there is no ``n_links``. The components are the same, and a large, well connected
-            family of near copies costs in proportion to its size.
+        count_links: without it there is no ``n_links``, and the components are the same. A large family then costs in
+            proportion to its size if it is well connected. With it, that holds for the members within about half the
+            allowed distance of the family's consensus, and each of the others is compared with the whole family.
         cell_size: about the most sets on one side of a tile. It bounds memory and never changes the result.
     """
     if not 0 < threshold <= 1 or shingle_words < 1 or cell_size < 1:
@@ -228,23 +230,38 @@ def _links(sets: DataFrame, least: _Threshold, cell_size: int, count_links: bool
         by_tile, schema = tiles.groupBy("low_cell", "high_cell"), "set_id long, parent long, n_partners long"
         return stage(by_tile.applyInArrow(lambda tile: _join_tile(tile, least), schema))
 
-    groups = stage(_placed_groups(sets.withColumn("clan", F.lit(None).cast(_CLAN)), cell_size))
+    clanless = sets.withColumn("clan", F.lit(None).cast(_CLAN))
+    groups = stage(_placed_groups(clanless, cell_size))
     crowded = groups.where(F.col("n_cells") > len(_RING))
-    if count_links or crowded.isEmpty():
-        return verified(_tiles(sets, _with_met_cells(groups)))
-    ring = F.array(*[_cell(F.col("lane") + step) for step in _RING])
-    ring_links = verified(_tiles(sets, crowded, ring))
-    sets = stage(_with_clans(sets, ring_links, cell_size))
-    return ring_links.union(verified(_tiles(sets, _with_met_cells(stage(_placed_groups(sets, cell_size))))))
+    if crowded.isEmpty():
+        return verified(_tiles(clanless, _with_met_cells(groups)))
+    if count_links:
+        settled = stage(_clique_links(sets, crowded, least, cell_size))
+        clans = settled.select("set_id", "clan")
+    else:
+        settled = verified(_tiles(clanless, crowded, F.array(*[_cell(F.col("lane") + step) for step in _RING])))
+        clans = _connected_clans(sets, settled, cell_size)
+    divided = F.concat("group_key", F.col("clan.root").cast("string").cast("binary"))
+    sets = stage(sets.join(clans, "set_id", "left").withColumn("group_key", F.coalesce(divided, "group_key")))
+    return settled.drop("clan").union(verified(_tiles(sets, _with_met_cells(stage(_placed_groups(sets, cell_size))))))
+
 
+def _clique_links(sets: DataFrame, groups: DataFrame, least: _Threshold, cell_size: int) -> DataFrame:
+    """The links within the large clique of each anchor of ``groups``, as a tile would report them, and its ``clan``."""
+    anchors = groups.select("group_key", "anchor", F.col("set_salts").alias("salts"))
+    families = join_salted(sets, anchors, ["group_key"]).select("anchor", "set_id", "n_docs", "n_shingles", "shared")
+    members = stage(clique_members(families, "anchor", least.reached).select("anchor", "set_id", "n_docs"))
+    clan = F.struct(F.count("*"), F.min("set_id")).cast(_CLAN).alias("clan")
+    cliques = with_group_totals(members, "anchor", clan, F.sum("n_docs").alias("all_docs"), spread_by=["set_id"])
+    large = cliques.where(F.col("clan.n_sets") > cell_size)
+    return large.selectExpr("set_id", "clan.root AS parent", "all_docs - n_docs AS n_partners", "clan")
 
-def _with_clans(sets: DataFrame, links: DataFrame, cell_size: int) -> DataFrame:
-    """Add the ``clan`` of the sets in large components of ``links``, and divide their groups by it."""
+
+def _connected_clans(sets: DataFrame, links: DataFrame, cell_size: int) -> DataFrame:
+    """The ``clan`` of each set in a large component of ``links``."""
     rooted = sets.join(_roots(links), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     sized = with_group_totals(rooted.select("set_id", "root"), "root", F.count("*").alias("n"), spread_by=["set_id"])
-    clans = sized.where(F.col("n") > cell_size).select("set_id", F.struct("n", "root").cast(_CLAN).alias("clan"))
-    divided = F.concat("group_key", F.col("clan.root").cast("string").cast("binary"))
-    return sets.join(clans, "set_id", "left").withColumn("group_key", F.coalesce(divided, "group_key"))
+    return sized.where(F.col("n") > cell_size).select("set_id", F.struct("n", "root").cast(_CLAN).alias("clan"))
 
 
 def _placed_groups(sets: DataFrame, cell_size: int) -> DataFrame:
@@ -310,6 +327,7 @@ def _tiles(sets: DataFrame, groups: DataFrame, met_cells: Column | str = "met_ce
     members = members.withColumn("lane", hash_bucket(F.col("n_lanes"), "set_key")).select(
         _cell(F.col("lane")).alias("cell"),
         F.explode(met_cells).alias("other_cell"),
+        F.coalesce("clan.root", "set_id").alias("kin"),
         *("set_id", "group_key", "n_docs", "n_shingles", "n_prefix", "n_leading", "shared"),
     )
     tile = {"low_cell": F.least("cell", "other_cell"), "high_cell": F.greatest("cell", "other_cell")}
@@ -340,8 +358,8 @@ def _join_tile(tile: pa.Table, least: _Threshold) -> pa.Table:
 def _candidates(
     sets: pa.Table, shared: list[np.ndarray], left: np.ndarray, right: np.ndarray, least: _Threshold
 ) -> np.ndarray:
-    """Filter the pairs of groups by size and prefix, and expand the result to the members ``left`` by ``right``."""
-    size, n_prefix, n_leading = (sets[name].to_numpy() for name in ("n_shingles", "n_prefix", "n_leading"))
+    """Filter pairs of groups by size and prefix, and expand them to the unsettled pairs of ``left`` by ``right``."""
+    size, n_prefix, n_leading, kin = (sets[name].to_numpy() for name in ("n_shingles", "n_prefix", "n_leading", "kin"))
     group = pd.factorize(sets["group_key"].to_numpy())[0]
 
     def may_link(smaller: np.ndarray, larger: np.ndarray) -> np.ndarray:
@@ -353,7 +371,7 @@ def _candidates(
     _, left_heads, left_group = np.unique(group[left], return_index=True, return_inverse=True)
     _, right_heads, right_group = np.unique(group[right], return_index=True, return_inverse=True)
     group_pairs = may_link(left[left_heads], right[right_heads]) | may_link(right[right_heads], left[left_heads]).T
-    return group_pairs[left_group][:, right_group] & (left[:, None] != right)
+    return group_pairs[left_group][:, right_group] & (kin[left, None] != kin[right])
 
 
 def _overlaps(left: Lists, right: Lists) -> np.ndarray:

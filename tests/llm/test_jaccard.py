@@ -23,12 +23,15 @@ def brute_force(rows, threshold="0.8", width=5):
         [j for j, b in enumerate(sets) if i != j and a and (n := len(a & b)) >= least * (len(a) + len(b) - n)]
         for i, a in enumerate(sets)
     ]
+    components = {}
     for i, (doc_id, _) in enumerate(rows):
-        reached, frontier = {i}, {i}
-        while frontier := {j for node in frontier for j in links[node]} - reached:
-            reached |= frontier
-        ids = [rows[j][0] for j in reached if rows[j][0] is not None]
-        yield doc_id, len(sets[i]), min(ids, default=None), len(links[i])
+        if i not in components:
+            reached, frontier = {i}, {i}
+            while frontier := {j for node in frontier for j in links[node]} - reached:
+                reached |= frontier
+            ids = [rows[j][0] for j in reached if rows[j][0] is not None]
+            components |= dict.fromkeys(reached, min(ids, default=None))
+        yield doc_id, len(sets[i]), components[i], len(links[i])
 
 
 def numbered(prefix: str, start: int, end: int) -> str:
@@ -88,11 +91,27 @@ def test_components_are_the_same_without_counting_links(session, tiled, threshol
     assert len(tiled) == 2
 
 
-def test_a_large_family_is_connected_without_comparing_all_its_members(session, tiled):
-    # Made-up edits of two words each, which other members share, so that no two members collapse into one set.
-    def edited(*places: int) -> str:
-        return " ".join("x" if place in places else f"w{place}" for place in range(300))
+def edited(*places: int) -> str:
+    """A made-up edit of a text. Other members of its family share each change, so no two collapse into one set."""
+    return " ".join("x" if place in places else f"w{place}" for place in range(300))
+
+
+def test_links_are_counted_in_proportion_to_the_size_of_a_family(session, tiled):
+    family = [edited(*places) for places in combinations(range(5, 290, 6), 2)]
+    random.Random(4).shuffle(family)
+    # Each of these links to the members with whose edits its own overlap.
+    fringe = [edited(*range(first, first + 30, 6)) for first in (5, 11, 101)]
+    n_rows = []
+    for size in (200, 800):
+        rows = list(enumerate([*family[:size], *family[:7], *fringe]))
+        expected = list(brute_force(rows))
+        assert all(0 < n_links < size for *_, n_links in expected[-3:])
+        assert_rows(jaccard_join(documents(session, rows), cell_size=16), expected)
+        n_rows.append(tiled.pop())
+    assert not tiled and n_rows[1] < min(4.5 * n_rows[0], 2 * 800)
+
 
+def test_a_large_family_is_connected_without_comparing_all_its_members(session, tiled):
     family = [edited(*places) for places in combinations(range(5, 290, 6), 2)]
     # The first of these links to one member only, and the second to none.
     outsiders = [f"{edited(5, 11)} {numbered(name, 0, size)}" for name, size in (("near", 74), ("far", 75))]
