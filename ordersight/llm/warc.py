@@ -54,11 +54,20 @@ def header_field(header: Column | str, name: str) -> Column:
 def write_warc_files(records: DataFrame, path: str, compression: str = "gzip") -> None:
     """Write the non-null values of ``record`` byte for byte into a new folder, one WARC file per partition.
 
-    A compressed file is a single gzip stream, so it is read from its beginning.
+    ``compression`` is ``gzip`` or ``none``. Each record is a gzip member of its own, so a reader that knows its offset
+    can seek to it. Spark names the files ``part-*.txt`` either way.
     """
-    # The text writer passes bytes through unchecked, and itself adds the line end that closes a record.
-    body = F.substring("record", F.lit(1), F.length("record") - 2).cast("string")
-    records.where(F.isnotnull("record")).select(body).write.text(path, compression=compression, lineSep="\r\n")
+
+    def members(plain: pa.Array) -> pa.Array:
+        return pa.array(map(_gzip_member, plain.to_pylist()), pa.binary())
+
+    forms = {"gzip": (F.arrow_udf(members, "binary")("record"), "\0"), "none": (F.col("record"), "\r\n")}
+    if compression not in forms:
+        raise ValueError("compression must be gzip or none.")
+    stored, ending = forms[compression]
+    # The text writer passes bytes through unchecked, and itself adds the ending that all stored records have.
+    body = let(stored, lambda data: F.substring(data, F.lit(1), F.length(data) - len(ending))).cast("string")
+    records.where(F.isnotnull("record")).select(body).write.text(path, compression="none", lineSep=ending)
 
 
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
@@ -76,6 +85,12 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).select("path", "content").mapInArrow(split, "record binary")
 
 
+def _gzip_member(record: bytes) -> bytes:
+    """A member ends in the highest byte of its size. From 16 MiB on that is not 0, so an empty member follows."""
+    member = gzip.compress(record, compresslevel=6, mtime=0)
+    return member + gzip.compress(b"", mtime=0) if member[-1] else member
+
+
 def _records(name: str, content: pa.Buffer) -> Iterator[bytes]:
     """Split a file by the stated lengths, since a payload may hold anything, even other records."""
     stream = io.BufferedReader(pa.BufferReader(content))

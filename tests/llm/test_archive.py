@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import zlib
 from collections import Counter
 
 import pyarrow as pa
@@ -90,6 +91,22 @@ def test_foreign_files_survive_the_archive_byte_for_byte(session, tmp_path):
     assert sorted(bytes(row.record) for row in found) == sorted(records)
 
 
+def test_a_reader_can_seek_to_any_record_of_a_compressed_file(session, tmp_path):
+    records = [foreign_record(payload) for payload in (b"first", bytes(1 << 24), b"", bytes(range(256)))]
+    table = local_table(session, [(record,) for record in [*records, None]], "record binary").coalesce(1)
+    for compression in ("gzip", "none"):
+        write_warc_files(table, str(tmp_path / compression), compression)
+        assert [bytes(row.record) for row in read_warc_files(session, str(tmp_path / compression)).collect()] == records
+
+    (file,) = (tmp_path / "gzip").glob("part-*")
+    stored, offset = file.read_bytes(), 0
+    for record in [*records[:2], b"", *records[2:]]:
+        reader = zlib.decompressobj(wbits=31)
+        assert reader.decompress(stored[offset:]) == record and reader.eof
+        offset = len(stored) - len(reader.unused_data)
+    assert offset == len(stored)
+
+
 def test_damage_is_noticed(session, archive, tmp_path):
     # Deliberately corrupted copies.
     for table in ("headers", "payloads"):
