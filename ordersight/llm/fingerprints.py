@@ -75,7 +75,10 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
 
 def count_entropies(docs: DataFrame) -> np.ndarray:
-    """How many windows of all texts have each level of entropy, to fingerprint a corpus that is not prose."""
+    """How many windows of all whole texts have each level of entropy, which says what is rare in this corpus.
+
+    Null texts and those under 64 bytes have no window, repeated rows count each time, and other columns are ignored.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros_like(_LEVELS)

@@ -15,6 +15,7 @@ from ordersight.llm.splitting_tree import deal_slots, hypergeometric
 from ordersight.sources.storage import local_table
 from tests.comparison import assert_rows, physical_plan
 from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of
+from tests.llm.mix_by_hand import mix_by_hand
 
 SMALL_SHARDS = {"block_size": 40, "blocks_per_shard": 50}
 
@@ -75,6 +76,13 @@ def test_each_source_comes_near_its_target_by_whole_documents(docs):
     assert_rows(plan_mix(docs.repartition(5), cycled_weights(5, 2, 1), **SMALL_SHARDS).draws, draws)
 
 
+def test_every_draw_has_the_shard_and_position_of_a_mix_made_by_hand(docs):
+    mix = plan_mix(docs, cycled_weights(5, 2, 1), seed=7, **SMALL_SHARDS)
+    expected = list(mix_by_hand([row.asDict() for row in docs.collect()], (5, 2, 1), seed=7, **SMALL_SHARDS))
+    assert mix.n_shards > 4
+    assert_rows(mix.draws.select("doc_id", "source", "size", "epoch", "shard", "position"), expected)
+
+
 def test_mixed_rows_are_the_drawn_documents_in_shard_order(docs):
     mix = plan_mix(docs, F.pow("source_size", 0.5), **SMALL_SHARDS)
     mixed = mixed_rows(docs, mix)
