@@ -31,15 +31,19 @@ class Spread:
         return F.coalesce(*hot, F.lit(1))
 
 
+def is_broadcastable(table: DataFrame) -> bool:
+    """Whether a stored table is small enough for Spark to broadcast it of its own accord."""
+    return planned_bytes(table) <= table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def plan_spread(source: DataFrame, key: str, by: str, dimension: DataFrame) -> Spread | None:
     """Find the hot values of ``source[key]`` in one pass of fixed memory. They decide only how even the tasks are.
 
     A stored ``dimension`` that is small enough for Spark to broadcast needs no spread, and costs no pass.
     """
-    spark = source.sparkSession
-    settings = spark._jsparkSession.sessionState().conf()
-    if planned_bytes(dimension) <= settings.autoBroadcastJoinThreshold():
+    if is_broadcastable(dimension):
         return None
+    settings = source.sparkSession._jsparkSession.sessionState().conf()
     all_lanes = math.ceil(settings.defaultNumShufflePartitions() / _LANE_SHARE)
     n_keys = min(all_lanes, _MAX_HOT_KEYS)
     commonest, n_rows = source.selectExpr(f"approx_top_k({key}, {n_keys}, {8 * n_keys})", "count(*)").first()

@@ -14,7 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordersight.operators.joins import lookup
+from ordersight.operators.joins import is_broadcastable, lookup
 from ordersight.operators.ordering import MAX_SLICES, SLICE, with_slices
 from ordersight.sources.storage import materialize
 
@@ -82,11 +82,14 @@ def _narrow(
     ranges = _with_positions(ranged.groupBy(*groups, SLICE).agg(F.sum("weight").alias("weight")), groups, SLICE)
     holds_wanted = reduce(or_, [_covers(position) for fraction in fractions for position in _neighbours(fraction)])
     # A hash serves as the join key of groups that may have null names. A collision only keeps a range too many.
-    group_key = F.xxhash64(*groups).alias("group_key")
-    kept = materialize(ranges.where(holds_wanted).groupBy(group_key).agg(F.collect_set(SLICE).alias("kept_ranges")))
+    range_key = F.xxhash64(*groups, SLICE).alias("range_key")
+    kept = materialize(ranges.where(holds_wanted).select(range_key, F.lit(True).alias("is_kept")).distinct())
+    if not is_broadcastable(kept):
+        # The join then shuffles by range, and all ties of a common value would meet in one task.
+        ranged = ranged.groupBy(*groups, SLICE, "value").agg(F.sum("weight").alias("weight"))
     return (
-        lookup(ranged.select("*", group_key), kept, "group_key")
-        .groupBy(*groups, SLICE, F.when(F.array_contains("kept_ranges", F.col(SLICE)), F.col("value")))
+        lookup(ranged.select("*", range_key), kept, "range_key")
+        .groupBy(*groups, SLICE, F.when(F.col("is_kept"), F.col("value")))
         .agg(F.min("value").alias("value"), F.sum("weight").alias("weight"))
         .select(*groups, "value", "weight")
     )

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from ordersight.operators import quantiles
 from ordersight.operators.facts import order_facts
 from ordersight.operators.joins import lookup
 from ordersight.operators.ordering import SLICE, highest_first, nulls_last, running_totals, with_rank, with_slices
+from ordersight.operators.scorecards import scorecard, shared_attribution
 from ordersight.session import DEFAULT_SETTINGS
 from ordersight.sources.schemas import SCHEMAS
 from ordersight.sources.storage import local_table, materialize
@@ -160,13 +162,47 @@ def shuffle_sizes(node) -> list[list[int]]:
     return [sizes for place in range(children.size()) for sizes in shuffle_sizes(children.apply(place))]
 
 
-def test_the_fact_joins_stay_even_with_a_third_of_the_keys_hot_and_a_third_null(spark):
-    session = spark.newSession()
+@pytest.fixture(scope="module")
+def session(spark):
+    """A session that broadcasts nothing and has Spark's own adaptive settings."""
+    plain = spark.newSession()
     for setting in (name for name in DEFAULT_SETTINGS if name.startswith("spark.sql.adaptive")):
-        session.conf.unset(setting)
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.shuffle.partitions", "16")
+        plain.conf.unset(setting)
+    plain.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plain.conf.set("spark.sql.shuffle.partitions", "16")
+    return plain
+
+
+def unevenness(executed) -> float:
+    """The largest partition of any shuffle, against the average one of the largest shuffle."""
+    shuffles = shuffle_sizes(executed._jdf.queryExecution().executedPlan())
+    return max(map(max, shuffles)) / max(map(np.mean, shuffles))
+
+
+def test_scorecards_stay_even_if_one_order_has_a_third_of_the_lines(session):
+    lines = "string(if(id % 3 = 0, 0, id)) AS order_id", "md5(string(id)) AS seller_id", "1.0D AS price"
+    items = materialize(session.range(30_000, numPartitions=2).selectExpr(*lines))
+    outcomes = "id % 2 = 0 AS bad_review", "false AS is_late", "false AS is_canceled_or_unavailable"
+    orders = "string(id) AS order_id", "timestamp_ntz'2023-01-01' AS order_purchase_timestamp", *outcomes
+    facts = materialize(session.range(30_000, numPartitions=2).selectExpr(*orders))
+
+    cards, shares = scorecard(items, facts, "seller_id"), shared_attribution(items, facts)
+    assert Counter((row.n_orders, row.bad_review_count) for row in cards.collect()) == {(1, 1): 20_000, (1, 0): 10_000}
+    assert Counter(row.bad_share for row in shares.collect()) == {0.0001: 10_000, 1.0: 10_000, 0.0: 10_000}
+    assert unevenness(cards) < 1.8 and unevenness(shares) < 1.8
+
+
+def test_narrowing_stays_even_for_one_group_of_which_a_third_is_one_value(session):
+    columns = "'only' AS measure", "double(if(id % 3 = 0, 0, id)) AS value", "1 AS weight"
+    points = materialize(session.range(60_000, numPartitions=2).selectExpr(*columns))
+    narrowed = quantiles._narrow(points, ["measure"], [Fraction(1, 2)], 60_000, 400)
+    left = narrowed.collect()
+    median = np.median(np.repeat([row.value for row in left], [row.weight for row in left]))
+    assert median == np.median([number if number % 3 else 0 for number in range(60_000)])
+    assert len(left) < 2_000 and unevenness(narrowed) < 2
+
 
+def test_the_fact_joins_stay_even_with_a_third_of_the_keys_hot_and_a_third_null(session):
     def table(name: str, n_rows: int, **values: str):
         kinds = SCHEMAS[name]
         columns = [f"CAST({values.get(column, 'NULL')} AS {kind}) AS {column}" for column, kind in kinds.items()]
