@@ -58,8 +58,11 @@ class Marketplace:
         return self
 
     def stamp(self, *names: str) -> str:
-        """A digest that changes whenever the files of these tables do; each time, if a table is not made of files."""
-        marks = [sorted(self[name].inputFiles()) or uuid.uuid4() for name in names if name in self._frames]
+        """A digest that changes whenever the files of these tables do; each time, if a table is not made of files.
+
+        A table opened before a file was added lacks its rows, so it does not share the digest of one opened after.
+        """
+        marks = [sorted(self[name].inputFiles()) or uuid.uuid4() for name in names]
         if paths := [table_path(self.folder, name) for name in names if name not in self._frames]:
             files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
             marks.append(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])

@@ -33,6 +33,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly in a folder, and none if it does not exist."""
+    file_system, location = _resolve(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with its scheme and from the root, so that it means the same to a catalog or to another machine."""
     file_system, location = _resolve(spark, path)

@@ -2,5 +2,6 @@
 
 No row is ever dropped for being late, so there are no watermarks. Each job keeps its checkpoint, its sorted copies of
 the static tables and its results in one folder. A micro-batch looks up only its own keys in them, and writes the table
-versions that carry its number, so a replayed batch changes nothing.
+versions that carry its number, so a replayed batch changes nothing. A start on changed static tables brings the
+copies, and the counts that rest on them, up to date.
 """

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordersight.sources.marketplace import MissingInputError
 from ordersight.sources.schemas import SCHEMAS, TEXT_TIMES, ddl
-from ordersight.sources.storage import exists, scratch_folder, scratch_scope
+from ordersight.sources.storage import exists, names_in, scratch_folder, scratch_scope
 
 
 def read_table_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
@@ -21,10 +21,21 @@ def read_table_stream(spark: SparkSession, folder: str, table: str, files_per_ba
     return spark.readStream.schema(ddl(columns)).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def checkpoint_path(folder: str) -> str:
+    """Where Spark keeps the progress and the state of the streaming job in ``folder``."""
+    return f"{folder}/checkpoint"
+
+
+def finished_batches(spark: SparkSession, folder: str) -> int:
+    """The number of batches that Spark will not hand to the job in ``folder`` again."""
+    commits = names_in(spark, f"{checkpoint_path(folder)}/commits")
+    return max((int(name) + 1 for name in commits if name.isdecimal()), default=0)
+
+
 def checkpointed_writer(stream: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:
     """A writer that looks for new rows every ``interval``, or without one stops when it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
+    return stream.writeStream.option("checkpointLocation", checkpoint_path(folder)).trigger(**trigger)
 
 
 def for_each_batch(

@@ -10,17 +10,15 @@ from ordersight.operators.segments import THIN_MONTH_ORDERS
 from ordersight.sources.keyed_table import KeyedTable
 from ordersight.sources.marketplace import Marketplace
 from ordersight.sources.sorted_tables import Keys, sorted_copy
-from ordersight.sources.storage import local_table
+from ordersight.streaming.editions import Edition
 from ordersight.streaming.micro_batches import for_each_batch
 from ordersight.streaming.review_ledger import ReviewLedger
 
-_SCHEMA = "purchase_month string, n_orders bigint, n_bad bigint, bad_review_rate double, is_reportable boolean"
-
 
 class MonthlyTrendStream:
     """Reviewed orders and bad reviews by month of purchase. Reviews of unknown or undated orders do not count.
 
-    The orders are those of the first start: a review can be taken back only from the month that it was added to.
+    A start on changed orders counts the months anew, so a review that came before its order counts from then on.
     """
 
     source = "order_reviews"
@@ -29,11 +27,12 @@ class MonthlyTrendStream:
         spark, orders = market.spark, market["market_orders"]
         self.folder = folder
         self.thin_month_orders = thin_month_orders
-        self.months = KeyedTable(spark, f"{folder}/monthly_trend", "purchase_month")
-        self.months.begin(local_table(spark, [], _SCHEMA))
+        edition = Edition(market, folder, "market_orders")
+        self.months = KeyedTable(spark, f"{edition.path}/monthly_trend", "purchase_month")
         months = orders.select("order_id", year_month(F.col(PURCHASED)).alias("purchase_month"))
-        self.order_months = sorted_copy(f"{folder}/order_months", "order_id", orders, months.dropna)
+        self.order_months = sorted_copy(f"{edition.path}/order_months", "order_id", orders, months.dropna)
         self.ledger = ReviewLedger(orders, folder)
+        edition.ensure_counted(self._recount)
 
     def start(self, reviews: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Begin or resume on a stream of reviews."""
@@ -46,11 +45,16 @@ class MonthlyTrendStream:
     def apply(self, corrections: DataFrame, version: int) -> None:
         """Add one micro-batch's corrections to the months."""
         dated = corrections.join(self.order_months.around(Keys(corrections, "order_id")), "order_id")
-        so_far = self.months.read(version - 1).select("purchase_month", "n_orders", "n_bad")
+        so_far = self.months.read(version - 1).select("purchase_month", F.col("n_orders").alias("n_reviewed"), "n_bad")
+        self._store_totals(so_far.unionByName(dated.drop("order_id")), version)
+
+    def _recount(self, version: int) -> None:
+        self._store_totals(self.ledger.standing(version).join(self.order_months.rows, "order_id"), version)
+
+    def _store_totals(self, counts: DataFrame, version: int) -> None:
         months = (
-            so_far.union(dated.select("purchase_month", "n_reviewed", "n_bad"))
-            .groupBy("purchase_month")
-            .agg(F.sum("n_orders").alias("n_orders"), F.sum("n_bad").alias("n_bad"))
+            counts.groupBy("purchase_month")
+            .agg(F.sum("n_reviewed").alias("n_orders"), F.sum("n_bad").alias("n_bad"))
             .where("n_orders > 0")
         )
         verdicts = {

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ordersight.functions import outcomes
-from ordersight.sources.storage import commit_note, is_committed, mark_committed
+from ordersight.sources.storage import commit_note, is_committed, local_table, mark_committed
+from ordersight.streaming.micro_batches import checkpoint_path
 
+EXPECTED_ORDERS_SETTING = "spark.ordersight.expectedOrders"
 # Handing an entry to Python costs milliseconds whatever it holds, so orders share their entries, which are *cells*.
 ORDERS_PER_CELL = 256
 
@@ -26,14 +28,24 @@ _CORRECTIONS = "order_id string, n_reviewed bigint, n_bad bigint"
 class ReviewLedger:
     """The outcome of the last review of every order, known or not, for the streaming job in ``folder``.
 
-    The first start chooses the number of cells from the number of ``orders``, and later ones keep it.
+    The first start chooses the number of cells, and later ones keep it. It goes by the number of ``orders``, or by
+    ``spark.ordersight.expectedOrders`` if that is more, which is how a young marketplace leaves room to grow.
     """
 
     def __init__(self, orders: DataFrame, folder: str):
         spark, path = orders.sparkSession, f"{folder}/review_ledger"
         if not is_committed(spark, path):
-            mark_committed(spark, path, {"n_cells": math.ceil(orders.count() / ORDERS_PER_CELL) or 1})
+            n_orders = max(orders.count(), int(spark.conf.get(EXPECTED_ORDERS_SETTING, "0")), 1)
+            mark_committed(spark, path, {"n_cells": math.ceil(n_orders / ORDERS_PER_CELL)})
         self.n_cells = commit_note(spark, path)["n_cells"]
+        self._spark, self._checkpoint = spark, checkpoint_path(folder)
+
+    def standing(self, n_batches: int) -> DataFrame:
+        """Per order, the sum of the corrections of the first ``n_batches``, read from the state that they left."""
+        if not n_batches:
+            return local_table(self._spark, [], _CORRECTIONS)
+        cells = self._spark.read.load(self._checkpoint, "statestore", batchId=n_batches - 1)
+        return cells.select("value.groupState.*").selectExpr("inline(arrays_zip(order_id, n_reviewed, n_bad))")
 
     def corrections(self, reviews: DataFrame) -> DataFrame:
         """A stream of what each batch of ``reviews`` changes in an order's ``n_reviewed`` and ``n_bad``: -1, 0 or 1."""

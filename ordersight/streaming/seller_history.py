@@ -12,10 +12,11 @@ from ordersight.operators import history, rollups
 from ordersight.operators.ordering import running_totals
 from ordersight.session import run_concurrently
 from ordersight.sources.keyed_table import KeyedTable
-from ordersight.sources.marketplace import Marketplace
+from ordersight.sources.marketplace import Marketplace, MissingInputError
 from ordersight.sources.schemas import ddl
 from ordersight.sources.sorted_tables import Keys, sorted_copy
 from ordersight.sources.storage import local_table, materialize
+from ordersight.streaming.editions import Edition
 from ordersight.streaming.micro_batches import for_each_batch
 
 SELLER = "primary_seller_id"
@@ -25,6 +26,7 @@ ORDERS_PER_LANE = 100_000
 # What an order, or all orders of a month, add to a history.
 _TERMS = dict.fromkeys(["n", "bad_sum", "late_n", "late_sum"], "bigint")
 _PLACE = "struct<undated: boolean, time: timestamp_ntz, order_id: string>"
+_PURCHASE_COLUMNS = {"order_id": "string", "place": _PLACE, "is_late": "boolean"}
 _ORDER_COLUMNS = {"lane": "string", SELLER: "string", "place": _PLACE, **_TERMS}
 _MONTH_COLUMNS = {"month": "string", "last": _PLACE, **_TERMS}
 _TOTALS_COLUMNS = {SELLER: "string", "months": f"array<struct<{ddl(_MONTH_COLUMNS)}>>"}
@@ -37,7 +39,10 @@ class SellerHistoryStream:
     Each seller has stored totals by month, with the last order of that month. The months that end before all of a
     seller's arrivals open the count by their totals, so an order that arrives in time order reads no earlier one.
     A late order belongs in the history of the later purchases. It reopens the months from its own on, whose orders
-    are read again; those after it are updated. Order lines and reviews are those of the first start.
+    are read again; those after it are updated.
+
+    Every arrival is remembered, reviewed or not. A start on changed order lines or reviews counts the history anew
+    from those, so an order enters it once its review is there, and leaves it if the score is withdrawn.
     """
 
     source = "market_orders"
@@ -45,14 +50,15 @@ class SellerHistoryStream:
     def __init__(self, market: Marketplace, folder: str):
         spark, reviews = market.require("order_items", "order_reviews").spark, market["order_reviews"]
         self.folder = folder
-        self.history = KeyedTable(spark, f"{folder}/seller_history", "order_id")
-        self.totals = KeyedTable(spark, f"{folder}/monthly_totals", SELLER)
-        self.orders = KeyedTable(spark, f"{folder}/arrived_orders", "lane", insert_only=True)
-        layouts = {self.history: _HISTORY_COLUMNS, self.totals: _TOTALS_COLUMNS, self.orders: _ORDER_COLUMNS}
-        for table, columns in layouts.items():
-            table.begin(local_table(spark, [], ddl(columns)), like=reviews)
+        self.purchases = KeyedTable(spark, f"{folder}/purchases", "order_id", insert_only=True)
+        self.purchases.begin(local_table(spark, [], ddl(_PURCHASE_COLUMNS)))
+        edition = Edition(market, folder, "order_items", "order_reviews")
+        self.history = KeyedTable(spark, f"{edition.path}/seller_history", "order_id")
+        self.totals = KeyedTable(spark, f"{edition.path}/monthly_totals", SELLER)
+        self.orders = KeyedTable(spark, f"{edition.path}/arrived_orders", "lane", insert_only=True)
         build = partial(_reviewed_sales, market)
-        self.reviewed_sales = sorted_copy(f"{folder}/reviewed_sales", "order_id", reviews, build)
+        self.reviewed_sales = sorted_copy(f"{edition.path}/reviewed_sales", "order_id", reviews, build)
+        edition.ensure_counted(self._recount)
 
     def start(self, orders: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Begin or resume on a stream of orders."""
@@ -74,9 +80,10 @@ class SellerHistoryStream:
         n_stored = F.aggregate("months.n", F.lit(0).cast("bigint"), lambda so_far, n: so_far + n).alias("n_stored")
         months = materialize(known.select(SELLER, "earliest", n_stored, F.inline("months")))
 
-        counted = materialize(self._recounted(arrived, months, version))
+        counted = materialize(self._with_counts(arrived, months, version))
         lane = _lane(_month(), F.pmod(F.xxhash64("order_id"), _last_lane("seller_n") + 1))
         upserts = {
+            self.purchases: purchases,
             self.orders: counted.where("arrivals = 1").withColumn("lane", lane).select(*_ORDER_COLUMNS),
             self.totals: _monthly_totals(arrived, months),
             self.history: counted.select(*_HISTORY_COLUMNS),
@@ -84,7 +91,18 @@ class SellerHistoryStream:
         writes = {table: partial(table.upsert, rows, version) for table, rows in upserts.items()}
         run_concurrently(purchases.sparkSession, writes)
 
-    def _recounted(self, arrived: DataFrame, months: DataFrame, version: int) -> DataFrame:
+    def _recount(self, version: int) -> None:
+        """Begin with empty tables, and take in all remembered arrivals as if the last finished batch had held them."""
+        if self.purchases.latest_version() < version:
+            raise MissingInputError(f"Missing input: {self.purchases.path} lacks batches; start in a new folder")
+        layouts = {self.history: _HISTORY_COLUMNS, self.totals: _TOTALS_COLUMNS, self.orders: _ORDER_COLUMNS}
+        for table, columns in layouts.items():
+            no_rows = local_table(table.spark, [], ddl(columns))
+            table.replace(no_rows, max(version - 1, 0), self.reviewed_sales.n_buckets)
+        if version:
+            self.apply(self.purchases.read(version), version)
+
+    def _with_counts(self, arrived: DataFrame, months: DataFrame, version: int) -> DataFrame:
         """The arrivals, and the stored orders that come after one of their seller's, with their new counts."""
         is_closed = F.col("last") < F.col("earliest")
         openings = months.where(is_closed).select(SELLER, *_TERMS)

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,8 +11,9 @@ from ordersight.operators.joins import lookup, plan_spread
 from ordersight.operators.scorecards import entity_orders
 from ordersight.sources.keyed_table import KeyedTable
 from ordersight.sources.marketplace import Marketplace
-from ordersight.sources.sorted_tables import Keys, sorted_copy
-from ordersight.sources.storage import local_table, materialize
+from ordersight.sources.sorted_tables import Keys, bucket_count, sorted_copy
+from ordersight.sources.storage import materialize
+from ordersight.streaming.editions import Edition
 from ordersight.streaming.micro_batches import for_each_batch
 from ordersight.streaming.review_ledger import ReviewLedger
 
@@ -20,7 +21,7 @@ _COUNTS = ("n_reviewed", "n_bad")
 
 
 class SellerRiskStream:
-    """Review counts per seller and over all known orders. The orders and their sellers are those of the first start.
+    """Review counts per seller and over all known orders. A start on changed orders or lines counts them anew.
 
     A batch reads and upserts only the sellers it touches. The overall rate moves every seller's smoothed rate with
     every review, so that rate is worked out when the table is read.
@@ -33,14 +34,12 @@ class SellerRiskStream:
         orders, items = market["market_orders"], market["order_items"]
         self.folder = folder
         self.strength = strength
-        self.overall = KeyedTable(spark, f"{folder}/overall", "scope")
-        self.sellers = KeyedTable(spark, f"{folder}/sellers", "seller_id")
-        self.overall.begin(local_table(spark, [("all", 0, 0)], "scope string, n_reviewed bigint, n_bad bigint"))
-        no_reviews = [F.lit(0).cast("bigint").alias(name) for name in _COUNTS]
-        volumes = entity_orders(items, "seller_id").groupBy("seller_id").agg(F.count("*").alias("n_orders"))
-        self.sellers.begin(volumes.select("*", *no_reviews), like=orders)
-        self.credits = sorted_copy(f"{folder}/credits", "order_id", orders, partial(_credits, orders, items))
+        edition = Edition(market, folder, "market_orders", "order_items")
+        self.overall = KeyedTable(spark, f"{edition.path}/overall", "scope")
+        self.sellers = KeyedTable(spark, f"{edition.path}/sellers", "seller_id")
+        self.credits = sorted_copy(f"{edition.path}/credits", "order_id", orders, partial(_credits, orders, items))
         self.ledger = ReviewLedger(orders, folder)
+        edition.ensure_counted(partial(self._recount, orders, items))
 
     def start(self, reviews: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Begin or resume on a stream of reviews."""
@@ -56,18 +55,28 @@ class SellerRiskStream:
 
     def apply(self, corrections: DataFrame, version: int) -> None:
         """Add one micro-batch's corrections to the overall counts and, last, to the sellers'."""
-        sums = [total(name).alias(name) for name in _COUNTS]
         credited = corrections.join(self.credits.around(Keys(corrections, "order_id")), "order_id")
-        changes = materialize(credited.groupBy("seller_id").agg(*sums))
+        changes = materialize(credited.groupBy("seller_id").agg(*_sums()))
 
         overall = self.overall.read(version - 1).union(changes.where("seller_id IS NULL"))
-        self.overall.replace(overall.agg(F.lit("all").alias("scope"), *sums), version)
+        self.overall.replace(overall.agg(F.lit("all").alias("scope"), *_sums()), version)
 
         touched = self.sellers.read(version - 1, Keys(changes, "seller_id"))
         updated = touched.join(changes.select("seller_id", F.struct(*_COUNTS).alias("change")), "seller_id")
         updated = updated.withColumns({name: F.col(name) + F.col("change")[name] for name in _COUNTS})
         self.sellers.upsert(updated.drop("change"), version)
 
+    def _recount(self, orders: DataFrame, items: DataFrame, version: int) -> None:
+        credited = self.ledger.standing(version).join(self.credits.rows, "order_id")
+        counts = materialize(credited.groupBy("seller_id").agg(*_sums()))
+        self.overall.replace(counts.where("seller_id IS NULL").agg(F.lit("all").alias("scope"), *_sums()), version)
+        volumes = entity_orders(items, "seller_id").groupBy("seller_id").agg(F.count("*").alias("n_orders"))
+        self.sellers.replace(volumes.join(counts, "seller_id", "left").fillna(0), version, bucket_count(orders))
+
+
+def _sums() -> list[Column]:
+    return [total(name).alias(name) for name in _COUNTS]
+
 
 def _credits(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Who takes the outcome of each known order: its sellers, and under a null ``seller_id`` the marketplace."""

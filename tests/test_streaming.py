@@ -21,6 +21,19 @@ from tests.comparison import assert_matches_sql, assert_rows, run_sql
 from tests.markets import awkward_tables, write_market, write_table_file
 from tests.measuring import measured
 
+SELLER_RISK_SQL = with_dependencies("""
+    -- uses: seller_risk_ranking, order_outcomes
+    SELECT seller_id, n_orders,
+        (SELECT count(DISTINCT order_id) FROM order_items JOIN order_outcomes USING (order_id)
+            WHERE seller_id = ranking.seller_id AND bad_review IS NOT NULL) AS n_reviewed,
+        bad_review_count, bad_review_rate_smoothed
+    FROM seller_risk_ranking ranking
+""")
+SELLER_HISTORY_SQL = with_dependencies("""
+    -- uses: prior_history
+    SELECT COLUMNS('order_id|seller') FROM prior_history WHERE primary_seller_id IS NOT NULL
+""")
+
 
 class Feed:
     """Lands files for a streaming job, and runs a new instance of the job until it has caught up."""
@@ -78,25 +91,13 @@ def test_the_months_are_current_after_each_batch(spark, tmp_path):
 
 
 def test_seller_risk_agrees_with_the_batch_ranking(awkward, awkward_dir, tmp_path):
-    sql = with_dependencies("""
-        -- uses: seller_risk_ranking, order_outcomes
-        SELECT seller_id, n_orders,
-            (SELECT count(DISTINCT order_id) FROM order_items JOIN order_outcomes USING (order_id)
-                WHERE seller_id = ranking.seller_id AND bad_review IS NOT NULL) AS n_reviewed,
-            bad_review_count, bad_review_rate_smoothed
-        FROM seller_risk_ranking ranking
-    """)
-    assert assert_matches_sql(replay(SellerRiskStream, awkward, tmp_path), sql, awkward_dir)
+    assert assert_matches_sql(replay(SellerRiskStream, awkward, tmp_path), SELLER_RISK_SQL, awkward_dir)
 
 
 def test_seller_history_agrees_with_the_batch_history(finely_sliced, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(seller_history, "ORDERS_PER_LANE", 20)
-    sql = with_dependencies("""
-        -- uses: prior_history
-        SELECT COLUMNS('order_id|seller') FROM prior_history WHERE primary_seller_id IS NOT NULL
-    """)
     final = replay(SellerHistoryStream, Marketplace(finely_sliced, awkward_dir), tmp_path)
-    assert assert_matches_sql(final, sql, awkward_dir)
+    assert assert_matches_sql(final, SELLER_HISTORY_SQL, awkward_dir)
 
 
 def test_every_negative_review_is_routed_once(awkward, awkward_dir, tmp_path):
@@ -116,7 +117,7 @@ def test_an_order_in_time_order_rewrites_no_earlier_history(spark, tmp_path):
     for arrivals in (orders[:4], orders[4:]):
         feed.land(arrivals)
         feed.catch_up()
-    last_change = max((tmp_path / "output" / "seller_history").iterdir())
+    last_change = max(tmp_path.glob("output/editions/*/seller_history/*"))
     assert_rows(spark.read.parquet(str(last_change)).drop("_address"), [("5", "s", 4, 4, 0, 0)])
 
 
