@@ -68,6 +68,8 @@ def _refresh(market: Marketplace, options: argparse.Namespace) -> DataFrame:
     """Merge the orders and reviews of the data folder into a fact store, which the first call builds."""
     store = facts.FactStore(market.spark, f"{options.output}/fact_store")
     if store.exists():
+        if options.restate:
+            store.restate(market)
         store.merge(market)
     else:
         store.rebuild(market)
@@ -190,7 +192,9 @@ def _parser() -> argparse.ArgumentParser:
     command("audit", _audit)
     command("run", _run)
     command("facts", _facts)
-    command("refresh", _refresh)
+    command("refresh", _refresh).add_argument(
+        "--restate", action="store_true", help="also take in changes to stored orders, such as their delivery"
+    )
     command("diagnostics", _diagnostics).add_argument("--labels", help="use the label_log that label wrote")
     command("features", _features)
     command("train", _train).add_argument(
