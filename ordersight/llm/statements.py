@@ -116,3 +116,38 @@ drawn AS (
 )
 SELECT doc_id, n_features, weight, score, rank FROM scores LEFT JOIN drawn USING (doc_id)
 """
+
+# Each piece is a match with the text since the last one, so the lengths of the pieces add up to where a match ends.
+SECRET_SPANS_SQL = f"""
+WITH kinds(place, kind, pattern, shortest) AS (VALUES
+    (1, 'assign', '(?:password|passwd|secret|token|api_?key)["'']? *[:=] *["'']?([a-z0-9+/_.=-]+)', 8),
+    (2, 'access', '(AKIA[A-Z0-9]+)', 16),
+    (3, 'hex', '([0-9a-f]{{32,}})', 32)
+),
+texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS number, doc_id, coalesce(text, '') AS whole, {_LOWERED} AS lowered FROM documents
+),
+searches AS (
+    SELECT *, if(kind = 'assign', lowered, whole) AS searched, '(?s).*?(' || pattern || ')|.+' AS piece
+    FROM texts, kinds
+),
+pieces AS (
+    SELECT number, place, kind, shortest, regexp_extract_all(searched, piece) AS stretches,
+        regexp_extract_all(searched, piece, 1) AS matches, regexp_extract_all(searched, piece, 2) AS secrets
+    FROM searches
+),
+spans AS (
+    SELECT number, place, kind, sum(length(stretch)) OVER (PARTITION BY number, kind ORDER BY step) AS after,
+        after - length(matched) AS start
+    FROM (
+        SELECT number, place, kind, shortest, generate_subscripts(stretches, 1) AS step, unnest(stretches) AS stretch,
+            unnest(matches) AS matched, unnest(secrets) AS secret
+        FROM pieces
+    )
+    QUALIFY length(secret) >= shortest
+)
+SELECT doc_id, count(*) FILTER (kind = 'assign') AS n_assign, count(*) FILTER (kind = 'access') AS n_access,
+    count(*) FILTER (kind = 'hex') AS n_hex,
+    sha256(coalesce(string_agg(kind || ':' || start || ':' || after, ',' ORDER BY start, place), '')) AS base_sha256
+FROM texts LEFT JOIN spans USING (number) GROUP BY number, doc_id
+"""
