@@ -17,6 +17,7 @@ class Work:
     rows_read: int = 0
     rows_shuffled: int = 0
     rows_written: int = 0
+    most_bytes_read_by_a_task: int = 0
 
 
 def event_log_settings(folder: Path) -> dict[str, str]:
@@ -51,3 +52,5 @@ def measured(spark: SparkSession) -> Iterator[Work]:
                 work.rows_read += task["Input Metrics"]["Records Read"]
                 work.rows_shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
                 work.rows_written += task["Output Metrics"]["Records Written"]
+                bytes_read = task["Input Metrics"]["Bytes Read"]
+                work.most_bytes_read_by_a_task = max(work.most_bytes_read_by_a_task, bytes_read)
