@@ -2,25 +2,38 @@
 
 This is a ridge regression with one effect for each group. There are as many effects as sellers and products, so they
 stay in a table, and the normal equations are solved by conjugate gradients in the form of Chronopoulos and Gear (1989),
-which takes one matrix product and one set of sums a step. The matrix counts the orders that two groups share. It is
-stored once, bucketed by the group whose value it is multiplied with, so a step never shuffles it.
+which takes one matrix product and one set of sums a step. The matrix counts the orders that two groups share.
+
+It is never spelled out. The combinations of groups that occur are sorted and packed into *tiles*, in each of which a
+group has at most one *seat*. Most sellers and products have a single seat, and a state has one in every tile. Tiles and
+effects are bucketed and stay where they are, so a step shuffles only one number to each seat and one back.
 """
 
 import math
-from collections.abc import Callable, Sequence
-from itertools import permutations
+import sys
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.functions.numeric import SMOOTHING_STRENGTH, rate, total
-from ordersight.operators.joins import plan_spread
-from ordersight.sources.sorted_tables import sorted_copy
-from ordersight.sources.storage import OwnFolders, materialize, scratch_folder, write_table
+from ordersight.operators.ordering import slice_count
+from ordersight.sources.sorted_tables import write_buckets
+from ordersight.sources.storage import OwnFolders, materialize, scratch_folder
+
+# The NumPy kernels travel with their tasks, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DIMENSIONS = ("primary_seller_id", "primary_product_id", "primary_category", "customer_state")
 
 _MAX_STEPS = 1_000
+_TILE_COMBINATIONS = 10_000
+# A seat is the number of its tile, followed by so many bits for the group's place there.
+_PLACE_BITS = 32
 
 
 def adjusted_effects(
@@ -43,11 +56,14 @@ def adjusted_effects(
     members = orders.select("bad_review", F.explode(F.array_compact(F.array(*names))).alias("group"))
     excess = F.col("n_bad") - F.col("n_orders") * orders.agg(rate("bad_review")).scalar()
     groups = members.groupBy("group").agg(F.count("*").alias("n_orders"), F.count_if("bad_review").alias("n_bad"))
-    groups = materialize(groups.withColumns({"excess": excess, "diagonal": F.col("n_orders") + float(strength)}))
+    groups = groups.withColumns({"excess": excess, "diagonal": F.col("n_orders") + float(strength)})
 
-    effects = _solve(groups, _shared_orders(orders, names, groups), strength * tolerance)
+    n_buckets = slice_count(facts.sparkSession, orders.count())
+    tiles = _tiles(orders, names, n_buckets)
+    groups = materialize(groups.join(_seats(tiles), "group"))
+    effects = _solve(groups, tiles.drop("groups"), n_buckets, strength, strength * tolerance)
     place = F.substring_index("group", ":", 1)
-    return groups.join(effects, "group").select(
+    return groups.join(effects, "key").select(
         F.get(F.lit(list(dimensions)), place.cast("int")).alias("dimension"),
         F.substr("group", F.length(place) + 2).alias("group_id"),
         "n_orders",
@@ -57,41 +73,78 @@ def adjusted_effects(
     )
 
 
-def _shared_orders(orders: DataFrame, names: list[Column], groups: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Multiplication by the matrix without its diagonal: from ``group`` and ``value`` to terms of ``product``."""
-    pairs = [F.struct(source.alias("source"), target.alias("group")) for source, target in permutations(names, 2)]
-    cells = materialize(orders.select(F.inline(F.array(*pairs))).dropna().groupBy("source", "group").count())
-    # A state shares orders with most sellers and products, so the cells of such a group are dealt into lanes.
-    spread = plan_spread(cells, "source", "group", groups)
-    n_lanes = spread.n_lanes("source") if spread else F.lit(1)
-    slot = F.concat_ws(":", "lane", "source").alias("slot")
-    slotted = cells.withColumn("lane", F.pmod(F.xxhash64("group"), n_lanes)).select(slot, "group", "count")
-    matrix = sorted_copy(f"{scratch_folder(orders.sparkSession)}/matrix", "slot", cells, lambda: slotted).rows
-
-    def times(vector: DataFrame) -> DataFrame:
-        lanes = vector.toDF("source", "value").withColumn("lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
-        return matrix.join(lanes.select(slot, "value"), "slot").selectExpr("group", "count * value AS product")
-
-    return times
-
-
-def _solve(groups: DataFrame, times_matrix: Callable[[DataFrame], DataFrame], residual_norm: float) -> DataFrame:
+def _tiles(orders: DataFrame, names: list[Column], n_parts: int) -> DataFrame:
+    """Per ``tile``: its ``groups``, and of each combination their ``places`` in that list and its ``counts``."""
+    columns = [f"group_{place}" for place in range(len(names))]
+    combinations = orders.select(*names).toDF(*columns).groupBy(*columns).count()
+    in_order = combinations.repartitionByRange(n_parts, *columns).sortWithinPartitions(*columns)
+    pack, schema = partial(_packed, n_parts=n_parts), "tile long, groups array<string>, places binary, counts binary"
+    return materialize(in_order.withColumn("part", F.spark_partition_id()).mapInArrow(pack, schema))
+
+
+def _packed(batches: Iterator[pa.RecordBatch], n_parts: int) -> Iterator[pa.RecordBatch]:
+    """A null takes the place after the last group, whose value is always 0."""
+    size = _TILE_COMBINATIONS
+    for number, rows in enumerate(batch.slice(at, size) for batch in batches for at in range(0, len(batch), size)):
+        *names, counts, part = rows.columns
+        members = pa.concat_arrays(names).dictionary_encode()
+        n_groups = len(members.dictionary)
+        yield pa.record_batch(
+            {
+                "tile": [number * n_parts + part[0].as_py()],
+                "groups": pa.ListArray.from_arrays([0, n_groups], members.dictionary),
+                "places": [members.indices.fill_null(n_groups).to_numpy().tobytes()],
+                "counts": [counts.to_numpy().tobytes()],
+            }
+        )
+
+
+def _seats(tiles: DataFrame) -> DataFrame:
+    """The ``seats`` of each ``group``. The first is also its ``key``, which is far shorter than its name."""
+    seat = F.shiftleft("tile", _PLACE_BITS) + F.col("place")
+    seated = tiles.select("tile", F.posexplode("groups").alias("place", "group"))
+    return seated.groupBy("group").agg(F.min(seat).alias("key"), F.collect_list(seat).alias("seats"))
+
+
+def _times_matrix(vector: DataFrame, tiles: DataFrame, n_buckets: int) -> DataFrame:
+    """From the ``key``, ``seats`` and ``value`` of each group to its ``product``, partitioned by key."""
+    seated = vector.select(F.explode("seats").alias("seat"), "key", "value")
+    sent = seated.withColumn("tile", F.shiftright("seat", _PLACE_BITS)).repartition(n_buckets, "tile")
+    values = sent.groupBy("tile").agg(F.collect_list(F.struct(*seated.columns)).alias("values"))
+    filled = tiles.join(values.hint("merge"), "tile").select("values", "places", "counts")
+    terms = filled.mapInArrow(_tile_products, "key long, product double").repartition(n_buckets, "key")
+    return terms.groupBy("key").agg(F.sum("product").alias("product"))
+
+
+def _tile_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each seat, the sum over its orders of the values of all their groups."""
+    for batch in batches:
+        for seated, packed_places, packed_counts in zip(*batch.columns, strict=True):
+            _, keys, values = (column.to_numpy() for column in seated.values.sort(by="seat").flatten())
+            counts = np.frombuffer(packed_counts.as_py(), np.int64)
+            places = np.frombuffer(packed_places.as_py(), np.int32).reshape(-1, len(counts))
+            fitted = counts * np.append(values, 0.0)[places].sum(axis=0)
+            products = np.bincount(places.ravel(), np.tile(fitted, len(places)))
+            yield pa.record_batch({"key": keys, "product": products[: len(keys)]})
+
+
+def _solve(groups: DataFrame, tiles: DataFrame, n_buckets: int, strength: float, residual_norm: float) -> DataFrame:
     """The ``effect`` of each group, preconditioned by the diagonal. Only the last step stays stored."""
     spark, guess = groups.sparkSession, F.col("residual") / F.col("diagonal")
     zeros = [F.lit(0.0).alias(name) for name in ("effect", "direction", "image")]
-    state = groups.select("group", "diagonal", F.col("excess").alias("residual"), *zeros)
+    state = groups.select("key", "seats", "diagonal", F.col("excess").alias("residual"), *zeros)
     sums = [total(F.col("residual") ** 2), total(F.col("residual") * guess), total(F.col("product") * guess)]
     own, folder, last_size, step = OwnFolders(spark), scratch_folder(spark), math.inf, 1.0
+    tiles = write_buckets(tiles.repartition(n_buckets, "tile"), f"{folder}/tiles", "tile", n_buckets)
     for number in range(_MAX_STEPS):
-        of_others = times_matrix(state.select("group", guess))
-        terms = state.withColumn("product", F.col("residual")).unionByName(of_others, allowMissingColumns=True)
+        products = _times_matrix(state.withColumn("value", guess), tiles, n_buckets)
+        state = state.join(products.hint("merge"), "key").withColumn("product", F.col("product") + strength * guess)
         own.add(f"{folder}/{number}")
-        summed = terms.groupBy("group").agg(*[F.sum(name).alias(name) for name in terms.columns[1:]])
-        state = write_table(summed, f"{folder}/{number}")
+        state = write_buckets(state, f"{folder}/{number}", "key", n_buckets)
         own.remove([f"{folder}/{number - 1}"])
         squared_norm, size, curvature = state.agg(*sums).first()
         if squared_norm <= residual_norm**2:
-            return state.select("group", "effect")
+            return state.select("key", "effect")
 
         carry, last_size = size / last_size, size
         step = size / (curvature - carry * size / step)

@@ -157,6 +157,14 @@ def sorted_copy(path: str, key: str, like: DataFrame, build: Callable[[], DataFr
     return SortedTable(spark, path)
 
 
+def write_buckets(rows: DataFrame, path: str, key: str, n_buckets: int) -> DataFrame:
+    """Store rows that are partitioned by the key already, and return them ready to be joined on it in place."""
+    spark = rows.sparkSession
+    with _passing_name(spark) as name:
+        rows.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", "overwrite", path=qualified(spark, path))
+        return spark.table(name)
+
+
 def _offset(key: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(key), 64 - _OFFSET_BITS)
 

@@ -10,12 +10,14 @@ import pytest
 from ordersight import Marketplace, cli
 from ordersight.jobs.audit import audit_links
 from ordersight.models.drift import feature_drift
+from ordersight.operators import effects
 from ordersight.operators.effects import DIMENSIONS, adjusted_effects
 from ordersight.plans.diagnostics import queries
 from ordersight.plans.statements import statement
-from ordersight.sources.storage import local_table
+from ordersight.sources.storage import local_table, materialize
 from tests.comparison import assert_rows, run_sql
 from tests.markets import write_market
+from tests.measuring import measured
 
 
 def test_orphans_are_stored_whole_and_replace_those_of_an_earlier_run(spark, awkward_dir, tmp_path):
@@ -60,6 +62,21 @@ def test_a_seller_is_not_blamed_for_where_they_ship(spark):
     assert found["far"].effect < 0.01 and found["remote"].effect > 0.18
 
 
+def test_the_steps_shuffle_few_rows_for_each_group_and_solve_the_equations_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr(effects, "_TILE_COMBINATIONS", 700, raising=False)
+    sizes = {"seller": "id div 60", "product": "id div 6", "category": "id div 6 % 7", "state": "nullif(id % 5, 0)"}
+    columns = [f"string({group}) AS {name}" for name, group in sizes.items()]
+    facts = materialize(spark.range(6_000).selectExpr(*columns, "pmod(hash(id), 9) <= id % 5 AS bad_review"))
+    with measured(spark) as work:
+        found = adjusted_effects(facts, list(sizes)).toPandas().set_index(["dimension", "group_id"]).effect
+    assert work.rows_shuffled < 50 * len(found)
+
+    orders = facts.toPandas()
+    fitted = orders.bad_review.mean() + sum(orders[name].map(found[name]).fillna(0) for name in sizes)
+    for name in sizes:
+        assert ((orders.bad_review - fitted).groupby(orders[name]).sum() / 20 - found[name]).abs().lt(0.001).all()
+
+
 def test_one_order_has_no_effects_and_none_has_no_groups(spark, one_order_dir, empty_dir):
     expected = [("primary_seller_id", "s", 1, 1, 0.0, 0.0), ("primary_product_id", "p", 1, 1, 0.0, 0.0)]
     assert_rows(queries.adjusted_risk_effects(spark, one_order_dir), expected)
