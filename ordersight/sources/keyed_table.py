@@ -61,9 +61,9 @@ class KeyedTable:
         if self.latest_version() is None:
             self.replace(rows, n_buckets=1 if like is None else bucket_count(like))
 
-    def replace(self, rows: DataFrame, version: int | None = None, n_buckets: int = 1) -> None:
-        """Make ``rows`` the whole table, as the given or the next version."""
-        self._commit(rows, self._next_version() if version is None else version, _SNAPSHOT, 0, n_buckets)
+    def replace(self, rows: DataFrame, version: int | None = None, n_buckets: int = 1, *, dealt: bool = False) -> None:
+        """Make ``rows`` the whole table, as the given or the next version. ``dealt`` rows lie in their buckets."""
+        self._commit(rows, self._next_version() if version is None else version, _SNAPSHOT, 0, n_buckets, dealt)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or update rows, one per key, as the given or the next version."""
@@ -113,9 +113,11 @@ class KeyedTable:
             raise MissingInputError(f"Missing input: no table has been stored at {self.path}")
         return live
 
-    def _commit(self, rows: DataFrame, version: int, kind: str, since: int, n_buckets: int) -> None:
+    def _commit(
+        self, rows: DataFrame, version: int, kind: str, since: int, n_buckets: int, dealt: bool = False
+    ) -> None:
         if (folder := f"{version:010d}-{kind}") not in self._folders():
-            SortedTable.write(rows, f"{self.path}/{folder}", self.key, n_buckets, since=since)
+            SortedTable.write(rows, f"{self.path}/{folder}", self.key, n_buckets, dealt=dealt, since=since)
             self._written.add(f"{self.path}/{folder}")
             self._written.remove(self.superseded())
 

@@ -8,8 +8,9 @@ import pytest
 from ordersight import Marketplace
 from ordersight.jobs.facts import FactStore
 from ordersight.operators.facts import FACT_COLUMNS, order_facts
+from ordersight.operators.joins import having_keys
 from ordersight.sources.schemas import SCHEMAS
-from ordersight.sources.sorted_tables import ROWS_PER_PAGE
+from ordersight.sources.sorted_tables import ROWS_PER_PAGE, Keys
 from ordersight.sources.storage import materialize
 from ordersight.streaming.micro_batches import read_table_stream
 from ordersight.streaming.monthly_trend import MonthlyTrendStream
@@ -128,3 +129,21 @@ def test_a_merge_reads_pages_or_joins_in_place_and_equals_a_rebuild(spark, marke
     checksum = "count(*)", "bit_xor(xxhash64(*))"
     rebuilt = order_facts(market.with_tables(order_reviews=all_reviews)).selectExpr(*checksum).first()
     assert store.read().select(*FACT_COLUMNS).selectExpr(*checksum).first() == rebuilt
+
+
+def test_keys_too_many_to_broadcast_shuffle_little_more_than_their_own_rows(spark, market_of):
+    session, many = spark.newSession(), 5_000
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    lines = Marketplace(session, market_of(LARGE).folder)["order_items"]
+    orders = materialize(sales(session, "market_orders", 0, LARGE, LARGE // many))
+    with measured(session) as work:
+        found = having_keys(lines, Keys(orders, "order_id")).toArrow()["order_id"].to_pylist()
+    assert sorted(found) == sorted(orders.toArrow()["order_id"].to_pylist())
+    assert work.rows_shuffled < 5 * many
+
+
+def test_a_rebuild_writes_small_buckets_as_one_file_each(market_of, tmp_path, monkeypatch):
+    monkeypatch.setattr("ordersight.jobs.facts._MOST_ORDERS_PER_BUCKET", SMALL // 5)
+    store = FactStore(market_of(SMALL).spark, str(tmp_path))
+    store.rebuild(market_of(SMALL))
+    assert (len(store.read().inputFiles()), store.read().count()) == (5, SMALL)
