@@ -22,6 +22,8 @@ MAX_SLICES = 65_536
 SLICE = "_slice"
 
 _SMALLEST_USEFUL_SLICE = 10_000
+# What all the sorts of one slice may hold between them, about 250 MB.
+_MAX_SORTED_FIELDS = 14_000_000
 _SAMPLES_PER_SLICE = 20
 _MIN_SAMPLE, _MAX_SAMPLE = 5_000, 1_000_000
 _SORT_KEY = "_sort_key"
@@ -38,9 +40,13 @@ def highest_first(column: Column | str) -> list[Column]:
     return [F.isnull(column), F.negative(column)]
 
 
-def slice_count(spark: SparkSession, n_rows: int) -> int:
-    """Enough slices to keep each small, and the same number for every core that there is work for."""
+def slice_count(spark: SparkSession, n_rows: int, sorted_fields: int = 1) -> int:
+    """Enough slices to keep each small, and the same number for every core that there is work for.
+
+    ``sorted_fields`` is the width of a row times the number of sorts that hold it. The more, the shorter the slices.
+    """
     rows_per_slice = int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+    rows_per_slice = min(rows_per_slice, math.ceil(_MAX_SORTED_FIELDS / sorted_fields))
     busy_cores = max(min(spark.sparkContext.defaultParallelism, n_rows // _SMALLEST_USEFUL_SLICE), 2)
     waves = math.ceil(n_rows / (rows_per_slice * busy_cores))
     return min(max(waves, 1) * busy_cores, MAX_SLICES)
@@ -97,7 +103,8 @@ def running_totals(
     Args:
         order: ascending sort keys that tell apart any two rows of one group.
         terms: what to add up, by name. Null counts as 0.
-        scopes: distinct lists of key columns, by name. An empty list means the whole table.
+        scopes: distinct lists of key columns, by name. An empty list means the whole table. It is cheapest to
+            list those with few groups first.
         settled: marks rows that precede all other rows of their groups and are wanted only in the totals.
             They are aggregated where they lie and left out of the result.
         stored: the frame is a plain scan, so it can be read several times without being materialized.
@@ -105,7 +112,8 @@ def running_totals(
     frame = frame if stored else materialize(frame)
     wanted = F.lit(True) if settled is None else ~settled.eqNullSafe(True)
     n_rows = frame.where(wanted).count()
-    n_slices = slice_count(frame.sparkSession, n_rows)
+    width = len(frame.columns) + len(terms) * (len(scopes) + 1)
+    n_slices = slice_count(frame.sparkSession, n_rows, width * len(scopes))
     amounts = {term: f"_{term}_amount" for term in terms}
     rows = with_slices(frame, order, n_rows, n_slices, only=wanted)
     rows = rows.withColumns({amounts[term]: value for term, value in terms.items()})
@@ -113,15 +121,15 @@ def running_totals(
     openings = _opening_rows(rows, list(amounts.values()), list(scopes.values()))
     sliced = rows.where(wanted).unionByName(openings, allowMissingColumns=True).repartitionById(n_slices, SLICE)
     is_input_row = F.isnull(_OPENS)
-    totals = []
-    for place, (scope, keys) in enumerate(scopes.items()):
-        earlier = Window.partitionBy(*keys, SLICE).orderBy(is_input_row, *order)
+    # Each scope sorts the slice anew. Its opening rows leave after its own sort, so the most numerous go first.
+    for place, (scope, keys) in reversed(list(enumerate(scopes.items()))):
+        opens_scope = F.col(_OPENS).eqNullSafe(place)
+        earlier = Window.partitionBy(*keys, SLICE, is_input_row | opens_scope).orderBy(is_input_row, *order)
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-        in_scope = is_input_row | (F.col(_OPENS) == place)
-        for term, amount in amounts.items():
-            so_far = F.sum(F.when(in_scope, F.col(amount))).over(earlier)
-            totals.append(F.coalesce(so_far, F.lit(0)).alias(f"{scope}_{term}"))
-    return sliced.select(*frame.columns, *totals, _OPENS).where(is_input_row).drop(_OPENS)
+        so_far = {f"{scope}_{term}": F.sum(amount).over(earlier) for term, amount in amounts.items()}
+        sliced = sliced.select("*", *[F.coalesce(value, F.lit(0)).alias(name) for name, value in so_far.items()])
+        sliced = sliced.where(~opens_scope)
+    return sliced.select(*frame.columns, *[f"{scope}_{term}" for scope in scopes for term in terms])
 
 
 def _opening_rows(rows: DataFrame, amounts: Sequence[str], scopes: Sequence[Sequence[str]]) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordersight import Marketplace
-from ordersight.operators import quantiles
+from ordersight.operators import ordering, quantiles
 from ordersight.operators.facts import order_facts
 from ordersight.operators.joins import lookup
 from ordersight.operators.ordering import SLICE, highest_first, nulls_last, running_totals, with_rank, with_slices
@@ -68,6 +68,15 @@ def test_no_task_gets_a_hot_key_or_a_hot_time_whole(finely_sliced, events):
     assert max(rows_per_task.values()) <= len(events) / 15
 
 
+def test_wide_rows_that_are_sorted_often_get_shorter_slices(spark, events, monkeypatch):
+    monkeypatch.setattr(ordering, "_MAX_SORTED_FIELDS", 60_000)
+    padding = {f"extra_{number}": F.col("id") for number in range(30)}
+    totals = totals_by_slices(local_table(spark, events, EVENT_SCHEMA).withColumns(padding))
+    assert_rows(totals.drop(*padding), totals_by_loop(events))
+    rows_per_task = Counter(row[0] for row in totals.select(F.spark_partition_id(), "*").collect())
+    assert max(rows_per_task.values()) * len(totals.columns) * 3 <= 60_000
+
+
 @pytest.mark.parametrize("n_slices", [2, 3, 16, 1_000])
 def test_slices_follow_the_order_and_are_all_used(spark, n_slices):
     sliced = with_slices(spark.range(4_000), ["id"], 4_000, n_slices)
