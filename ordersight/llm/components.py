@@ -9,12 +9,12 @@ from ordersight.llm.frames import stage, with_group_totals
 def connected_components(edges: DataFrame) -> DataFrame:
     """Turn edges ``(node, parent)`` with ``parent < node`` into one edge from each node to its component's smallest.
 
-    The smallest node of a component has no row. Each pass is staged, so a lost executor costs one pass at most, and
+    The smallest node of a component has no row. Each step is staged, so a lost executor costs one step at most, and
     the neighbours of a hub are never gathered in one task.
     """
     edges = edges.distinct()
     while not _are_stars(edges):
-        edges = stage(_small_star(_large_star(edges)))
+        edges = stage(_small_star(stage(_large_star(edges))))
     return edges
 
 

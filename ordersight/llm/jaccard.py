@@ -15,6 +15,9 @@ a large family first yields a *clan*, whose links among themselves are settled.
 meets only the sets outside it. Where links are counted, a clan is a proven clique (:mod:`ordersight.llm.cliques`).
 Where components suffice, it is whatever gets connected when the family's cells meet their neighbours in a ring.
 
+Group totals read their input twice, so an input that took a shuffle is staged first. Otherwise each such step would
+double the plan before it, and with it the work and the memory needed to plan it.
+
 Shingles are compared by 64-bit hashes.
 """
 
@@ -259,8 +262,8 @@ def _clique_links(sets: DataFrame, groups: DataFrame, least: _Threshold, cell_si
 
 def _connected_clans(sets: DataFrame, links: DataFrame, cell_size: int) -> DataFrame:
     """The ``clan`` of each set in a large component of ``links``."""
-    rooted = sets.join(_roots(links), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    sized = with_group_totals(rooted.select("set_id", "root"), "root", F.count("*").alias("n"), spread_by=["set_id"])
+    rooted = sets.join(_roots(links), "set_id", "left").select("set_id", F.coalesce("root", "set_id").alias("root"))
+    sized = with_group_totals(stage(rooted), "root", F.count("*").alias("n"), spread_by=["set_id"])
     return sized.where(F.col("n") > cell_size).select("set_id", F.struct("n", "root").cast(_CLAN).alias("clan"))
 
 
@@ -279,6 +282,7 @@ def _placed_groups(sets: DataFrame, cell_size: int) -> DataFrame:
         F.first("clan").alias("clan"),
         salts_in_use(),
     )
+    groups = stage(groups)
     postings = groups.select("*", F.posexplode("prefix").alias("place", "shingle")).select(
         "group_key", "n_members", "clan", "shingle", (F.col("place") < F.col("n_leading")).alias("leading")
     )
@@ -296,7 +300,7 @@ def _placed_groups(sets: DataFrame, cell_size: int) -> DataFrame:
         F.collect_list(F.struct("shingle", "leading", inside)).alias("postings"),
     )
     loaded = anchored.join(groups.select("group_key", "load", "salts"), "group_key")
-    loaded = loaded.withColumn("n_lanes", F.ceil("load")).withColumnRenamed("salts", "set_salts")
+    loaded = stage(loaded.withColumn("n_lanes", F.ceil("load")).withColumnRenamed("salts", "set_salts"))
     return with_group_totals(loaded, "anchor", F.ceil(F.sum("load")).alias("n_cells"), spread_by=["group_key"])
 
 
@@ -419,5 +423,5 @@ def _classes(sets: DataFrame, links: DataFrame) -> DataFrame:
         F.coalesce("root", "set_id").alias("root"),
         F.expr("coalesce(n_partners, 0) + if(self_linked, n_docs - 1, 0)").alias("n_links"),
     )
-    named = with_group_totals(rooted, "root", F.min("first_id").alias("component_id"), spread_by=["set_key"])
+    named = with_group_totals(stage(rooted), "root", F.min("first_id").alias("component_id"), spread_by=["set_key"])
     return named.select("set_key", "n_shingles", "component_id", "n_links", F.col("id_salts").alias("salts"))

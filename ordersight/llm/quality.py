@@ -28,6 +28,7 @@ DIMENSIONS = 32
 DEFAULT_THRESHOLD = 0.3
 
 _SHAPE_ROWS = 1 << 12
+_ROWS_PER_BLOCK = 1 << 10
 # The entries of an index vector that are +1 or -1.
 _NON_ZEROS = 2
 _N_FEATURES = 2 * (DIMENSIONS + 3) + 1
@@ -85,9 +86,7 @@ def fit_word_vectors(docs: DataFrame, own_rows: int = 32_768, shared_rows: int =
                         np.add.at(signed_counts, start + entry, 1)
         return np.subtract(*signed_counts.reshape(n_rows, 2, DIMENSIONS).swapaxes(0, 1))
 
-    contexts = merge_arrays(texts, accumulate, np.zeros((n_rows, DIMENSIONS), np.int64)).astype(float)
-    centred = _unit_length(contexts) - contexts.any(1, keepdims=True) * _unit_length(contexts.sum(0))
-    return frequent, _unit_length(centred).astype(np.float32)
+    return frequent, _centred(merge_arrays(texts, accumulate, np.zeros((n_rows, DIMENSIONS), np.int64)))
 
 
 def fit_quality_model(
@@ -124,10 +123,8 @@ def fit_quality_model(
     chosen = marks.join(texts.select("doc_id").distinct(), "doc_id").orderBy(lot, "doc_id").limit(max_examples)
     pooled = texts.join(F.broadcast(chosen), "doc_id").withColumn("pool", F.arrow_udf(pool, "binary")("text"))
     # Ids may repeat among the documents, so the bound is applied once more.
-    examples = pooled.select("doc_id", "pool", "label").orderBy(lot, "doc_id", "pool").limit(max_examples).toArrow()
-
-    features = np.frombuffer(b"".join(examples["pool"].to_pylist()), np.float32).reshape(-1, _N_FEATURES)
-    return QualityModel(vectors, fit_network(features, examples["label"].to_numpy(), hidden_units, seed))
+    examples = pooled.select("doc_id", "pool", "label").orderBy(lot, "doc_id", "pool").limit(max_examples)
+    return QualityModel(vectors, fit_network(*_features_and_labels(examples.toArrow()), hidden_units, seed))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -154,6 +151,12 @@ def _score(docs: DataFrame, model: QualityModel) -> Column:
     return F.arrow_udf(score, "double")(text_or_empty())
 
 
+def _features_and_labels(examples: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The collected examples as arrays of their own, so that the table is freed before the fit."""
+    pools = (np.frombuffer(pool.as_py(), np.float32) for pool in examples["pool"])
+    return np.fromiter(pools, (np.float32, _N_FEATURES), len(examples)), examples["label"].to_numpy().copy()
+
+
 def _word_hashes(batch: pa.RecordBatch) -> np.ndarray:
     data = utf8(batch["text"])
     starts, lengths = word_spans(data)
@@ -182,6 +185,15 @@ def _unit_length(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-9)
 
 
+def _centred(contexts: np.ndarray) -> np.ndarray:
+    """The direction in which each context departs from the average one. Going by blocks spares copies of the table."""
+    average, vectors = _unit_length(contexts.sum(0, dtype=float)), np.empty(contexts.shape, np.float32)
+    for start in range(0, len(contexts), _ROWS_PER_BLOCK):
+        block = contexts[start : start + _ROWS_PER_BLOCK].astype(float)
+        vectors[start : start + len(block)] = _unit_length(_unit_length(block) - block.any(1, keepdims=True) * average)
+    return vectors
+
+
 def _pooled(texts: pa.Array, frequent: pd.Index, vectors: np.ndarray) -> np.ndarray:
     """One row of features per text: the pools of its word vectors and of its shape vectors, and their size."""
     features = np.zeros((len(texts), _N_FEATURES), np.float32)

@@ -7,7 +7,8 @@ from itertools import combinations
 
 import pytest
 
-from ordersight.llm import jaccard
+from ordersight.llm import frames, jaccard
+from ordersight.llm.frames import stage
 from ordersight.llm.jaccard import drop_near_duplicates, jaccard_join
 from tests.comparison import assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents, tokens_of
@@ -150,6 +151,20 @@ def test_one_document_of_each_group_stays_with_all_its_columns(session):
     assert set(found) <= set(docs.collect())
 
 
+def test_no_step_multiplies_the_plans_of_earlier_ones(session, monkeypatch):
+    n_scans = []
+
+    def counted(frame, *path):
+        n_scans.append(frame._jdf.queryExecution().analyzed().collectLeaves().size())
+        return stage(frame, *path)
+
+    for module in (frames, jaccard):
+        monkeypatch.setattr(module, "stage", counted)
+    rows = [(start, numbered("chain", start, start + 104)) for start in range(0, 40, 10)]
+    assert_rows(jaccard_join(documents(session, rows)), list(brute_force(rows)))
+    assert max(n_scans) <= 4
+
+
 def test_an_empty_table_has_no_classes(session):
     assert jaccard_join(documents(session, [])).collect() == []
 

@@ -1,6 +1,7 @@
 """The quality classifier by held-out accuracy and calibration. The junk here is made up for the tests."""
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import pairwise
 
@@ -116,3 +117,19 @@ def test_without_both_labels_every_text_gets_the_prior(session, labels, score):
 def test_an_empty_table_has_no_scores(session):
     empty = documents(session, [])
     assert score_quality(empty, fit_quality_model(empty, local_table(session, [(1, 1, "x")], LABELS))).collect() == []
+
+
+def test_word_vectors_are_centred_without_copies_of_their_table(session, monkeypatch):
+    contexts = np.random.default_rng(0).integers(-50, 200, (100_000, quality.DIMENSIONS))
+    contexts[::7] = 0
+    monkeypatch.setattr(quality, "merge_arrays", lambda *_: tracemalloc.start() or contexts)
+    try:
+        _, vectors = fit_word_vectors(documents(session, [(1, "two words")]))
+        _, most_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    unit = quality._unit_length
+    at_once = unit(unit(contexts) - contexts.any(1, keepdims=True) * unit(contexts.sum(0)))
+    assert np.array_equal(vectors, at_once.astype(np.float32))
+    assert most_bytes < contexts.nbytes
