@@ -21,6 +21,9 @@ RESOLVED_FACTS = (*HISTORY_FACTS, *ENTITY_KEYS.values(), DELIVERED, "review_answ
 SELLER_COUNTS = ("seller_n", "seller_bad_sum", "seller_late_n", "seller_late_sum")
 PRODUCT_COUNTS = ("product_n", "product_bad_sum")
 
+# What the audit holds of an order for each entity: a sorted row, and a hash table entry that is twice as large.
+_AUDIT_FIELDS = 24
+
 
 def purchase_sequence() -> list[Column | str]:
     """The order in which purchases enter a history: by time, undated ones last, ties by id."""
@@ -141,7 +144,7 @@ def history_audit(counted: DataFrame) -> DataFrame:
     another, so no entity is gathered in one task. ``counted`` is a stored table with both entities' counts.
     """
     n_rows = counted.count()
-    n_slices = slice_count(counted.sparkSession, n_rows)
+    n_slices = slice_count(counted.sparkSession, n_rows, _AUDIT_FIELDS * len(ENTITY_KEYS))
     sequence = purchase_sequence()
     entities = ", ".join(f"'{scope}', {key}, {scope}_n" for scope, key in ENTITY_KEYS.items())
     one_row_each = f"stack({len(ENTITY_KEYS)}, {entities}) AS (entity_type, entity_id, count)"

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordersight import Marketplace
-from ordersight.operators import ordering, quantiles
+from ordersight.operators import history, ordering, quantiles
 from ordersight.operators.facts import order_facts
 from ordersight.operators.joins import lookup
 from ordersight.operators.ordering import SLICE, highest_first, nulls_last, running_totals, with_rank, with_slices
@@ -77,6 +77,18 @@ def test_wide_rows_that_are_sorted_often_get_shorter_slices(spark, events, monke
     assert max(rows_per_task.values()) * len(totals.columns) * 3 <= 60_000
 
 
+def test_the_history_audit_holds_no_more_in_a_task_for_a_larger_table(spark, monkeypatch):
+    sliced = []
+    monkeypatch.setattr(ordering, "_MAX_SORTED_FIELDS", 12_000)
+    monkeypatch.setattr(history, "with_slices", lambda *given: sliced.append(with_slices(*given)) or sliced[-1])
+    orders = "id AS order_id", "timestamp_ntz'2023-01-01' AS order_purchase_timestamp"
+    counts = "0L AS primary_seller_id", "id % 100 AS seller_n", "id AS primary_product_id", "0L AS product_n"
+    for n_orders in (1_000, 4_000):
+        audit = history.history_audit(materialize(spark.range(n_orders).selectExpr(*orders, *counts)))
+        assert_rows(audit, [("seller", n_orders, n_orders // 100 - 1), ("product", n_orders, 0)])
+        assert max(Counter(row[SLICE] for row in sliced[-1].collect()).values()) <= 300
+
+
 @pytest.mark.parametrize("n_slices", [2, 3, 16, 1_000])
 def test_slices_follow_the_order_and_are_all_used(spark, n_slices):
     sliced = with_slices(spark.range(4_000), ["id"], 4_000, n_slices)
