@@ -17,7 +17,7 @@ from ordersight.operators.facts import (
     item_facts,
     located,
 )
-from ordersight.operators.joins import lookup, plan_spread
+from ordersight.operators.joins import MAX_JOINED_ROWS, dealt, join_parts, lookup, plan_spread
 from ordersight.operators.quantiles import exact_quantiles, measure_values
 from ordersight.operators.splits import is_held_out, with_split
 from ordersight.sources.keyed_table import KeyedTable
@@ -66,13 +66,15 @@ def release_for_streaming(market: Marketplace, folder: str, flagged_share: float
 def write_dimensions(market: Marketplace, folder: str) -> None:
     """Store what the static tables say about each order, as ``baskets``, and about each customer, as ``buyers``."""
     wanted = {*features.ORDER_ATTRIBUTES, *history.ENTITY_KEYS.values(), *CUSTOMER_POSITION, *SELLER_POSITION}
-    n_buckets = bucket_count(market["order_items"])
+    # A large batch is joined to a whole bucket in one task.
+    n_buckets, n_parts = bucket_count(market["order_items"], MAX_JOINED_ROWS), join_parts(market["order_items"])
     with scratch_scope(market.spark):
         centres = materialize(rollups.zip_coordinates(market["geolocation"]))
-        payments = rollups.payment_totals(market["order_payments"])
+        items = dealt(item_facts(market, wanted, centres), "order_id", n_parts)
+        payments = dealt(rollups.payment_totals(market["order_payments"]), "order_id", n_parts)
         customers = market["customers"].select("customer_id", "customer_zip_code_prefix", "customer_state")
         dimensions = {
-            "baskets": item_facts(market, wanted, centres).join(payments, "order_id", "full"),
+            "baskets": items.join(payments, "order_id", "full"),
             "buyers": located(customers, centres, "customer"),
         }
         for name, rows in dimensions.items():
