@@ -19,6 +19,7 @@ _MATCH, _LANE = "_lookup_key", "_lookup_lane"
 _LANE_SHARE = 1 / 8
 # The most values that Spark's sketch of frequent items reports.
 _MAX_HOT_KEYS = 100_000
+_SAMPLES_PER_PART = 20
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,21 @@ def dealt(rows: DataFrame, key: str, n_parts: int | None) -> DataFrame:
     return rows.repartition(n_parts, key) if n_parts else rows
 
 
+def distinct_rows(table: DataFrame) -> DataFrame:
+    """The distinct rows of a stored table, found in parts of bounded size however few partitions the session has.
+
+    Rows whose copies would crowd a part are merged where they lie instead. A sample finds them, about two for each
+    part at most, and decides only how even the tasks are.
+    """
+    if (n_parts := join_parts(table)) is None:
+        return table.distinct()
+    lot = F.xxhash64(*table.columns)
+    sampled = table.sample(fraction=_SAMPLES_PER_PART / MAX_JOINED_ROWS, seed=0).groupBy(lot).count()
+    is_common = lot.isin([row[0] for row in sampled.where(F.col("count") >= _SAMPLES_PER_PART / 2).collect()])
+    others = table.where(~is_common).repartition(n_parts, *table.columns)
+    return others.distinct().union(table.where(is_common).distinct())
+
+
 def plan_spread(source: DataFrame, key: str, by: str, dimension: DataFrame) -> Spread | None:
     """Find the hot values of ``source[key]`` in one pass of fixed memory. They decide only how even the tasks are.
 

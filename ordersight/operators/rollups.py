@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersight.functions.numeric import nan_to_null, total
-from ordersight.operators.joins import Spread, lookup, plan_spread
+from ordersight.operators.joins import Spread, distinct_rows, lookup, plan_spread
 from ordersight.sources.schemas import SCHEMAS
 
 REVIEW_DETAILS = ("review_score", "review_comment_title", "review_comment_message", "review_answer_timestamp")
@@ -84,7 +84,7 @@ def payment_totals(payments: DataFrame) -> DataFrame:
 
 
 def _distinct_points(geolocation: DataFrame) -> DataFrame:
-    points = geolocation.select(*SCHEMAS["geolocation"]).toDF(_ZIP, *_AXES, "city", "state").distinct()
+    points = distinct_rows(geolocation.select(*SCHEMAS["geolocation"]).toDF(_ZIP, *_AXES, "city", "state"))
     return points.withColumns({axis: nan_to_null(axis) for axis in _AXES})
 
 

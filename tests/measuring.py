@@ -18,6 +18,7 @@ class Work:
     rows_shuffled: int = 0
     rows_written: int = 0
     most_bytes_read_by_a_task: int = 0
+    most_rows_shuffled_to_a_task: int = 0
 
 
 def event_log_settings(folder: Path) -> dict[str, str]:
@@ -54,3 +55,5 @@ def measured(spark: SparkSession) -> Iterator[Work]:
                 work.rows_written += task["Output Metrics"]["Records Written"]
                 bytes_read = task["Input Metrics"]["Bytes Read"]
                 work.most_bytes_read_by_a_task = max(work.most_bytes_read_by_a_task, bytes_read)
+                rows_received = task["Shuffle Read Metrics"]["Total Records Read"]
+                work.most_rows_shuffled_to_a_task = max(work.most_rows_shuffled_to_a_task, rows_received)

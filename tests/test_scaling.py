@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordersight import Marketplace
-from ordersight.operators import history, ordering, quantiles
+from ordersight.operators import history, joins, ordering, quantiles, rollups
 from ordersight.operators.facts import order_facts
 from ordersight.operators.joins import lookup
 from ordersight.operators.ordering import SLICE, highest_first, nulls_last, running_totals, with_rank, with_slices
@@ -19,6 +19,7 @@ from ordersight.session import DEFAULT_SETTINGS
 from ordersight.sources.schemas import SCHEMAS
 from ordersight.sources.storage import local_table, materialize
 from tests.comparison import assert_rows, physical_plan
+from tests.measuring import measured
 
 EVENT_SCHEMA = "id int, time int, seller string, product int, amount int"
 
@@ -89,6 +90,21 @@ def test_the_history_audit_holds_no_more_in_a_task_for_a_larger_table(spark, mon
         assert max(Counter(row[SLICE] for row in sliced[-1].collect()).values()) <= 300
 
 
+@pytest.mark.parametrize("n_points", [20_000, 60_000])
+@pytest.mark.parametrize("n_copies", [0, 20_000])
+def test_no_task_gets_more_points_from_a_larger_map_or_a_much_repeated_point(spark, monkeypatch, n_points, n_copies):
+    monkeypatch.setattr(joins, "MAX_JOINED_ROWS", 2_000)
+    # The first ten points come twice. The copies are of the very first, with either sign of its latitude of zero.
+    points = spark.range(n_points).union(spark.range(10)).selectExpr("id % 10", "double(id div 10)")
+    copies = spark.range(n_copies).selectExpr("0L", "if(id % 2 = 0, 1D, -1D) * 0D")
+    rows = points.union(copies).selectExpr("*", "double('NaN') AS lng", "string(NULL) AS city", "'SP' AS state")
+    geolocation = materialize(rows.toDF(*SCHEMAS["geolocation"]))
+    with measured(spark) as work:
+        centres = materialize(rollups.zip_coordinates(geolocation))
+    assert_rows(centres, [(prefix, (n_points // 10 - 1) / 2, None) for prefix in range(10)])
+    assert work.most_rows_shuffled_to_a_task <= 2_300
+
+
 @pytest.mark.parametrize("n_slices", [2, 3, 16, 1_000])
 def test_slices_follow_the_order_and_are_all_used(spark, n_slices):
     sliced = with_slices(spark.range(4_000), ["id"], 4_000, n_slices)
